@@ -27,6 +27,11 @@ def row_per_feature(names: Sequence[str], values: Callable[[str], Sequence[Colum
     return F.inline(F.array(*rows))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def evaluated_once(value: Column) -> Column:
     """`value` as a generator of exactly one row.
 

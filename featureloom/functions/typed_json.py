@@ -1,18 +1,25 @@
 """Strictly typed reading of JSON text.
 
-`from_json` turns a number into a string when the schema asks for one, and cannot tell an absent
-field from a malformed one. Variants keep the JSON type of every value, so both can be checked.
+`from_json` turns any value into a string when the schema asks for one. Documents are therefore read
+in a shape whose leaves are variants, which keep their JSON type, and each leaf is checked before it
+is converted.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END_MARK = "featureloom: end of document"
+from featureloom.functions.records import bind
+
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 _ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _ISO_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
 
 # The column types that JSON spells as strings, and the form that the string must have.
-_TEXT_FORMS = {"date": rf"\A{_ISO_DATE}\z", "timestamp": rf"\A{_ISO_DATE}T{_ISO_TIME}\z"}
+_TEXT_FORMS = {"date": _ISO_DATE, "timestamp": f"{_ISO_DATE}T{_ISO_TIME}"}
 # The other column types, and the variant types that each accepts.
 _ACCEPTED_TYPES = {
     "string": ["STRING"],
@@ -21,44 +28,39 @@ _ACCEPTED_TYPES = {
     "bigint": ["BIGINT"],
     "double": ["BIGINT", "DECIMAL", "DOUBLE"],
 }
+JSON_COLUMN_TYPES = (*_ACCEPTED_TYPES, *_TEXT_FORMS)
 
 
-def parse_document(text: Column) -> Column:
-    """`text` as a variant, or null unless it is exactly one JSON value.
+def parse_document(text: Column, shape: str) -> Column:
+    """`text` as the struct type `shape`, or null unless it is exactly one JSON object that fits.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore
-    parsed inside an array whose second element must be the end mark. An object that repeats a
-    field name is ambiguous and also gives null.
+    Field names are case-sensitive. Absent fields are null and others are ignored. Spark's parser
+    stops after one value and ignores what follows, so the text is read inside an envelope that must
+    be intact up to its end.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"intact":true}'))
+    schema = f"documents array<{shape}>, intact boolean, corrupt string"
 
+    def only_document(envelope: Column) -> Column:
+        is_intact = envelope["intact"] & envelope["corrupt"].isNull()
+        return F.when(is_intact & (F.size(envelope["documents"]) == 1), envelope["documents"][0])
 
-def member(document: Column, name: str) -> Column:
-    """The field `name` of a JSON object, as a variant. Names are case-sensitive."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+    return bind(F.from_json(enveloped, schema, _STANDARD_JSON), only_document)
 
 
 def is_present(value: Column) -> Column:
-    """False for an absent field and for a JSON null."""
+    """False for the variant of an absent field and for a JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def as_object(value: Column) -> Column:
-    """A JSON object as a map of variants; null for any other value."""
-    return value.try_cast("map<string, variant>")
-
-
-def as_array(value: Column) -> Column:
-    """A JSON array as an array of variants; null for any other value."""
-    return value.try_cast("array<variant>")
-
-
 def as_type(value: Column, column_type: str) -> Column:
-    """A JSON value as `column_type`; null if it is absent, out of range or of another JSON type."""
+    """A variant as `column_type`; null if it is absent, out of range or of another JSON type."""
     if column_type in _TEXT_FORMS:
-        text = as_type(value, "string")
-        return F.when(text.rlike(_TEXT_FORMS[column_type]), text.try_cast(column_type))
+        return from_text(value, _TEXT_FORMS[column_type], column_type)
     variant_type = F.substring_index(F.schema_of_variant(value), "(", 1)
     return F.when(variant_type.isin(_ACCEPTED_TYPES[column_type]), value.try_cast(column_type))
+
+
+def from_text(value: Column, form: str, column_type: str) -> Column:
+    """A variant as `column_type`, if it is a JSON string that the pattern `form` matches whole."""
+    return F.regexp_extract(as_type(value, "string"), rf"\A{form}\z", 0).try_cast(column_type)

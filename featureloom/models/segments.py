@@ -17,9 +17,10 @@ def segment_records(
     if records.isEmpty():
         return records.select(*view.keys, F.lit(0).cast("long").alias("segment"))
     points = _standardized(view, records)
-    model = KMeans(featuresCol=INPUTS, k=segments, seed=seed, maxIter=50, tol=0.02).fit(points)
+    # The default solver fails where there are fewer distinct records than segments.
+    learner = KMeans(featuresCol=INPUTS, k=segments, seed=seed, maxIter=50, tol=0.02, solver="row")
     segment = F.col("prediction").cast("long").alias("segment")
-    return model.transform(points).select(*view.keys, segment)
+    return learner.fit(points).transform(points).select(*view.keys, segment)
 
 
 def _standardized(view: FeatureView, records: DataFrame) -> DataFrame:

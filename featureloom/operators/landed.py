@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.dates import utc_date
 from featureloom.functions.records import evaluated_once
-from featureloom.functions.typed_json import as_object, as_type, is_present, member, parse_document
+from featureloom.functions.typed_json import JSON_COLUMN_TYPES, as_type, is_present, parse_document
 from featureloom.operators.features import days_reached
-from featureloom.plans.schema import Table
+from featureloom.operators.skew import on_all_cores
+from featureloom.plans.schema import Table, require_known
 from featureloom.plans.spec import EVENT_DATE, LOG_DATE, FeatureSpec
 
 _ENVELOPE = ["record_id", "target_table", "received_at"]
@@ -31,20 +32,17 @@ def check_records(landed: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
     Take the result apart with `valid_rows` and `rejected_records`.
     """
-    documents = _with_document(landed)
-    typed = documents.withColumns({_row_column(table): _typed_row(table) for table in tables})
+    documents = _with_document(landed, [name for table in tables for name in table.columns])
+    rows = F.struct(*(_typed_row(table).alias(table.name) for table in tables))
     reason = F.when(~F.col("target_table").isin([table.name for table in tables]), "unknown target")
-    reason = reason.when(~F.col("_is_object"), "not a JSON object")
+    reason = reason.when(F.isnull("_document"), "not a JSON object")
     for table in tables:
         reason = reason.when(_is_for(table), _first_violation(table))
+    rejected_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
     return (
-        typed.withColumn("reason", reason)
-        .select(
-            *_ENVELOPE,
-            F.when(F.isnotnull("reason"), F.col("payload")).alias("payload"),
-            "reason",
-            *map(_row_column, tables),
-        )
+        documents.withColumn("_typed", evaluated_once(rows))
+        .withColumn("reason", reason)
+        .select(*_ENVELOPE, rejected_payload, "reason", "_typed")
         .distinct()
     )
 
@@ -52,7 +50,7 @@ def check_records(landed: DataFrame, tables: Sequence[Table]) -> DataFrame:
 def valid_rows(checked: DataFrame, table: Table) -> DataFrame:
     """The valid records for `table`: its columns, `record_id` and `received_at`."""
     valid = checked.where(_is_for(table) & F.isnull("reason"))
-    return valid.select(f"{_row_column(table)}.*", "record_id", "received_at")
+    return valid.select(f"_typed.{table.name}.*", "record_id", "received_at")
 
 
 def rejected_records(checked: DataFrame) -> DataFrame:
@@ -63,9 +61,10 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 def required_column_violations(landed: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """Per table and required column: its records, the unreadable ones, and those without it."""
     names = list(dict.fromkeys(name for table in tables for name in table.required))
-    lacks = [(~is_present(member(F.col("_document"), name))).alias(name) for name in names]
+    lacks = [(~is_present(F.col("_document")[name])).alias(name) for name in names]
     records = (
-        _with_document(meant_for(landed, tables))
+        _with_document(meant_for(landed, tables), names)
+        .withColumn("_is_object", F.isnotnull("_document"))
         .select("record_id", "target_table", "_is_object", F.struct(*lacks).alias("_lacks"))
         .distinct()
     )
@@ -91,7 +90,7 @@ def missed_by_builds(spec: FeatureSpec, landed: DataFrame, first: date, last: da
     named after the log.
     """
     valid = check_records(meant_for(landed, spec.log_tables), spec.log_tables)
-    rows = [(log, F.col(_row_column(log.table))) for log in spec.logs]
+    rows = [(log, F.col("_typed")[log.name]) for log in spec.logs]
     keys = [
         F.coalesce(*(row[log.keys[position]] for log, row in rows)).alias(key)
         for position, key in enumerate(spec.keys)
@@ -111,31 +110,30 @@ def missed_by_builds(spec: FeatureSpec, landed: DataFrame, first: date, last: da
     )
 
 
-def _with_document(landed: DataFrame) -> DataFrame:
-    parsed = landed.withColumn("_document", evaluated_once(parse_document(F.col("payload"))))
-    return parsed.withColumn("_is_object", as_object(F.col("_document")).isNotNull())
+def _with_document(landed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add `_document`: the payload's fields `names` as variants, or null if it is no object."""
+    shape = ", ".join(f"`{name}`: variant" for name in dict.fromkeys(names))
+    document = parse_document(F.col("payload"), f"struct<{shape}>")
+    return on_all_cores(landed).withColumn("_document", evaluated_once(document))
 
 
 def _is_for(table: Table) -> Column:
     return F.col("target_table") == table.name
 
 
-def _row_column(table: Table) -> str:
-    return f"_{table.name}_row"
-
-
 def _typed_row(table: Table) -> Column:
+    require_known([field.type for field in table.fields], JSON_COLUMN_TYPES, "JSON column types")
     document = F.col("_document")
-    values = (as_type(member(document, f.name), f.type).alias(f.name) for f in table.fields)
+    values = (as_type(document[field.name], field.type).alias(field.name) for field in table.fields)
     return F.when(_is_for(table), F.struct(*values))
 
 
 def _first_violation(table: Table) -> Column:
+    document, typed = F.col("_document"), F.col("_typed")[table.name]
     violations = []
     for field in table.fields:
-        is_given = is_present(member(F.col("_document"), field.name))
-        why_null = F.when(is_given, f"{field.name} is not a {field.type}").otherwise(
-            f"{field.name} is missing" if field.required else None
-        )
-        violations.append(F.when(F.col(_row_column(table))[field.name].isNull(), why_null))
+        why_null = F.when(is_present(document[field.name]), f"{field.name} is not a {field.type}")
+        if field.required:
+            why_null = why_null.otherwise(f"{field.name} is missing")
+        violations.append(F.when(typed[field.name].isNull(), why_null))
     return F.coalesce(*violations)

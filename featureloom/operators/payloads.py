@@ -11,15 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import finite
-from featureloom.functions.records import evaluated_once, fields_of
-from featureloom.functions.typed_json import (
-    as_array,
-    as_object,
-    as_type,
-    is_present,
-    member,
-    parse_document,
-)
+from featureloom.functions.records import bind, evaluated_once, fields_of
+from featureloom.functions.typed_json import as_type, from_text, parse_document
+from featureloom.operators.skew import on_all_cores
 from featureloom.plans.schema import Field, require_known
 from featureloom.plans.spec import FeatureView
 
@@ -33,6 +27,8 @@ _TAGS = {
     "string": ("stringValue", "string_value"),
     "boolean": ("boolValue", "bool_value"),
 }
+_PAIR_SHAPE = "struct<name: variant, value: map<string, variant>>"
+_BODY_SHAPE = f"struct<keyValues: struct<features: array<{_PAIR_SHAPE}>>>"
 _PAIR_COLUMNS = ["feature_name", "tag", *(column for _, column in _TAGS.values())]
 
 
@@ -52,23 +48,21 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     A null or empty body is good and has no pairs. One bad pair spoils its whole body, and a bad
     body's `pairs` are null.
     """
-    document = F.col("_document")
-    key_values = member(document, "keyValues")
-    features = member(key_values, "features")
-    pairs = F.transform(F.transform(as_array(features), _split_pair), _type_pair)
-    parsed = responses.withColumn("_document", evaluated_once(parse_document(F.col("body"))))
-    parsed = parsed.withColumn("_pairs", evaluated_once(pairs))
-    reason = (
-        F.when(F.coalesce("body", F.lit("")) == "", None)
-        .when(document.isNull(), "not JSON")
-        .when(as_object(document).isNull(), "not a JSON object")
-        .when(is_present(key_values) & as_object(key_values).isNull(), "keyValues is no object")
-        .when(is_present(features) & F.isnull("_pairs"), "features is no list")
-        .otherwise(F.get(F.array_compact("_pairs.reason"), 0))
+    body, document = F.coalesce(F.nullif("body", F.lit("")), F.lit("{}")), F.col("_document")
+    raw_pairs = document["keyValues"]["features"]
+    decoded = F.struct(
+        document.isNotNull().alias("is_json"), F.transform(raw_pairs, _typed_pair).alias("pairs")
     )
-    checked = parsed.withColumn("reason", evaluated_once(reason))
-    good_pairs = F.when(F.isnull("reason"), F.col("_pairs"))
-    return checked.select(*responses.columns, "reason", good_pairs.alias("pairs"))
+    rows = (
+        on_all_cores(responses)
+        .withColumn("_document", parse_document(body, _BODY_SHAPE))
+        .withColumn("_decoded", evaluated_once(decoded))
+    )
+    reason = F.when(F.col("_decoded.is_json"), F.array_min("_decoded.pairs.reason")).otherwise(
+        "not JSON of the expected shape"
+    )
+    pairs = F.when(reason.isNull(), F.col("_decoded.pairs"))
+    return rows.select(*responses.columns, reason.alias("reason"), pairs.alias("pairs"))
 
 
 def pair_rows(view: FeatureView, decoded: DataFrame) -> DataFrame:
@@ -99,38 +93,31 @@ def encode_bodies(view: FeatureView, records: DataFrame) -> DataFrame:
     return records.select(*view.keys, body.alias("body"), sum(values).alias("filled_features"))
 
 
-def _split_pair(pair: Column) -> Column:
-    value = member(pair, "value")
-    return F.struct(
-        as_type(member(pair, "name"), "string").alias("name"),
-        is_present(value).alias("has_value"),
-        as_object(value).alias("tags"),
+def _typed_pair(pair: Column) -> Column:
+    """A pair's name, tag and value columns, and the `reason` why it is bad, if it is."""
+    tags = pair["value"]
+    typed = F.struct(
+        as_type(pair["name"], "string").alias("feature_name"),
+        F.get(F.map_keys(tags), 0).alias("tag"),
+        *(_typed(tags[tag], type_).alias(column) for type_, (tag, column) in _TAGS.items()),
     )
 
+    def with_reason(fields: Column) -> Column:
+        has_value = F.greatest(*(fields[column].isNotNull() for _, column in _TAGS.values()))
+        reason = (
+            F.when(fields["feature_name"].isNull(), "a pair has no name")
+            .when(F.size(tags) > 1, "a value has several tags")
+            .when(fields["tag"].isNotNull() & ~has_value, "a value does not fit its tag")
+        )
+        return fields.withField("reason", reason)
 
-def _type_pair(pair: Column) -> Column:
-    name, tags = pair["name"], pair["tags"]
-    values = {column: _typed(tags[tag], type_) for type_, (tag, column) in _TAGS.items()}
-    is_readable = F.greatest(*(value.isNotNull() for value in values.values()))
-    tag_count = F.when(tags.isNotNull(), F.size(tags))
-    reason = (
-        F.when(name.isNull(), "a pair has no name")
-        .when(pair["has_value"] & tags.isNull(), "a value is no object")
-        .when(tag_count > 1, "a value has several tags")
-        .when((tag_count == 1) & ~is_readable, "a value does not fit its tag")
-    )
-    return F.struct(
-        name.alias("feature_name"),
-        F.get(F.map_keys(tags), 0).alias("tag"),
-        *(value.alias(column) for column, value in values.items()),
-        reason.alias("reason"),
-    )
+    return bind(typed, with_reason)
 
 
 def _typed(value: Column, column_type: str) -> Column:
-    if column_type != "bigint":
-        return as_type(value, column_type)
-    return F.regexp_substr(as_type(value, "string"), F.lit(r"\A-?\d+\z")).try_cast("bigint")
+    if column_type == "bigint":
+        return from_text(value, r"-?\d+", column_type)
+    return as_type(value, column_type)
 
 
 def _last_value(field: Field) -> Column:

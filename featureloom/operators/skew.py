@@ -23,22 +23,26 @@ def lookup_join(
     """Join `rows`, in which a key may be very frequent, to `records`, which has few rows per key.
 
     The result is that of `rows.join(records, keys, how)`. If either side is within Spark's
-    broadcast threshold, that plain join is used, since it overloads no task. Otherwise the rows of
-    each hot key are dealt over as many shards as their number calls for, and only the records of
-    those keys are copied to each shard. Adaptive execution alone is not enough here: it cannot
-    split a partition when `records` comes straight from an aggregation on the same keys.
+    broadcast threshold, that plain join overloads no task and is used as it is. Otherwise a first
+    job counts the keys of `rows`. The rows of each hot key are then dealt over as many shards as
+    their number calls for, and only the records of those keys are copied to each shard.
+
+    Adaptive execution alone is not enough here: it cannot split a partition when `records` comes
+    straight from an aggregation on the same keys.
     """
     require_known([how], _ROW_PRESERVING_JOINS, "join type")
-    if _is_small(records) or _is_small(rows):
+    hot = {} if _is_small(records) or _is_small(rows) else hot_keys(rows, keys)
+    if not hot:
         return rows.join(records, list(keys), how)
 
-    hot = F.broadcast(hot_keys(rows, keys))
+    listed = ", ".join(f"({key_hash}L, {shards})" for key_hash, shards in hot.items())
+    shard_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _shards)"))
     shards = F.coalesce("_shards", F.lit(1))
     # Equal keys must hash alike on both sides, also where one side has a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        marked = side.withColumn("_key_hash", key_hash).join(shard_counts, "_key_hash", "left")
         return marked.withColumn("_shard", shard).drop("_key_hash", "_shards", "_salt")
 
     dealt = sharded(_salted(rows), F.pmod("_salt", shards))
@@ -46,18 +50,18 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that need more than one shard, with their number of shards.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that need more than one shard, each with its number of shards.
 
     A key is hot if it holds more than one n-th of the rows, where n is a small multiple of the
-    shuffle partitions. So there are fewer than n such keys however large the table grows, and the
-    result, two numbers per key, is always safe to broadcast.
+    shuffle partitions. So there are fewer than n such keys however large the table grows, and two
+    numbers for each are always safe to collect and to broadcast.
     """
     all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    shards = F.ceil(share * all_shards).cast("int")
-    return sizes.select("_key_hash", shards.alias("_shards")).where("_shards > 1")
+    needs = sizes.select("key_hash", F.ceil(share * all_shards).alias("shards"))
+    return dict(needs.where("shards > 1").collect())
 
 
 def ranged_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -73,6 +77,15 @@ def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged_evenly(rows, order).sortWithinPartitions(*order)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input over all cores before costly work per row, such as parsing.
+
+    It would otherwise be a single task. A large input has tasks enough and is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return _salted(rows).repartition(cores, "_salt").drop("_salt") if _is_small(rows) else rows
+
+
 def _salted(rows: DataFrame) -> DataFrame:
     """Add `_salt`, a number that differs between rows and between copies in different partitions.
 
@@ -88,6 +101,12 @@ def _salted(rows: DataFrame) -> DataFrame:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate for `rows` is within the broadcast threshold."""
+    """Whether `rows`, or all that it is computed from, is within the broadcast threshold.
+
+    Both are asked because the optimizer estimates a join as the product of its sides.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    source_bytes = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return min(plan.stats().sizeInBytes(), source_bytes) <= threshold
