@@ -75,12 +75,7 @@ LISTINGS = FeatureSpec(
 HISTORY = LISTINGS.history
 LISTING_VIEW = LISTINGS.view()
 ONLINE_STORE = Table("online_store", LISTING_VIEW.table.fields)
-
-# A supplier's ready-made feature rows, not yet checked or dated.
-PRECOMPUTED = Table(
-    "precomputed_features",
-    (Field(_ID.name, _ID.type), *HISTORY.pick([*LISTING_VIEW.features, "popularity_score"])),
-)
+PRECOMPUTED = LISTINGS.delivery
 
 # Orders to expand per-listing counts `c` into log rows.
 EVENT_PLANS = Table(

@@ -162,6 +162,12 @@ class FeatureSpec:
             ),
         )
 
+    @property
+    def delivery(self) -> Table:
+        """The schema of ready-made feature rows from a supplier, not yet checked or dated."""
+        keys = (replace(key, required=False) for key in self.key_fields)
+        return Table("precomputed_features", (*keys, *self._feature_fields()))
+
     def counts_table(self, name: str, day_column: str) -> Table:
         """The schema of a table with every count per day and entity."""
         counts = (Field(count, "bigint") for count in self.count_names)
