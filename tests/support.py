@@ -1,22 +1,49 @@
 """Helpers for building small tables and comparing results."""
 
+import io
+import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from featureloom.plans.schema import Table
+from featureloom.session import build_session
 
 DAY = date(2024, 1, 30)
 NOW = datetime(2024, 1, 29, 21, tzinfo=UTC)
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
+
+def local_session(shared_folder: Path) -> SparkSession:
+    """A small session. Its JVM skips the optimising compiler, which short jobs never pay back."""
+    spark = build_session(
+        "featureloom-tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": str(shared_folder),
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
 
 def at(text: str) -> datetime:
     """The UTC instant that an ISO date or time spells."""
@@ -34,6 +61,43 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Mapping | tup
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def land(folder: Path, table: Table, rows: Iterable[Mapping | tuple]) -> str:
+    """Add a file of `rows` to a table in a folder of source tables; return the table's path."""
+    path = folder / f"{table.name}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), path / f"{len(list(path.iterdir()))}.parquet")
+    return str(path)
+
+
+def landed(record_id: int, target: str, payload, received: str = "2024-01-29") -> tuple:
+    """A landed record. A dict is sent as JSON, anything else as it is."""
+    text = json.dumps(payload) if isinstance(payload, dict) else payload
+    return record_id, target, at(received), text
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """`rows` with a `column` that fails the task that computes it."""
+    error = F.when(F.col(column).isNotNull(), F.raise_error(F.lit("made-up failure")))
+    return rows.withColumn(column, error.otherwise(F.col(column)))
+
+
+def data_files(folder: str | Path) -> set[str]:
+    """The Parquet files below `folder`. Spark gives every file that it writes a new name."""
+    return {str(path) for path in Path(folder).rglob("*.parquet")}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = Counter(tuples(rows.withColumn("part", F.spark_partition_id()), "part"))
+    return max(sizes.values()) / sizes.total()
+
+
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in their order. Timestamps come back as instants, whatever the machine's zone."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
