@@ -32,6 +32,7 @@ _OPTIONS = {
     "source": {"type": str.lower, "choices": SOURCES, "help": "what to export (default: offline)"},
     "keys": {"help": "comma-separated keys for an online export (default: all of the day)"},
     "every": {"help": "trigger interval such as '1 hour' (default: catch up once and stop)"},
+    "batch-files": {"type": int, "help": "most files per stream and batch (default: 1000)"},
     "max-lateness": {"help": "ignore events later than this interval (default: ignore none)"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "output": {"help": "new folder for the result as Parquet (default: show its first rows)"},

@@ -42,6 +42,7 @@ class Invocation:
     source: str = ExportSettings.source
     keys: str | None = None
     every: str | None = None
+    batch_files: int = 1000
     max_lateness: str | None = None
     name: str | None = None
     output: str | None = None
@@ -74,7 +75,7 @@ class Invocation:
         return read_table(self.spark, self.input, table)
 
     def watch(self, table: Table) -> DataFrame:
-        return watch_folder(self.spark, table_path(self.input, table), table)
+        return watch_folder(self.spark, table_path(self.input, table), table, self.batch_files)
 
     def watch_logs(self) -> dict[str, DataFrame]:
         return {table.name: self.watch(table) for table in self.store.spec.log_tables}
@@ -100,6 +101,12 @@ def _command(name: str, required: str, optional: str = "") -> Callable:
     return register
 
 
+@_command("describe", "root", "spec")
+def _describe(run: Invocation) -> Outcome:
+    """List the registered views and features, the stored days and the published versions."""
+    return Outcome("describe", {}, details=run.store.describe())
+
+
 @_command("reload", "root input", "spec tables")
 def _reload(run: Invocation) -> Outcome:
     """Replace the master, logs or history with the source tables of the same names."""
@@ -141,6 +148,12 @@ def _backfill(run: Invocation) -> Outcome:
     return build.backfill(run.store, run.first, run.last, run.raw)
 
 
+@_command("fill-gaps", "root first last", "spec input")
+def _fill_gaps(run: Invocation) -> Outcome:
+    """Backfill those days of a range that have no rows."""
+    return build.fill_gaps(run.store, run.first, run.last, run.raw)
+
+
 @_command("start-counts", "root", "spec now input")
 def _start_counts(run: Invocation) -> Outcome:
     """Build today's features and keep the counts, for advance-counts to go on from."""
@@ -248,54 +261,54 @@ def _load_and_serve(run: Invocation) -> list[Outcome]:
     return flows.load_and_serve(run.store, run.read(run.store.spec.delivery), run.now, run.view)
 
 
-@_command("stream-ingest", "root input", "spec every")
+@_command("stream-ingest", "root input", "spec every batch-files")
 def _stream_ingest(run: Invocation) -> Outcome:
     """Ingest landed records as their files arrive."""
     return _until_stopped(ingest.start_ingest(run.store, run.watch(LANDED_RECORDS), run.trigger))
 
 
-@_command("stream-sync", "root input", "spec now view every")
+@_command("stream-sync", "root input", "spec now view every batch-files")
 def _stream_sync(run: Invocation) -> Outcome:
     """Publish the online store whenever files of history rows arrive."""
     history = run.watch(run.store.spec.history)
     return _until_stopped(serving.start_sync(run.store, history, run.now, run.view, run.trigger))
 
 
-@_command("stream-counts", "root input", "spec every max-lateness")
+@_command("stream-counts", "root input", "spec every batch-files max-lateness")
 def _stream_counts(run: Invocation) -> Outcome:
     """Maintain each entity's counts per business day."""
     return _until_stopped(counts.start_daily_counts(run.store, run.watch_logs(), run.trigger))
 
 
-@_command("stream-features", "root input", "spec now every")
+@_command("stream-features", "root input", "spec now every batch-files")
 def _stream_features(run: Invocation) -> Outcome:
     """Keep today's ratios and scores of the stored master's entities up to date."""
     master, logs = run.store.master.read(), run.watch_logs()
     return _until_stopped(counts.start_live_features(run.store, master, logs, run.now, run.trigger))
 
 
-@_command("stream-impressions", "root input", "every")
+@_command("stream-impressions", "root input", "every batch-files")
 def _stream_impressions(run: Invocation) -> Outcome:
     """Log the served features with every impression."""
     shown = run.watch(listings.SEARCH_LOG)
     return _until_stopped(serving.start_impression_logging(run.store, shown, settings=run.trigger))
 
 
-@_command("stream-attribution", "root input", "every max-lateness")
+@_command("stream-attribution", "root input", "every batch-files max-lateness")
 def _stream_attribution(run: Invocation) -> Outcome:
     """Match favorites and inquiries with the page views that led to them."""
     actions, views = run.watch(listings.FAVORITE_LOG), run.watch(listings.PV_LOG)
     return _until_stopped(attribution.start_attribution(run.store, actions, views, run.trigger))
 
 
-@_command("stream-sessions", "root input", "every")
+@_command("stream-sessions", "root input", "every batch-files")
 def _stream_sessions(run: Invocation) -> Outcome:
     """Group page views into browsing sessions."""
     views = run.watch(listings.PV_LOG)
     return _until_stopped(sessions.start_sessions(run.store, views, run.trigger))
 
 
-@_command("stream-health", "root input", "every max-lateness")
+@_command("stream-health", "root input", "every batch-files max-lateness")
 def _stream_health(run: Invocation) -> Outcome:
     """Count the key-value service's misses and failures over a sliding hour."""
     responses = run.watch(listings.LOOKUP_RESPONSES)

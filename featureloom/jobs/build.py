@@ -30,6 +30,18 @@ def backfill(store: FeatureStore, first: date, last: date, raw: Logs | None = No
     return _replace(store, "backfill", rows, days)
 
 
+def fill_gaps(store: FeatureStore, first: date, last: date, raw: Logs | None = None) -> Outcome:
+    """Backfill those of the days `first` to `last` that have no rows, withdrawn ones included."""
+    days = day_range(first, last)
+    stored = store.history.read(first, last).select(EVENT_DATE).distinct().collect()
+    gaps = sorted(set(days) - {day for (day,) in stored})
+    if not gaps:
+        return Outcome("fill-gaps", {}, details={"days": gaps})
+    master, logs = raw_tables(store, raw, gaps[0])
+    rows = backfilled_features(store.spec, master, logs, gaps[0], gaps[-1])
+    return _replace(store, "fill-gaps", rows.where(F.col(EVENT_DATE).isin(gaps)), gaps)
+
+
 def load_delivery(store: FeatureStore, delivery: DataFrame, now: datetime) -> Outcome:
     """Load ready-made feature rows as the business day of `now`, valid from `now`.
 
@@ -59,7 +71,7 @@ def raw_tables(store: FeatureStore, raw: Logs | None, day: date) -> tuple[DataFr
 
 def _replace(store: FeatureStore, job: str, rows: DataFrame, days: list[date]) -> Outcome:
     written = {store.spec.history.name: store.history.replace_days(rows, days)}
-    return Outcome(job, written, details={"first_day": days[0], "last_day": days[-1]})
+    return Outcome(job, written, details={"days": days})
 
 
 def _load(

@@ -1,7 +1,7 @@
 """The layout of a feature store under one root folder, and what jobs tell about their runs."""
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import Any
 
@@ -125,6 +125,23 @@ class FeatureStore:
         path = self.path("online", chosen.name)
         return SnapshotTable(self.spark, path, chosen.table, chosen.keys)
 
+    def describe(self) -> dict[str, Any]:
+        """What is registered and what is stored, from folder listings alone."""
+
+        def versions(table: SnapshotTable) -> dict[str, Any]:
+            return {"current": table.current_folder(), "superseded": table.superseded_folders()}
+
+        def registered(view: str) -> dict[str, Any]:
+            features = [asdict(feature) for feature in self.spec.view(view).feature_fields]
+            return {"keys": self.spec.keys, "features": features, **versions(self.online(view))}
+
+        by_day = [*(self.log(log.name) for log in self.spec.logs), self.history]
+        return {
+            "master": versions(self.master),
+            "days": {table.table.name: table.days() for table in by_day},
+            "views": {view: registered(view) for view in self.spec.views},
+        }
+
     def set_aside(self, rejected: DataFrame) -> int:
         """Quarantine rejected records, each only once, and return the number of new ones."""
         dated = rejected.withColumn(_RECEIVED_DATE, utc_date("received_at"))

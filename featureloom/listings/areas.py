@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from featureloom.functions.dates import utc_date
 from featureloom.functions.numbers import finite, or_zero, positive
 from featureloom.functions.text import is_filled
-from featureloom.operators.features import Logs, days_reached, window_counts, with_ratios
+from featureloom.operators.features import days_reached, with_ratios
 from featureloom.operators.history import on_day
-from featureloom.operators.running import running_sum
+from featureloom.operators.running import Sweep
 from featureloom.operators.sketches import distinct_sketch
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import LISTINGS
 from featureloom.plans.spec import EVENT_DATE, LOG_DATE
+from featureloom.sources.scratch import staged
 
 WARD = ["city", "ward"]
 
@@ -27,15 +28,14 @@ def listing_wards(master: DataFrame) -> DataFrame:
     return master.select("property_id", *WARD).dropna().distinct()
 
 
-def area_activity(master: DataFrame, logs: Logs, day: date) -> DataFrame:
-    """Listings, counts and rates per ward, per city and for the whole site.
+def area_activity(master: DataFrame, counts: DataFrame) -> DataFrame:
+    """Listings, counts and rates per ward, city and whole site, from the `counts` per listing.
 
     A listing counts once in every area that the master puts it in, so each level is deduplicated
     on its own rather than summed from the one below.
     """
     names = LISTINGS.count_names
-    placed = master.select("property_id", *WARD).distinct()
-    active = lookup_join(placed, window_counts(LISTINGS, logs, day), ["property_id"])
+    active = lookup_join(master.select("property_id", *WARD).distinct(), counts, ["property_id"])
     areas = "stack(3, 'ward', city, ward, 'city', city, NULL, 'all', NULL, NULL)"
     members = active.selectExpr("property_id", *names, f"{areas} AS (area_level, city, ward)")
     whole_site = master.sparkSession.range(1).select(F.lit("all").alias("area_level"))
@@ -51,6 +51,34 @@ def area_activity(master: DataFrame, logs: Logs, day: date) -> DataFrame:
     return with_ratios(LISTINGS, totals)
 
 
+def smoothed_rates(master: DataFrame, counts: DataFrame, prior_impressions: float) -> DataFrame:
+    """Each master row's rates, drawn towards its area's as far as its own evidence is thin.
+
+    The site's rate counts as `prior_impressions` impressions in a city's, the city's in a ward's,
+    and the ward's in a listing's. So a new listing gets its ward's rates rather than null, and one
+    view of one impression does not look like a rate of 1.
+    """
+    counts = staged(counts)
+    areas, packed = staged(area_activity(master, counts)), F.struct(*LISTINGS.count_names)
+    levels = {
+        "_city": (areas.where("area_level = 'city'"), ["city"]),
+        "_ward": (areas.where("area_level = 'ward'"), WARD),
+        "_listing": (counts, ["property_id"]),
+    }
+    rows = master
+    for level, (totals, keys) in levels.items():
+        rows = lookup_join(rows, totals.select(*keys, packed.alias(level)), keys, sized_by=master)
+
+    rates = []
+    for ratio in LISTINGS.ratios:
+        rate = areas.where("area_level = 'all'").select(ratio.name).scalar()
+        for level in map(F.col, levels):
+            events, shown = or_zero(level[ratio.numerator]), or_zero(level[ratio.denominator])
+            rate = F.try_divide(events + prior_impressions * rate, shown + prior_impressions)
+        rates.append(rate.alias(ratio.name))
+    return rows.select("property_id", *rates)
+
+
 def rent_within_ward(master: DataFrame) -> DataFrame:
     """Each row's rent per square metre, its ward's exact median, and the share that is cheaper.
 
@@ -60,10 +88,11 @@ def rent_within_ward(master: DataFrame) -> DataFrame:
     priced = master.select(
         "property_id", *WARD, (positive("rent") / positive("area_m2")).alias("rent_per_m2")
     )
-    prices = priced.dropna(subset=[*WARD, "rent_per_m2"]).groupBy(*WARD, price).count()
-    counted = running_sum(prices, WARD, [price], {"_up_to": "count"})
-    sizes = prices.groupBy(*WARD).agg(F.sum("count").alias("_peers"))
-    ranked = lookup_join(counted, sizes, WARD, "inner")
+    peers = priced.dropna(subset=[*WARD, "rent_per_m2"])
+    prices = peers.groupBy(*WARD, price).count()
+    counted = Sweep(WARD, [price], sized_by=peers).with_sums(prices, {"_up_to": "count"})
+    sizes = peers.groupBy(*WARD).agg(F.count("*").alias("_peers"))
+    ranked = lookup_join(counted, sizes, WARD, "inner", sized_by=peers)
 
     cheaper, half = F.col("_up_to") - F.col("count"), F.col("_peers") / 2
     # One price spans the middle of a ward, or two meet exactly at it.
@@ -74,7 +103,7 @@ def rent_within_ward(master: DataFrame) -> DataFrame:
     rows = lookup_join(
         priced, counted.select(*WARD, price, cheaper.alias("_cheaper")), [*WARD, "rent_per_m2"]
     )
-    return lookup_join(rows, wards, WARD).select(
+    return lookup_join(rows, wards, WARD, sized_by=master).select(
         *priced.columns,
         F.when(price.isNotNull(), F.col("ward_median")).alias("ward_median"),
         (F.col("_cheaper") / F.col("_peers")).alias("cheaper_share"),

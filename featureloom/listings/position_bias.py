@@ -3,6 +3,8 @@
 The model is the position-based one: an impression leads to a view in proportion to its listing's
 appeal times its rank's weight. The logs do not say which impression led to a view, so the two are
 fitted in turns, each time sharing a day's views among that day's impressions by their weights.
+
+The fit runs on cells: impressions counted per listing, day and rank.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,12 +21,13 @@ from featureloom.plans.listings import LISTINGS
 from featureloom.session import cached
 from featureloom.sources.scratch import checkpointed, staged
 
-# With at most this many distinct ranks, their weights can be broadcast, and a listing's cells, one
-# per day and rank, fit into one task. Beyond it the same sums are taken by joins.
+# With at most this many distinct ranks, their weights can be broadcast, and all cells of a listing
+# fit into one task. Beyond it the same sums are taken by joins.
 FEW_RANKS = 10_000
 
 _LISTING = ["property_id"]
 _LISTING_DAY = ["property_id", "_day"]
+_NO_DAY = date(1900, 1, 1)
 
 
 def debiased_ctr(
@@ -36,67 +39,77 @@ def debiased_ctr(
 ) -> DataFrame:
     """Each shown listing's impressions, its views on days with impressions, and its appeal.
 
-    The logs are read and shuffled once. With few ranks, an iteration then moves only one number
-    per rank and task.
+    With few ranks, the cells are shuffled once, and an iteration then moves only two numbers per
+    rank and task.
     """
     cells = staged(_cells(impressions, views, day))
-    weights = staged(cells.select("rank", F.lit(1.0).alias("_weight")).distinct())
+    weights = checkpointed(cells.select("rank", F.lit(1.0).alias("_weight")).distinct())
     is_local = weights.count() <= few_ranks
-    if is_local:
-        cells = cells.repartition(*_LISTING).sortWithinPartitions(*_LISTING_DAY)
-    with cached(cells):
+    with cached(_condensed(cells, is_local)) as condensed:
         for _ in range(iterations - 1):
-            credited = _with_appeal(cells, weights, is_local)
-            weight = _divide(F.sum("_credit"), F.sum(F.col("_shown") * F.col("_appeal")))
-            weights = checkpointed(credited.groupBy("rank").agg(weight.alias("_weight")))
-        listings = _with_appeal(cells, weights, is_local).groupBy(*_LISTING_DAY).agg(
-            F.sum("_shown").alias("_shown"),
-            F.max("_views").alias("_views"),
-            F.max("_appeal").alias("_appeal"),
-        )
-        return staged(
-            listings.groupBy(*_LISTING).agg(
-                F.sum("_shown").alias("impression_count"),
-                F.sum("_views").alias("pv_count"),
-                F.max("_appeal").alias("debiased_ctr"),
-            )
+            weights = checkpointed(_next_weights(_exposed(condensed, weights, is_local), is_local))
+
+    days = _exposed(cells, weights, is_local).groupBy(*_LISTING_DAY, "_views")
+    return (
+        days.agg(F.sum("_shown").alias("_shown"), F.sum("_exposure").alias("_exposure"))
+        .groupBy(*_LISTING)
+        .agg(
+            F.sum("_shown").alias("impression_count"),
+            F.sum("_views").alias("pv_count"),
+            _divide(F.sum("_views"), F.sum("_exposure")).alias("debiased_ctr"),
         )
+    )
 
 
 def _cells(impressions: DataFrame, views: DataFrame, day: date) -> DataFrame:
     """How often a listing was `_shown` per UTC date and rank, with its `_views` of that date."""
-    first = LISTINGS.window_start(day)
-    listing_day = ["property_id", utc_date("timestamp").alias("_day")]
-    ranked = within(impressions, first).where("rank >= 0")
-    shown = ranked.groupBy(*listing_day, "rank").agg(F.count("*").alias("_shown"))
-    viewed = within(views, first).groupBy(*listing_day).agg(F.count("*").alias("_views"))
-    return lookup_join(shown, viewed, _LISTING_DAY).fillna({"_views": 0})
+
+    def dated(events: DataFrame) -> DataFrame:
+        return within(events, LISTINGS.window_start(day)).withColumn("_day", utc_date("timestamp"))
+
+    ranked = dated(impressions).where("rank >= 0")
+    shown = ranked.groupBy(*_LISTING_DAY, "rank").agg(F.count("*").alias("_shown"))
+    viewed = dated(views).groupBy(*_LISTING_DAY).agg(F.count("*").alias("_views"))
+    return lookup_join(shown, viewed, _LISTING_DAY, sized_by=ranked).fillna({"_views": 0})
 
 
-def _with_appeal(cells: DataFrame, weights: DataFrame, is_local: bool) -> DataFrame:
-    """Add each cell's `_credit`, its share of the day's views, and its listing's `_appeal`."""
+def _condensed(cells: DataFrame, is_local: bool) -> DataFrame:
+    """The cells with a listing's days without views merged into one, as they share out nothing."""
+    day = F.when(F.col("_views") > 0, F.col("_day")).otherwise(_NO_DAY)
+    placed = cells.repartition(*_LISTING) if is_local else cells
+    merged = placed.withColumn("_day", day).groupBy(*_LISTING_DAY, "_views", "rank")
+    return merged.agg(F.sum("_shown").alias("_shown")).sortWithinPartitions(*_LISTING_DAY)
+
+
+def _exposed(cells: DataFrame, weights: DataFrame, is_local: bool) -> DataFrame:
+    """Add `_exposure`, the total weight of a cell's impressions."""
     if is_local:
-        rows = cells.join(F.broadcast(weights), "rank")
+        weighted = cells.join(F.broadcast(weights), "rank")
     else:
-        rows = lookup_join(cells, weights, ["rank"], "inner")
-    exposure = F.col("_shown") * F.col("_weight")
-    rows = _with_sums(rows, _LISTING_DAY, {"_day_exposure": exposure}, is_local)
-    rows = rows.withColumn("_credit", F.col("_views") * _divide(exposure, F.col("_day_exposure")))
-    sums = {"_all_credit": F.col("_credit"), "_all_exposure": exposure}
-    rows = _with_sums(rows, _LISTING, sums, is_local)
-    return rows.withColumn("_appeal", _divide(F.col("_all_credit"), F.col("_all_exposure")))
+        weighted = lookup_join(cells, weights, ["rank"], "inner")
+    return weighted.withColumn("_exposure", F.col("_shown") * F.col("_weight"))
+
+
+def _next_weights(cells: DataFrame, is_local: bool) -> DataFrame:
+    """One iteration: credit the views, derive each listing's appeal, and weigh the ranks anew."""
+    cells = _with_sums(cells, _LISTING_DAY, {"_day_exposure": "_exposure"}, is_local)
+    cells = cells.withColumn("_credit", F.col("_views") * _divide("_exposure", "_day_exposure"))
+    totals = {"_all_credit": "_credit", "_all_exposure": "_exposure"}
+    appeal = _divide("_all_credit", "_all_exposure")
+    weight = _divide(F.sum("_credit"), F.sum(F.col("_shown") * appeal)).alias("_weight")
+    return _with_sums(cells, _LISTING, totals, is_local).groupBy("rank").agg(weight)
 
 
 def _with_sums(
-    rows: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], is_local: bool
+    cells: DataFrame, keys: Sequence[str], sums: Mapping[str, str], is_local: bool
 ) -> DataFrame:
     if is_local:
         group = Window.partitionBy(*keys)
-        return rows.withColumns({name: F.sum(value).over(group) for name, value in sums.items()})
-    rows = staged(rows)
-    totals = rows.groupBy(*keys).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    return lookup_join(rows, totals, keys, "inner")
+        return cells.withColumns({name: F.sum(term).over(group) for name, term in sums.items()})
+    cells = staged(cells)
+    totals = cells.groupBy(*keys).agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+    return lookup_join(cells, totals, keys, "inner")
 
 
-def _divide(numerator: Column, denominator: Column) -> Column:
+def _divide(numerator: Column | str, denominator: Column | str) -> Column:
     return or_zero(F.try_divide(numerator, denominator))

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import positive
 from featureloom.operators.components import component_roots
+from featureloom.operators.features import derive
 from featureloom.operators.skew import lookup_join
+from featureloom.plans.listings import LISTINGS
 from featureloom.sources.scratch import staged
 
 SAME = ["city", "ward", "layout", "walk_min", "age_years"]
@@ -47,6 +49,13 @@ def cluster_relistings(master: DataFrame) -> DataFrame:
     return sized.select("property_id", "cluster_id", "cluster_size")
 
 
+def pooled_activity(clusters: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each cluster's counts, rates and score, from the `counts` of all its listings together."""
+    members = clusters.join(counts, "property_id", "left").groupBy("cluster_id", "cluster_size")
+    sums = (F.sum(name).alias(name) for name in LISTINGS.count_names)
+    return derive(LISTINGS, members.agg(*sums))
+
+
 def _offers(master: DataFrame) -> DataFrame:
     """The master rows that can be linked, with their grid cells."""
     area = F.col("area_m2")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.numbers import finite
 from featureloom.functions.text import normalize_text
 from featureloom.operators.features import within
-from featureloom.operators.running import number_rows
+from featureloom.operators.running import Sweep
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import LISTINGS
 
@@ -35,13 +35,10 @@ def rerank(impressions: DataFrame, online: DataFrame, feature: str) -> DataFrame
 
     Listings without a finite value come last. Ties keep the old order, then go by id.
     """
-    shown = (
-        impressions.where(F.isnotnull("search_id"))
-        .groupBy("search_id", "property_id")
-        .agg(F.min("rank").alias("old_rank"))
-    )
+    results = impressions.where(F.isnotnull("search_id"))
+    shown = results.groupBy("search_id", "property_id").agg(F.min("rank").alias("old_rank"))
     served = online.select("property_id", finite(feature).alias(feature))
+    scored = lookup_join(shown, served, ["property_id"], sized_by=results)
     order = [F.desc_nulls_last(feature), F.asc_nulls_last("old_rank"), "property_id"]
-    scored = lookup_join(shown, served, ["property_id"])
-    ranked = number_rows(scored, ["search_id"], order, "_place")
+    ranked = Sweep(["search_id"], order, sized_by=results).with_row_number(scored, "_place")
     return ranked.select(*shown.columns, feature, (F.col("_place") - 1).alias("new_rank"))

@@ -17,38 +17,37 @@ _PAIR = ["user_id", "property_id"]
 
 def user_activity(views: DataFrame, actions: DataFrame, online: DataFrame, day: date) -> DataFrame:
     """Each user's counts, active business days, last activity and mean viewed rent for `day`."""
-    visits = (
-        _activity(views, actions, day)
-        .groupBy(*_PAIR, local_date("timestamp", LISTINGS.zone).alias("_day"))
-        .agg(*_counts(), F.max("timestamp").alias("_last_at"))
-    )
-    visits = lookup_join(visits, online.select("property_id", "rent"), ["property_id"])
-    page_views, rent = F.col("pv_count"), F.col("rent").cast("double")
-    priced_views = F.sum(F.when(rent.isNotNull(), page_views))
-    return visits.groupBy("user_id").agg(
-        F.sum(page_views).alias("pv_count"),
-        F.count_distinct(F.when(page_views > 0, F.col("property_id"))).alias("listings_viewed"),
-        F.sum("favorite_count").alias("favorite_count"),
-        F.sum("inquiry_count").alias("inquiry_count"),
-        F.count_distinct("_day").alias("active_days"),
-        F.max("_last_at").alias("last_seen_at"),
-        F.try_divide(F.sum(rent * page_views), priced_views).alias("mean_viewed_rent"),
+    rents = online.select("property_id", "rent")
+    priced = lookup_join(_of_known_users(views, day), rents, ["property_id"])
+    viewed = F.when(F.col("_is_view"), F.col("property_id"))
+    page_views, *action_counts = _counts()
+    return (
+        _activity(priced, _of_known_users(actions, day))
+        .groupBy("user_id")
+        .agg(
+            page_views,
+            F.count_distinct(viewed).alias("listings_viewed"),
+            *action_counts,
+            F.count_distinct(local_date("timestamp", LISTINGS.zone)).alias("active_days"),
+            F.max("timestamp").alias("last_seen_at"),
+            F.avg("rent").alias("mean_viewed_rent"),
+        )
     )
 
 
 def user_listing_funnel(views: DataFrame, actions: DataFrame, day: date) -> DataFrame:
     """How far each user got with each listing, and how many views it took to the first inquiry."""
     time, is_view = F.col("timestamp"), F.col("_is_view")
+    views, actions = _of_known_users(views, day), _of_known_users(actions, day)
     first_inquiries = (
-        _of_known_users(actions, day)
-        .where(F.col("action") == INQUIRY)
+        actions.where(F.col("action") == INQUIRY)
         .groupBy(*_PAIR)
         .agg(F.min(time).alias("first_inquiry_at"))
     )
     inquired_at = F.col("first_inquiry_at")
     views_before = F.count_if(is_view & (time <= inquired_at))
     return (
-        lookup_join(_activity(views, actions, day), first_inquiries, _PAIR)
+        lookup_join(_activity(views, actions), first_inquiries, _PAIR)
         .groupBy(*_PAIR)
         .agg(
             *_counts(),
@@ -73,9 +72,8 @@ def _of_known_users(events: DataFrame, day: date) -> DataFrame:
     return within(events, LISTINGS.window_start(day)).where(is_filled("user_id"))
 
 
-def _activity(views: DataFrame, actions: DataFrame, day: date) -> DataFrame:
-    viewed = _of_known_users(views, day).withColumn("_is_view", F.lit(True))
-    return viewed.unionByName(_of_known_users(actions, day), allowMissingColumns=True)
+def _activity(views: DataFrame, actions: DataFrame) -> DataFrame:
+    return views.withColumn("_is_view", F.lit(True)).unionByName(actions, allowMissingColumns=True)
 
 
 def _counts() -> list[Column]:

@@ -16,6 +16,7 @@ INPUTS = "_inputs"
 
 # The quantiles that count as the usual range of a number, with the median between them.
 _QUANTILES = (0.02, 0.5, 0.98)
+_ACCURACY = 1_000
 # A number this many usual ranges outside the usual range is a stand-in such as 999, not a value.
 _ABSURD_RANGES = 3
 # Rarer category values than the most frequent this many share the baseline.
@@ -52,7 +53,7 @@ class InputEncoder:
         cls, examples: DataFrame, numbers: Sequence[str], categories: Sequence[Sequence[str]] = ()
     ) -> "InputEncoder":
         """Learn the usual ranges and the category values of `examples`, which must have rows."""
-        quantiles = [F.percentile_approx(_usable(name), _QUANTILES) for name in numbers]
+        quantiles = [F.percentile_approx(_usable(name), _QUANTILES, _ACCURACY) for name in numbers]
         size, *found = examples.agg(F.count("*"), *quantiles).first()
         if not size:
             raise NoExamplesError("there are no rows to train on")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.text import is_filled
 from featureloom.operators.expansion import repeat_rows
-from featureloom.operators.running import number_rows
+from featureloom.operators.running import Sweep
 from featureloom.operators.skew import lookup_join
 from featureloom.sources.scratch import staged
 
@@ -31,8 +31,9 @@ def recommend(views: DataFrame, master: DataFrame, places: int) -> DataFrame:
 
     listings = in_area.groupBy("_area", "property_id").agg(F.count("*").alias("_viewers"))
     areas = in_area.groupBy("_area").agg(F.count("*").alias("_area_views"))
-    charts = number_rows(listings, ["_area"], [F.desc("_viewers"), "property_id"], "_position")
-    charts = lookup_join(charts, areas, ["_area"], "inner")
+    by_popularity = Sweep(["_area"], [F.desc("_viewers"), "property_id"], sized_by=in_area)
+    charts = by_popularity.with_row_number(listings, "_position")
+    charts = lookup_join(charts, areas, ["_area"], "inner", sized_by=in_area)
 
     interests = in_area.groupBy("user_id", "_area").agg(F.count("*").alias("_own_views"))
     wanted = repeat_rows(
@@ -57,5 +58,6 @@ def recommend(views: DataFrame, master: DataFrame, places: int) -> DataFrame:
 def _seen_listings(views: DataFrame, master: DataFrame) -> DataFrame:
     """The distinct pairs of a known user and a listing of the master, with one ward for it."""
     ward = F.to_json(F.max(F.struct("city", "ward"))).alias("_ward")
-    pairs = views.where(is_filled("user_id")).select("user_id", "property_id").distinct()
-    return lookup_join(pairs, master.groupBy("property_id").agg(ward), ["property_id"], "inner")
+    listings = master.groupBy("property_id").agg(ward)
+    known = views.where(is_filled("user_id")).select("user_id", "property_id")
+    return lookup_join(known.distinct(), listings, ["property_id"], "inner", sized_by=known)

@@ -15,7 +15,7 @@ from featureloom.functions.dates import utc_date
 from featureloom.functions.records import evaluated_once
 from featureloom.functions.typed_json import JSON_COLUMN_TYPES, as_type, is_present, parse_document
 from featureloom.operators.features import days_reached
-from featureloom.operators.skew import on_all_cores
+from featureloom.operators.skew import in_several_tasks
 from featureloom.plans.schema import Table, require_known
 from featureloom.plans.spec import EVENT_DATE, LOG_DATE, FeatureSpec
 
@@ -114,7 +114,7 @@ def _with_document(landed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add `_document`: the payload's fields `names` as variants, or null if it is no object."""
     shape = ", ".join(f"`{name}`: variant" for name in dict.fromkeys(names))
     document = parse_document(F.col("payload"), f"struct<{shape}>")
-    return on_all_cores(landed).withColumn("_document", evaluated_once(document))
+    return in_several_tasks(landed).withColumn("_document", evaluated_once(document))
 
 
 def _is_for(table: Table) -> Column:

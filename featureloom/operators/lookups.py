@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.dates import local_date
@@ -58,39 +58,39 @@ def look_up_with_fallback(
     The fallback is the entity's newest record up to the business day of the request. `served_from`
     says which source answered: 'online', 'offline' (with its `fallback_date`) or 'none'.
     """
+    entity_day = [*view.keys, EVENT_DATE]
     dated = keys.withColumn(EVENT_DATE, local_date(time_column, zone))
-    misses = not_found(view, dated.select(*view.keys, EVENT_DATE).distinct(), online)
-    stored = online.select(*view.keys, F.struct(*view.features).alias("_online"))
-    rows = lookup_join(
-        lookup_join(dated, stored, view.keys),
-        _newest_up_to_day(view, misses, history),
-        [*view.keys, EVENT_DATE],
-    )
-    source = (
-        F.when(F.isnotnull("_online"), "online")
-        .when(F.isnotnull("_offline"), "offline")
-        .otherwise("none")
-    )
-    return rows.withColumn("_served", F.coalesce("_online", "_offline.features")).select(
+    answers = _answers(view, dated.select(*entity_day).distinct(), online, history)
+    return lookup_join(dated, answers, entity_day).select(
         *keys.columns,
-        source.alias("served_from"),
-        F.col(f"_offline.{EVENT_DATE}").alias("fallback_date"),
-        *fields_of("_served", view.features),
+        F.coalesce("_answer.served_from", F.lit("none")).alias("served_from"),
+        *fields_of("_answer", ["fallback_date", *view.features]),
     )
 
 
-def _newest_up_to_day(view: FeatureView, wanted: DataFrame, history: DataFrame) -> DataFrame:
-    """The newest record for each distinct entity and day of `wanted`, as the struct `_offline`.
+def _answers(
+    view: FeatureView, asked: DataFrame, online: DataFrame, history: DataFrame
+) -> DataFrame:
+    """The struct `_answer` for each distinct entity and day of `asked`; null if there is none.
 
-    Both inputs of the window have at most one row per entity and day, so no group is large.
+    All three inputs of the window have at most one row per entity and day, so no group is large.
     """
-    relevant = lookup_join(history, wanted.select(*view.keys).distinct(), view.keys, "left_semi")
-    record = F.struct(EVENT_DATE, F.struct(*view.features).alias("features")).alias("_record")
-    records = daily_records(view, relevant).select(*view.keys, EVENT_DATE, record)
+
+    def answer(source: str, day: Column) -> Column:
+        origin = F.lit(source).alias("served_from"), day.cast("date").alias("fallback_date")
+        return F.struct(*origin, *view.features).alias("_answer")
+
+    missing = asked.select(*view.keys).distinct().join(online, list(view.keys), "left_anti")
+    fallbacks = daily_records(view, lookup_join(history, missing, view.keys, "left_semi"))
+    offers = fallbacks.select(*view.keys, EVENT_DATE, answer("offline", F.col(EVENT_DATE)))
+    # An online record has no date. So it sorts first and answers for every day.
+    stored = online.select(*view.keys, answer("online", F.lit(None)))
     up_to_day = Window.partitionBy(*view.keys).orderBy(EVENT_DATE)
     return (
-        wanted.unionByName(records, allowMissingColumns=True)
-        .withColumn("_offline", F.max("_record").over(up_to_day))
-        .where(F.isnull("_record"))
-        .drop("_record")
+        asked.withColumn("_is_asked", F.lit(True))
+        .unionByName(offers, allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+        .withColumn("_answer", F.max("_answer").over(up_to_day))
+        .where("_is_asked")
+        .drop("_is_asked")
     )

@@ -7,13 +7,16 @@ A body looks like this; `keyValues`, `features` and `value` may be absent or emp
 Integers travel as strings so that they stay exact above 2^53.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import finite
 from featureloom.functions.records import bind, evaluated_once, fields_of
 from featureloom.functions.typed_json import as_type, from_text, parse_document
-from featureloom.operators.skew import on_all_cores
+from featureloom.operators.skew import in_several_tasks
 from featureloom.plans.schema import Field, require_known
 from featureloom.plans.spec import FeatureView
 
@@ -48,21 +51,18 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     A null or empty body is good and has no pairs. One bad pair spoils its whole body, and a bad
     body's `pairs` are null.
     """
-    body, document = F.coalesce(F.nullif("body", F.lit("")), F.lit("{}")), F.col("_document")
-    raw_pairs = document["keyValues"]["features"]
-    decoded = F.struct(
-        document.isNotNull().alias("is_json"), F.transform(raw_pairs, _typed_pair).alias("pairs")
-    )
-    rows = (
-        on_all_cores(responses)
-        .withColumn("_document", parse_document(body, _BODY_SHAPE))
-        .withColumn("_decoded", evaluated_once(decoded))
-    )
-    reason = F.when(F.col("_decoded.is_json"), F.array_min("_decoded.pairs.reason")).otherwise(
-        "not JSON of the expected shape"
+    body = F.when(F.col("body") != "", F.col("body")).otherwise("{}")
+    typed = bind(parse_document(body, _BODY_SHAPE), _typed_pairs)
+    rows = in_several_tasks(responses).withColumn("_pairs", evaluated_once(typed))
+    pairs = F.col("_pairs")
+    reason = (
+        F.when(pairs.isNull(), "not JSON of the expected shape")
+        .when(F.exists(pairs, lambda pair: pair["feature_name"].isNull()), "a pair has no name")
+        .when(F.array_max(pairs["tag_count"]) > 1, "a value has several tags")
+        .when(F.exists(pairs, _lacks_value), "a value does not fit its tag")
     )
-    pairs = F.when(reason.isNull(), F.col("_decoded.pairs"))
-    return rows.select(*responses.columns, reason.alias("reason"), pairs.alias("pairs"))
+    good_pairs = F.when(F.isnull("reason"), pairs).alias("pairs")
+    return rows.withColumn("reason", reason).select(*responses.columns, "reason", good_pairs)
 
 
 def pair_rows(view: FeatureView, decoded: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def pair_rows(view: FeatureView, decoded: DataFrame) -> DataFrame:
 
 def with_feature_columns(view: FeatureView, decoded: DataFrame) -> DataFrame:
     """Add the view's features, each from the last pair of its name if that has the right tag."""
-    return decoded.withColumns({field.name: _last_value(field) for field in view.feature_fields})
+    features = {field.name: _last_value(field) for field in view.feature_fields}
+    with_names = decoded.withColumn("_last_name_first", F.reverse("pairs.feature_name"))
+    return with_names.withColumns(features).drop("_last_name_first")
 
 
 def encode_bodies(view: FeatureView, records: DataFrame) -> DataFrame:
@@ -93,25 +95,24 @@ def encode_bodies(view: FeatureView, records: DataFrame) -> DataFrame:
     return records.select(*view.keys, body.alias("body"), sum(values).alias("filled_features"))
 
 
+def _typed_pairs(document: Column) -> Column:
+    pairs = F.transform(document["keyValues"]["features"], _typed_pair)
+    return F.when(document.isNotNull(), F.coalesce(pairs, F.array()))
+
+
 def _typed_pair(pair: Column) -> Column:
-    """A pair's name, tag and value columns, and the `reason` why it is bad, if it is."""
     tags = pair["value"]
-    typed = F.struct(
+    return F.struct(
         as_type(pair["name"], "string").alias("feature_name"),
         F.get(F.map_keys(tags), 0).alias("tag"),
+        F.size(tags).alias("tag_count"),
         *(_typed(tags[tag], type_).alias(column) for type_, (tag, column) in _TAGS.items()),
     )
 
-    def with_reason(fields: Column) -> Column:
-        has_value = F.greatest(*(fields[column].isNotNull() for _, column in _TAGS.values()))
-        reason = (
-            F.when(fields["feature_name"].isNull(), "a pair has no name")
-            .when(F.size(tags) > 1, "a value has several tags")
-            .when(fields["tag"].isNotNull() & ~has_value, "a value does not fit its tag")
-        )
-        return fields.withField("reason", reason)
 
-    return bind(typed, with_reason)
+def _lacks_value(pair: Column) -> Column:
+    is_empty = (pair[column].isNull() for _, column in _TAGS.values())
+    return reduce(operator.and_, is_empty, pair["tag"].isNotNull())
 
 
 def _typed(value: Column, column_type: str) -> Column:
@@ -121,8 +122,9 @@ def _typed(value: Column, column_type: str) -> Column:
 
 
 def _last_value(field: Field) -> Column:
-    named = F.filter("pairs", lambda pair: pair["feature_name"] == field.name)
-    return F.try_element_at(named, F.lit(-1))[_tag_and_column(field)[1]]
+    # An absent name has position 0, which points past the end and so gives null.
+    from_end = F.array_position("_last_name_first", field.name).cast("int")
+    return F.get("pairs", F.size("pairs") - from_end)[_tag_and_column(field)[1]]
 
 
 def _wire_value(field: Field) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.dates import days_before
 from featureloom.functions.records import fields_of
-from featureloom.operators.running import running_max, running_sum
+from featureloom.operators.running import Sweep
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME, FeatureView
 
@@ -33,7 +33,8 @@ def join_as_of(
     timeline = moments.withColumn("_is_moment", F.lit(True)).unionByName(
         versions, allowMissingColumns=True
     )
-    swept = running_max(timeline, view.keys, [time_column, "_is_moment"], {"_held": "_version"})
+    sweep = Sweep(view.keys, [time_column, "_is_moment"])
+    swept = sweep.with_maxima(timeline, {"_held": "_version"})
     held = fields_of("_held", [FEATURE_TIME, *view.features])
     return swept.where("_is_moment").select(*moments.columns, *held)
 
@@ -64,9 +65,10 @@ def with_trailing_counts(
         )
         timeline = timeline.unionByName(marks, allowMissingColumns=True)
 
-    swept = running_sum(timeline, keys, ["_at", "_is_event"], {name: f"_{name}" for name in events})
     counts = (
-        swept.where("NOT _is_event")
+        Sweep(keys, ["_at", "_is_event"])
+        .with_sums(timeline, {name: f"_{name}" for name in events})
+        .where("NOT _is_event")
         .groupBy(*keys, time)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in events))
     )

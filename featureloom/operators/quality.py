@@ -22,6 +22,7 @@ from featureloom.operators.history import between_days
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.schema import Table
 from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME, LOG_DATE, FeatureSpec, FeatureView
+from featureloom.sources.scratch import staged_if_large
 
 
 def null_counts(rows: DataFrame, table: Table) -> DataFrame:
@@ -64,7 +65,7 @@ def orphan_keys(
     activity = stack_logs(logs).groupBy("log_name", key).agg(*_extent(time_column))
     ids = master.select(key).distinct()
     loose = lower_case(F.trim(key)).alias("_loose_key")
-    orphans = activity.join(ids, key, "left_anti").select("*", loose)
+    orphans = staged_if_large(activity.join(ids, key, "left_anti").select("*", loose))
     likely = ids.select(key, loose).groupBy("_loose_key").agg(F.min(key).alias("likely_id"))
     return lookup_join(orphans, likely, ["_loose_key"]).select(*activity.columns, "likely_id")
 

@@ -1,95 +1,88 @@
 """Running aggregates over ordered groups of any size.
 
 A window function gives each group to a single task, which fails for a promoted listing or a
-crawler. Here the rows are cut into consecutive slices of similar size by (group, order). The window
-runs inside a slice, and each slice starts from the aggregate of its group's earlier slices.
-
-The slice bounds come from sampling, so the sliced rows are checkpointed to fix them. Calling these
-functions therefore runs a Spark job.
+crawler. Here only ordinary groups go through a plain window. The rows of hot groups are cut into
+consecutive slices of similar size; the window runs inside a slice, and each slice starts from the
+aggregate of its group's earlier slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
-from featureloom.operators.skew import ranged_evenly
+from featureloom.operators.skew import hot_keys, ranged_evenly
 from featureloom.sources.scratch import checkpointed
 
-Order = Sequence[Column | str]
+Aggregate = Callable[[str], Column]
+Merge = Callable[[Column, Column], Column]
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each `result: column` of `sums`, the column's sum up to and including the row.
+@dataclass(frozen=True)
+class Sweep:
+    """A pass over the rows of each group of `keys`, in `order`. Ties are taken in any order.
 
-    Null counts as 0. Rows that tie in `order` are taken in any order.
-    """
-    return _running(rows, keys, order, sums, F.sum, lambda one, two: or_zero(one) + or_zero(two))
-
-
-def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Order, maxima: Mapping[str, str]
-) -> DataFrame:
-    """Add, for each `result: column` of `maxima`, its maximum up to and including the row."""
-    return _running(rows, keys, order, maxima, F.max, F.greatest)
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add the column `name`, which numbers each group's rows from 1."""
-    return running_sum(rows.withColumn("_one", F.lit(1)), keys, order, {name: "_one"}).drop("_one")
-
-
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    results: Mapping[str, str],
-    aggregate: Callable[[str], Column],
-    merge: Callable[[Column, Column], Column],
-) -> DataFrame:
-    ranged = ranged_evenly(rows, [*keys, *order])
-    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    within = sliced.withColumns(
-        {name: aggregate(column).over(so_far) for name, column in results.items()}
-    )
-    carried = F.broadcast(_carried_over(sliced, keys, results, aggregate))
-    return (
-        within.join(carried, F.struct(*keys, "_slice") == F.col("_part"), "left")
-        .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in results})
-        .drop("_slice", "_part", "_carried")
-    )
-
-
-def _carried_over(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    results: Mapping[str, str],
-    aggregate: Callable[[str], Column],
-) -> DataFrame:
-    """What each slice inherits from earlier slices of the same group.
-
-    Only the first group of a slice can have begun earlier, so there is at most one row per slice.
+    Where the rows are costly to compute, `sized_by` names their input, to find hot groups on.
     """
-    parts = sliced.groupBy(*keys, "_slice").agg(
-        *(aggregate(column).alias(name) for name, column in results.items())
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    inherited = [aggregate(name).over(earlier).alias(name) for name in results]
-    return (
-        parts.select(
-            F.struct(*keys, "_slice").alias("_part"),
-            F.struct(*inherited).alias("_carried"),
-            F.row_number().over(in_order).alias("_position"),
+
+    keys: Sequence[str]
+    order: Sequence[Column | str]
+    sized_by: DataFrame | None = None
+
+    def with_sums(self, rows: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+        """Add, for each `result: column`, the sum up to and including the row; null counts as 0."""
+        summed = self._run(rows, sums, F.sum, lambda one, two: or_zero(one) + or_zero(two))
+        return summed.withColumns({name: or_zero(name) for name in sums})
+
+    def with_maxima(self, rows: DataFrame, maxima: Mapping[str, str]) -> DataFrame:
+        """Add, for each `result: column`, the greatest value up to and including the row."""
+        return self._run(rows, maxima, F.max, F.greatest)
+
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`, which numbers each group's rows from 1."""
+        return self.with_sums(rows.withColumn("_one", F.lit(1)), {name: "_one"}).drop("_one")
+
+    def _run(
+        self, rows: DataFrame, results: Mapping[str, str], aggregate: Aggregate, merge: Merge
+    ) -> DataFrame:
+        def windowed(part: DataFrame, *groups: str) -> DataFrame:
+            so_far = Window.partitionBy(*groups).orderBy(*self.order)
+            so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            running = {name: aggregate(column).over(so_far) for name, column in results.items()}
+            return part.withColumns(running)
+
+        hot = hot_keys(rows if self.sized_by is None else self.sized_by, self.keys)
+        if not hot:
+            return windowed(rows, *self.keys)
+
+        is_hot = F.xxhash64(*self.keys).isin(list(hot))
+        ranged = ranged_evenly(rows.where(is_hot), [*self.keys, *self.order], sum(hot.values()))
+        # The bounds of the slices come from sampling. The checkpoint fixes them for both uses.
+        sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+        carried = F.broadcast(self._carried_over(sliced, results, aggregate))
+        swept = (
+            windowed(sliced, *self.keys, "_slice")
+            .join(carried, F.struct(*self.keys, "_slice") == F.col("_part"), "left")
+            .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in results})
+            .drop("_slice", "_part", "_carried")
+        )
+        return windowed(rows.where(~is_hot), *self.keys).unionByName(swept)
+
+    def _carried_over(
+        self, sliced: DataFrame, results: Mapping[str, str], aggregate: Aggregate
+    ) -> DataFrame:
+        """What each slice of a group inherits from its earlier ones.
+
+        There are no more rows than slices and hot groups together, so this is safe to broadcast.
+        """
+        parts = sliced.groupBy(*self.keys, "_slice").agg(
+            *(aggregate(column).alias(name) for name, column in results.items())
+        )
+        earlier = Window.partitionBy(*self.keys).orderBy("_slice")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        inherited = [aggregate(name).over(earlier).alias(name) for name in results]
+        return parts.select(
+            F.struct(*self.keys, "_slice").alias("_part"), F.struct(*inherited).alias("_carried")
         )
-        .where("_position > 1")
-        .drop("_position")
-    )

@@ -1,75 +1,92 @@
 """Joins and sorts that stay balanced when one key, or one repeated row, dominates a table.
 
 Aggregations need no such help, because Spark combines a key's rows before it shuffles them.
+
+Rows are spread by their content and their input partition, never by a random number or by their
+order. A task that runs again after the loss of an executor thus sends every row where its first
+attempt did.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from featureloom.plans.schema import require_known
-from featureloom.session import shuffle_partitions
+from featureloom.session import is_small, shuffle_partitions
 
-# Shards land on tasks at random, so each must be well below a task's fair share of the rows.
+# Shards land on tasks by hash, so each must be well below a task's fair share of the rows.
 _SHARDS_PER_TASK = 4
+_MOST_TASKS_FOR_SMALL_INPUT = 32
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The `xxhash64` of every key that needs more than one shard, with its number of shards.
+
+    A key is hot if it holds more than one n-th of the rows, where n is a small multiple of the
+    shuffle partitions. So there are fewer than n such keys however large the table grows, and two
+    numbers for each are always safe to collect and to broadcast. Finding them takes one job over
+    the key columns; a table that fits into one task anyway has none.
+    """
+    if is_small(rows):
+        return {}
+    all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    needs = sizes.select("key_hash", F.ceil(share * all_shards).alias("shards"))
+    return dict(needs.where("shards > 1").collect())
+
+
 def lookup_join(
-    rows: DataFrame, records: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    records: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to `records`, which has few rows per key.
 
-    The result is that of `rows.join(records, keys, how)`. If either side is within Spark's
-    broadcast threshold, that plain join overloads no task and is used as it is. Otherwise a first
-    job counts the keys of `rows`. The rows of each hot key are then dealt over as many shards as
-    their number calls for, and only the records of those keys are copied to each shard.
+    The result is that of `rows.join(records, keys, how)`. If `records` is within Spark's broadcast
+    threshold or no key is hot, that plain join overloads no task and is used as it is. Otherwise
+    the rows of each hot key are dealt over its shards, and only the records of those keys are
+    copied to each. Adaptive execution alone would not do: it cannot split a partition when
+    `records` comes straight from an aggregation on the same keys.
 
-    Adaptive execution alone is not enough here: it cannot split a partition when `records` comes
-    straight from an aggregation on the same keys.
+    Where `rows` is costly to compute, `sized_by` names its input, to count the keys on instead.
     """
     require_known([how], _ROW_PRESERVING_JOINS, "join type")
-    hot = {} if _is_small(records) or _is_small(rows) else hot_keys(rows, keys)
+    hot = {} if is_small(records) else hot_keys(rows if sized_by is None else sized_by, keys)
     if not hot:
         return rows.join(records, list(keys), how)
 
     listed = ", ".join(f"({key_hash}L, {shards})" for key_hash, shards in hot.items())
     shard_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _shards)"))
-    shards = F.coalesce("_shards", F.lit(1))
     # Equal keys must hash alike on both sides, also where one side has a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(shard_counts, "_key_hash", "left")
-        return marked.withColumn("_shard", shard).drop("_key_hash", "_shards", "_salt")
+        return marked.withColumn("_shard", shard).drop("_key_hash", "_shards")
 
-    dealt = sharded(_salted(rows), F.pmod("_salt", shards))
+    shards = F.coalesce("_shards", F.lit(1))
+    dealt = sharded(rows, F.when(shards > 1, F.pmod(_salt(rows), shards)).otherwise(0))
     copied = sharded(records, F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that need more than one shard, each with its number of shards.
-
-    A key is hot if it holds more than one n-th of the rows, where n is a small multiple of the
-    shuffle partitions. So there are fewer than n such keys however large the table grows, and two
-    numbers for each are always safe to collect and to broadcast.
-    """
-    all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    needs = sizes.select("key_hash", F.ceil(share * all_shards).alias("shards"))
-    return dict(needs.where("shards > 1").collect())
-
-
-def ranged_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def ranged_evenly(
+    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
+) -> DataFrame:
     """`rows` in partitions of similar size that follow each other in `order`.
 
     Unlike with `repartitionByRange`, rows that tie in `order` may span several partitions.
     """
-    return _salted(rows).repartitionByRange(*order, "_salt").drop("_salt")
+    number = [partitions] if partitions else []
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(*number, *order, "_origin").drop("_origin")
 
 
 def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -77,36 +94,35 @@ def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged_evenly(rows, order).sortWithinPartitions(*order)
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input over all cores before costly work per row, such as parsing.
+def in_several_tasks(rows: DataFrame) -> DataFrame:
+    """Deal a small input over several cores before costly work per row, such as parsing.
 
     It would otherwise be a single task. A large input has tasks enough and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return _salted(rows).repartition(cores, "_salt").drop("_salt") if _is_small(rows) else rows
+    return rows.repartition(min(cores, _MOST_TASKS_FOR_SMALL_INPUT)) if is_small(rows) else rows
 
 
-def _salted(rows: DataFrame) -> DataFrame:
-    """Add `_salt`, a number that differs between rows and between copies in different partitions.
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeats among neighbouring rows, without a shuffle.
 
-    It does not depend on the order of rows, as a random number would, so a task that is run again
-    after the loss of an executor sends every row where its first attempt did.
+    A stream's `dropDuplicates`, unlike a table's, combines nothing before it shuffles, so all
+    copies of a row would otherwise travel to one task.
     """
+
+    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_batches, rows.schema)
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A number that differs between rows, and between copies of a row in different partitions."""
     hashable = [
         field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return rows.withColumn("_salt", F.hash(F.spark_partition_id(), *hashable))
-
-
-def _is_small(rows: DataFrame) -> bool:
-    """Whether `rows`, or all that it is computed from, is within the broadcast threshold.
-
-    Both are asked because the optimizer estimates a join as the product of its sides.
-    """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
-    source_bytes = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return min(plan.stats().sizeInBytes(), source_bytes) <= threshold
+    return F.hash(F.spark_partition_id(), *hashable)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import finite
 from featureloom.functions.records import row_per_feature
-from featureloom.operators.running import running_sum
+from featureloom.operators.running import Sweep
 from featureloom.plans.spec import EVENT_DATE
 
 # A quantile's rank is off by about one part in this many.
@@ -79,8 +79,8 @@ def drift(history: DataFrame, features: Sequence[str], base: date, current: date
     steps = values.groupBy("feature_name", "_value").agg(
         F.count(base_value).alias("_base"), F.count(current_value).alias("_current")
     )
-    cumulative = running_sum(
-        steps, ["feature_name"], ["_value"], {"_base_up_to": "_base", "_current_up_to": "_current"}
+    cumulative = Sweep(["feature_name"], ["_value"], sized_by=values).with_sums(
+        steps, {"_base_up_to": "_base", "_current_up_to": "_current"}
     )
     base_share = F.try_divide("_base_up_to", "base_count")
     current_share = F.try_divide("_current_up_to", "current_count")

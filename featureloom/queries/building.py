@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featureloom.jobs.build import backfill, build_day, load_delivery, restate_day, withdraw_day
+from featureloom.jobs import build
 from featureloom.jobs.incremental import advance_counts, start_counts
 from featureloom.operators.features import daily_features, entity_keys, features_by_lookback
 from featureloom.plans.customers import CUSTOMER, CUSTOMERS
@@ -19,7 +19,7 @@ from featureloom.sources.parquet import read_table, read_tables
 def build_daily_features(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Build today's features from the master and the logs; return the day as the history has it."""
     store = store_with(spark, folder, HISTORY)
-    build_day(store, now, read_raw(spark, folder))
+    build.build_day(store, now, read_raw(spark, folder))
     return store.history.read_day(store.business_day(now))
 
 
@@ -35,27 +35,34 @@ def backfill_features(
 ) -> DataFrame:
     """Rebuild a range of days in one job, each from the events before it; return those days."""
     store = store_with(spark, folder, HISTORY)
-    backfill(store, first, last, read_raw(spark, folder))
+    build.backfill(store, first, last, read_raw(spark, folder))
     return store.history.read(first, last)
 
 
-BACKFILL_FEATURES_SQL = f"""
-WITH days AS {sql.calendar("2024-01-17", "2024-01-30")},
-counts AS (
-    SELECT event_date, property_id, {sql.COUNTS}
-    FROM {sql.EVENTS} JOIN days ON timestamp >= {sql.midnight("event_date - 28")}
-        AND timestamp < {sql.midnight("event_date")}
-    GROUP BY event_date, property_id)
-SELECT event_date, {sql.midnight("event_date")} AS feature_timestamp, property_id,
-    {sql.ATTRIBUTES}, {sql.RATES}, {sql.SCORE} AS popularity_score
-FROM (SELECT * FROM property_master, days) LEFT JOIN counts USING (event_date, property_id)
+BACKFILL_FEATURES_SQL = sql.backfilled(sql.calendar("2024-01-17", "2024-01-30"))
+
+
+def fill_history_gaps(
+    spark: SparkSession, folder: str, first: date = date(2024, 1, 10), last: date = TODAY
+) -> DataFrame:
+    """Find the days whose build was missed and backfill only those; return the whole history."""
+    store = store_with(spark, folder, HISTORY)
+    build.fill_gaps(store, first, last, read_raw(spark, folder))
+    return store.history.read()
+
+
+_GAPS_SQL = f"""(
+    SELECT * FROM {sql.calendar("2024-01-10", "2024-01-30")}
+    ANTI JOIN property_features_daily USING (event_date))"""
+FILL_HISTORY_GAPS_SQL = f"""
+SELECT * FROM property_features_daily UNION ALL ({sql.backfilled(_GAPS_SQL)})
 """
 
 
 def load_precomputed_features(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Load a supplier's ready-made rows as today's features; return the day as stored."""
     store = store_with(spark, folder, HISTORY)
-    load_delivery(store, read_table(spark, folder, PRECOMPUTED), now)
+    build.load_delivery(store, read_table(spark, folder, PRECOMPUTED), now)
     return store.history.read_day(store.business_day(now))
 
 
@@ -73,8 +80,8 @@ def replace_feature_days(
 ) -> DataFrame:
     """Restate one past day from the supplier's rows and withdraw another; return the history."""
     store = store_with(spark, folder, HISTORY)
-    restate_day(store, read_table(spark, folder, PRECOMPUTED), restated)
-    withdraw_day(store, withdrawn)
+    build.restate_day(store, read_table(spark, folder, PRECOMPUTED), restated)
+    build.withdraw_day(store, withdrawn)
     return store.history.read()
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.jobs.reach import read_reach, summarize_viewers
 from featureloom.listings import areas, searches, users
 from featureloom.listings.position_bias import debiased_ctr
-from featureloom.listings.relistings import cluster_relistings
+from featureloom.listings.relistings import cluster_relistings, pooled_activity
+from featureloom.operators.features import window_counts
 from featureloom.plans.listings import (
     FAVORITE_LOG,
     HISTORY,
@@ -28,7 +29,8 @@ _USER_EVENTS_SQL = f"""(
 
 def area_features(spark: SparkSession, folder: str, day: date = TODAY) -> DataFrame:
     """Activity and rates per ward, city and site: defaults for listings without activity."""
-    return areas.area_activity(read_table(spark, folder, MASTER), read_logs(spark, folder), day)
+    counts = window_counts(LISTINGS, read_logs(spark, folder), day)
+    return areas.area_activity(read_table(spark, folder, MASTER), counts)
 
 
 AREA_FEATURES_SQL = f"""
@@ -47,6 +49,32 @@ SELECT *, {sql.RATES} FROM (
 """
 
 
+def area_smoothed_rates(
+    spark: SparkSession, folder: str, day: date = TODAY, prior_impressions: float = 20
+) -> DataFrame:
+    """Each listing's rates with its area's as the default, for listings with little activity."""
+    counts = window_counts(LISTINGS, read_logs(spark, folder), day)
+    return areas.smoothed_rates(read_table(spark, folder, MASTER), counts, prior_impressions)
+
+
+_SMOOTHED = """
+    (coalesce(own.{0}, 0) + 20
+        * (coalesce(w.{0}, 0) + 20
+            * (coalesce(c.{0}, 0) + 20 * site.{1}) / (coalesce(c.impression_count, 0) + 20)
+        ) / (coalesce(w.impression_count, 0) + 20)
+    ) / (coalesce(own.impression_count, 0) + 20) AS {1}"""
+AREA_SMOOTHED_RATES_SQL = f"""
+WITH areas AS ({AREA_FEATURES_SQL})
+SELECT property_id, {_SMOOTHED.format("pv_count", "ctr")},
+    {_SMOOTHED.format("favorite_count", "fav_rate")},
+    {_SMOOTHED.format("inquiry_count", "inquiry_rate")}
+FROM property_master m LEFT JOIN {sql.ACTIVITY} own USING (property_id)
+LEFT JOIN areas w ON w.area_level = 'ward' AND w.city = m.city AND w.ward = m.ward
+LEFT JOIN areas c ON c.area_level = 'city' AND c.city = m.city
+JOIN areas site ON site.area_level = 'all'
+"""
+
+
 def ward_relative_rent(spark: SparkSession, folder: str) -> DataFrame:
     """Where each listing's rent per square metre stands within its ward."""
     return areas.rent_within_ward(read_table(spark, folder, MASTER))
@@ -187,3 +215,18 @@ reachable(property_id, other) AS (
 SELECT property_id, min(other) AS cluster_id, count(*) AS cluster_size
 FROM reachable GROUP BY property_id
 """
+
+
+def pooled_flat_features(spark: SparkSession, folder: str, day: date = TODAY) -> DataFrame:
+    """Counts, rates and score per flat, over all the ids under which it is offered."""
+    counts = window_counts(LISTINGS, read_logs(spark, folder), day)
+    return pooled_activity(relisting_clusters(spark, folder), counts)
+
+
+POOLED_FLAT_FEATURES_SQL = f"""
+SELECT *, {sql.RATES}, {sql.SCORE} AS popularity_score FROM (
+    SELECT cluster_id, cluster_size, {sql.COUNTS}
+    FROM ({RELISTING_CLUSTERS_SQL})
+    LEFT JOIN (SELECT * FROM {sql.EVENTS} WHERE timestamp >= {sql.WINDOW_START}) USING (property_id)
+    GROUP BY cluster_id, cluster_size)
+"""

@@ -98,6 +98,20 @@ PLANNED_EVENTS = """(
     WHERE entry.property_id IS NOT NULL AND entry.c >= 1)"""
 
 
+def backfilled(days: str) -> str:
+    """History rows for each `event_date` of the table `days`, from the events before it."""
+    return f"""
+    WITH days AS {days},
+    counts AS (
+        SELECT event_date, property_id, {COUNTS}
+        FROM {EVENTS} JOIN days ON timestamp >= {midnight("event_date - 28")}
+            AND timestamp < {midnight("event_date")}
+        GROUP BY event_date, property_id)
+    SELECT event_date, {midnight("event_date")} AS feature_timestamp, property_id,
+        {ATTRIBUTES}, {RATES}, {SCORE} AS popularity_score
+    FROM (SELECT * FROM property_master, days) LEFT JOIN counts USING (event_date, property_id)"""
+
+
 def _is_given(name: str) -> str:
     return f"coalesce(json_type(doc, '$.{name}'), 'NULL') <> 'NULL'"
 

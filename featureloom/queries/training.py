@@ -19,14 +19,16 @@ from featureloom.plans.listings import (
 )
 from featureloom.queries import sql_parts as sql
 from featureloom.queries.common import TODAY
-from featureloom.sources.parquet import read_table
+from featureloom.sources.parquet import read_table, table_path
 
 
 def feature_group_select(
     spark: SparkSession, folder: str, names: Sequence[str] = ("rent", "ctr", "inquiry_rate")
 ) -> DataFrame:
     """Some of the registered features over the whole history, each with its description."""
-    return history.select_features(LISTING_VIEW, read_table(spark, folder, HISTORY), names)
+    # The files' own schema is read here, since that is what the view must be checked against.
+    stored = spark.read.parquet(table_path(folder, HISTORY))
+    return history.select_features(LISTING_VIEW, stored, names)
 
 
 FEATURE_GROUP_SELECT_SQL = """

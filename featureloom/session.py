@@ -46,6 +46,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows`, or all that it is computed from, is within Spark's broadcast threshold.
+
+    Both are asked because the optimizer estimates a join as the product of its sides.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    source_bytes = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return min(plan.stats().sizeInBytes(), source_bytes) <= threshold
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. The lineage stays, so a lost executor costs only time."""

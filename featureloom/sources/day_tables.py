@@ -38,8 +38,8 @@ class DayTable:
         self.cluster_by = cluster_by
 
     def exists(self) -> bool:
-        """Whether the table has ever been written."""
-        return files.exists(self.spark, self.path)
+        """Whether the table has been written. A reload that failed does not count."""
+        return files.is_complete(self.spark, self.path) or bool(self.days())
 
     def days(self) -> list[str]:
         """The days that have a folder, in ascending order, as ISO dates."""

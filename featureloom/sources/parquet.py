@@ -44,7 +44,7 @@ def check_required(rows: DataFrame, table: Table) -> None:
     if not table.required:
         return
     offending = rows.where(" OR ".join(f"`{name}` IS NULL" for name in table.required))
-    counts = [F.count_if(F.isnull(name)).alias(name) for name in table.required]
-    nulls = offending.agg(*counts).first().asDict()
-    if any(nulls.values()):
+    if not offending.isEmpty():
+        counts = [F.count_if(F.isnull(name)).alias(name) for name in table.required]
+        nulls = offending.agg(*counts).first().asDict()
         raise RejectedRowsError(f"nulls in required columns of {table.name}: {nulls}")

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.errors import SettingsError
+from featureloom.session import is_small
 from featureloom.sources.files import make_temporary_folder
 from featureloom.sources.parquet import write_and_reopen
 
@@ -44,3 +45,8 @@ def staged(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a measured size, so later joins are planned on facts.
     """
     return write_and_reopen(rows, scratch_folder(rows.sparkSession, "staged"), "append")
+
+
+def staged_if_large(rows: DataFrame) -> DataFrame:
+    """`rows` for several uses: staged, unless computing them again is cheaper than a write."""
+    return rows if is_small(rows) else staged(rows)

@@ -18,8 +18,8 @@ class SnapshotTable:
     """A Parquet table, sorted by `keys`, in which every write is a new, numbered folder.
 
     Readers take the newest folder whose write committed. They never see half a table, and a failed
-    write changes nothing for them. Old folders are left in place, for readers that still use them,
-    until the storage's retention rule expires them. One writer at a time is expected.
+    write changes nothing for them. Old folders are left in place for readers that still use them.
+    One writer at a time is expected.
     """
 
     def __init__(self, spark: SparkSession, path: str, table: Table, keys: Sequence[str]) -> None:
@@ -28,12 +28,22 @@ class SnapshotTable:
         self.table = table
         self.keys = keys
 
+    def current_folder(self) -> str | None:
+        """The folder of the newest complete version, if there is one."""
+        folders = map(self._folder, reversed(self._versions()))
+        return next((one for one in folders if files.is_complete(self.spark, one)), None)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders before the current one. They may be expired once their readers are done."""
+        current = self.current_folder()
+        return [one for one in map(self._folder, self._versions()) if current and one < current]
+
     def read(self) -> DataFrame:
         """The newest complete version. The DataFrame keeps reading it after later writes."""
-        for version in reversed(self._versions()):
-            if files.is_complete(self.spark, self._folder(version)):
-                return read_paths(self.spark, [self._folder(version)], self.table)
-        raise MissingTableError(f"{self.table.name} has not been published to {self.path}")
+        folder = self.current_folder()
+        if folder is None:
+            raise MissingTableError(f"{self.table.name} has not been published to {self.path}")
+        return read_paths(self.spark, [folder], self.table)
 
     def publish(self, rows: DataFrame) -> int:
         """Make `rows` the table's contents and return their number."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from featureloom.functions.dates import time_slot
 from featureloom.functions.text import is_filled
 from featureloom.jobs.store import FeatureStore
+from featureloom.operators.skew import thin_out_copies
 from featureloom.plans.listings import ACTIONS, FAVORITE_LOG
 from featureloom.plans.schema import Field, Table
 from featureloom.streaming.runner import ONCE, StreamSettings
@@ -30,25 +31,25 @@ def attributions_table(store: FeatureStore) -> AppendTable:
     return AppendTable(store.spark, store.state_path(_ATTRIBUTIONS.name), _ATTRIBUTIONS)
 
 
-def attribute_actions(actions: DataFrame, views: DataFrame) -> DataFrame:
+def attribute_actions(
+    actions: DataFrame, views: DataFrame, settings: StreamSettings = ONCE
+) -> DataFrame:
     """The rows of `attributions_table`, for streams or tables. Identical rows count once.
 
     The hour is part of the join key, and an action looks into its own hour and the one before. A
     crawler's views are thus spread over many tasks, and an action meets only those close in time.
     """
-    viewed = (
-        views.where(is_filled("user_id"))
-        .select(*_PAIR, F.col("timestamp").alias("viewed_at"))
-        .dropDuplicates()
-        .withColumn("_slot", time_slot("viewed_at", REACH_SECONDS))
-    )
+
+    def once_each(events: DataFrame, time_name: str, *others: str) -> DataFrame:
+        time = F.col("timestamp").alias(time_name)
+        known = events.where(is_filled("user_id")).select(*_PAIR, *others, time)
+        return settings.with_watermark(thin_out_copies(known), time_name).dropDuplicates()
+
+    viewed = once_each(views, "viewed_at")
+    viewed = viewed.withColumn("_slot", time_slot("viewed_at", REACH_SECONDS))
+    acted = once_each(actions.where(F.col("action").isin(*ACTIONS)), "acted_at", "action")
     slot = time_slot("acted_at", REACH_SECONDS)
-    acted = (
-        actions.where(is_filled("user_id") & F.col("action").isin(*ACTIONS))
-        .select(*_PAIR, "action", F.col("timestamp").alias("acted_at"))
-        .dropDuplicates()
-        .withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-    )
+    acted = acted.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
     same = [acted[name] == viewed[name] for name in (*_PAIR, "_slot")]
     in_reach = [
         F.expr(f"viewed_at >= acted_at - INTERVAL {REACH_SECONDS} SECONDS"),
@@ -62,8 +63,5 @@ def start_attribution(
     store: FeatureStore, actions: DataFrame, views: DataFrame, settings: StreamSettings = ONCE
 ) -> StreamingQuery:
     """Fill `attributions_table`. Both sides are kept as state, so either may arrive first."""
-    table = attributions_table(store)
-    pairs = attribute_actions(
-        settings.with_watermark(actions, "timestamp"), settings.with_watermark(views, "timestamp")
-    )
+    table, pairs = attributions_table(store), attribute_actions(actions, views, settings)
     return settings.start(pairs, table.append, table.checkpoint)

@@ -55,24 +55,8 @@ def visits_of(views: DataFrame) -> DataFrame:
 
 
 def sessions_of(visits: DataFrame) -> DataFrame:
-    """The sessions that `visits` form. The window sees one row per slot, however busy the user."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    deadline = seconds_after(F.lag("ended_at").over(in_order), PAUSE_SECONDS)
-    opening = F.when(deadline.isNull() | (F.col("started_at") > deadline), F.col("started_at"))
-    slots = (
-        _spans(visits, "slot")
-        .withColumn("_opening", opening)
-        .select("user_id", "slot", F.max("_opening").over(in_order).alias("started_at"))
-    )
-    return (
-        lookup_join(visits.drop("started_at"), slots, ["user_id", "slot"], "inner")
-        .groupBy("user_id", "started_at")
-        .agg(
-            F.max("ended_at").alias("ended_at"),
-            F.sum("pv_count").alias("pv_count"),
-            F.count_distinct("property_id").alias("listings_viewed"),
-        )
-    )
+    """The sessions that `visits` form, computed in one go."""
+    return _summarize(_with_session(_slots(visits)), visits)
 
 
 def start_sessions(
@@ -91,35 +75,59 @@ def start_sessions(
 
 
 def _revise_sessions(sessions: UpsertTable, visits: AppendTable, batch_id: int) -> None:
-    """Replace the sessions near a batch's visits by those that all visits in their span form."""
+    """Merge a batch's visits with the stored sessions, and replace those that change."""
     new = visits.read_batch(batch_id)
-    near = _as_bounds(_spans(new), margin=PAUSE_SECONDS)
-    with cached(_overlapping(sessions.read(_is_recent(near)), near)) as touched:
-        reach = _as_bounds(_spans(touched.unionByName(new, allowMissingColumns=True)), margin=0)
-        revised = sessions_of(_overlapping(visits.read().where(_is_recent(reach)), reach))
-        sessions.upsert(revised, batch_id, removed=touched)
-
-
-def _spans(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy("user_id", *by).agg(
+    stored = sessions.read(_not_before(new, margin=PAUSE_SECONDS))
+    nearby = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
+    pieces = _with_session(_slots(new).unionByName(nearby, allowMissingColumns=True))
+    is_new = F.isnotnull("slot")
+    has_changed = F.bool_or(is_new).over(Window.partitionBy("user_id", "_session"))
+    with cached(pieces.withColumn("_has_changed", has_changed).where("_has_changed")) as changed:
+        revised = _summarize(changed, visits.read().where(_not_before(changed, margin=0)))
+        sessions.upsert(revised, batch_id, removed=changed.where(~is_new))
+
+
+def _slots(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("user_id", "slot").agg(
         F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")
     )
 
 
-def _as_bounds(spans: DataFrame, margin: int) -> DataFrame:
-    return spans.select(
-        "user_id",
-        seconds_after("started_at", -margin).alias("_from"),
-        seconds_after("ended_at", margin).alias("_to"),
-    )
+def _with_session(pieces: DataFrame) -> DataFrame:
+    """Add `_session`, the start of the session that each stretch of a user's activity is part of.
 
+    The pieces are slots or whole sessions, so the calendar bounds them, however busy the user.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    deadline, start = seconds_after(active_until, PAUSE_SECONDS), F.col("started_at")
+    opened = pieces.withColumn("_opening", F.when(deadline.isNull() | (start > deadline), start))
+    return opened.withColumn("_session", F.max("_opening").over(in_order)).drop("_opening")
 
-def _overlapping(rows: DataFrame, bounds: DataFrame) -> DataFrame:
-    bounded = lookup_join(rows, bounds, ["user_id"], "inner")
-    return bounded.where("ended_at >= _from AND started_at <= _to").select(*rows.columns)
 
+def _summarize(pieces: DataFrame, visits: DataFrame) -> DataFrame:
+    """The sessions of `pieces` as rows. A session owns all slots from its first to its last."""
+    first, last = (time_slot(time, PAUSE_SECONDS) for time in ("_session", "ended_at"))
+    slots = (
+        pieces.groupBy("user_id", "_session")
+        .agg(F.max("ended_at").alias("ended_at"))
+        .select("user_id", "_session", F.explode(F.sequence(first, last)).alias("slot"))
+    )
+    return (
+        lookup_join(visits, slots, ["user_id", "slot"], "inner")
+        .groupBy("user_id", F.col("_session").alias("started_at"))
+        .agg(
+            F.max("ended_at").alias("ended_at"),
+            F.sum("pv_count").alias("pv_count"),
+            F.count_distinct("property_id").alias("listings_viewed"),
+        )
+    )
 
-def _is_recent(bounds: DataFrame) -> Column:
-    """A filter on the earliest of all `bounds`. Being a constant, it lets scans skip old files."""
-    (earliest,) = bounds.agg(F.unix_micros(F.min("_from"))).first()
+
+def _not_before(spans: DataFrame, margin: int) -> Column:
+    """A filter for what ends no more than `margin` seconds before the first of `spans` starts.
+
+    Its bound is a constant, which lets scans skip old files by their statistics.
+    """
+    (earliest,) = spans.agg(F.unix_micros(seconds_after(F.min("started_at"), -margin))).first()
     return F.col("ended_at") >= F.timestamp_micros(F.lit(earliest).cast("long"))

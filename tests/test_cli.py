@@ -75,6 +75,11 @@ def test_a_store_is_loaded_corrected_and_served(run):
     run("withdraw", day="2024-01-30")
     assert run("verify")[0]["unverified_keys"] == synced["written"]["property_features"]
     run("export", status=1)
+    gaps = [run("fill-gaps", first="2024-01-26", last="2024-01-30")[0]["days"] for _ in range(2)]
+    assert gaps == [["2024-01-30"], []]
+
+    view = run("describe")[0]["views"]["property_features"]
+    assert (len(view["features"]), len(view["superseded"])) == (7, 1)
 
 
 def test_a_declaration_replaces_the_listing_features(run, data_dir, tmp_path):

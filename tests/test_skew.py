@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from featureloom.errors import SettingsError
 from featureloom.operators import expansion
 from featureloom.operators.components import component_roots
-from featureloom.operators.running import number_rows, running_max, running_sum
+from featureloom.operators.running import Sweep
 from featureloom.operators.skew import hot_keys, lookup_join, sorted_evenly
 from tests.support import (
     NO_COALESCING,
@@ -82,20 +82,22 @@ def test_running_aggregates_equal_window_functions(spark, many_tasks):
     chance = random.Random(1)
     keys, values = ["hot"] * 6 + [None, None, "a", "b"], [None, -3, 0, 5, 8]
     data = [(chance.choice(keys), n, chance.choice(values)) for n in range(600)]
-    rows = frame(spark, "key string, n int, value int", data + [("nulls", 0, None)])
-    window = Window.partitionBy("key").orderBy(F.desc("n"))
+    data += [("cold", 2, None), ("cold", 1, 4), ("cold", 0, -1)]
+    rows = frame(spark, "key string, n int, value int", data)
+    sweep, window = Sweep(["key"], [F.desc("n")]), Window.partitionBy("key").orderBy(F.desc("n"))
     assert_same_rows(
-        running_sum(rows, ["key"], [F.desc("n")], {"total": "value"}),
+        sweep.with_sums(rows, {"total": "value"}),
         rows.withColumn("total", F.zeroifnull(F.sum("value").over(window))),
     )
     assert_same_rows(
-        running_max(rows, ["key"], [F.desc("n")], {"most": "value"}),
+        sweep.with_maxima(rows, {"most": "value"}),
         rows.withColumn("most", F.max("value").over(window)),
     )
 
 
 def test_one_group_is_numbered_by_many_tasks(many_tasks, half_copies):
-    numbered = number_rows(half_copies.withColumn("all", F.lit(1)), ["all"], ["key"], "number")
+    one_group = half_copies.withColumn("all", F.lit(1))
+    numbered = Sweep(["all"], ["key"]).with_row_number(one_group, "number")
     found = sorted(tuples(numbered, "number", "key"))
     assert found == [(n, key) for n, (key,) in enumerate(sorted(tuples(half_copies)), 1)]
     assert largest_partition_share(numbered) < 0.3
