@@ -15,6 +15,9 @@ from featureloom.session import cached
 
 HORIZON = timedelta(days=7)
 
+# The pull of the coefficients towards 0 is worth this many examples, so it fades as data grows.
+_PRIOR_EXAMPLES = 50
+
 
 def labelled_examples(history: DataFrame, actions: DataFrame, day: date) -> DataFrame:
     """The records served on `day`, with `label` 1 if an inquiry came on one of the next 7 dates."""
@@ -37,8 +40,9 @@ def inquiry_propensity(
         raise SettingsError(f"the labels of {training_day} are not known before {scoring_day}")
     with cached(labelled_examples(history, actions, training_day)) as examples:
         encoder = InputEncoder.fit(examples, LISTING_VIEW.features)
+        penalty = _PRIOR_EXAMPLES / examples.count()
         learner = GeneralizedLinearRegression(
-            family="binomial", featuresCol=INPUTS, regParam=0.01, tol=1e-3
+            family="binomial", featuresCol=INPUTS, regParam=penalty, tol=1e-3
         )
         model = learner.fit(encoder.training_set(examples, "label"))
     scored = model.transform(encoder.transform(labelled_examples(history, actions, scoring_day)))
