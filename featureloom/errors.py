@@ -19,7 +19,3 @@ class MissingTableError(FeatureloomError):
 
 class EmptyExportError(FeatureloomError):
     """There is nothing to export, usually because the day has not been built or synced."""
-
-
-class NoExamplesError(FeatureloomError):
-    """A model has no rows to learn from."""

@@ -11,7 +11,7 @@ from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.operators.history import greatest_per_key
 from featureloom.operators.landed import check_records, meant_for, rejected_records, valid_rows
 from featureloom.operators.merges import key_changes, replace_keys
-from featureloom.plans.deliveries import RECORD_ID
+from featureloom.plans.deliveries import RECEIVED_AT, RECORD_ID
 from featureloom.plans.schema import require_known
 from featureloom.session import cached, concurrently
 
@@ -45,7 +45,7 @@ def ingest_events(store: FeatureStore, landed: DataFrame) -> Outcome:
         writes = {"quarantine": partial(store.set_aside, rejected_records(checked))}
         for table in spec.log_tables:
             append = store.landed_log(table.name).append_unseen
-            writes[table.name] = partial(append, valid_rows(checked, table), RECORD_ID.name)
+            writes[table.name] = partial(append, valid_rows(checked, table))
         records = checked.count()
         added = concurrently(store.spark, *writes.values())
     return Outcome("ingest", dict(zip(writes, added)), details={"records": records})
@@ -62,7 +62,7 @@ def merge_master(store: FeatureStore, landed: DataFrame, now: datetime) -> Outco
     values = [name for name in table.columns if name not in keys]
     with cached(check_records(meant_for(landed, [table]), [table])) as checked:
         set_aside = store.set_aside(rejected_records(checked))
-        precedence = ["received_at", RECORD_ID.name, *values]
+        precedence = [RECEIVED_AT.name, RECORD_ID.name, *values]
         updates = greatest_per_key(valid_rows(checked, table), keys, precedence)
         changes = store.report(table.name, "changes", day, key_changes(master, updates, keys))
         size = store.master.publish(replace_keys(master, updates, keys))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from featureloom.days import business_day
 from featureloom.errors import SettingsError
 from featureloom.functions.dates import utc_date
-from featureloom.plans.deliveries import LANDED_RECORDS, RECORD_ID
+from featureloom.plans.deliveries import LANDED_RECORDS, RECEIVED_AT, RECORD_ID
 from featureloom.plans.schema import Field
 from featureloom.plans.spec import EVENT_DATE, FeatureSpec
 from featureloom.sources.day_tables import DayTable, LogTable
@@ -106,9 +106,9 @@ class FeatureStore:
         return LogTable(self.spark, self.path("raw", name), self.spec.log(name))
 
     def landed_log(self, name: str) -> LogTable:
-        """The same log with `record_id`, which is null for rows that did not land as records."""
+        """The same log with `record_id` and `received_at`, null for rows that did not land."""
         log = self.spec.log(name)
-        with_id = replace(log, table=log.table.extended(RECORD_ID))
+        with_id = replace(log, table=log.table.extended(RECORD_ID, RECEIVED_AT))
         return LogTable(self.spark, self.path("raw", name), with_id)
 
     def read_logs(self, first: date | None = None) -> dict[str, DataFrame]:
@@ -116,7 +116,7 @@ class FeatureStore:
         return {log.name: self.log(log.name).read(first) for log in self.spec.logs}
 
     def read_landed_logs(self) -> dict[str, DataFrame]:
-        """Every log with `record_id`, by name."""
+        """Every log with `record_id` and `received_at`, by name."""
         return {log.name: self.landed_log(log.name).read() for log in self.spec.logs}
 
     def online(self, view: str | None = None) -> SnapshotTable:
@@ -144,8 +144,8 @@ class FeatureStore:
 
     def set_aside(self, rejected: DataFrame) -> int:
         """Quarantine rejected records, each only once, and return the number of new ones."""
-        dated = rejected.withColumn(_RECEIVED_DATE, utc_date("received_at"))
-        return self.quarantine.append_unseen(dated, RECORD_ID.name)
+        dated = rejected.withColumn(_RECEIVED_DATE, utc_date(RECEIVED_AT.name))
+        return self.quarantine.append_unseen(dated)
 
     def report(self, subject: str, name: str, day: date, rows: DataFrame) -> Report:
         """Store `rows` as the day's report `name` on the table `subject`; a rerun replaces it."""

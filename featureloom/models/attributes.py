@@ -1,35 +1,31 @@
 """Estimates from a listing's attributes alone: its rent, and the click-through rate to expect."""
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
-from featureloom.models.inputs import INPUTS, InputEncoder
+from featureloom.models.regression import Regression
 from featureloom.operators.skew import lookup_join
-from featureloom.session import cached
 
 _NUMBERS = ("walk_min", "age_years", "area_m2")
 _CATEGORIES = (("layout",), ("city",), ("city", "ward"))
+_LOG_RENT = Regression("gaussian", _NUMBERS, _CATEGORIES, prior_examples=1, default=0.0)
+_CTR = Regression("poisson", ("rent", *_NUMBERS), _CATEGORIES, prior_examples=10, default=0.0)
 
+# A rent whose logarithm is further than this from the median's is taken for a typing error.
+_PLAUSIBLE_LOG_RATIO = 3.0
 # However often a listing was shown, it weighs less than this many impressions, so that a promoted
 # listing cannot decide the model alone.
 _WEIGHT_LIMIT = 100
-# A rent whose logarithm is further than this from the median's is taken for a typing error.
-_PLAUSIBLE_LOG_RATIO = 3.0
 
 
 def with_estimated_rent(master: DataFrame) -> DataFrame:
-    """Add `estimated_rent`, from a ridge regression of the logarithm of rent on the rest."""
+    """Add `estimated_rent`, from a regression of the logarithm of rent on the other attributes."""
     rents = master.where("rent > 0").distinct().withColumn("label", F.log("rent"))
-    with cached(rents):
-        encoder = InputEncoder.fit(rents, _NUMBERS, _CATEGORIES)
-        (median,) = rents.agg(F.percentile_approx("label", 0.5)).first()
-        examples = rents.where(F.abs(F.col("label") - median) <= _PLAUSIBLE_LOG_RATIO)
-        learner = GeneralizedLinearRegression(featuresCol=INPUTS, regParam=0.001)
-        model = learner.fit(encoder.training_set(examples, "label"))
-    scored = model.transform(encoder.transform(master))
-    return scored.select(*master.columns, F.exp("prediction").alias("estimated_rent"))
+    median = rents.agg(F.percentile_approx("label", 0.5, accuracy=100)).scalar()
+    examples = rents.where(F.abs(F.col("label") - median) <= _PLAUSIBLE_LOG_RATIO)
+    estimated = _LOG_RENT.predict(examples, master, "_log_rent")
+    return estimated.select(*master.columns, F.exp("_log_rent").alias("estimated_rent"))
 
 
 def with_predicted_ctr(master: DataFrame, counts: DataFrame) -> DataFrame:
@@ -38,15 +34,8 @@ def with_predicted_ctr(master: DataFrame, counts: DataFrame) -> DataFrame:
     `counts` holds the `impression_count` and `pv_count` per listing to learn from.
     """
     shown = F.col("impression_count")
-    examples = lookup_join(master.distinct(), counts.where(shown > 0), ["property_id"], "inner")
-    examples = examples.withColumns(
-        {"label": or_zero("pv_count") / shown, "_weight": shown / (1 + shown / _WEIGHT_LIMIT)}
-    )
-    learner = GeneralizedLinearRegression(
-        family="poisson", featuresCol=INPUTS, weightCol="_weight", regParam=0.01, tol=1e-3
+    listings = lookup_join(master.distinct(), counts.where(shown > 0), ["property_id"], "inner")
+    examples = listings.withColumns(
+        {"label": or_zero("pv_count") / shown, "weight": shown / (1 + shown / _WEIGHT_LIMIT)}
     )
-    with cached(examples):
-        encoder = InputEncoder.fit(examples, ("rent", *_NUMBERS), _CATEGORIES)
-        model = learner.fit(encoder.training_set(examples, "label", "_weight"))
-    scored = model.transform(encoder.transform(master))
-    return scored.select(*master.columns, F.col("prediction").alias("predicted_ctr"))
+    return _CTR.predict(examples, master, "predicted_ctr")

@@ -7,10 +7,8 @@ from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAsse
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.errors import NoExamplesError
 from featureloom.functions.numbers import finite
 from featureloom.functions.text import normalize_text
-from featureloom.sources.scratch import checkpointed
 
 INPUTS = "_inputs"
 
@@ -52,11 +50,9 @@ class InputEncoder:
     def fit(
         cls, examples: DataFrame, numbers: Sequence[str], categories: Sequence[Sequence[str]] = ()
     ) -> "InputEncoder":
-        """Learn the usual ranges and the category values of `examples`, which must have rows."""
+        """Learn the usual ranges and the category values of `examples`."""
         quantiles = [F.percentile_approx(_usable(name), _QUANTILES, _ACCURACY) for name in numbers]
-        size, *found = examples.agg(F.count("*"), *quantiles).first()
-        if not size:
-            raise NoExamplesError("there are no rows to train on")
+        found = examples.agg(*quantiles).first()
         ranges = {name: UsualRange(*(bounds or ())) for name, bounds in zip(numbers, found)}
         if not categories:
             return cls(ranges, (), None)
@@ -78,10 +74,6 @@ class InputEncoder:
         assembled = VectorAssembler(inputCols=parts, outputCol=INPUTS).transform(prepared)
         return assembled.select(*rows.columns, INPUTS)
 
-    def training_set(self, examples: DataFrame, *targets: str) -> DataFrame:
-        """`INPUTS` and `targets`, checkpointed so that a learner's many passes start from them."""
-        return checkpointed(self.transform(examples).select(INPUTS, *targets))
-
 
 def _usable(name: str) -> Column:
     return F.when(F.col(name) >= 0, finite(name))

@@ -2,21 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import SettingsError
-from featureloom.models.inputs import INPUTS, InputEncoder
+from featureloom.models.regression import Regression
 from featureloom.operators.features import within
 from featureloom.operators.history import serving_records
 from featureloom.plans.listings import INQUIRY, LISTING_VIEW
-from featureloom.session import cached
 
 HORIZON = timedelta(days=7)
 
-# The pull of the coefficients towards 0 is worth this many examples, so it fades as data grows.
-_PRIOR_EXAMPLES = 50
+_MODEL = Regression("binomial", LISTING_VIEW.features, (), prior_examples=50, default=0.5)
 
 
 def labelled_examples(history: DataFrame, actions: DataFrame, day: date) -> DataFrame:
@@ -38,12 +35,6 @@ def inquiry_propensity(
     """Each listing of `scoring_day` with its `label` and a logistic regression's `probability`."""
     if training_day + HORIZON >= scoring_day:
         raise SettingsError(f"the labels of {training_day} are not known before {scoring_day}")
-    with cached(labelled_examples(history, actions, training_day)) as examples:
-        encoder = InputEncoder.fit(examples, LISTING_VIEW.features)
-        penalty = _PRIOR_EXAMPLES / examples.count()
-        learner = GeneralizedLinearRegression(
-            family="binomial", featuresCol=INPUTS, regParam=penalty, tol=1e-3
-        )
-        model = learner.fit(encoder.training_set(examples, "label"))
-    scored = model.transform(encoder.transform(labelled_examples(history, actions, scoring_day)))
-    return scored.select("property_id", "label", F.col("prediction").alias("probability"))
+    examples = labelled_examples(history, actions, training_day)
+    later = labelled_examples(history, actions, scoring_day)
+    return _MODEL.predict(examples, later, "probability").drop(*LISTING_VIEW.features)

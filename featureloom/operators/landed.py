@@ -15,7 +15,7 @@ from featureloom.functions.dates import utc_date
 from featureloom.functions.records import evaluated_once
 from featureloom.functions.typed_json import JSON_COLUMN_TYPES, as_type, is_present, parse_document
 from featureloom.operators.features import days_reached
-from featureloom.operators.skew import in_several_tasks
+from featureloom.partitioning import in_several_tasks
 from featureloom.plans.schema import Table, require_known
 from featureloom.plans.spec import EVENT_DATE, LOG_DATE, FeatureSpec
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.numbers import finite
 from featureloom.functions.records import bind, evaluated_once, fields_of
 from featureloom.functions.typed_json import as_type, from_text, parse_document
-from featureloom.operators.skew import in_several_tasks
+from featureloom.partitioning import in_several_tasks
 from featureloom.plans.schema import Field, require_known
 from featureloom.plans.spec import FeatureView
 

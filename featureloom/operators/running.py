@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
-from featureloom.operators.skew import hot_keys, ranged_evenly
+from featureloom.operators.skew import hot_keys
+from featureloom.partitioning import ranged_evenly
 from featureloom.sources.scratch import checkpointed
 
 Aggregate = Callable[[str], Column]

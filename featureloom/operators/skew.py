@@ -1,4 +1,4 @@
-"""Joins and sorts that stay balanced when one key, or one repeated row, dominates a table.
+"""Joins that stay balanced when one key, or one repeated row, dominates a table.
 
 Aggregations need no such help, because Spark combines a key's rows before it shuffles them.
 
@@ -7,9 +7,8 @@ order. A task that runs again after the loss of an executor thus sends every row
 attempt did.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
@@ -19,7 +18,6 @@ from featureloom.session import is_small, shuffle_partitions
 
 # Shards land on tasks by hash, so each must be well below a task's fair share of the rows.
 _SHARDS_PER_TASK = 4
-_MOST_TASKS_FOR_SMALL_INPUT = 32
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -77,47 +75,6 @@ def lookup_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
-def ranged_evenly(
-    rows: DataFrame, order: Sequence[Column | str], partitions: int | None = None
-) -> DataFrame:
-    """`rows` in partitions of similar size that follow each other in `order`.
-
-    Unlike with `repartitionByRange`, rows that tie in `order` may span several partitions.
-    """
-    number = [partitions] if partitions else []
-    marked = rows.withColumn("_origin", F.spark_partition_id())
-    return marked.repartitionByRange(*number, *order, "_origin").drop("_origin")
-
-
-def sorted_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """`rows` sorted by `order` for writing, in partitions of similar size whatever the ties."""
-    return ranged_evenly(rows, order).sortWithinPartitions(*order)
-
-
-def in_several_tasks(rows: DataFrame) -> DataFrame:
-    """Deal a small input over several cores before costly work per row, such as parsing.
-
-    It would otherwise be a single task. A large input has tasks enough and is left as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, _MOST_TASKS_FOR_SMALL_INPUT)) if is_small(rows) else rows
-
-
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeats among neighbouring rows, without a shuffle.
-
-    A stream's `dropDuplicates`, unlike a table's, combines nothing before it shuffles, so all
-    copies of a row would otherwise travel to one task.
-    """
-
-    def distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_batches, rows.schema)
-
-
 def _salt(rows: DataFrame) -> Column:
     """A number that differs between rows, and between copies of a row in different partitions."""
     hashable = [

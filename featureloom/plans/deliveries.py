@@ -3,6 +3,7 @@
 from featureloom.plans.schema import Field, Table
 
 RECORD_ID = Field("record_id", "bigint", required=True)
+RECEIVED_AT = Field("received_at", "timestamp", required=True)
 
 # Raw JSON records for the master or a log. Delivery is at least once: rows with the same
 # record_id are copies of each other.
@@ -11,7 +12,7 @@ LANDED_RECORDS = Table(
     (
         RECORD_ID,
         Field("target_table", "string", required=True),
-        Field("received_at", "timestamp", required=True),
+        RECEIVED_AT,
         Field("payload", "string"),
     ),
 )

@@ -15,7 +15,8 @@ from featureloom.operators import features
 from featureloom.operators.export_objects import PREVIEW_RECORDS
 from featureloom.operators.history import serving_view
 from featureloom.operators.quality import null_counts
-from featureloom.operators.skew import lookup_join, sorted_evenly
+from featureloom.operators.skew import lookup_join
+from featureloom.partitioning import sorted_evenly
 from featureloom.plans.listings import (
     EVENT_PLANS,
     FAVORITE_LOG,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError
-from featureloom.operators.skew import sorted_evenly
+from featureloom.partitioning import sorted_evenly
 from featureloom.plans.schema import Table
 from featureloom.sources import files
 

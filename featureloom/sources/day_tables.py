@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError, RejectedRowsError
 from featureloom.functions.dates import utc_date
-from featureloom.operators.skew import sorted_evenly
+from featureloom.partitioning import sorted_evenly
+from featureloom.plans.deliveries import RECEIVED_AT, RECORD_ID
 from featureloom.plans.schema import Field, Table
 from featureloom.plans.spec import LOG_DATE, EventLog
 from featureloom.session import cached
@@ -63,19 +64,15 @@ class DayTable:
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         return self.read().count()
 
-    def append_unseen(self, rows: DataFrame, id_column: str) -> int:
-        """Add the rows whose unique `id_column` is not stored yet, and return their number.
+    def append_unseen(self, rows: DataFrame) -> int:
+        """Add the landed rows whose `record_id` is not stored yet, and return their number.
 
-        A row that comes again belongs to the same day, so only the days of `rows` are searched.
         This also completes a write that was cut off halfway through its commit.
         """
         rows = self._conform(rows)
         check_required(rows, self.table)
-        if stored_days := self.days():
-            day = F.col(self.day_column).cast("string")
-            touched = rows.where(day.isin(stored_days)).select(day).distinct().collect()
-            seen = self._scan([row[0] for row in touched]).select(id_column)
-            rows = rows.join(seen, id_column, "left_anti").select(*self.table.columns)
+        if self.days():
+            rows = rows.join(self._possible_copies(rows), RECORD_ID.name, "left_anti")
         with cached(rows):
             added = rows.count()
             self._write(rows, "append")
@@ -100,6 +97,17 @@ class DayTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self.table.conform(rows)
 
+    def _possible_copies(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that `rows` could repeat: copies share their day and time of receipt.
+
+        Each appended file covers a short time of receipt, so most are skipped by their statistics.
+        """
+        day, received = F.col(self.day_column).cast("string"), F.col(RECEIVED_AT.name)
+        span = F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
+        days, *bounds = rows.where(day.isin(self.days())).agg(F.collect_set(day), *span).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+        return self._scan(days).where(received.between(first, last))
+
     def _count_by_day(self, rows: DataFrame, days: Collection[date]) -> dict[date, int]:
         day = F.col(self.day_column)
         sizes = dict(rows.groupBy(F.when(day.isin(list(days)), day)).count().collect())
@@ -110,7 +118,8 @@ class DayTable:
         return sizes
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        clustered = sorted_evenly(rows, [self.day_column, *self.cluster_by])
+        order = [self.day_column, *self.cluster_by]
+        clustered = sorted_evenly(rows.select(*self.table.columns), order)
         clustered.write.options(**options).parquet(self.path, mode, self.day_column)
 
     def _folder(self, day: date | str) -> str:

@@ -24,12 +24,12 @@ def replay(spark: SparkSession, path: str, table: Table, batches: int) -> DataFr
     """The table at `path` as a stream of about `batches` batches, in no particular order of time.
 
     This is how a streaming job catches up on history. The files are streamed where they are,
-    unless there are too few; then the rows are first dealt over more files in scratch space.
+    unless there are too few; then the rows are first copied to more files in scratch space.
     """
     rows = read_paths(spark, [path], table)
-    files = len(rows.inputFiles())
-    if files >= max(batches, 2):
-        return watch_folder(spark, path, table, math.ceil(files / batches))
-    folder = scratch_folder(spark, table.name)
-    rows.repartition(batches).write.mode("append").parquet(folder)
-    return watch_folder(spark, folder, table, files_per_batch=1)
+    if len(rows.inputFiles()) < max(batches, 2):
+        path = scratch_folder(spark, table.name)
+        rows_per_file = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
+        rows = read_paths(spark, [path], table)
+    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.errors import MissingTableError
-from featureloom.operators.skew import sorted_evenly
+from featureloom.partitioning import sorted_evenly
 from featureloom.plans.schema import Table
 from featureloom.sources import files
 from featureloom.sources.parquet import check_required, read_paths, write_and_reopen

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from featureloom.functions.dates import time_slot
 from featureloom.functions.text import is_filled
 from featureloom.jobs.store import FeatureStore
-from featureloom.operators.skew import thin_out_copies
+from featureloom.partitioning import thin_out_copies
 from featureloom.plans.listings import ACTIONS, FAVORITE_LOG
 from featureloom.plans.schema import Field, Table
 from featureloom.streaming.runner import ONCE, StreamSettings

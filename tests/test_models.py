@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from featureloom.errors import NoExamplesError, SettingsError
+from featureloom.errors import SettingsError
 from featureloom.models.attributes import with_estimated_rent, with_predicted_ctr
 from featureloom.models.inquiries import inquiry_propensity
 from featureloom.models.recommendations import recommend
@@ -48,7 +48,7 @@ def test_inquiry_propensity_ranks_and_is_calibrated_on_a_later_day(spark, folder
     assert 1 / 1.5 < scored.probability.mean() / scored.label.mean() < 1.5
 
 
-def test_inquiry_labels_cover_exactly_the_next_seven_dates(spark):
+def test_inquiry_labels_cover_exactly_the_next_seven_dates(spark, caplog):
     training, scoring = date(2024, 1, 14), date(2024, 1, 22)
     rows = [(day, None, *row[:5]) for row in ODD_LISTINGS for day in (training, scoring, scoring)]
     times = ["2024-01-22 23:59:59", "2024-01-23", "2024-01-29 23:59:59", "2024-01-30"]
@@ -59,8 +59,10 @@ def test_inquiry_labels_cover_exactly_the_next_seven_dates(spark):
     assert [0 <= probability <= 1 for *_, probability in scored] == [True] * len(ODD_LISTINGS)
     with pytest.raises(SettingsError):
         inquiry_propensity(history, actions, date(2024, 1, 15), scoring)
-    with pytest.raises(NoExamplesError):
-        inquiry_propensity(history, actions, date(2024, 1, 1), scoring)
+
+    untrained = inquiry_propensity(history, actions, date(2024, 1, 1), scoring)
+    assert set(tuples(untrained, "probability")) == {(0.5,)}
+    assert "no examples" in caplog.text
 
 
 def test_cold_start_rates_correlate_with_later_ones(spark, folder):

@@ -1,4 +1,10 @@
-"""Every query that has SQL gives what DuckDB computes from that SQL."""
+"""Every query that has SQL gives what DuckDB computes from that SQL.
+
+They run twice: on the sample tables as they are, and on a hostile copy in a session that cannot
+broadcast and has an unusual time zone.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,31 +13,32 @@ from tests.hostile_tables import write_hostile_tables
 from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings, sql_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+HOSTILE_SESSION = {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/St_Johns"}
 SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.fixture(scope="module")
-def hostile_folder(data_dir, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("hostile")
-    write_hostile_tables(data_dir / "sf0.001", folder)
-    return folder
+@pytest.fixture(scope="module", params=["sample", "hostile"])
+def runs(request, spark, data_dir, tmp_path_factory):
+    """The folder of tables, and each query's finished run. Several run at a time, being tiny."""
+    folder, session = data_dir / "sf0.001", {}
+    if request.param == "hostile":
+        folder, session = tmp_path_factory.mktemp("hostile"), HOSTILE_SESSION
+        write_hostile_tables(data_dir / "sf0.001", folder)
 
+    def run(query):
+        result = query(spark, str(folder))
+        return result.toArrow(), physical_plan(result)
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, str(folder))
-    expected = sql_tables(folder).sql(sql_of(QUERIES[name])).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
-    plan = physical_plan(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    with settings(spark, session), ThreadPoolExecutor(max_workers=4) as pool:
+        started = {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    return folder, started
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, data_dir, name):
-    check(spark, name, data_dir / "sf0.001")
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_hostile_tables_without_broadcasts_in_another_time_zone(spark, hostile_folder, name):
-    with settings(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, name, hostile_folder)
+def test_a_query_equals_its_sql_and_plans_no_slow_operator(runs, name):
+    folder, finished = runs
+    result, plan = finished[name].result()
+    expected = sql_tables(folder).sql(sql_of(QUERIES[name])).to_arrow_table()
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]

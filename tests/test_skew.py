@@ -13,7 +13,8 @@ from featureloom.errors import SettingsError
 from featureloom.operators import expansion
 from featureloom.operators.components import component_roots
 from featureloom.operators.running import Sweep
-from featureloom.operators.skew import hot_keys, lookup_join, sorted_evenly
+from featureloom.operators.skew import hot_keys, lookup_join
+from featureloom.partitioning import sorted_evenly, thin_out_copies
 from tests.support import (
     NO_COALESCING,
     assert_same_rows,
@@ -78,6 +79,11 @@ def test_an_even_sort_splits_ties_and_stays_sorted(many_tasks, half_copies):
     assert largest_partition_share(ordered) < 0.15
 
 
+def test_copies_are_thinned_to_one_per_partition_and_no_other_row_is_lost(half_copies):
+    expected = [(0,)] * 32 + [(key,) for key in range(1, 20_000, 2)]
+    assert_same_rows(thin_out_copies(half_copies), expected)
+
+
 def test_running_aggregates_equal_window_functions(spark, many_tasks):
     chance = random.Random(1)
     keys, values = ["hot"] * 6 + [None, None, "a", "b"], [None, -3, 0, 5, 8]
