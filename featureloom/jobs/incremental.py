@@ -38,8 +38,12 @@ def start_counts(store: FeatureStore, now: datetime, raw: Logs | None = None) ->
     spec, day = store.spec, store.business_day(now)
     master, logs = raw_tables(store, raw, day)
     counts = counts_by_log_date(spec, logs, spec.window_start(day))
-    kept = _kept_counts(store).reload(counts.withColumn(_RUN_DATE.name, F.lit(day)))
-    written = {"daily_counts": kept, spec.history.name: _build(store, master, day)}
+    kept = _kept_counts(store)
+    added = kept.reload(counts.withColumn(_RUN_DATE.name, F.lit(day)))
+    if not added:
+        # An empty day tells later runs that there was a start.
+        kept.clear_day(day)
+    written = {"daily_counts": added, spec.history.name: _build(store, master, day)}
     return Outcome("start-counts", written, details={"day": day})
 
 

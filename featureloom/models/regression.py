@@ -32,7 +32,7 @@ class Regression:
     def predict(self, examples: DataFrame, rows: DataFrame, name: str) -> DataFrame:
         """Learn from `examples`, by their `weight` if they have one, and add `name` to `rows`."""
         weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        with cached(examples):
+        with cached(examples) as examples:
             size = examples.count()
             if not size:
                 logger.warning("no examples to learn %s from; predicting %s", name, self.default)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.jobs.store import FeatureStore
 from featureloom.operators.features import stack_logs
 from featureloom.operators.landed import meant_for
 from featureloom.plans.deliveries import LANDED_RECORDS
@@ -22,19 +23,21 @@ from featureloom.plans.listings import (
 from featureloom.plans.schema import Table
 from featureloom.queries import sql_parts as sql
 from featureloom.queries.common import NOW, empty_store
-from featureloom.session import concurrently
+from featureloom.session import concurrently, is_small
 from featureloom.sources.landing import replay
 from featureloom.sources.parquet import read_table, table_path
 from featureloom.streaming import attribution, counts, serving, sessions
 from featureloom.streaming.ingest import start_ingest
+from featureloom.streaming.runner import StreamSettings
 
 BATCHES = 3
+_STATE_PARTITIONS_FOR_SMALL_TABLES = 4
 
 
 def sync_on_arrival(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Publish the online store whenever feature rows arrive; return the final store."""
-    store = empty_store(spark)
-    serving.start_sync(store, _replay(spark, folder, HISTORY), now).awaitTermination()
+    store, (history,), once = _set_up(spark, folder, HISTORY)
+    serving.start_sync(store, history, now, settings=once).awaitTermination()
     return store.online().read()
 
 
@@ -43,9 +46,8 @@ SYNC_ON_ARRIVAL_SQL = f"SELECT * FROM {sql.SERVED_TODAY}"
 
 def stream_ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed events as they arrive; return where each record ended up."""
-    store = empty_store(spark)
-    events = meant_for(_replay(spark, folder, LANDED_RECORDS), LISTINGS.log_tables)
-    start_ingest(store, events).awaitTermination()
+    store, (landed,), once = _set_up(spark, folder, LANDED_RECORDS)
+    start_ingest(store, meant_for(landed, LISTINGS.log_tables), once).awaitTermination()
     loaded = stack_logs(store.read_landed_logs()).select(
         "record_id", "log_name", F.lit("loaded").alias("outcome"), "property_id", "log_date"
     )
@@ -66,8 +68,8 @@ FROM {sql.LANDED} WHERE target_table IN {sql.LOG_NAMES}
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain each listing's counts per business day; return the final table."""
-    store = empty_store(spark)
-    counts.start_daily_counts(store, _replay_logs(spark, folder)).awaitTermination()
+    store, logs, once = _set_up(spark, folder, *LISTINGS.log_tables)
+    counts.start_daily_counts(store, _by_log_name(logs), once).awaitTermination()
     return counts.daily_counts_table(store).read()
 
 
@@ -83,8 +85,9 @@ FROM {sql.EVENTS} GROUP BY business_date, property_id
 
 def stream_live_features(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Keep today's rates and score up to date as events arrive; return the final table."""
-    store, master = empty_store(spark), read_table(spark, folder, MASTER)
-    counts.start_live_features(store, master, _replay_logs(spark, folder), now).awaitTermination()
+    store, logs, once = _set_up(spark, folder, *LISTINGS.log_tables)
+    master = read_table(spark, folder, MASTER)
+    counts.start_live_features(store, master, _by_log_name(logs), now, once).awaitTermination()
     return counts.live_features_table(store, store.business_day(now)).read()
 
 
@@ -96,9 +99,9 @@ FROM {sql.MASTER_IDS} LEFT JOIN {sql.ACTIVITY} USING (property_id)
 
 def stream_enrich_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Log the served features with every impression; return the stored rows."""
-    store, online = empty_store(spark), read_table(spark, folder, ONLINE_STORE)
-    impressions = _replay(spark, folder, SEARCH_LOG)
-    serving.start_impression_logging(store, impressions, online).awaitTermination()
+    store, (impressions,), once = _set_up(spark, folder, SEARCH_LOG)
+    online = read_table(spark, folder, ONLINE_STORE)
+    serving.start_impression_logging(store, impressions, online, once).awaitTermination()
     return serving.served_impressions_table(store).read()
 
 
@@ -111,9 +114,8 @@ FROM search_log LEFT JOIN online_store USING (property_id)
 
 def stream_view_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Match favorites and inquiries with the views before them; return the stored pairs."""
-    store = empty_store(spark)
-    actions, views = _replay(spark, folder, FAVORITE_LOG), _replay(spark, folder, PV_LOG)
-    attribution.start_attribution(store, actions, views).awaitTermination()
+    store, (actions, views), once = _set_up(spark, folder, FAVORITE_LOG, PV_LOG)
+    attribution.start_attribution(store, actions, views, once).awaitTermination()
     return attribution.attributions_table(store).read()
 
 
@@ -128,8 +130,8 @@ WHERE user_id <> '' AND action IN ('favorite', 'inquiry')
 
 def stream_view_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group page views into browsing sessions as they arrive; return the final sessions."""
-    store = empty_store(spark)
-    sessions.start_sessions(store, _replay(spark, folder, PV_LOG)).awaitTermination()
+    store, (views,), once = _set_up(spark, folder, PV_LOG)
+    sessions.start_sessions(store, views, once).awaitTermination()
     return sessions.sessions_table(store).read()
 
 
@@ -150,8 +152,8 @@ FROM numbered GROUP BY user_id, session_no
 
 def stream_lookup_health(spark: SparkSession, folder: str) -> DataFrame:
     """Count the store's misses and failures over a sliding hour; return the final windows."""
-    store, responses = empty_store(spark), _replay(spark, folder, LOOKUP_RESPONSES)
-    serving.start_lookup_health(store, responses).awaitTermination()
+    store, (responses,), once = _set_up(spark, folder, LOOKUP_RESPONSES)
+    serving.start_lookup_health(store, responses, once).awaitTermination()
     return serving.lookup_health_table(store).read()
 
 
@@ -166,10 +168,16 @@ GROUP BY window_start
 """
 
 
-def _replay(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return replay(spark, table_path(folder, table), table, BATCHES)
+def _set_up(
+    spark: SparkSession, folder: str, *tables: Table
+) -> tuple[FeatureStore, list[DataFrame], StreamSettings]:
+    """An empty store, `tables` as streams, and the settings to work through them once."""
+    replays = [partial(replay, spark, table_path(folder, one), one, BATCHES) for one in tables]
+    are_small = all(is_small(read_table(spark, folder, table)) for table in tables)
+    partitions = _STATE_PARTITIONS_FOR_SMALL_TABLES if are_small else None
+    once = StreamSettings(state_partitions=partitions)
+    return empty_store(spark), concurrently(spark, *replays), once
 
 
-def _replay_logs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    replays = {table.name: partial(_replay, spark, folder, table) for table in LISTINGS.log_tables}
-    return dict(zip(replays, concurrently(spark, *replays.values())))
+def _by_log_name(logs: list[DataFrame]) -> dict[str, DataFrame]:
+    return {log.name: events for log, events in zip(LISTINGS.logs, logs, strict=True)}

@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
@@ -43,7 +45,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -61,9 +63,10 @@ def is_small(rows: DataFrame) -> bool:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for several actions. The lineage stays, so a lost executor costs only time."""
-    if rows.is_cached:
-        yield rows
-        return
+    # By default Spark does not merge the tiny partitions of a result that is cached.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if shuffle_partitions(rows.sparkSession) > cores and is_small(rows):
+        rows = rows.coalesce(cores)
     rows.persist()
     try:
         yield rows

@@ -90,10 +90,14 @@ class DayTable:
             self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         # A dynamic overwrite passes over the days for which it has no rows.
         for day in sorted(set(days) - set(sizes)):
-            nothing = self.table.empty(self.spark).drop(self.day_column)
-            nothing.write.mode("overwrite").parquet(self._folder(day))
+            self.clear_day(day)
         return sum(sizes.values())
 
+    def clear_day(self, day: date) -> None:
+        """Store `day` with no rows."""
+        nothing = self.table.empty(self.spark).drop(self.day_column)
+        nothing.write.mode("overwrite").parquet(self._folder(day))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return self.table.conform(rows)
 

@@ -1,24 +1,32 @@
 """How a streaming job is triggered, and how long it waits for late events."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from featureloom.session import SHUFFLE_PARTITIONS, shuffle_partitions
+
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Both settings are intervals such as '1 hour'.
+    """`every` and `max_lateness` are intervals such as '1 hour'.
 
     Without `every`, a job works through what has arrived and stops. Without `max_lateness`, no
     event is ever too late, and the state grows with the result. Setting it trades events that are
     later than that for state of bounded size. Mind that one wrongly future-dated event then makes
     all others look late.
+
+    Every state partition is committed in every batch, however empty, so a stream wants fewer than
+    the session's shuffles have. `state_partitions` sets their number at the first start.
     """
 
     every: str | None = None
     max_lateness: str | None = None
+    state_partitions: int | None = None
 
     def with_watermark(self, stream: DataFrame, time_column: str) -> DataFrame:
         """`stream` with the watermark that `max_lateness` asks for, if any."""
@@ -34,7 +42,22 @@ class StreamSettings:
         """Run `write_batch` on every batch. After a restart it may get its last batch again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        with _shuffle_partitions_set_to(stream.sparkSession, self.state_partitions):
+            return writer.option("checkpointLocation", checkpoint).start()
 
 
 ONCE = StreamSettings()
+
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _shuffle_partitions_set_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be restored right after."""
+    with _STARTING:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -155,6 +155,13 @@ def test_incremental_runs_count_every_event_once_while_it_is_in_the_window(spark
     assert tuples(store.quarantine.read(), "record_id") == [(2,)]
 
 
+def test_incremental_runs_can_start_from_empty_logs(spark, store):
+    raw = raw_tables(spark, ["a"])
+    start_counts(store, NOW - timedelta(days=1), raw)
+    advance_counts(store, LANDED_RECORDS.empty(spark), NOW, raw[MASTER.name])
+    assert tuples(store.history.read_day(DAY), *RATES) == [("a", None, None, None, 0.0)]
+
+
 def test_a_spec_may_have_a_compound_key_and_its_own_column_names(spark, tmp_path):
     stock = Table("stock", (Field("shop", "int"), Field("item", "string")))
     sold_at = Field("sold_at", "timestamp", required=True)
