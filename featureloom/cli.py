@@ -30,7 +30,7 @@ _OPTIONS = {
     "destination": {"help": "folder or bucket that consumers read"},
     "prefix": {"help": "folder within the destination (default: exports)"},
     "source": {"type": str.lower, "choices": SOURCES, "help": "what to export (default: offline)"},
-    "keys": {"help": "comma-separated keys for an online export (default: all of the day)"},
+    "keys": {"help": "comma-separated keys (default for an online export: all of the day)"},
     "every": {"help": "trigger interval such as '1 hour' (default: catch up once and stop)"},
     "batch-files": {"type": int, "help": "most files per stream and batch (default: 1000)"},
     "max-lateness": {"help": "ignore events later than this interval (default: ignore none)"},

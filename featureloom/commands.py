@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from featureloom.jobs import build, export, flows, generate, incremental, intake, raw, reach, sync
 from featureloom.jobs.export import ExportSettings
 from featureloom.jobs.store import FeatureStore, Outcome
+from featureloom.operators.lookups import REQUEST_POS, look_up_listed
 from featureloom.plans import listings
 from featureloom.plans.declaration import load_spec
 from featureloom.plans.deliveries import LANDED_RECORDS
@@ -202,6 +203,14 @@ def _verify(run: Invocation) -> Outcome:
     return sync.verify_view(run.store, run.now, run.view)
 
 
+@_command("lookup", "root keys", "spec view")
+def _lookup(run: Invocation) -> Outcome:
+    """Print what the online store serves for some keys."""
+    view, online = run.store.spec.view(run.view), run.store.online(run.view).read()
+    answers = look_up_listed(view, run.keys, online).sort(REQUEST_POS).drop(REQUEST_POS)
+    return Outcome("lookup", {}, details={"records": [row.asDict() for row in answers.collect()]})
+
+
 @_command("bulk-load", "root destination", "spec view")
 def _bulk_load(run: Invocation) -> Outcome:
     """Write the online store as keys and JSON bodies for a key-value service."""
@@ -229,7 +238,7 @@ def _export_replies(run: Invocation) -> Outcome:
 
 @_command("check-deliveries", "root destination", "spec now view")
 def _check_deliveries(run: Invocation) -> Outcome:
-    """Read every single-file export below the destination and report what is unreadable."""
+    """Read every export below the destination and report what is unreadable."""
     objects = read_objects(run.spark, run.destination)
     records, report = intake.read_delivered_exports(run.store, objects, run.now, run.view)
     return Outcome("check-deliveries", {}, (report,), {"records": records.count()})
@@ -328,5 +337,5 @@ def _query(run: Invocation) -> list[Outcome]:
 
 def _until_stopped(stream: StreamingQuery) -> Outcome:
     stream.awaitTermination()
-    progress = stream.lastProgress
-    return Outcome("stream", {}, details={"last_batch": progress and progress["batchId"]})
+    rows = stream.lastProgress["numInputRows"] if stream.lastProgress else 0
+    return Outcome("stream", {}, details={"rows_in_last_batch": rows})

@@ -12,7 +12,7 @@ from featureloom.functions.text import WHITE_SPACE
 from featureloom.jobs.store import FeatureStore, Outcome, Report
 from featureloom.jobs.sync import day_rows
 from featureloom.operators import export_objects, payloads
-from featureloom.operators.lookups import REQUEST_POS, look_up, not_found, requested_keys
+from featureloom.operators.lookups import REQUEST_POS, look_up_all, look_up_listed
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.schema import Field, Table, require_known
 from featureloom.plans.spec import FeatureView
@@ -76,13 +76,14 @@ def export_view(
 
     online = store.online(view.name).read() if online is None else online
     if (settings.keys or "").strip(WHITE_SPACE):
-        request = store.spark.range(1).select(F.lit(settings.keys).alias("keys"))
-        keys, order = requested_keys(view, request, "keys"), [REQUEST_POS]
+        answers, order = look_up_listed(view, settings.keys, online), [REQUEST_POS]
     else:
-        keys, order = day_rows(store, day, history).select(*view.keys).distinct(), list(view.keys)
-    with cached(look_up(view, keys, online)) as rows:
-        _write_unless_empty(rows, path, view, order)
-    skipped = store.report(view.name, "skipped_keys", day, not_found(view, keys, online))
+        keys = day_rows(store, day, history).select(*view.keys).distinct()
+        answers, order = look_up_all(view, keys, online), list(view.keys)
+    with cached(answers) as answers:
+        _write_unless_empty(answers.where("in_store"), path, view, order)
+        unknown = answers.where("NOT in_store").drop("in_store", *view.features)
+        skipped = store.report(view.name, "skipped_keys", day, unknown)
     return _read_back(store, "export", path, view.table, skipped)
 
 

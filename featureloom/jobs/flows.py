@@ -6,6 +6,8 @@ flow is restarted by running it again.
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +17,7 @@ from featureloom.jobs.generate import generate_logs
 from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.jobs.sync import sync_view, verify_view
 from featureloom.operators.features import Logs
+from featureloom.session import concurrently
 
 
 def refresh(
@@ -22,11 +25,13 @@ def refresh(
 ) -> list[Outcome]:
     """The daily run: build the day, then sync and export the chosen view, or else every view."""
     views = [store.spec.view(export.view).name] if export.view else list(store.spec.views)
-    outcomes = [build_day(store, now, raw)]
-    for view in views:
-        outcomes.append(sync_view(store, now, view))
-        outcomes.append(export_view(store, replace(export, view=view), now))
-    return outcomes
+
+    def serve(view: str) -> list[Outcome]:
+        return [sync_view(store, now, view), export_view(store, replace(export, view=view), now)]
+
+    built = build_day(store, now, raw)
+    served = concurrently(store.spark, *(partial(serve, view) for view in views))
+    return [built, *chain.from_iterable(served)]
 
 
 def rehearse(

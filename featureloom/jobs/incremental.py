@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError
-from featureloom.functions.dates import utc_date
 from featureloom.jobs.build import raw_tables
 from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.operators.features import (
@@ -22,15 +21,15 @@ from featureloom.operators.features import (
     sum_counts,
 )
 from featureloom.operators.landed import check_records, meant_for, rejected_records, valid_rows
-from featureloom.plans.deliveries import RECORD_ID
+from featureloom.plans.deliveries import RECEIVED_AT, RECORD_ID
 from featureloom.plans.schema import Field, Table
 from featureloom.plans.spec import LOG_DATE
 from featureloom.session import cached, concurrently
 from featureloom.sources.day_tables import DayTable
+from featureloom.sources.parquet import time_span
 
 _RUN_DATE = Field("run_date", "date")
-_RECEIVED_DATE = Field("received_date", "date")
-_SEEN_RECORDS = Table("seen_records", (_RUN_DATE, _RECEIVED_DATE, RECORD_ID))
+_SEEN_RECORDS = Table("seen_records", (_RUN_DATE, RECEIVED_AT, RECORD_ID))
 
 
 def start_counts(store: FeatureStore, now: datetime, raw: Logs | None = None) -> Outcome:
@@ -39,7 +38,7 @@ def start_counts(store: FeatureStore, now: datetime, raw: Logs | None = None) ->
     master, logs = raw_tables(store, raw, day)
     counts = counts_by_log_date(spec, logs, spec.window_start(day))
     kept = _kept_counts(store)
-    added = kept.reload(counts.withColumn(_RUN_DATE.name, F.lit(day)))
+    added = kept.reload(_of_run(counts, day))
     if not added:
         # An empty day tells later runs that there was a start.
         kept.clear_day(day)
@@ -63,18 +62,22 @@ def advance_counts(
 
     events = _unseen(meant_for(landed, spec.log_tables), seen, day)
     with cached(check_records(events, spec.log_tables)) as checked:
-        set_aside = store.set_aside(rejected_records(checked))
         logs = {table.name: valid_rows(checked, table) for table in spec.log_tables}
         counts = counts_by_log_date(spec, logs, spec.window_start(day))
-        taken = checked.withColumn(_RECEIVED_DATE.name, utc_date("received_at"))
-        added, _ = concurrently(
+        records = checked.count()
+        added, _, set_aside = concurrently(
             store.spark,
-            partial(kept.replace_days, counts.withColumn(_RUN_DATE.name, F.lit(day)), [day]),
-            partial(seen.replace_days, taken.withColumn(_RUN_DATE.name, F.lit(day)), [day]),
+            partial(kept.replace_days, _of_run(counts, day), [day]),
+            partial(seen.replace_days, _of_run(checked, day), [day]),
+            partial(store.set_aside, rejected_records(checked)),
         )
     built = _build(store, master, day)
     written = {"daily_counts": added, "quarantine": set_aside, spec.history.name: built}
-    return Outcome("advance-counts", written, details={"day": day})
+    return Outcome("advance-counts", written, details={"day": day, "records": records})
+
+
+def _of_run(rows: DataFrame, day: date) -> DataFrame:
+    return rows.withColumn(_RUN_DATE.name, F.lit(day))
 
 
 def _kept_counts(store: FeatureStore) -> DayTable:
@@ -84,7 +87,7 @@ def _kept_counts(store: FeatureStore) -> DayTable:
 
 
 def _seen_records(store: FeatureStore) -> DayTable:
-    path, order = store.state_path(_SEEN_RECORDS.name), [_RECEIVED_DATE.name, RECORD_ID.name]
+    path, order = store.state_path(_SEEN_RECORDS.name), [RECEIVED_AT.name, RECORD_ID.name]
     return DayTable(store.spark, path, _SEEN_RECORDS, _RUN_DATE.name, order)
 
 
@@ -95,10 +98,8 @@ def _unseen(landed: DataFrame, seen: DayTable, day: date) -> DataFrame:
     """
     if not seen.exists():
         return landed
-    (oldest,) = landed.agg(utc_date(F.min("received_at"))).first()
-    taken = seen.read().where(
-        (F.col(_RUN_DATE.name) != day) & (F.col(_RECEIVED_DATE.name) >= F.lit(oldest))
-    )
+    oldest, _ = time_span(landed, RECEIVED_AT.name)
+    taken = seen.read().where((F.col(_RUN_DATE.name) != day) & (F.col(RECEIVED_AT.name) >= oldest))
     return landed.join(taken, RECORD_ID.name, "left_anti")
 
 

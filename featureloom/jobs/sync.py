@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from featureloom.errors import SettingsError
 from featureloom.jobs.store import FeatureStore, Outcome
-from featureloom.operators.history import on_day, serving_records
+from featureloom.operators.history import contested_records, on_day, serving_records
 from featureloom.operators.merges import record_changes, replace_keys
 from featureloom.operators.payloads import encode_bodies
-from featureloom.operators.quality import repeated_keys
 from featureloom.operators.reconcile import verify_store
 from featureloom.session import cached
 from featureloom.sources.files import join_path
@@ -26,10 +25,9 @@ def sync_view(
     report `conflicting_keys`. `history` is the store's own by default.
     """
     day, served = store.business_day(now), store.spec.view(view)
-    rows = day_rows(store, day, history)
-    conflicts = repeated_keys(served, rows).where("variants > 1")
-    report = store.report(served.name, "conflicting_keys", day, conflicts)
-    size = store.online(view).publish(serving_records(served, rows, day))
+    with cached(contested_records(served, day_rows(store, day, history), day)) as records:
+        report = store.report(served.name, "conflicting_keys", day, records.where("in_conflict"))
+        size = store.online(view).publish(records)
     return Outcome("sync", {served.name: size}, (report,), {"day": day})
 
 

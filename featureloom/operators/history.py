@@ -9,7 +9,7 @@ of two rows, and copes with any number of copies.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.errors import SettingsError
@@ -19,10 +19,13 @@ from featureloom.plans.schema import require_distinct, require_known
 from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME, FeatureSpec, FeatureView
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key: the one whose `columns`, compared in order, are greatest."""
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_winner"))
-    return winners.select(*keys, "_winner.*")
+def greatest_per_key(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Per key, the row whose `columns`, compared in order, are greatest, and any `aggregates`."""
+    others = (value.alias(name) for name, value in aggregates.items())
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_winner"), *others)
+    return winners.select(*keys, "_winner.*", *aggregates)
 
 
 def on_day(history: DataFrame, day: date) -> DataFrame:
@@ -40,6 +43,18 @@ def serving_view(view: FeatureView, history: DataFrame, day: date) -> DataFrame:
     return on_day(history, day).select(*view.table.columns)
 
 
+def contested_records(view: FeatureView, history: DataFrame, day: date) -> DataFrame:
+    """Each entity's winning row on `day`, its `row_count`, and if its rows are `in_conflict`."""
+    record = F.struct(*view.features)
+    return greatest_per_key(
+        on_day(history, day),
+        view.keys,
+        [FEATURE_TIME, *view.features],
+        row_count=F.count("*"),
+        in_conflict=F.min(record) != F.max(record),
+    )
+
+
 def serving_records(view: FeatureView, history: DataFrame, day: date) -> DataFrame:
     """The winning record of each entity on `day`: what a sync publishes."""
     winners = greatest_per_key(on_day(history, day), view.keys, [FEATURE_TIME, *view.features])

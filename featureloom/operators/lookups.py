@@ -30,6 +30,23 @@ def look_up(view: FeatureView, keys: DataFrame, online: DataFrame) -> DataFrame:
     return lookup_join(keys, online, view.keys, "inner").select(*keys.columns, *view.features)
 
 
+def look_up_all(view: FeatureView, keys: DataFrame, online: DataFrame) -> DataFrame:
+    """Every row of `keys` with `in_store` and the store's features, which are null if it is not."""
+    rows = lookup_join(keys, online.withColumn("_stored", F.lit(True)), view.keys)
+    return rows.select(*keys.columns, F.isnotnull("_stored").alias("in_store"), *view.features)
+
+
+def look_up_listed(view: FeatureView, key_list: str, online: DataFrame) -> DataFrame:
+    """`look_up_all` for one comma-separated list, with each key's `request_pos`.
+
+    The keys also become a filter, so only the parts of the sorted store that hold them are read.
+    """
+    name, request = view.only_key.name, online.sparkSession.range(1)
+    keys = requested_keys(view, request.select(F.lit(key_list).alias("_list")), "_list")
+    listed = [row[name] for row in keys.collect()]
+    return look_up_all(view, keys, online.where(F.col(name).isin(listed)))
+
+
 def not_found(view: FeatureView, keys: DataFrame, online: DataFrame) -> DataFrame:
     """The rows of `keys` that the online store lacks."""
     missing = lookup_join(keys, online.select(*view.keys), view.keys, "left_anti")

@@ -62,7 +62,7 @@ def is_small(rows: DataFrame) -> bool:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for several actions. The lineage stays, so a lost executor costs only time."""
+    """`rows`, kept for several actions. The lineage stays, so a lost executor costs only time."""
     # By default Spark does not merge the tiny partitions of a result that is cached.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if shuffle_partitions(rows.sparkSession) > cores and is_small(rows):

@@ -66,10 +66,14 @@ def newest_export(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as a row of delivered objects: its name, time and whole text."""
+    """Every file below `folder` as a row of delivered objects: its name, time and whole text.
+
+    `export_name` is the same name, or for a part of an export that of its folder.
+    """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return found.select(
         F.col("path").alias("object_name"),
+        F.regexp_replace("path", r"/part-[^/]+\z", "").alias("export_name"),
         F.col("modificationTime").alias("uploaded_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )

@@ -18,7 +18,7 @@ from featureloom.plans.schema import Field, Table
 from featureloom.plans.spec import LOG_DATE, EventLog
 from featureloom.session import cached
 from featureloom.sources import files
-from featureloom.sources.parquet import check_required
+from featureloom.sources.parquet import check_required, time_span
 
 
 class DayTable:
@@ -73,7 +73,7 @@ class DayTable:
         check_required(rows, self.table)
         if self.days():
             rows = rows.join(self._possible_copies(rows), RECORD_ID.name, "left_anti")
-        with cached(rows):
+        with cached(rows) as rows:
             added = rows.count()
             self._write(rows, "append")
         return added
@@ -106,11 +106,11 @@ class DayTable:
 
         Each appended file covers a short time of receipt, so most are skipped by their statistics.
         """
-        day, received = F.col(self.day_column).cast("string"), F.col(RECEIVED_AT.name)
-        span = F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
-        days, *bounds = rows.where(day.isin(self.days())).agg(F.collect_set(day), *span).first()
-        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-        return self._scan(days).where(received.between(first, last))
+        day = F.col(self.day_column).cast("string")
+        of_stored_days = rows.where(day.isin(self.days()))
+        days = [name for (name,) in of_stored_days.select(day).distinct().collect()]
+        received = time_span(of_stored_days, RECEIVED_AT.name)
+        return self._scan(days).where(F.col(RECEIVED_AT.name).between(*received))
 
     def _count_by_day(self, rows: DataFrame, days: Collection[date]) -> dict[date, int]:
         day = F.col(self.day_column)

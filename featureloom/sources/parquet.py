@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import RejectedRowsError
@@ -30,6 +30,17 @@ def read_tables(spark: SparkSession, folder: str, tables: Sequence[Table]) -> di
     return {table.name: read_table(spark, folder, table) for table in tables}
 
 
+def time_span(rows: DataFrame, time_column: str) -> tuple[Column, Column]:
+    """The earliest and the latest time in `rows`, as constants; both null without rows.
+
+    A filter on a constant lets a Parquet scan skip files by their statistics. A join would not.
+    """
+    micros = F.unix_micros(time_column)
+    bounds = rows.agg(F.min(micros), F.max(micros)).first()
+    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+    return earliest, latest
+
+
 def write_and_reopen(rows: DataFrame, path: str, mode: str) -> DataFrame:
     """Write `rows` to `path` and return them as stored there. Counting these reads only footers."""
     rows.write.mode(mode).parquet(path)

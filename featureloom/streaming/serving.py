@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.jobs.store import FeatureStore
 from featureloom.operators.history import serving_records
+from featureloom.operators.lookups import look_up_all
 from featureloom.operators.payloads import UNKNOWN_KEY, is_failure
-from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import LISTING_VIEW, SEARCH_LOG
 from featureloom.plans.schema import Field, Table
 from featureloom.sources.scratch import checkpointed
@@ -78,8 +78,7 @@ def start_impression_logging(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = store.online(LISTING_VIEW.name).read() if online is None else online
-        rows = lookup_join(batch, records.withColumn("in_store", F.lit(True)), LISTING_VIEW.keys)
-        table.append(rows.fillna({"in_store": False}), batch_id)
+        table.append(look_up_all(LISTING_VIEW, batch, records), batch_id)
 
     shown = impressions.selectExpr("search_id", "property_id", "rank", "timestamp AS shown_at")
     return settings.start(shown, write_batch, table.checkpoint)

@@ -16,6 +16,7 @@ from featureloom.jobs.store import FeatureStore
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.schema import Field, Table
 from featureloom.session import cached
+from featureloom.sources.parquet import time_span
 from featureloom.streaming.runner import ONCE, StreamSettings
 from featureloom.streaming.sinks import AppendTable, UpsertTable
 
@@ -125,9 +126,6 @@ def _summarize(pieces: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _not_before(spans: DataFrame, margin: int) -> Column:
-    """A filter for what ends no more than `margin` seconds before the first of `spans` starts.
-
-    Its bound is a constant, which lets scans skip old files by their statistics.
-    """
-    (earliest,) = spans.agg(F.unix_micros(seconds_after(F.min("started_at"), -margin))).first()
-    return F.col("ended_at") >= F.timestamp_micros(F.lit(earliest).cast("long"))
+    """A filter for what ends no more than `margin` seconds before the first of `spans` starts."""
+    earliest, _ = time_span(spans, "started_at")
+    return F.col("ended_at") >= seconds_after(earliest, -margin)

@@ -9,6 +9,7 @@ from hypothesis import settings as hypothesis_settings
 
 from featureloom.jobs.store import FeatureStore
 from featureloom.plans.listings import LISTINGS
+from tests.hostile_tables import write_hostile_tables
 from tests.support import NO_BROADCASTS, local_session, settings
 
 # An example costs a Spark job, so there are few of them and failures are not shrunk.
@@ -35,6 +36,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(data_dir, tmp_path_factory) -> Path:
+    """A folder with a skewed and deliberately corrupted copy of the smallest sample tables."""
+    folder = tmp_path_factory.mktemp("hostile")
+    write_hostile_tables(data_dir / "sf0.001", folder)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> FeatureStore:
     """An empty store for the listing features."""

@@ -65,7 +65,9 @@ def land(folder: Path, table: Table, rows: Iterable[Mapping | tuple]) -> str:
     """Add a file of `rows` to a table in a folder of source tables; return the table's path."""
     path = folder / f"{table.name}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), path / f"{len(list(path.iterdir()))}.parquet")
+    # A running stream must never see half a file. Spark passes over names with an underscore.
+    pq.write_table(arrow_table(table, rows), path / "_arriving")
+    (path / "_arriving").rename(path / f"{len(list(path.iterdir()))}.parquet")
     return str(path)
 
 

@@ -12,15 +12,15 @@ import pytest
 
 from featureloom.listings.position_bias import FEW_RANKS, debiased_ctr
 from featureloom.listings.relistings import cluster_relistings
-from featureloom.listings.searches import phrase_demand
 from featureloom.plans.listings import MASTER, PV_LOG, SEARCH_LOG
-from tests.support import DAY, assert_same_rows, at, frame
+from featureloom.queries.marketplace import rank_debiased_ctr, search_query_features
+from tests.support import DAY, assert_same_rows, at, frame, land, tuples
 
 START = at("2024-01-02")
 
 
-def test_phrases_are_counted_however_they_were_typed(spark, data_dir):
-    rows = pq.read_table(data_dir / "sf0.001" / "search_log.parquet").to_pylist()
+def test_phrases_are_counted_however_they_were_typed(spark, hostile_dir, tmp_path):
+    rows = pq.read_table(hostile_dir / "search_log.parquet").to_pylist()
     odd = [None, "", "\N{IDEOGRAPHIC SPACE}", "null", "Ｘ  Y", "x\ty ", "y x", "z" * 9_000 + "!"]
     rows += [{**rows[0], "query": text, "rank": -1, "timestamp": START} for text in odd]
     groups = defaultdict(list)
@@ -35,7 +35,8 @@ def test_phrases_are_counted_however_they_were_typed(spark, data_dir):
         listings = {row["property_id"] for row in shown}
         mean = sum(ranks) / len(ranks) if ranks else None
         expected.append((phrase, len(shown), len(searches), len(listings), mean))
-    assert_same_rows(phrase_demand(frame(spark, SEARCH_LOG, rows), DAY), expected)
+    land(tmp_path, SEARCH_LOG, rows)
+    assert_same_rows(search_query_features(spark, str(tmp_path)), expected)
 
 
 def fit_impression_by_impression(impressions, views, iterations):
@@ -89,6 +90,12 @@ def test_debiased_rates_equal_a_fit_on_single_impressions(spark, few_ranks, iter
     )
 
 
+def test_debiased_rates_on_hostile_tables(spark, hostile_dir, large_tables):
+    logs = [tuples(pq.read_table(hostile_dir / f"{x.name}.parquet")) for x in (SEARCH_LOG, PV_LOG)]
+    expected = fit_impression_by_impression(*logs, iterations=10)
+    assert_same_rows(rank_debiased_ctr(spark, str(hostile_dir)), expected)
+
+
 def cluster_pair_by_pair(rows):
     def is_usable(row):
         return None not in row and row[1] > 0 and 0 < row[4] < math.inf

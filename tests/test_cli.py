@@ -7,7 +7,8 @@ import pytest
 from featureloom.cli import main
 from featureloom.commands import COMMANDS
 from featureloom.plans.declaration import EXAMPLE_DECLARATION
-from featureloom.plans.listings import LOOKUP_RESPONSES, ONLINE_STORE
+from featureloom.plans.deliveries import LANDED_RECORDS
+from featureloom.plans.listings import HISTORY, LISTINGS, LOOKUP_RESPONSES, ONLINE_STORE
 from tests.support import NOW, land
 
 
@@ -70,7 +71,11 @@ def test_a_store_is_loaded_corrected_and_served(run):
     _, synced, _ = run("load-and-serve")
     for command in ("upsert", "bulk-load"):
         assert run(command)[0]["written"] == synced["written"]
-    assert run("export", source="Online")[0]["written"] == synced["written"]
+    (exported,) = run("export", source="Online")
+    assert exported["written"] == synced["written"]
+    record = exported["first_records"][0]
+    unknown, known = run("lookup", keys=f"unknown, {record['property_id']}")[0]["records"]
+    assert (unknown["in_store"], known) == (False, {**record, "in_store": True})
 
     run("withdraw", day="2024-01-30")
     assert run("verify")[0]["unverified_keys"] == synced["written"]["property_features"]
@@ -93,13 +98,32 @@ def test_delivered_files_are_checked_where_they_lie(run, tmp_path):
     # An export with one deliberately corrupted line, made up for this test.
     content = ",".join(ONLINE_STORE.columns).encode() + b"\r\na,,,,,,,\r\n\xff\r\n"
     (tmp_path / "out" / "desk" / "property_features_20240129.csv").write_bytes(content)
+    run("load-features")
+    exported = run("export")[0]["written"]["property_features"]
     (line,) = run("check-deliveries")
-    assert (line["records"], line["reports"]["quarantined_exports"]["rows"]) == (1, 1)
+    assert (line["records"], line["reports"]["quarantined_exports"]["rows"]) == (exported + 1, 1)
 
 
-def test_a_stream_catches_up_and_stops(run, tmp_path):
-    land(tmp_path / "landing", LOOKUP_RESPONSES, [(1, 1, "a", NOW, 404)])
-    assert run("stream-health", input=tmp_path / "landing")[0]["last_batch"] == 0
+def test_counts_are_advanced_from_landed_records(run):
+    listings = run("reload")[0]["written"]["property_master"]
+    run("start-counts", now="2024-01-29T06:00+09:00")
+    assert run("advance-counts")[0]["written"]["property_features_daily"] == listings
+
+
+def test_fetched_replies_are_exported(run):
+    (line,) = run("export-replies", prefix="audit")
+    assert line["path"].endswith("out/audit/property_features_replies_20240130.csv")
+
+
+def test_every_stream_catches_up_and_stops(run, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, LOOKUP_RESPONSES, [(1, 1, "a", NOW, 404)])
+    for table in (*LISTINGS.log_tables, HISTORY, LANDED_RECORDS):
+        (landing / f"{table.name}.parquet").mkdir()
+    run("reload", tables="property_master")
+    streams = [name for name in COMMANDS if name.startswith("stream-")]
+    rows = {name: run(name, input=landing)[0]["rows_in_last_batch"] for name in streams}
+    assert rows == {**dict.fromkeys(streams, 0), "stream-health": 1}
 
 
 def test_a_query_is_run_by_name(run, tmp_path):

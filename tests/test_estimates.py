@@ -11,9 +11,9 @@ from featureloom.queries import sql_parts as sql
 from tests.support import DAY, sql_tables, tuples
 
 
-@pytest.fixture
-def folder(data_dir):
-    return str(data_dir / "sf0.01")
+@pytest.fixture(params=["sample", "hostile"])
+def folder(request, data_dir, hostile_dir):
+    return str(hostile_dir if request.param == "hostile" else data_dir / "sf0.1")
 
 
 def by_key(rows, width):
@@ -55,8 +55,7 @@ def test_rolling_reach(spark, folder):
     assert found == {key: pytest.approx(value, rel=0.05, abs=2) for key, value in truth.items()}
 
 
-def test_quantiles(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
+def test_quantiles(spark, folder):
     exact = sql_tables(folder).sql(f"""
         SELECT event_date, feature_name, list(value ORDER BY value) FROM {sql.FEATURE_VALUES}
         WHERE value IS NOT NULL GROUP BY ALL""")

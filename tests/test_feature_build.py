@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from featureloom.days import day_range
@@ -117,6 +118,13 @@ def test_a_backfill_replaces_exactly_its_days(spark, store):
     assert_same_rows(stored, [(before, "old"), (first, "new"), (DAY, "new")])
 
 
+def test_a_built_day_is_stored_in_key_order(spark, store):
+    build_day(store, NOW, raw_tables(spark, "qwertyuiop"))
+    files = sorted(data_files(store.history.path))
+    stored = [key for file in files for key in pq.read_table(file)["property_id"].to_pylist()]
+    assert stored == sorted("qwertyuiop")
+
+
 def test_a_master_row_without_a_key_stops_the_build_before_it_writes(spark, store):
     with pytest.raises(RejectedRowsError, match="property_id"):
         build_day(store, NOW, raw_tables(spark, ["a", None]))

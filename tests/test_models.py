@@ -1,6 +1,7 @@
 """The models beat simple baselines on data that they did not learn from, and survive odd rows."""
 
 import math
+import random
 from datetime import date
 
 import numpy as np
@@ -25,6 +26,7 @@ from featureloom.queries import models
 from featureloom.sources.parquet import read_table
 from tests.support import assert_same_rows, at, frame, sql_tables, tuples
 
+COUNTS = "property_id string, impression_count long, pv_count long"
 ODD_LISTINGS = [
     ("plain", 80_000, 5, 10, 25.0, "1K", "city", "ward"),
     ("twin", 80_000, 5, 10, 25.0, "1K", "city", "ward"),
@@ -85,11 +87,28 @@ def test_hidden_rents_are_estimated_far_better_than_by_the_median(spark, folder)
     assert typical_error(hidden.estimated_rent) < typical_error(hidden.true_rent.median()) / 3
 
 
+def test_planted_effects_are_recovered_for_unseen_listings_despite_odd_rows(spark, large_tables):
+    chance, listings, counts, truth = random.Random(2), [], [], {}
+    for n in range(400):
+        walk, area, ward = chance.randint(1, 20), chance.uniform(20, 80), chance.choice("ab")
+        rent, ctr = area * (3_000 if ward == "a" else 1_500), 0.3 * 0.93**walk
+        if n % 4:
+            counts.append((str(n), 1_000, int(1_000 * ctr)))
+        else:
+            truth[str(n)] = (rent, ctr)
+        listings.append((str(n), int(rent) if n % 4 else None, walk, 10, area, "1K", "city", ward))
+    master = frame(spark, MASTER, listings + ODD_LISTINGS * 100)
+    estimated = with_predicted_ctr(with_estimated_rent(master), frame(spark, COUNTS, counts))
+    rows = tuples(estimated, "property_id", "estimated_rent", "predicted_ctr")
+    errors = [np.divide(found, truth[key]) - 1 for key, *found in rows if key in truth]
+    assert (np.median(np.abs(errors), axis=0) < 0.1).all()
+
+
 @pytest.mark.parametrize("views", [0, 3])
 def test_odd_attributes_get_finite_estimates_and_twins_equal_ones(spark, views):
     master = frame(spark, MASTER, ODD_LISTINGS)
     shown = [("plain", 10, views), ("absurd", 10**9, None), ("blank", None, 4), ("vast", 1, views)]
-    counts = frame(spark, "property_id string, impression_count long, pv_count long", shown)
+    counts = frame(spark, COUNTS, shown)
     estimated = with_predicted_ctr(with_estimated_rent(master), counts)
     rows = tuples(estimated, "property_id", "estimated_rent", "predicted_ctr")
     estimates = {key: values for key, *values in rows}

@@ -9,7 +9,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from featureloom.queries.catalog import all_queries, sql_of
-from tests.hostile_tables import write_hostile_tables
 from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings, sql_tables
 
 QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -18,12 +17,11 @@ SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"
 
 
 @pytest.fixture(scope="module", params=["sample", "hostile"])
-def runs(request, spark, data_dir, tmp_path_factory):
+def runs(request, spark, data_dir, hostile_dir):
     """The folder of tables, and each query's finished run. Several run at a time, being tiny."""
     folder, session = data_dir / "sf0.001", {}
     if request.param == "hostile":
-        folder, session = tmp_path_factory.mktemp("hostile"), HOSTILE_SESSION
-        write_hostile_tables(data_dir / "sf0.001", folder)
+        folder, session = hostile_dir, HOSTILE_SESSION
 
     def run(query):
         result = query(spark, str(folder))

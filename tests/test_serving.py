@@ -15,6 +15,8 @@ from featureloom.operators import payloads
 from featureloom.operators.history import select_features, serving_records
 from featureloom.operators.point_in_time import join_as_of, with_trailing_counts
 from featureloom.plans.listings import HISTORY, LISTING_VIEW, LOOKUP_RESPONSES, ONLINE_STORE, PV_LOG
+from featureloom.queries.serving import encode_feature_payloads
+from featureloom.sources.parquet import read_table
 from tests.support import DAY, NOW, assert_same_rows, at, failing, frame, tuples
 
 EARLY, LATE = at("2024-01-30 00:00"), at("2024-01-30 03:00")
@@ -178,6 +180,16 @@ def test_encoded_records_decode_to_the_same_values(spark, records):
         assert json.loads(body) == {"keyValues": {"features": pairs}}
 
 
+def test_the_written_bulk_load_decodes_to_the_online_store(spark, hostile_dir):
+    written = encode_feature_payloads(spark, str(hostile_dir))
+    decoded = payloads.with_feature_columns(LISTING_VIEW, payloads.decode_bodies(written))
+    expected = [
+        (key, *(None if value is None or not math.isfinite(value) else value for value in values))
+        for key, *values in tuples(read_table(spark, str(hostile_dir), ONLINE_STORE))
+    ]
+    assert sorted(tuples(decoded.select(ONLINE_STORE.columns))) == sorted(expected)
+
+
 def tagged(value):
     if value is None:
         return {}

@@ -19,6 +19,7 @@ from featureloom.plans.listings import (
     SEARCH_LOG,
 )
 from featureloom.plans.schema import Field, Table
+from featureloom.session import shuffle_partitions
 from featureloom.sources.landing import replay, watch_folder
 from featureloom.sources.parquet import read_tables, table_path
 from featureloom.streaming import attribution, counts, serving, sessions
@@ -63,6 +64,21 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
     assert (len(sizes), sum(sizes)) == (3, 9 * files)
 
 
+def test_a_scheduled_stream_keeps_running_with_its_own_partitions(spark, store, tmp_path, watch):
+    trigger = StreamSettings(every="100 milliseconds", state_partitions=1)
+    stream = serving.start_sync(store, watch(HISTORY), NOW, settings=trigger)
+    try:
+        assert shuffle_partitions(spark) > 1
+        for key in "ab":
+            land(tmp_path, HISTORY, [(DAY, None, key)])
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert sorted(tuples(store.online().read(), "property_id")) == [("a",), ("b",)]
+    assert len(list(Path(store.root).rglob("_checkpoint/state/0/[0-9]*"))) == 1
+
+
 def test_an_upsert_table_reads_only_from_its_last_full_copy_on(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
     schema = Table("pairs", (Field("key", "string"), Field("value", "int")))
