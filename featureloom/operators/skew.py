@@ -76,10 +76,10 @@ def lookup_join(
 
 
 def _salt(rows: DataFrame) -> Column:
-    """A number that differs between rows, and between copies of a row in different partitions."""
+    """A number that differs between rows, and counts up over the partitions for copies."""
     hashable = [
         field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.hash(F.spark_partition_id(), *hashable)
+    return F.hash(F.lit(0), *hashable).cast("long") + F.spark_partition_id()

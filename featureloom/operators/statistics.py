@@ -6,13 +6,14 @@ NaN and infinite values are treated as missing, like null.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.functions.numbers import finite
+from featureloom.functions.numbers import finite, or_zero
 from featureloom.functions.records import row_per_feature
 from featureloom.operators.running import Sweep
 from featureloom.plans.spec import EVENT_DATE
+from featureloom.sources.scratch import staged_if_large
 
 # A quantile's rank is off by about one part in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -61,25 +62,25 @@ def drift(history: DataFrame, features: Sequence[str], base: date, current: date
     It is the widest gap between the days' cumulative shares, and null if either has no value.
     """
     day = F.col(EVENT_DATE)
-    values = _feature_values(history.where(day.isin(base, current)), features)
-    values = values.where(F.isnotnull("_value"))
-    base_value, current_value = (F.when(day == one, F.col("_value")) for one in (base, current))
+    steps = staged_if_large(
+        _feature_values(history.where(day.isin(base, current)), features)
+        .where(F.isnotnull("_value"))
+        .groupBy("feature_name", "_value")
+        .agg(F.count_if(day == base).alias("_base"), F.count_if(day == current).alias("_current"))
+    )
+
+    def size_and_mean(side: str) -> list[Column]:
+        size, total = F.sum(f"_{side}"), F.sum(F.col(f"_{side}") * F.col("_value"))
+        mean = F.try_divide(total, size)
+        return [or_zero(size).alias(f"{side}_count"), mean.alias(f"{side}_mean")]
 
     every_feature = history.sparkSession.range(1).select(row_per_feature(features, lambda _: []))
     summary = (
-        values.unionByName(every_feature, allowMissingColumns=True)
+        steps.unionByName(every_feature, allowMissingColumns=True)
         .groupBy("feature_name")
-        .agg(
-            F.count(base_value).alias("base_count"),
-            F.count(current_value).alias("current_count"),
-            F.avg(base_value).alias("base_mean"),
-            F.avg(current_value).alias("current_mean"),
-        )
-    )
-    steps = values.groupBy("feature_name", "_value").agg(
-        F.count(base_value).alias("_base"), F.count(current_value).alias("_current")
+        .agg(*size_and_mean("base"), *size_and_mean("current"))
     )
-    cumulative = Sweep(["feature_name"], ["_value"], sized_by=values).with_sums(
+    cumulative = Sweep(["feature_name"], ["_value"]).with_sums(
         steps, {"_base_up_to": "_base", "_current_up_to": "_current"}
     )
     base_share = F.try_divide("_base_up_to", "base_count")
