@@ -1,8 +1,10 @@
 """Building each day from kept counts and newly landed events, without reading the logs again.
 
-The state holds counts per entity and UTC date, filed under the day of the run that added them. A
-run only ever replaces its own part, so repeating it counts nothing twice. Features are the sum over
-the dates still inside the window: a late event adds to its own date, and old dates drop out.
+The state has a folder per run, with two kinds of rows: the counts per entity and UTC date that the
+run added, and the ids of the records that it took. Both are swapped in together, and a run only
+ever replaces its own folder, so neither a crash nor a repeat counts anything twice. Features are
+the sum over the dates still inside the window: a late event adds to its own date, and old dates
+drop out.
 """
 
 from datetime import date, datetime
@@ -19,30 +21,29 @@ from featureloom.operators.features import (
     counts_by_log_date,
     features_from_counts,
     sum_counts,
+    union_all,
 )
 from featureloom.operators.landed import check_records, meant_for, rejected_records, valid_rows
 from featureloom.plans.deliveries import RECEIVED_AT, RECORD_ID
-from featureloom.plans.schema import Field, Table
+from featureloom.plans.schema import Field
 from featureloom.plans.spec import LOG_DATE
 from featureloom.session import cached, concurrently
 from featureloom.sources.day_tables import DayTable
 from featureloom.sources.parquet import time_span
 
-_RUN_DATE = Field("run_date", "date")
-_SEEN_RECORDS = Table("seen_records", (_RUN_DATE, RECEIVED_AT, RECORD_ID))
+_RUN_DATE = "run_date"
+_TAKEN = [RECEIVED_AT.name, RECORD_ID.name]
 
 
 def start_counts(store: FeatureStore, now: datetime, raw: Logs | None = None) -> Outcome:
-    """Build the day of `now` from the logs, and keep its counts in place of any earlier ones."""
-    spec, day = store.spec, store.business_day(now)
+    """Build the day of `now` from the logs, and keep its counts in place of any earlier state."""
+    spec, day, state = store.spec, store.business_day(now), _state(store)
     master, logs = raw_tables(store, raw, day)
     counts = counts_by_log_date(spec, logs, spec.window_start(day))
-    kept = _kept_counts(store)
-    added = kept.reload(_of_run(counts, day))
-    if not added:
-        # An empty day tells later runs that there was a start.
-        kept.clear_day(day)
-    written = {"daily_counts": added, spec.history.name: _build(store, master, day)}
+    if not state.reload(_of_run(state, day, counts)):
+        # An empty folder tells later runs that there was a start.
+        state.clear_day(day)
+    written = {spec.history.name: _build(store, master, day)}
     return Outcome("start-counts", written, details={"day": day})
 
 
@@ -51,60 +52,52 @@ def advance_counts(
 ) -> Outcome:
     """Build the day of `now` from the kept counts and the events in `landed`.
 
-    `landed` must hold all that arrived since the run of an earlier day. It may also hold records
-    that such a run has taken; they are recognised by `record_id`. Invalid ones are quarantined.
+    `landed` must hold all that arrived since the run of an earlier day, and nothing that was in the
+    logs at the start. Records that another day's run has taken are recognised and passed over.
+    Invalid ones are quarantined.
     """
-    spec, day = store.spec, store.business_day(now)
+    spec, day, state = store.spec, store.business_day(now), _state(store)
     master = store.master.read() if master is None else master
-    kept, seen = _kept_counts(store), _seen_records(store)
-    if not any(earlier < str(day) for earlier in kept.days()):
+    if not any(earlier < str(day) for earlier in state.days()):
         raise MissingTableError(f"no counts are kept from before {day}; start them from the logs")
 
-    events = _unseen(meant_for(landed, spec.log_tables), seen, day)
+    events = _untaken(meant_for(landed, spec.log_tables), state, day)
     with cached(check_records(events, spec.log_tables)) as checked:
         logs = {table.name: valid_rows(checked, table) for table in spec.log_tables}
         counts = counts_by_log_date(spec, logs, spec.window_start(day))
         records = checked.count()
-        added, _, set_aside = concurrently(
+        _, set_aside = concurrently(
             store.spark,
-            partial(kept.replace_days, _of_run(counts, day), [day]),
-            partial(seen.replace_days, _of_run(checked, day), [day]),
+            partial(state.replace_days, _of_run(state, day, counts, checked.select(_TAKEN)), [day]),
             partial(store.set_aside, rejected_records(checked)),
         )
-    built = _build(store, master, day)
-    written = {"daily_counts": added, "quarantine": set_aside, spec.history.name: built}
+    written = {spec.history.name: _build(store, master, day), "quarantine": set_aside}
     return Outcome("advance-counts", written, details={"day": day, "records": records})
 
 
-def _of_run(rows: DataFrame, day: date) -> DataFrame:
-    return rows.withColumn(_RUN_DATE.name, F.lit(day))
+def _state(store: FeatureStore) -> DayTable:
+    """The sort order keeps the two kinds of rows apart, so each reader skips the other's files."""
+    taken = (Field(field.name, field.type) for field in (RECEIVED_AT, RECORD_ID))
+    table = store.spec.counts_table("kept_counts", LOG_DATE)
+    table = table.extended(*taken, Field(_RUN_DATE, "date"))
+    order = [LOG_DATE, *store.spec.keys, *_TAKEN]
+    return DayTable(store.spark, store.state_path(table.name), table, _RUN_DATE, order)
 
 
-def _kept_counts(store: FeatureStore) -> DayTable:
-    table = store.spec.counts_table("daily_counts", LOG_DATE).extended(_RUN_DATE)
-    order = [LOG_DATE, *store.spec.keys]
-    return DayTable(store.spark, store.state_path(table.name), table, _RUN_DATE.name, order)
+def _of_run(state: DayTable, day: date, *parts: DataFrame) -> DataFrame:
+    rows = union_all([state.table.empty(state.spark), *parts])
+    return rows.withColumn(_RUN_DATE, F.lit(day))
 
 
-def _seen_records(store: FeatureStore) -> DayTable:
-    path, order = store.state_path(_SEEN_RECORDS.name), [RECEIVED_AT.name, RECORD_ID.name]
-    return DayTable(store.spark, path, _SEEN_RECORDS, _RUN_DATE.name, order)
-
-
-def _unseen(landed: DataFrame, seen: DayTable, day: date) -> DataFrame:
-    """The records that no other day's run has taken.
-
-    Copies share their `received_at`, so older parts of the list are skipped by file statistics.
-    """
-    if not seen.exists():
-        return landed
-    oldest, _ = time_span(landed, RECEIVED_AT.name)
-    taken = seen.read().where((F.col(_RUN_DATE.name) != day) & (F.col(RECEIVED_AT.name) >= oldest))
+def _untaken(landed: DataFrame, state: DayTable, day: date) -> DataFrame:
+    """The records that no other day's run has taken. Copies share their time of receipt."""
+    is_candidate = F.col(RECEIVED_AT.name).between(*time_span(landed, RECEIVED_AT.name))
+    taken = state.read().where(is_candidate & (F.col(_RUN_DATE) != day))
     return landed.join(taken, RECORD_ID.name, "left_anti")
 
 
 def _build(store: FeatureStore, master: DataFrame, day: date) -> int:
     spec = store.spec
-    in_window = _kept_counts(store).read(last=day).where(F.col(LOG_DATE) >= spec.window_start(day))
+    in_window = _state(store).read(last=day).where(F.col(LOG_DATE) >= spec.window_start(day))
     rows = features_from_counts(spec, master, sum_counts(spec, in_window), day)
     return store.history.replace_days(rows, [day])

@@ -18,7 +18,7 @@ _ACCURACY = 1_000
 # A number this many usual ranges outside the usual range is a stand-in such as 999, not a value.
 _ABSURD_RANGES = 3
 # Rarer category values than the most frequent this many share the baseline.
-_CATEGORY_VALUES = 2_000
+_CATEGORY_VALUES = 1_000
 
 
 @dataclass(frozen=True)

@@ -43,12 +43,14 @@ def within(
     return events
 
 
-def stack_logs(logs: Logs, label: str = "log_name") -> DataFrame:
-    """All rows of `logs` in one table, each with its log's name in `label`.
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of `parts`, matched by column name. A column is null for the parts that lack it."""
+    return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
 
-    A column is null for the logs that lack it.
-    """
-    return _union([rows.withColumn(label, F.lit(name)) for name, rows in logs.items()])
+
+def stack_logs(logs: Logs, label: str = "log_name") -> DataFrame:
+    """All rows of `logs` in one table, each with its log's name in `label`."""
+    return union_all([rows.withColumn(label, F.lit(name)) for name, rows in logs.items()])
 
 
 def tallies(
@@ -69,7 +71,7 @@ def tallies(
                 *map(_tally, log.counts),
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 def sum_counts(spec: FeatureSpec, rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -185,10 +187,6 @@ def _tally(count: Count) -> Column:
     return F.when(F.expr(count.among), matches).alias(count.name)
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda one, two: one.unionByName(two, allowMissingColumns=True), parts)
-
-
 def _as_history(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
     stamped = derive(spec, rows).withColumn(FEATURE_TIME, utc_midnight(EVENT_DATE))
     return spec.history.conform(stamped)

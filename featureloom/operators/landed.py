@@ -89,14 +89,14 @@ def missed_by_builds(spec: FeatureSpec, landed: DataFrame, first: date, last: da
     Each day from `first` to `last` is taken as built at its 00:00 UTC. There is one count per log,
     named after the log.
     """
-    valid = check_records(meant_for(landed, spec.log_tables), spec.log_tables)
+    checked = check_records(meant_for(landed, spec.log_tables), spec.log_tables)
     rows = [(log, F.col("_typed")[log.name]) for log in spec.logs]
     keys = [
         F.coalesce(*(row[log.keys[position]] for log, row in rows)).alias(key)
         for position, key in enumerate(spec.keys)
     ]
     happened = F.coalesce(*(row[log.time_column] for log, row in rows))
-    events = valid.where(F.isnull("reason")).select(
+    events = checked.where(F.isnull("reason")).select(
         *keys,
         "target_table",
         utc_date(happened).alias(LOG_DATE),

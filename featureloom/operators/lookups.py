@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from featureloom.functions.dates import local_date
 from featureloom.functions.records import fields_of
 from featureloom.functions.text import split_keys
+from featureloom.operators.features import union_all
 from featureloom.operators.history import daily_records, on_day
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.spec import EVENT_DATE, FeatureView
@@ -104,9 +105,7 @@ def _answers(
     stored = online.select(*view.keys, answer("online", F.lit(None)))
     up_to_day = Window.partitionBy(*view.keys).orderBy(EVENT_DATE)
     return (
-        asked.withColumn("_is_asked", F.lit(True))
-        .unionByName(offers, allowMissingColumns=True)
-        .unionByName(stored, allowMissingColumns=True)
+        union_all([asked.withColumn("_is_asked", F.lit(True)), offers, stored])
         .withColumn("_answer", F.max("_answer").over(up_to_day))
         .where("_is_asked")
         .drop("_is_asked")

@@ -165,13 +165,12 @@ class FeatureSpec:
     @property
     def delivery(self) -> Table:
         """The schema of ready-made feature rows from a supplier, not yet checked or dated."""
-        keys = (replace(key, required=False) for key in self.key_fields)
-        return Table("precomputed_features", (*keys, *self._feature_fields()))
+        return Table("precomputed_features", (*self._optional_keys(), *self._feature_fields()))
 
     def counts_table(self, name: str, day_column: str) -> Table:
         """The schema of a table with every count per day and entity."""
         counts = (Field(count, "bigint") for count in self.count_names)
-        return Table(name, (Field(day_column, "date"), *self.master.pick(self.keys), *counts))
+        return Table(name, (Field(day_column, "date"), *self._optional_keys(), *counts))
 
     def log(self, name: str) -> EventLog:
         """The log whose table is called `name`."""
@@ -190,6 +189,9 @@ class FeatureSpec:
         """The first UTC date whose events count towards the features of `day`."""
         return day - timedelta(days=self.lookback_days)
 
+    def _optional_keys(self) -> list[Field]:
+        return [replace(key, required=False) for key in self.key_fields]
+
     def _feature_fields(self) -> list[Field]:
         stored = [count for count in self.counts if count.stored]
         derived = [*self.ratios, *self.scores]
