@@ -20,7 +20,7 @@ from featureloom.queries.catalog import all_queries
 from featureloom.session import build_session
 from featureloom.sources.csv_exports import read_objects
 from featureloom.sources.landing import watch_folder
-from featureloom.sources.parquet import read_table, table_path, write_and_reopen
+from featureloom.sources.parquet import check_source, read_table, table_path, write_and_reopen
 from featureloom.streaming import attribution, counts, ingest, serving, sessions
 from featureloom.streaming.runner import StreamSettings
 
@@ -73,6 +73,7 @@ class Invocation:
         return {table.name: self.read(table) for table in self.store.spec.raw_tables}
 
     def read(self, table: Table) -> DataFrame:
+        check_source(self.spark, self.input, table)
         return read_table(self.spark, self.input, table)
 
     def watch(self, table: Table) -> DataFrame:

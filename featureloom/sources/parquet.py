@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureloom.errors import RejectedRowsError
-from featureloom.plans.schema import Table
-from featureloom.sources.files import join_path
+from featureloom.errors import MissingTableError, RejectedRowsError
+from featureloom.plans.schema import Table, require_known
+from featureloom.sources.files import exists, join_path
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -30,6 +30,14 @@ def read_tables(spark: SparkSession, folder: str, tables: Sequence[Table]) -> di
     return {table.name: read_table(spark, folder, table) for table in tables}
 
 
+def check_source(spark: SparkSession, folder: str, table: Table) -> None:
+    """Raise unless `folder` has `table` with all its columns. An absent one would read as null."""
+    path = table_path(folder, table)
+    if not exists(spark, path):
+        raise MissingTableError(f"there is no {table.name} at {path}")
+    require_known(table.columns, spark.read.parquet(path).columns, f"columns of {path}")
+
+
 def time_span(rows: DataFrame, time_column: str) -> tuple[Column, Column]:
     """The earliest and the latest time in `rows`, as constants; both null without rows.
 

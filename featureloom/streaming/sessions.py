@@ -10,18 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.functions.dates import seconds_after, time_slot
+from featureloom.functions.dates import DAY_SECONDS, seconds_after, time_slot
 from featureloom.functions.text import is_filled
 from featureloom.jobs.store import FeatureStore
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.schema import Field, Table
 from featureloom.session import cached
-from featureloom.sources.parquet import time_span
 from featureloom.streaming.runner import ONCE, StreamSettings
 from featureloom.streaming.sinks import AppendTable, UpsertTable
 
 PAUSE_SECONDS = 30 * 60
 
+_MOST_RANGES = 50
 _SPAN = (
     Field("user_id", "string"),
     Field("started_at", "timestamp"),
@@ -78,13 +78,13 @@ def start_sessions(
 def _revise_sessions(sessions: UpsertTable, visits: AppendTable, batch_id: int) -> None:
     """Merge a batch's visits with the stored sessions, and replace those that change."""
     new = visits.read_batch(batch_id)
-    stored = sessions.read(_not_before(new, margin=PAUSE_SECONDS))
+    stored = sessions.read(_on_days_of(new, margin=PAUSE_SECONDS))
     nearby = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
     pieces = _with_session(_slots(new).unionByName(nearby, allowMissingColumns=True))
     is_new = F.isnotnull("slot")
     has_changed = F.bool_or(is_new).over(Window.partitionBy("user_id", "_session"))
     with cached(pieces.withColumn("_has_changed", has_changed).where("_has_changed")) as changed:
-        revised = _summarize(changed, visits.read().where(_not_before(changed, margin=0)))
+        revised = _summarize(changed, visits.read().where(_on_days_of(changed, margin=0)))
         sessions.upsert(revised, batch_id, removed=changed.where(~is_new))
 
 
@@ -125,7 +125,20 @@ def _summarize(pieces: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _not_before(spans: DataFrame, margin: int) -> Column:
-    """A filter for what ends no more than `margin` seconds before the first of `spans` starts."""
-    earliest, _ = time_span(spans, "started_at")
-    return F.col("ended_at") >= seconds_after(earliest, -margin)
+def _on_days_of(spans: DataFrame, margin: int) -> Column:
+    """A filter for what touches a UTC date on which `spans`, widened by `margin` seconds, lie.
+
+    Its bounds are constants, so scans skip other days' files by their statistics, and one late view
+    costs the reading of its own day only. Very scattered days are covered by a single range.
+    """
+    first = time_slot(seconds_after("started_at", -margin), DAY_SECONDS)
+    last = time_slot(seconds_after("ended_at", margin), DAY_SECONDS)
+    days = {day for (day,) in spans.select(F.explode(F.sequence(first, last))).distinct().collect()}
+    starts = sorted(day * DAY_SECONDS for day in days if day - 1 not in days)
+    ends = sorted((day + 1) * DAY_SECONDS for day in days if day + 1 not in days)
+    ranges = zip(starts, ends) if len(starts) <= _MOST_RANGES else [(starts[0], ends[-1])]
+    touches = F.lit(False)
+    for bounds in ranges:
+        start, end = (F.timestamp_seconds(F.lit(bound)) for bound in bounds)
+        touches |= (F.col("ended_at") >= start) & (F.col("started_at") < end)
+    return touches

@@ -48,6 +48,7 @@ def test_a_refused_job_exits_with_1_and_writes_nothing(run, tmp_path):
     run("load-features", status=1, now="2024-01-30T06:00")
     run("load-and-serve", status=1, view="bogus")
     run("rehearse", status=1, destination="")
+    run("reload", status=1, input=tmp_path / "nowhere")
     assert not list(tmp_path.iterdir())
 
 
@@ -93,6 +94,12 @@ def test_a_declaration_replaces_the_listing_features(run, data_dir, tmp_path):
     assert exports == ["listing_pricing_20240130.csv"]
 
 
+def test_a_misspelt_column_is_not_read_as_nulls(run, tmp_path):
+    misspelt = tmp_path / "misspelt.toml"
+    misspelt.write_text(EXAMPLE_DECLARATION.read_text().replace("area_m2", "area"))
+    run("reload", status=1, spec=misspelt)
+
+
 def test_delivered_files_are_checked_where_they_lie(run, tmp_path):
     (tmp_path / "out" / "desk").mkdir(parents=True)
     # An export with one deliberately corrupted line, made up for this test.

@@ -209,7 +209,7 @@ def test_a_late_view_joins_two_sessions_and_leaves_no_old_row(store, tmp_path, w
 def test_sessions_do_not_depend_on_how_views_are_batched(spark, store, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
     chance = random.Random(3)
-    for centre in (600, 200, 400, 900):
+    for centre in (560, 880, 4_000, 720, 200):
         times = [minutes(centre + chance.randint(-150, 150)) for _ in range(60)]
         views = [(chance.choice("abcd"), chance.choice("uuuuvvwxyz"), time) for time in times]
         path = land(tmp_path, PV_LOG, views)
@@ -218,6 +218,13 @@ def test_sessions_do_not_depend_on_how_views_are_batched(spark, store, tmp_path,
     assert_same_rows(sessions.sessions_table(store).read(), at_once)
 
 
+def test_sessions_are_joined_across_midnight(spark, store, tmp_path):
+    for times in (["2024-01-10 23:45", "2024-01-21"], ["2024-01-11 00:15", "2024-01-20 23:30"]):
+        path = land(tmp_path, PV_LOG, [("a", "u", at(time)) for time in times])
+    sessions.start_sessions(store, watch_folder(spark, path, PV_LOG, 1)).awaitTermination()
+    assert tuples(sessions.sessions_table(store).read(), "pv_count") == [(2,), (2,)]
+
+
 @pytest.mark.parametrize(("max_lateness", "responses"), [(None, 2), ("1 hour", 1)])
 def test_events_are_too_late_only_where_asked(store, tmp_path, watch, max_lateness, responses):
     trigger = StreamSettings(max_lateness=max_lateness)
