@@ -21,7 +21,7 @@ def watch_folder(
 
 
 def replay(spark: SparkSession, path: str, table: Table, batches: int) -> DataFrame:
-    """The table at `path` as a stream of about `batches` batches, in no particular order of time.
+    """The table at `path` as a stream of `batches` batches or a few more, in no order of time.
 
     This is how a streaming job catches up on history. The files are streamed where they are,
     unless there are too few; then the rows are first copied to more files in scratch space.
@@ -32,4 +32,4 @@ def replay(spark: SparkSession, path: str, table: Table, batches: int) -> DataFr
         rows_per_file = math.ceil(rows.count() / batches)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
         rows = read_paths(spark, [path], table)
-    return watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+    return watch_folder(spark, path, table, max(len(rows.inputFiles()) // batches, 1))

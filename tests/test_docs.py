@@ -1,9 +1,11 @@
-"""The documentation names every command and query."""
+"""The documentation names every command and query, and its example works."""
 
 from pathlib import Path
 
+from examples.quickstart import serve_sample
 from featureloom.commands import COMMANDS
 from featureloom.queries.catalog import all_queries
+from tests.support import tuples
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
@@ -19,3 +21,8 @@ def test_the_readme_lists_every_command():
 
 def test_the_query_list_is_complete():
     assert unmentioned(all_queries(), "docs/queries.md") == []
+
+
+def test_the_quickstart_serves_its_sample(spark, tmp_path):
+    served = dict(tuples(serve_sample(spark, str(tmp_path)), "property_id", "ctr"))
+    assert served == {"studio": 0.15, "family": 0.2, "just-listed": None}
