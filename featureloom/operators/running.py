@@ -58,7 +58,8 @@ class Sweep:
         if not hot:
             return windowed(rows, *self.keys)
 
-        is_hot = F.xxhash64(*self.keys).isin(list(hot))
+        # As SQL text, because `isin` would send each of possibly thousands of values separately.
+        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, hot))})")
         ranged = ranged_evenly(rows.where(is_hot), [*self.keys, *self.order], sum(hot.values()))
         # The bounds of the slices come from sampling. The checkpoint fixes them for both uses.
         sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))

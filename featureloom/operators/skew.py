@@ -14,27 +14,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from featureloom.plans.schema import require_known
-from featureloom.session import is_small, shuffle_partitions
+from featureloom.session import broadcast_threshold, is_small, shuffle_partitions
 
 # Shards land on tasks by hash, so each must be well below a task's fair share of the rows.
 _SHARDS_PER_TASK = 4
+_TYPICAL_ROW_BYTES = 200
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The `xxhash64` of every key that needs more than one shard, with its number of shards.
 
-    A key is hot if it holds more than one n-th of the rows, where n is a small multiple of the
-    shuffle partitions. So there are fewer than n such keys however large the table grows, and two
+    A shard holds one n-th of the rows, where n is a small multiple of the shuffle partitions, but
+    no less than a small table. So fewer than n keys are hot however large the table grows, and two
     numbers for each are always safe to collect and to broadcast. Finding them takes one job over
-    the key columns; a table that fits into one task anyway has none.
+    the key columns.
     """
     if is_small(rows):
         return {}
-    all_shards = _SHARDS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    needs = sizes.select("key_hash", F.ceil(share * all_shards).alias("shards"))
+    even = sizes.agg(F.sum("count")).scalar() / (_SHARDS_PER_TASK * shuffle_partitions(spark))
+    shard_rows = F.greatest(even, F.lit(broadcast_threshold(spark) / _TYPICAL_ROW_BYTES))
+    needs = sizes.select("key_hash", F.ceil(F.col("count") / shard_rows).alias("shards"))
     return dict(needs.where("shards > 1").collect())
 
 

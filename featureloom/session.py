@@ -4,6 +4,7 @@ Results never depend on these settings, nor on the session time zone, so the lib
 in a session that somebody else made.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,13 +14,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CHANGING_A_SETTING = threading.Lock()
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let adaptive execution size the partitions of cached results as well.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding, INT96, has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has a row per entity and may outgrow the heap.
@@ -48,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session would broadcast: its idea of what one task can hold."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether `rows`, or all that it is computed from, is within Spark's broadcast threshold.
 
@@ -56,18 +62,27 @@ def is_small(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().optimizedPlan()
     sources = plan.collectLeaves()
     source_bytes = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return min(plan.stats().sizeInBytes(), source_bytes) <= threshold
+    return min(plan.stats().sizeInBytes(), source_bytes) <= broadcast_threshold(rows.sparkSession)
+
+
+@contextmanager
+def briefly_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting around a quick call that copies the settings, and then restore it."""
+    with _CHANGING_A_SETTING:
+        usual = spark.conf.get(name)
+        spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(name, usual)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows`, kept for several actions. The lineage stays, so a lost executor costs only time."""
-    # By default Spark does not merge the tiny partitions of a result that is cached.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if shuffle_partitions(rows.sparkSession) > cores and is_small(rows):
-        rows = rows.coalesce(cores)
-    rows.persist()
+    # Without this, the cache would have every shuffle partition, however tiny.
+    with briefly_set(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

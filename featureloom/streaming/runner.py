@@ -1,14 +1,12 @@
 """How a streaming job is triggered, and how long it waits for late events."""
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from featureloom.session import SHUFFLE_PARTITIONS, briefly_set, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -42,22 +40,9 @@ class StreamSettings:
         """Run `write_batch` on every batch. After a restart it may get its last batch again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        with _shuffle_partitions_set_to(stream.sparkSession, self.state_partitions):
+        partitions = self.state_partitions or shuffle_partitions(stream.sparkSession)
+        with briefly_set(stream.sparkSession, SHUFFLE_PARTITIONS, partitions):
             return writer.option("checkpointLocation", checkpoint).start()
 
 
 ONCE = StreamSettings()
-
-_STARTING = threading.Lock()
-
-
-@contextmanager
-def _shuffle_partitions_set_to(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be restored right after."""
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)

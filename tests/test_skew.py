@@ -73,6 +73,12 @@ def test_only_hot_keys_get_shards(spark, many_tasks, half_copies):
     assert hot_keys(spark.range(0), ["id"]) == {}
 
 
+def test_a_shard_is_never_tiny_however_many_partitions_there_are(spark, half_copies):
+    many = {"spark.sql.shuffle.partitions": "2000", "spark.sql.autoBroadcastJoinThreshold": "50k"}
+    with settings(spark, many):
+        assert list(hot_keys(half_copies, ["key"]).values()) == [40]
+
+
 def test_an_even_sort_splits_ties_and_stays_sorted(many_tasks, half_copies):
     ordered = sorted_evenly(half_copies, ["key"])
     assert tuples(ordered) == sorted(tuples(half_copies))

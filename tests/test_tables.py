@@ -11,7 +11,7 @@ from featureloom.errors import MissingTableError, RejectedRowsError, SettingsErr
 from featureloom.jobs.store import FeatureStore
 from featureloom.operators.features import within
 from featureloom.plans.listings import HISTORY, LISTINGS, ONLINE_STORE, PV_LOG
-from featureloom.session import concurrently
+from featureloom.session import cached, concurrently
 from featureloom.sources.scratch import scratch_folder, shared_folder
 from tests.support import (
     DAY,
@@ -142,6 +142,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_caching_leaves_no_trace_in_the_session(spark):
+    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with cached(spark.range(1)) as rows:
+        assert (rows.count(), rows.is_cached) == (1, True)
+        assert spark.conf.get(setting) == "false"
+    assert not rows.is_cached
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
