@@ -10,6 +10,8 @@ cluster is everything connected by links. No pairs of offers are compared to fin
 3. The clusters are the connected components of these few links.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,9 @@ def _offers(master: DataFrame) -> DataFrame:
     """The master rows that can be linked, with their grid cells."""
     area = F.col("area_m2")
     usable = master.dropna(subset=SAME).where((F.col("rent") > 0) & positive("area_m2").isNotNull())
+    # In doubles, the number just below the tolerance is close to all that the tolerance itself is,
+    # including an area two bands up. It is the only such number, and is moved up a band.
+    usable = usable.replace(math.nextafter(AREA_TOLERANCE, 0), AREA_TOLERANCE, "area_m2")
     return usable.withColumns(
         {
             "_rent_band": F.expr(f"rent DIV {RENT_TOLERANCE}"),

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from featureloom.plans.schema import require_known
-from featureloom.session import broadcast_threshold, is_small, shuffle_partitions
+from featureloom.session import (
+    broadcast_threshold,
+    is_broadcast_sized,
+    is_small,
+    shuffle_partitions,
+)
 
 # Shards land on tasks by hash, so each must be well below a task's fair share of the rows.
 _SHARDS_PER_TASK = 4
@@ -58,7 +63,8 @@ def lookup_join(
     Where `rows` is costly to compute, `sized_by` names its input, to count the keys on instead.
     """
     require_known([how], _ROW_PRESERVING_JOINS, "join type")
-    hot = {} if is_small(records) else hot_keys(rows if sized_by is None else sized_by, keys)
+    counted = rows if sized_by is None else sized_by
+    hot = {} if is_broadcast_sized(records) else hot_keys(counted, keys)
     if not hot:
         return rows.join(records, list(keys), how)
 

@@ -54,15 +54,20 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def is_broadcast_sized(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate for `rows` is one that it would broadcast."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= broadcast_threshold(rows.sparkSession)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows`, or all that it is computed from, is within Spark's broadcast threshold.
+    """Whether one task can handle `rows`: they, or all their sources, are broadcast-sized.
 
-    Both are asked because the optimizer estimates a join as the product of its sides.
+    The sources are asked too because the optimizer estimates a join as the product of its sides.
     """
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     source_bytes = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
-    return min(plan.stats().sizeInBytes(), source_bytes) <= broadcast_threshold(rows.sparkSession)
+    return source_bytes <= broadcast_threshold(rows.sparkSession) or is_broadcast_sized(rows)
 
 
 @contextmanager

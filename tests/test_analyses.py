@@ -128,6 +128,7 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark, rent_step, area_st
     odd_areas = [math.nan, math.inf, None, -0.25, 1e300, 5e-324, 2.0**52, 2.0**52 + 1]
     rows += [offer(f"{name}{area}", 2**63 - 1, area) for area in odd_areas for name in "xy"]
     rows += [offer(f"chain{n * 7 % 40}", 100_000 + 2000 * n, 50 - 0.5 * n) for n in range(40)]
+    rows += [offer(f"edge{area}", 900_000, area) for area in (math.nextafter(0.5, 0), 1.0)]
     rows += rows[:50]
     assert_same_rows(cluster_relistings(frame(spark, MASTER, rows)), cluster_pair_by_pair(rows))
 
