@@ -5,7 +5,9 @@ to NaN and above every number. The library relies on this for all its notions of
 and "the greater record".
 """
 
+import json
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,3 +41,8 @@ def evaluated_once(value: Column) -> Column:
     would parse a document once per check. It does not look through a generator.
     """
     return F.explode_outer(F.array(value))
+
+
+def json_literal(value: Any, data_type: str) -> Column:
+    """Nested lists and dicts as one constant of `data_type`, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
-from featureloom.operators.skew import hot_keys
+from featureloom.operators.skew import hot_keys, shard_table
 from featureloom.partitioning import ranged_evenly
 from featureloom.sources.scratch import checkpointed
 
@@ -58,9 +58,10 @@ class Sweep:
         if not hot:
             return windowed(rows, *self.keys)
 
-        # As SQL text, because `isin` would send each of possibly thousands of values separately.
-        is_hot = F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, hot))})")
-        ranged = ranged_evenly(rows.where(is_hot), [*self.keys, *self.order], sum(hot.values()))
+        listed = shard_table(rows.sparkSession, hot)
+        is_listed = F.xxhash64(*self.keys) == F.col("_key_hash")
+        crowded, ordinary = (rows.join(listed, is_listed, how) for how in ("semi", "anti"))
+        ranged = ranged_evenly(crowded, [*self.keys, *self.order], sum(hot.values()))
         # The bounds of the slices come from sampling. The checkpoint fixes them for both uses.
         sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
         carried = F.broadcast(self._carried_over(sliced, results, aggregate))
@@ -70,7 +71,7 @@ class Sweep:
             .withColumns({name: merge(F.col(name), F.col("_carried")[name]) for name in results})
             .drop("_slice", "_part", "_carried")
         )
-        return windowed(rows.where(~is_hot), *self.keys).unionByName(swept)
+        return windowed(ordinary, *self.keys).unionByName(swept)
 
     def _carried_over(
         self, sliced: DataFrame, results: Mapping[str, str], aggregate: Aggregate

@@ -7,9 +7,10 @@ order. A task that runs again after the loss of an executor thus sends every row
 attempt did.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -45,6 +46,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(needs.where("shards > 1").collect())
 
 
+def shard_table(spark: SparkSession, hot: Mapping[int, int]) -> DataFrame:
+    """The result of `hot_keys` as a table of `_key_hash` and `_shards`, marked for broadcast."""
+    columns = {"_key_hash": list(hot), "_shards": list(hot.values())}
+    schema = pa.schema({"_key_hash": pa.int64(), "_shards": pa.int32()})
+    return F.broadcast(spark.createDataFrame(pa.table(columns, schema)))
+
+
 def lookup_join(
     rows: DataFrame,
     records: DataFrame,
@@ -62,14 +70,20 @@ def lookup_join(
 
     Where `rows` is costly to compute, `sized_by` names its input, to count the keys on instead.
     """
-    require_known([how], _ROW_PRESERVING_JOINS, "join type")
     counted = rows if sized_by is None else sized_by
     hot = {} if is_broadcast_sized(records) else hot_keys(counted, keys)
+    return sharded_join(rows, records, keys, how, hot)
+
+
+def sharded_join(
+    rows: DataFrame, records: DataFrame, keys: Sequence[str], how: str, hot: Mapping[int, int]
+) -> DataFrame:
+    """`lookup_join` for a caller that has the `hot_keys` of `rows` already."""
+    require_known([how], _ROW_PRESERVING_JOINS, "join type")
     if not hot:
         return rows.join(records, list(keys), how)
 
-    listed = ", ".join(f"({key_hash}L, {shards})" for key_hash, shards in hot.items())
-    shard_counts = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_key_hash, _shards)"))
+    shard_counts = shard_table(rows.sparkSession, hot)
     # Equal keys must hash alike on both sides, also where one side has a wider type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 

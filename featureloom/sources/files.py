@@ -32,6 +32,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, _COMMIT_MARKER))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make the folder `path` unless it exists, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a new, random name in `parent`. It goes when the application ends."""
     folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
