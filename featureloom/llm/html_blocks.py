@@ -6,6 +6,7 @@ would close them, so pages of one template give streams that can be aligned.
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from typing import NamedTuple
@@ -23,6 +24,8 @@ _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _MAX_DEPTH, _LONGEST_LABEL, _LONGEST_CACHED_TAG = 64, 80, 200
 
 
@@ -68,6 +71,17 @@ class Block:
     text: str = ""
     link_chars: int = 0
 
+    @property
+    def is_container(self) -> bool:
+        return self.tag in _LAYOUT_TAGS
+
+    def texts(self) -> Iterator[str]:
+        """The texts in and below this block, in page order."""
+        if self.text:
+            yield self.text
+        for child in self.children:
+            yield from child.texts()
+
 
 class _Tag(NamedTuple):
     name: str
@@ -79,7 +93,7 @@ class _Tag(NamedTuple):
 
 
 def parse_blocks(markup: str) -> Block:
-    """The root of a page's blocks. Any string is accepted, and read in linear time."""
+    """The root of a page's blocks, without furniture. Any string is read, in linear time."""
     tree, done = _TreeBuilder(), 0
     for token in _TOKEN.finditer(markup):
         if token.start() > done:
@@ -102,7 +116,7 @@ class _TreeBuilder:
         self._in_link = False
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(html.unescape(raw))
+        self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 
@@ -158,29 +172,29 @@ def _read_tag(source: str) -> _Tag:
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     # The id of a heading or paragraph is an anchor made from its words, not the name of a part.
     names = classes + role + ([] if name in PROSE_TAGS else identity)
-    is_furniture = bool(
-        is_hidden or name in _FURNITURE_TAGS or name == "form" or _FURNITURE_NAMES.intersection(names)
-    )
+    is_declared = name in _FURNITURE_TAGS or name == "form" or not _FURNITURE_NAMES.isdisjoint(names)
+    is_furniture = is_declared or bool(is_hidden)
     label = ".".join([name, *(classes or identity)])[:_LONGEST_LABEL]
-    is_empty = name == "svg" and source.endswith("/")
+    opens_block = (is_block or is_furniture) and not (name == "svg" and source.endswith("/"))
     is_header = name == "header" or names in (["header"], ["site", "header"])
-    return _Tag(name, label, False, is_furniture, (is_block or is_furniture) and not is_empty, is_header)
+    return _Tag(name, label, False, is_furniture, opens_block, is_header)
 
 
 _cached_tag = lru_cache(maxsize=1 << 14)(_read_tag)
 
 
 def _settle(block: Block) -> set[str]:
-    """Finish what depends on an element's content, and return the tags inside it.
+    """Drop an element's furniture, finish its label, and return the tags that are left inside it.
 
     Anonymous containers are told apart by what they begin with. A container of the whole article is
     no furniture, even if it is a form or has a name like `with-sidebar`.
     """
     inside: set[str] = set()
     for child in block.children:
-        inside.add(child.tag)
-        if child.children:
-            inside |= _settle(child)
+        below = _settle(child) if child.children and child.tag not in _FURNITURE_TAGS else ()
+        if not child.is_furniture:
+            inside.update(below, [child.tag])
+    block.children = [child for child in block.children if not child.is_furniture]
     if block.label in ("div", "td", "tr", "table") and block.children:
         first = block.children[0]
         block.label += ">a" if 2 * first.link_chars > len(first.text) else f">{first.tag}"

@@ -13,6 +13,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.llm.articles import main_text
 from featureloom.llm.documents import text_or_empty
 from featureloom.llm.html_blocks import parse_blocks
 from featureloom.llm.urls import url_host
@@ -83,7 +84,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def _main_text(markup: str, stored: str | None) -> str:
-    return _parsed(stored).main_text(parse_blocks(markup))
+    return main_text(_parsed(stored), parse_blocks(markup))
 
 
 @lru_cache(maxsize=128)

@@ -1,35 +1,44 @@
 """Wrappers: union-free regular expressions that describe all pages of a site.
 
-After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A wrapper starts as one page and is aligned
-with one page after another. Each mismatch generalises it: an element that one side lacks becomes
-optional, a return to an earlier element makes the stretch between a repeated group, and texts that
-differ become a slot. Two wrappers align in the same way, so a site can be learnt in parts.
+After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). A wrapper starts as one page and is
+aligned with one page after another. Each mismatch generalises it: an element that one side lacks
+becomes optional, a return to an earlier element makes the stretch between a repeated group, and
+texts that differ become a slot. Two wrappers align in the same way, so a site can be learnt in
+parts.
+
+A few like containers in a row, such as the cells of a layout table, are numbered and aligned by
+position. They are folded into one repeated term only when two pages disagree on their number.
 """
 
 import json
+import math
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, field, fields
+from collections import Counter
+from dataclasses import dataclass, field, fields, replace
+from itertools import zip_longest
 
-from featureloom.llm.html_blocks import PROSE_TAGS, TEXT, Block
+from featureloom.llm.html_blocks import TEXT, Block
 
 # How many distinct texts and articles a slot remembers, to tell template from content.
 _REMEMBERED = 24
 # A text belongs to the template if it accompanies this many different articles.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
-_ARTICLE_PARTS = PROSE_TAGS | {TEXT, "section", "table", "td", "th", "tr"}
+# More like containers than this in one element are a list, not a layout.
+_MOST_NUMBERED = 8
 
 
 @dataclass(slots=True)
 class Term:
     """An element or a text of a wrapper, with counts over all that it has matched.
 
-    A term is `repeated` if it lies in a repeated group, and `continues` if the term before it lies
-    in the same one. `texts` and `articles` hold the least checksums of a slot's texts and of the
-    articles that they stood with.
+    `number` is its place among siblings of the same label, or 0 if it stands for them all. A term
+    is `repeated` if it lies in a repeated group, and `continues` if the term before it lies in the
+    same one. `texts` and `articles` hold the least checksums of a slot's texts and of the articles
+    that they stood with.
     """
 
     label: str
+    number: int = 0
     optional: bool = False
     repeated: bool = False
     continues: bool = False
@@ -48,7 +57,7 @@ class Term:
         return 1 + sum(term.size() for term in self.terms)
 
     def expression(self) -> str:
-        """The term in the usual notation, with `#slot` for texts that vary and `#fixed` otherwise."""
+        """The term in the usual notation, with `#slot` for texts that vary, else `#fixed`."""
         if self.label == TEXT:
             return "#slot" if len(self.texts) > 1 else "#fixed"
         groups: list[list[Term]] = []
@@ -60,11 +69,32 @@ class Term:
             spelled.append(f"({row})+" if group[0].repeated else row)
         return f"{self.label}[{' '.join(spelled)}]"
 
+    def places(self, block: Block) -> list[int | None]:
+        """For each child of `block`, the index of its term among `terms`, if there is one."""
+        known = {(term.label, term.number): place for place, term in enumerate(self.terms)}
+        return [
+            known.get((child.label, number), known.get((child.label, 0)))
+            for child, number in zip(block.children, _numbers(block))
+        ]
+
+    def matches(self, block: Block) -> bool:
+        position = -1
+        for child, found in zip(block.children, self.places(block)):
+            if found is None or not (child.text or self.terms[found].matches(child)):
+                return False
+            back = self.terms[found : position + 1]
+            if back and not (back[0].repeated and all(term.continues for term in back[1:])):
+                return False
+            if not all(term.optional for term in _between(self.terms, position, found)):
+                return False
+            position = found
+        return all(term.optional for term in self.terms[position + 1 :])
+
 
 class Wrapper:
     """The expression of one site. It takes on no new terms once it has `max_terms`."""
 
-    def __init__(self, max_terms: float = float("inf"), root: Term | None = None) -> None:
+    def __init__(self, max_terms: float = math.inf, root: Term | None = None) -> None:
         self.max_terms = max_terms
         self.root = root or Term("body")
         self.size = self.root.size()
@@ -85,71 +115,82 @@ class Wrapper:
     def add_page(self, page: Block) -> None:
         """Generalise the wrapper so that it matches `page` too."""
         # Copies of an article are known by its longest text, so they never make it look fixed.
-        longest = max((block.text for block in _text_blocks(page)), key=len, default="")
-        self._align(self.root, _literal(page, zlib.crc32(longest.encode())))
+        article = zlib.crc32(max(page.texts(), key=len, default="").encode())
+        self._align(self.root, _literal(page, 0, article))
 
     def add_wrapper(self, other: "Wrapper") -> None:
         """Generalise the wrapper so that it matches all pages of `other` too."""
         self._align(self.root, other.root)
 
     def matches(self, page: Block) -> bool:
-        return _matches(self.root, page)
+        return self.root.matches(page)
 
-    def main_text(self, page: Block) -> str:
-        """The texts that fill the slots of the article. A page that does not match is aligned first."""
-        wrapper = self
-        if not self.matches(page):
-            wrapper = Wrapper()
-            wrapper.add_wrapper(self)
-            wrapper.add_page(page)
-        return " ".join(_slot_texts(*_article(wrapper.root, page), in_prose=False))
+    def fitted_to(self, page: Block) -> "Wrapper":
+        """This wrapper if it matches `page`, or else a copy that was aligned with it."""
+        if self.matches(page):
+            return self
+        copy = Wrapper()
+        copy.add_wrapper(self)
+        copy.add_page(page)
+        return copy
 
     def _align(self, term: Term, sample: Term) -> None:
+        if term.label == TEXT:
+            term.chars += sample.chars
+            term.link_chars += sample.link_chars
+            term.texts = _least(term.texts, sample.texts)
+            term.articles = _least(term.articles, sample.articles)
+        elif lists := _differently_numbered(term, sample):
+            self.size -= term.size() - 1
+            earlier, term.terms, term.seen = _unnumbered(term, lists), [], 0
+            self._align(term, earlier)
+            self._align_terms(term, _unnumbered(sample, lists))
+        else:
+            self._align_terms(term, sample)
+        term.seen += sample.seen
+
+    def _align_terms(self, term: Term, sample: Term) -> None:
         terms, position, group_start = term.terms, -1, None
-        labels = [one.label for one in terms]
-        was_passed = term.seen > 0
-        for incoming in sample.terms:
-            if incoming.label not in labels:
+        keys = [(one.label, one.number) for one in terms]
+        for incoming, following in zip_longest(sample.terms, sample.terms[1:]):
+            key = incoming.label, incoming.number
+            group_start = group_start if incoming.continues else None
+            if key not in keys:
                 if self.size >= self.max_terms:
                     continue
                 in_group = position + 1 < len(terms) and terms[position + 1].continues
-                terms.insert(position + 1, Term(incoming.label, was_passed or in_group, in_group, in_group))
-                labels.insert(position + 1, incoming.label)
+                is_optional = term.seen > 0 or position + 1 < len(terms)
+                terms.insert(position + 1, Term(*key, is_optional, in_group, in_group))
+                keys.insert(position + 1, key)
                 self.size += 1
-            found = labels.index(incoming.label)
-            if found <= position:
-                _repeat(terms, found, position)
-            for skipped in _between(terms, position, found):
-                skipped.optional = True
+            found, group_start = keys.index(key), group_start or key
+            _allow_step(terms, position, found)
             position = found
             terms[found].optional |= incoming.optional
-            if incoming.repeated:
-                group_start = group_start if incoming.continues else incoming.label
-                _repeat(terms, *sorted([labels.index(group_start), found]))
+            if incoming.repeated and not (following and following.continues):
+                _allow_step(terms, found, keys.index(group_start))
             self._align(terms[found], incoming)
         for skipped in terms[position + 1 :]:
             skipped.optional = True
-        term.seen += sample.seen
-        if term.label == TEXT:
-            term.chars += sample.chars
-            term.link_chars += sample.link_chars
-            term.texts = _least(term.texts, sample.texts)
-            term.articles = _least(term.articles, sample.articles)
-
 
-def _content(block: Block) -> list[Block]:
-    return [child for child in block.children if not child.is_furniture]
 
+def _numbers(block: Block) -> list[int]:
+    """The `Term.number` of each child."""
+    labels = [child.label for child in block.children if child.is_container]
+    if not labels:
+        return [0] * len(block.children)
+    totals, passed, numbers = Counter(labels), Counter(), []
+    for child in block.children:
+        passed[child.label] += 0 < totals[child.label] <= _MOST_NUMBERED
+        numbers.append(passed[child.label])
+    return numbers
 
-def _text_blocks(block: Block) -> Iterator[Block]:
-    for child in _content(block):
-        yield from [child] if child.text else _text_blocks(child)
 
-
-def _literal(block: Block, article: int) -> Term:
-    """The expression that matches just this block. Declared furniture needs no describing."""
+def _literal(block: Block, number: int, article: int) -> Term:
+    """The expression that matches just this block."""
     if block.tag != TEXT:
-        return Term(block.label, seen=1, terms=[_literal(one, article) for one in _content(block)])
+        terms = [_literal(*child, article) for child in zip(block.children, _numbers(block))]
+        return Term(block.label, number, seen=1, terms=terms)
     return Term(
         TEXT,
         seen=1,
@@ -160,99 +201,56 @@ def _literal(block: Block, article: int) -> Term:
     )
 
 
+def _differently_numbered(term: Term, sample: Term) -> set[str]:
+    """The labels that both sides have, but not equally often."""
+    ours, theirs = ({(one.label, one.number) for one in side.terms} for side in (term, sample))
+    if ours == theirs:
+        return set()
+    return dict(ours ^ theirs).keys() & dict(ours).keys() & dict(theirs).keys()
+
+
+def _unnumbered(term: Term, labels: set[str]) -> Term:
+    terms = [replace(one, number=0) if one.label in labels else one for one in term.terms]
+    return replace(term, terms=terms)
+
+
 def _least(known: list[int], more: list[int]) -> list[int]:
     if len(known) == _REMEMBERED and more[0] >= known[-1]:
         return known
     return sorted({*known, *more})[:_REMEMBERED]
 
 
+def _group(terms: list[Term], first: int, last: int) -> tuple[int, int]:
+    """The bounds of the terms from `first` to `last` together with the groups that they touch."""
+    while terms[first].continues:
+        first -= 1
+    while last + 1 < len(terms) and terms[last + 1].continues:
+        last += 1
+    return first, last + 1
+
+
 def _repeat(terms: list[Term], first: int, last: int) -> None:
     """Make the terms from `first` to `last` one repeated group, with the groups that they touch."""
-    terms[first].repeated = True
-    for term in terms[first + 1 : last + 1]:
-        term.repeated = term.continues = True
+    if terms[first].repeated and all(term.continues for term in terms[first + 1 : last + 1]):
+        return
+    first, stop = _group(terms, first, last)
+    # A group that is swallowed must still be able to repeat without the rest of the new one.
+    swallows = any(term.repeated for term in terms[first:stop])
+    for place, term in enumerate(terms[first:stop]):
+        term.repeated, term.continues, term.optional = True, place > 0, term.optional or swallows
+
+
+def _allow_step(terms: list[Term], position: int, target: int) -> None:
+    """Resolve a mismatch: let the term at `target` follow the one at `position`."""
+    if target <= position:
+        _repeat(terms, target, position)
+    for skipped in _between(terms, position, target):
+        skipped.optional = True
 
 
 def _between(terms: list[Term], position: int, target: int) -> list[Term]:
-    """The terms passed on the way from `position` to `target`: ahead, or else around their group."""
+    """The terms passed from `position` to `target`: ahead, or else around their group."""
     if target > position:
         return terms[position + 1 : target]
-    first, stop = target, position + 1
-    while terms[first].continues:
-        first -= 1
-    while stop < len(terms) and terms[stop].continues:
-        stop += 1
+    first, stop = _group(terms, target, position)
     return terms[position + 1 : stop] + terms[first:target]
-
-
-def _matches(term: Term, block: Block) -> bool:
-    terms, position = term.terms, -1
-    places = {one.label: place for place, one in enumerate(terms)}
-    for child in _content(block):
-        found = places.get(child.label)
-        if found is None or not _matches(terms[found], child):
-            return False
-        back = terms[found : position + 1]
-        if back and not (back[0].repeated and all(one.continues for one in back[1:])):
-            return False
-        if not all(one.optional for one in _between(terms, position, found)):
-            return False
-        position = found
-    return all(one.optional for one in terms[position + 1 :])
-
-
-def _is_record(term: Term, parent: Term) -> bool:
-    """Whether `term` is an item of a list of like things, such as comments or teasers."""
-    is_compound = len(term.terms) > 1 and term.label.partition(">")[0] not in _ARTICLE_PARTS
-    return is_compound and term.repeated and term.seen > parent.seen
-
-
-def _prose(term: Term) -> float:
-    """The varying, unlinked characters in all matches of `term`; a list counts as one record."""
-    if term.label == TEXT:
-        return 0 if term.is_template_text else term.chars - term.link_chars
-    return sum(_share(inner, term) for inner in term.terms)
-
-
-def _share(term: Term, parent: Term) -> float:
-    return _prose(term) * (parent.seen / term.seen if _is_record(term, parent) else 1)
-
-
-def _has_title(term: Term) -> bool:
-    if term.label.partition(".")[0] == "h1":
-        return _prose(term) > 0
-    return any(map(_has_title, term.terms))
-
-
-def _paired(term: Term, block: Block) -> list[tuple[Term, Block]]:
-    by_label = {one.label: one for one in term.terms}
-    return [(by_label[child.label], child) for child in _content(block)]
-
-
-def _article(term: Term, block: Block) -> tuple[Term, Block]:
-    """Descend while one container holds most of the prose that the site has here, and its title."""
-    pairs = _paired(term, block)
-    if block.tag == "article" or not pairs:
-        return term, block
-    inner = {one.label: one for one, _ in pairs}
-    # Averaged over its own matches, a rare layout weighs as much as the site's usual one.
-    weights = {label: _share(one, term) / min(one.seen, term.seen) for label, one in inner.items()}
-    total = sum(weights.values())
-    titled = [label for label, one in inner.items() if _has_title(one)]
-    best = max(titled or weights, key=weights.get)
-    holders = [child for _, child in pairs if child.label == best]
-    is_container = len(holders) == 1 and holders[0].tag not in PROSE_TAGS | {TEXT}
-    if is_container and weights[best] > total * (0.25 if titled else 0.5):
-        return _article(inner[best], holders[0])
-    return term, block
-
-
-def _slot_texts(term: Term, block: Block, in_prose: bool) -> Iterator[str]:
-    """The texts below `block`, without those that the site repeats or uses for links."""
-    if block.tag == TEXT:
-        is_menu = not in_prose and 2 * term.link_chars > term.chars
-        if not (term.is_template_text or is_menu):
-            yield block.text
-    for inner, child in _paired(term, block):
-        is_prose = child.tag in PROSE_TAGS and child.tag not in ("li", "ol", "ul")
-        yield from _slot_texts(inner, child, in_prose or is_prose)
