@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import SettingsError
-from featureloom.llm.documents import WORD, document_key, join_by_key, text_or_empty
+from featureloom.llm.documents import document_key, join_by_key, split_words, text_or_empty
 from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
@@ -67,7 +67,7 @@ class ItemMatcher:
     """Searches texts for a block of benchmark items."""
 
     def __init__(self, items: Sequence[tuple[int, str]], error_rate: float, min_words: int) -> None:
-        split = ((item_id, _words(text)) for item_id, text in items)
+        split = ((item_id, split_words(text)) for item_id, text in items)
         self.items = [
             (item_id, words, math.floor(round(error_rate * len(words), 9)))
             for item_id, words in split
@@ -78,7 +78,7 @@ class ItemMatcher:
         """The id, least edits, length and end of every item that `text` holds within its budget."""
         if not self.items:
             return []
-        words, matches = _words(text), []
+        words, matches = split_words(text), []
         for number, starts in self._proposed_starts(words).items():
             item_id, item, budget = self.items[number]
             edits, end = min(
@@ -139,10 +139,6 @@ def best_passage(item: Sequence[str], words: Sequence[str], first: int, stop: in
     return best
 
 
-def _words(text: str) -> list[str]:
-    return WORD.findall(text.casefold())
-
-
 def _spaced(words: Sequence[str]) -> str:
     return f" {' '.join(words)} "
 

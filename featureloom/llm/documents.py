@@ -6,16 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.operators.skew import lookup_join
+from featureloom.session import is_broadcast_sized
 from featureloom.sources.scratch import staged
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u024f]")
+_BLANK_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 # A key has a fixed width; this many make a hash table of about 64 MB.
 MAX_BROADCAST_KEYS = 500_000
 
 
+def split_words(text: str) -> list[str]:
+    """The runs of letters and digits of `text`, case-folded."""
+    folded = text.casefold()
+    if _BEYOND_LATIN.search(folded):
+        return _WORD.findall(folded)
+    # Every separator is ASCII here, and a byte table finds the same words in half the time.
+    return folded.encode().translate(_BLANK_ASCII_SIGNS).decode().split()
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -39,7 +51,7 @@ def join_narrow(rows: DataFrame, records: DataFrame, key: str, how: str) -> Data
 
     Up to `MAX_BROADCAST_KEYS` records are broadcast, and `rows` stay in place. More are shuffled.
     """
-    if records.count() <= MAX_BROADCAST_KEYS:
+    if is_broadcast_sized(records) or records.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(records), key, how)
     return lookup_join(rows, records, [key], how)
 

@@ -15,7 +15,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from featureloom.llm import pii_lists as lists
-from featureloom.llm.documents import WORD
+from featureloom.llm.documents import split_words
 
 STRICT_KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("pattern", "gazetteer", "context")
@@ -87,7 +87,7 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, Traits]]:
 
 def _traits(name: str, text: str, start: int, end: int) -> Traits:
     kind, found = VOTED_KINDS[name], text[start:end]
-    before = WORD.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())[-_CONTEXT_WORDS:]
+    before = split_words(text[max(start - _CONTEXT_CHARS, 0) : start])[-_CONTEXT_WORDS:]
     return Traits(
         name,
         kind.pattern_vote(found),

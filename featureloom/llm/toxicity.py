@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.documents import WORD, text_or_empty
+from featureloom.llm.documents import split_words, text_or_empty
 from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
@@ -112,12 +112,14 @@ def _verdict(model: ToxicityModel) -> Column:
 
 
 def _terms(text: str) -> set[str]:
-    words = set(WORD.findall(text.casefold()))
+    words = set(split_words(text))
     return words.union([word[:_STEM_LETTERS] + "-" for word in words if len(word) >= _STEM_LETTERS])
 
 
 def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.Match, list[str]]]:
     """The sentences that have some of the `known` terms, with those terms."""
+    if known.keys().isdisjoint(_terms(text)):
+        return
     for sentence in _SENTENCE.finditer(text):
         if terms := known.keys() & _terms(sentence[0]):
             yield sentence, sorted(terms)
