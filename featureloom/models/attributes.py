@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import or_zero
+from featureloom.models.effects import CategoryEffects
 from featureloom.models.regression import Regression
 from featureloom.operators.skew import lookup_join
 
 _NUMBERS = ("walk_min", "age_years", "area_m2")
 _CATEGORIES = (("layout",), ("city",), ("city", "ward"))
-_LOG_RENT = Regression("gaussian", _NUMBERS, _CATEGORIES, prior_examples=1, default=0.0)
-_CTR = Regression("poisson", ("rent", *_NUMBERS), _CATEGORIES, prior_examples=10, default=0.0)
+_RENT_EFFECTS = CategoryEffects(_CATEGORIES, prior=1)
+_CTR_EFFECTS = CategoryEffects(_CATEGORIES, prior=30, multiplies=True)
+_LOG_RENT = Regression("gaussian", _NUMBERS, prior_examples=1, default=0.0, effects=_RENT_EFFECTS)
+_CTR = Regression(
+    "poisson", ("rent", *_NUMBERS), prior_examples=10, default=0.0, effects=_CTR_EFFECTS
+)
 
 # A rent whose logarithm is further than this from the median's is taken for a typing error.
 _PLAUSIBLE_LOG_RATIO = 3.0

@@ -3,12 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import finite
-from featureloom.functions.text import normalize_text
 
 INPUTS = "_inputs"
 
@@ -17,8 +16,6 @@ _QUANTILES = (0.02, 0.5, 0.98)
 _ACCURACY = 1_000
 # A number this many usual ranges outside the usual range is a stand-in such as 999, not a value.
 _ABSURD_RANGES = 3
-# Rarer category values than the most frequent this many share the baseline.
-_CATEGORY_VALUES = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,28 +35,17 @@ class UsualRange:
 class InputEncoder:
     """What was learnt about the inputs from the training rows. Any row gets a finite vector.
 
-    Numbers are quantities that cannot be negative. A category is a group of text columns whose
-    combined value is one-hot encoded, regardless of case, width and spacing.
+    The inputs are quantities that cannot be negative.
     """
 
     ranges: Mapping[str, UsualRange]
-    categories: Sequence[Sequence[str]]
-    vocabulary: CountVectorizerModel | None
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, numbers: Sequence[str], categories: Sequence[Sequence[str]] = ()
-    ) -> "InputEncoder":
-        """Learn the usual ranges and the category values of `examples`."""
+    def fit(cls, examples: DataFrame, numbers: Sequence[str]) -> "InputEncoder":
+        """Learn the usual ranges of `examples`."""
         quantiles = [F.percentile_approx(_usable(name), _QUANTILES, _ACCURACY) for name in numbers]
         found = examples.agg(*quantiles).first()
-        ranges = {name: UsualRange(*(bounds or ())) for name, bounds in zip(numbers, found)}
-        if not categories:
-            return cls(ranges, (), None)
-        counter = CountVectorizer(
-            inputCol="_tokens", outputCol="_one_hot", vocabSize=_CATEGORY_VALUES
-        )
-        return cls(ranges, categories, counter.fit(examples.select(_tokens(categories))))
+        return cls({name: UsualRange(*(bounds or ())) for name, bounds in zip(numbers, found)})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column `INPUTS`."""
@@ -67,11 +53,8 @@ class InputEncoder:
         for name, usual in self.ranges.items():
             positions[f"_{name}"] = usual.position(_usable(name))
             terms.update(_terms(f"_{name}", usual.position(usual.median)))
-        prepared, parts = rows.withColumns(positions).withColumns(terms), list(terms)
-        if self.vocabulary:
-            prepared = self.vocabulary.transform(prepared.select("*", _tokens(self.categories)))
-            parts.append("_one_hot")
-        assembled = VectorAssembler(inputCols=parts, outputCol=INPUTS).transform(prepared)
+        prepared = rows.withColumns(positions).withColumns(terms)
+        assembled = VectorAssembler(inputCols=list(terms), outputCol=INPUTS).transform(prepared)
         return assembled.select(*rows.columns, INPUTS)
 
 
@@ -89,11 +72,3 @@ def _terms(position: str, default: float) -> dict[str, Column]:
         f"{position}_log": F.log(value + 0.1),
         f"{position}_missing": F.when(is_known, 0.0).otherwise(1.0),
     }
-
-
-def _tokens(categories: Sequence[Sequence[str]]) -> Column:
-    tokens = [
-        F.concat_ws("\n", F.lit(str(position)), *(normalize_text(F.col(name)) for name in names))
-        for position, names in enumerate(categories)
-    ]
-    return F.array(*tokens).alias("_tokens")

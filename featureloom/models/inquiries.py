@@ -13,7 +13,7 @@ from featureloom.plans.listings import INQUIRY, LISTING_VIEW
 
 HORIZON = timedelta(days=7)
 
-_MODEL = Regression("binomial", LISTING_VIEW.features, (), prior_examples=50, default=0.5)
+_MODEL = Regression("binomial", LISTING_VIEW.features, prior_examples=50, default=0.5)
 
 
 def labelled_examples(history: DataFrame, actions: DataFrame, day: date) -> DataFrame:

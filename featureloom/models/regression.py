@@ -1,13 +1,14 @@
 """Fitting a generalised linear model on some rows and applying it to others."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featureloom.models.effects import CategoryEffects
 from featureloom.models.inputs import INPUTS, InputEncoder
 from featureloom.session import cached
 from featureloom.sources.scratch import checkpointed
@@ -17,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Regression:
-    """A ridge-penalised model of the column `label`, with inputs as `InputEncoder` takes them.
+    """A ridge-penalised model of the column `label`, from `numbers` and then category `effects`.
 
     The pull of the coefficients towards 0 is worth `prior_examples` examples, so it fades as the
     data grows. `default` is the prediction where there is not one example to learn from.
@@ -25,28 +26,33 @@ class Regression:
 
     family: str
     numbers: Sequence[str]
-    categories: Sequence[Sequence[str]]
     prior_examples: float
     default: float
+    effects: CategoryEffects | None = None
 
     def predict(self, examples: DataFrame, rows: DataFrame, name: str) -> DataFrame:
         """Learn from `examples`, by their `weight` if they have one, and add `name` to `rows`."""
         weight = F.col("weight") if "weight" in examples.columns else F.lit(1.0)
-        with cached(examples) as examples:
+        with cached(examples.withColumn("weight", weight)) as examples:
             size = examples.count()
             if not size:
                 logger.warning("no examples to learn %s from; predicting %s", name, self.default)
                 return rows.withColumn(name, F.lit(self.default))
-            encoder = InputEncoder.fit(examples, self.numbers, self.categories)
-            # The learner makes several passes, which should not each encode the inputs again.
-            encoded = encoder.transform(examples).select(INPUTS, "label", weight.alias("weight"))
-            encoded = checkpointed(encoded)
-        learner = GeneralizedLinearRegression(
+            apply = self._fit(examples, size, name)
+            if self.effects is None:
+                return apply(rows)
+            return self.effects.correct(apply(examples), apply(rows), name)
+
+    def _fit(self, examples: DataFrame, size: int, name: str) -> Callable[[DataFrame], DataFrame]:
+        encoder = InputEncoder.fit(examples, self.numbers)
+        # The learner makes several passes, which should not each encode the inputs again.
+        encoded = checkpointed(encoder.transform(examples).select(INPUTS, "label", "weight"))
+        model = GeneralizedLinearRegression(
             family=self.family,
             featuresCol=INPUTS,
             weightCol="weight",
             predictionCol=name,
             regParam=self.prior_examples / size,
             tol=1e-3,
-        )
-        return learner.fit(encoded).transform(encoder.transform(rows)).drop(INPUTS)
+        ).fit(encoded)
+        return lambda rows: model.transform(encoder.transform(rows)).drop(INPUTS)

@@ -177,3 +177,22 @@ def test_users_get_their_own_ward_first_and_all_candidates_if_there_are_few(spar
         recommend(frame(spark, PV_LOG, views), frame(spark, MASTER, master * 2), places=10),
         [(user, place, key) for user, keys in best.items() for place, key in enumerate(keys, 1)],
     )
+
+
+def test_thousands_of_wards_each_keep_their_own_effect(spark, large_tables):
+    chance = random.Random(5)
+    levels = np.exp([chance.gauss(0, 0.5) for _ in range(6_000)]).tolist() * 4
+    listings = [
+        (str(n), round(80_000 * level), 5, n % 30, 25.0, "1K", f"city{n % 3}", f"ward{n % 6_000}")
+        for n, level in enumerate(levels)
+    ]
+    master = frame(spark, MASTER, listings)
+    rents = with_estimated_rent(master).toArrow().to_pandas()
+    guesses = (rents.estimated_rent, rents.rent.median())
+    model_error, median_error = ((abs(one - rents.rent) / rents.rent).median() for one in guesses)
+    assert model_error < 0.3 * median_error
+
+    counts = [(str(n), 200, round(20 * level)) for n, level in enumerate(levels[:18_000])]
+    predicted = with_predicted_ctr(master, frame(spark, COUNTS, counts))
+    unseen = predicted.where("int(property_id) >= 18000").toArrow().to_pandas()
+    assert unseen.predicted_ctr.rank().corr(unseen.rent.rank()) > 0.95
