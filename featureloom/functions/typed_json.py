@@ -35,17 +35,27 @@ def parse_document(text: Column, shape: str) -> Column:
     """`text` as the struct type `shape`, or null unless it is exactly one JSON object that fits.
 
     Field names are case-sensitive. Absent fields are null and others are ignored. Spark's parser
-    stops after one value and ignores what follows, so the text is read inside an envelope that must
-    be intact up to its end.
+    stops after one value and ignores what follows, so the text is read as the middle of a list of
+    three. Both ends are sealed with the text's own digest, which it cannot contain, so it can
+    neither close that list early nor open another in its place.
     """
-    enveloped = F.concat(F.lit('{"documents":['), text, F.lit('],"intact":true}'))
-    schema = f"documents array<{shape}>, intact boolean, corrupt string"
+    sealed_shape = shape.replace("struct<", "struct<_seal: string, ", 1)
+    schema = f"documents array<{sealed_shape}>, corrupt string"
 
-    def only_document(envelope: Column) -> Column:
-        is_intact = envelope["intact"] & envelope["corrupt"].isNull()
-        return F.when(is_intact & (F.size(envelope["documents"]) == 1), envelope["documents"][0])
+    def parse(seal: Column) -> Column:
+        end = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+        items = F.concat_ws(",", end, F.coalesce(text, F.lit("")), end)
+        enveloped = F.concat(F.lit('{"documents":['), items, F.lit("]}"))
+        return bind(F.from_json(enveloped, schema, _STANDARD_JSON), lambda one: _middle(one, seal))
 
-    return bind(F.from_json(enveloped, schema, _STANDARD_JSON), only_document)
+    return bind(F.sha2(text, 256), parse)
+
+
+def _middle(envelope: Column, seal: Column) -> Column:
+    first, middle, last = (F.get(envelope["documents"], place) for place in range(3))
+    is_whole = envelope["corrupt"].isNull() & (F.size(envelope["documents"]) == 3)
+    is_sealed = (first["_seal"] == seal) & (last["_seal"] == seal)
+    return F.when(is_whole & is_sealed, middle.dropFields("_seal"))
 
 
 def is_present(value: Column) -> Column:

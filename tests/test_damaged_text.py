@@ -19,12 +19,14 @@ TOKEN = re.compile(r'"[^"]*"|[\w.+-]+|.', re.DOTALL)
 SPARE_TOKENS = [*'{}[],:" \t\\-.e0', "{}", "[]", "[{}]", "null", "true", '""', '"7"', "7", "1.5"]
 INSTANT = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
 TAGS = {"int64Value": [str], "doubleValue": [int, float], "stringValue": [str], "boolValue": [bool]}
+# Endings with which a text could close whatever a reader wraps it in.
+ESCAPES = ['],"x":[1', '],"intact":true} junk', ',{"_seal":""}]} junk', '],"documents":[{},{}']
 REFUSALS = (AssertionError, AttributeError, KeyError, TypeError, ValueError, csv.Error)
 
 
 def damaged(text: str, count: int) -> list[str]:
     """Distinct versions of `text` with up to two stretches of tokens dropped or replaced."""
-    chance, versions = random.Random(11), {text}
+    chance, versions = random.Random(11), {text, *(text + ending for ending in ESCAPES)}
     while len(versions) < count:
         tokens = TOKEN.findall(text)
         for _ in range(chance.choice([1, 1, 2])):
