@@ -71,7 +71,7 @@ def export_view(
     day, view = store.business_day(now), store.spec.view(settings.view)
     path = settings.path(view.name, day)
     if not settings.is_online:
-        _write_unless_empty(day_rows(store, day, history), path, view, list(view.keys))
+        _write_unless_empty(day_rows(store, day, history), path, view, view.record_order)
         return _read_back(store, "export", path, view.table)
 
     online = store.online(view.name).read() if online is None else online

@@ -15,6 +15,7 @@ from featureloom.plans.listings import ACTIONS, FAVORITE_LOG, PV_LOG, SEARCH_LOG
 
 # The kinds of plan that fill each log.
 KINDS = {SEARCH_LOG: ("impression",), PV_LOG: ("view",), FAVORITE_LOG: ACTIONS}
+KNOWN_KINDS = [kind for kinds in KINDS.values() for kind in kinds]
 
 # The search phrase of generated impressions, and the lengths of the cycles.
 QUERY = "tokyo chintai"
@@ -46,24 +47,30 @@ def event_columns(now: datetime) -> dict[str, Column]:
     }
 
 
+def generated_events(plans: DataFrame, now: datetime) -> DataFrame:
+    """The numbered events that reach a log, with its columns. Those of other logs are null."""
+    columns = {}
+    for name, value in event_columns(now).items():
+        kinds = [kind for table, some in KINDS.items() if name in table.columns for kind in some]
+        columns[name] = F.when(F.col("kind").isin(kinds), value)
+    return numbered_events(plans.where(F.col("kind").isin(KNOWN_KINDS))).withColumns(columns)
+
+
 def planned_logs(plans: DataFrame, now: datetime) -> dict[str, DataFrame]:
     """The three logs that `plans` describe, by name."""
-    columns = event_columns(now)
-    logs = {}
-    for table, kinds in KINDS.items():
-        events = numbered_events(plans.where(F.col("kind").isin(*kinds)))
-        logs[table.name] = events.withColumns(columns).select(*table.columns)
-    return logs
+    return {
+        table.name: generated_events(plans.where(F.col("kind").isin(*kinds)), now)[table.columns]
+        for table, kinds in KINDS.items()
+    }
 
 
 def skipped_entries(plans: DataFrame) -> DataFrame:
     """The entries that give no event, and the plans without entries, each with a `reason`."""
-    known_kinds = [kind for kinds in KINDS.values() for kind in kinds]
     entries = plans.select(
         "plan_id", "kind", F.posexplode_outer("counts").alias("entry_pos", "_entry")
     ).select("plan_id", "kind", "entry_pos", "_entry.*")
     reason = (
-        F.when(F.isnull("kind") | ~F.col("kind").isin(known_kinds), "unknown kind")
+        F.when(F.isnull("kind") | ~F.col("kind").isin(KNOWN_KINDS), "unknown kind")
         .when(F.isnull("entry_pos"), "no entries")
         .when(F.isnull("property_id"), "no property_id")
         .when(F.isnull("c") | (F.col("c") < 1), "no positive count")

@@ -92,6 +92,11 @@ class FeatureView:
     def feature_fields(self) -> tuple[Field, ...]:
         return self.table.pick(self.features)
 
+    @property
+    def record_order(self) -> list[str]:
+        """The order of exported records: by key, and rows of one key by their features."""
+        return [*self.keys, *self.features]
+
     @property
     def only_key(self) -> Field:
         """The key column, for the text formats that have room for just one."""

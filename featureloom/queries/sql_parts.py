@@ -97,6 +97,10 @@ PLANNED_EVENTS = """(
     FROM (SELECT plan_id, kind, unnest(counts) AS entry FROM event_plans)
     WHERE entry.property_id IS NOT NULL AND entry.c >= 1)"""
 
+# Those of them that reach a log.
+GENERATED_EVENTS = f"""(
+    SELECT * FROM {PLANNED_EVENTS} WHERE kind IN ('impression', 'view', 'favorite', 'inquiry'))"""
+
 
 def backfilled(days: str) -> str:
     """History rows for each `event_date` of the table `days`, from the events before it."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.functions.dates import local_date, utc_midnight
+from featureloom.jobs.raw import reload_tables
 from featureloom.listings import planned_events
 from featureloom.operators import features
 from featureloom.operators.export_objects import PREVIEW_RECORDS
@@ -51,8 +52,10 @@ TYPED_SCAN_SQL = " UNION ALL ".join(
 
 
 def replace_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the master in full under its declared schema; return it as stored."""
-    return store_with(spark, folder, MASTER).master.read()
+    """Reload a stored master in full under its declared schema; return it as then stored."""
+    store = store_with(spark, folder, MASTER)
+    reload_tables(store, read_tables(spark, folder, [MASTER]))
+    return store.master.read()
 
 
 REPLACE_TABLE_SQL = "SELECT * FROM property_master"
@@ -191,10 +194,10 @@ DISTINCT_ENTITY_KEYS_SQL = f"SELECT DISTINCT property_id FROM ({SERVING_SLICE_SQ
 
 def offline_fetch(spark: SparkSession, folder: str, day: date = TODAY) -> DataFrame:
     """The serving view in the order in which an offline export writes it."""
-    return sorted_evenly(serving_slice(spark, folder, day), LISTINGS.keys)
+    return sorted_evenly(serving_slice(spark, folder, day), LISTING_VIEW.record_order)
 
 
-OFFLINE_FETCH_SQL = f"{SERVING_SLICE_SQL} ORDER BY property_id"
+OFFLINE_FETCH_SQL = f"{SERVING_SLICE_SQL} ORDER BY ALL NULLS FIRST"
 
 
 def export_row_count(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -207,11 +210,10 @@ EXPORT_ROW_COUNT_SQL = f"SELECT count(*) AS row_count FROM ({SERVING_SLICE_SQL})
 
 def export_preview(spark: SparkSession, folder: str, day: date = TODAY) -> DataFrame:
     """The records with which an offline export would begin, found without sorting the rest."""
-    rows = serving_slice(spark, folder, day)
-    return rows.sort(*rows.columns).limit(PREVIEW_RECORDS)
+    return serving_slice(spark, folder, day).sort(LISTING_VIEW.record_order).limit(PREVIEW_RECORDS)
 
 
-EXPORT_PREVIEW_SQL = f"{SERVING_SLICE_SQL} ORDER BY ALL NULLS FIRST LIMIT 3"
+EXPORT_PREVIEW_SQL = f"{OFFLINE_FETCH_SQL} LIMIT 3"
 
 
 def unnest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,31 +233,34 @@ EXPAND_COUNTS_SQL = f"SELECT * FROM {sql.PLANNED_EVENTS}"
 
 
 def event_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Every planned event with the search id and user id that the generator would give it."""
+    """Every generated event with its search id, if an impression, or else its user id."""
     return _with_generated(spark, folder, NOW, "search_id", "user_id")
 
 
 EVENT_IDS_SQL = f"""
-SELECT *, 's-' || property_id || '-' || n AS search_id, 'u' || n % 50 AS user_id
-FROM {sql.PLANNED_EVENTS}
+SELECT *, CASE WHEN kind = 'impression' THEN 's-' || property_id || '-' || n END AS search_id,
+    CASE WHEN kind <> 'impression' THEN 'u' || n % 50 END AS user_id
+FROM {sql.GENERATED_EVENTS}
 """
 
 
 def cyclic_buckets(spark: SparkSession, folder: str) -> DataFrame:
-    """Every planned event with the rank that the generator would give it."""
+    """Every generated event with its rank, which only impressions have."""
     return _with_generated(spark, folder, NOW, "rank")
 
 
-CYCLIC_BUCKETS_SQL = f"SELECT *, n % 10 AS rank FROM {sql.PLANNED_EVENTS}"
+CYCLIC_BUCKETS_SQL = f"""
+SELECT *, CASE WHEN kind = 'impression' THEN n % 10 END AS rank FROM {sql.GENERATED_EVENTS}
+"""
 
 
 def backdate_events(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
-    """Every planned event with the time that the generator would give it."""
+    """Every generated event with its time."""
     return _with_generated(spark, folder, now, "timestamp")
 
 
 BACKDATE_EVENTS_SQL = f"""
-SELECT *, {sql.NOW} - to_hours(24 * (n % 14)) AS timestamp FROM {sql.PLANNED_EVENTS}
+SELECT *, {sql.NOW} - to_hours(24 * (n % 14)) AS timestamp FROM {sql.GENERATED_EVENTS}
 """
 
 
@@ -276,5 +281,5 @@ def _counts_of(spark: SparkSession, folder: str, log: Table, day: date) -> DataF
 
 
 def _with_generated(spark: SparkSession, folder: str, now: datetime, *names: str) -> DataFrame:
-    columns = planned_events.event_columns(now)
-    return expand_counts(spark, folder).withColumns({name: columns[name] for name in names})
+    events = planned_events.generated_events(read_table(spark, folder, EVENT_PLANS), now)
+    return events.select("plan_id", "kind", "property_id", "n", *names)
