@@ -85,7 +85,7 @@ def sharded_join(
 
     shard_counts = shard_table(rows.sparkSession, hot)
     # Equal keys must hash alike on both sides, also where one side has a wider type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(shard_counts, "_key_hash", "left")
