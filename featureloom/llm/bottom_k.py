@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -17,9 +17,10 @@ SKETCH_TYPE = """struct<
     n_shingles: bigint, set_digest: binary, sketch: array<bigint>, least_common: int,
     parity: array<bigint>
 >"""
+COMPARISON_TYPE = "struct<is_link: boolean, n_shingles: bigint, difference: array<bigint>>"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PARITY_BITS_PER_VALUE = 4
+_PARITY_BITS_PER_VALUE, _DIFFERENCE_BITS_PER_SHINGLE = 4, 8
 
 
 @dataclass(frozen=True)
@@ -27,9 +28,10 @@ class Similarity:
     """When two texts are near copies, and how they are found.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its
-    distinct runs of `shingle_words` words, or all its words as one if it has fewer. Texts are linked
-    if their sets' Jaccard similarity is at least `threshold`. A sketch keeps the `sketch_size` least
-    hashes of a set, and its filters lose a true link with probability at most twice `miss_chance`.
+    distinct runs of `shingle_words` words, or all its words as one if it has fewer. Texts are
+    linked if their sets' Jaccard similarity is at least `threshold`. A sketch keeps the
+    `sketch_size` least hashes of a set, and its filters lose a true link with probability at most
+    twice `miss_chance`.
     """
 
     shingle_words: int = 5
@@ -41,7 +43,7 @@ class Similarity:
         if min(self.shingle_words, self.sketch_size) < 1 or not 0 < self.threshold <= 1:
             raise SettingsError("sizes must be positive and the threshold lie in (0, 1]")
 
-    @property
+    @cached_property
     def ratio(self) -> Fraction:
         """The threshold as an exact fraction, so that a tie with it is a link."""
         return Fraction(str(self.threshold))
@@ -51,11 +53,20 @@ class Similarity:
         """The length, in 64-bit words, of a sketch's parity bitmap."""
         return math.ceil(self.sketch_size * _PARITY_BITS_PER_VALUE / 64)
 
-    def links(self, one: str, other: str) -> bool:
-        """Whether two texts are near copies, judged on their full sets of unhashed shingles."""
+    def compare(self, one: str, other: str) -> tuple[bool, int, np.ndarray]:
+        """A `COMPARISON_TYPE` of two texts, from their full sets of unhashed shingles.
+
+        Besides the verdict it has the size of the first set, and the parity bitmap of the shingles
+        that only one of the two has. If two texts were compared with the same `other`, their
+        bitmaps differ in no more bits than their own sets differ in shingles.
+        """
         first, second = self._shingles(one), self._shingles(other)
-        common = len(first & second)
-        return common > 0 and common >= self.ratio * (len(first) + len(second) - common)
+        unshared = first ^ second
+        common = (len(first) + len(second) - len(unshared)) // 2
+        is_link = common > 0 and common >= self.ratio * (common + len(unshared))
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(b" ".join, unshared)), np.int64)
+        words = len(second) * _DIFFERENCE_BITS_PER_SHINGLE // 64 + 1
+        return is_link, len(first), _parity(hashes, words)
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """A `SKETCH_TYPE` for each text. Equal sets have equal digests; an empty one has none.
@@ -66,12 +77,13 @@ class Similarity:
         sets = self._hashed_sets(texts)
         sketches = [hashes[: self.sketch_size] for hashes in sets]
         digests = [xxhash.xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets]
+        parities = [_parity(sketch, self.parity_words) for sketch in sketches]
         fields = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "set_digest": pa.array(digests, pa.binary()),
             "sketch": pa.array(sketches, pa.list_(pa.int64())),
             "least_common": pa.array((least_common(self, len(one)) for one in sets), pa.int32()),
-            "parity": pa.array(map(self._parity, sketches), pa.list_(pa.int64())),
+            "parity": pa.array(parities, pa.list_(pa.int64())),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -80,7 +92,7 @@ class Similarity:
         return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
 
     def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's distinct shingle hashes in ascending order. A word is hashed once per slice."""
+        """Each text's distinct shingle hashes, ascending. A word is hashed once per slice."""
         split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
         coded = split.flatten().dictionary_encode()
         spellings = coded.dictionary.cast(pa.binary()).to_pylist()
@@ -103,18 +115,14 @@ class Similarity:
         ordered = np.sort(hashes.view(np.int64))
         return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
-    def _parity(self, sketch: np.ndarray) -> np.ndarray:
-        bits = 64 * self.parity_words
-        return np.packbits(np.bincount(sketch % bits, minlength=bits) & 1).view(np.int64)
-
 
 @lru_cache(maxsize=1 << 16)
 def least_common(similarity: Similarity, n_shingles: int) -> int:
     """How many values of their union's sketch a set of this size shares with any near copy.
 
     The union's sketch is a uniform sample of the union, so the number of its values that only one
-    set has is hypergeometric. The bound is that distribution's `miss_chance` quantile for the largest
-    union that a near copy allows. It is certain where the sketch holds the whole union.
+    set has is hypergeometric. The bound is that distribution's `miss_chance` quantile for the
+    largest union that a near copy allows. It is certain where the sketch holds the whole union.
     """
     ratio, size = similarity.ratio, similarity.sketch_size
     certain, union = math.ceil(ratio * n_shingles), math.floor(n_shingles / ratio)
@@ -129,5 +137,11 @@ def least_common(similarity: Similarity, n_shingles: int) -> int:
     return max(min(common, certain), 1)
 
 
+def _parity(hashes: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of `words` 64-bit words in which each of `hashes` has flipped one bit."""
+    bits = 64 * words
+    return np.packbits(np.bincount(hashes % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _log_choose(total: int, chosen: int) -> float:
     return math.lgamma(total + 1) - math.lgamma(chosen + 1) - math.lgamma(total - chosen + 1)

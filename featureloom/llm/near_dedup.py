@@ -3,20 +3,23 @@
 1. Documents with equal shingle sets become one node, so copies are never compared.
 2. Inverted lists map retained hash values to nodes. Near copies share so many values that they
    share one of their rarest, so only those are listed and common phrases make no long lists.
-3. Each list's members are compared with its most central one, the anchor. That joins a group of near
-   copies with a number of comparisons that grows with its size, not with its square.
-4. Members that did not end up with their anchor are compared with the rest of the list, so no link
-   that could change a component is skipped.
+3. Each list's members are compared with its most central one, the anchor. That joins a group of
+   near copies with a number of comparisons that grows with its size, not with its square.
+4. So that no link is skipped that could change a component, two kinds of pairs are still screened:
+   a node that came close to an anchor but missed it against that anchor's other neighbours, and
+   members of one list that are neighbours of different anchors.
 
 A comparison goes from cheap to exact: set sizes and parity bitmaps within the join, the estimate
 from the union's sketch, and the Jaccard similarity of the full sets. Only texts with a candidate
 partner are shuffled.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.llm.bottom_k import SKETCH_TYPE, Similarity
+from featureloom.llm.bottom_k import COMPARISON_TYPE, SKETCH_TYPE, Similarity
 from featureloom.llm.documents import document_key, join_by_key, join_narrow, text_or_empty
 from featureloom.llm.workers import per_row, per_slice
 from featureloom.operators.components import component_roots
@@ -66,19 +69,24 @@ def _inverted_lists(nodes: DataFrame, sketched: DataFrame) -> DataFrame:
     """Each `value` with the nodes that have it among their rarest, each described as a `member`.
 
     Of `least_common` shared values, the rarest has at least that rank from the commonest in both
-    sketches. A value of a single node is no overlap and is not listed.
+    sketches. A value of a single node is no overlap and is not listed. Edits bring rare values, so
+    the node with the fewest of them is the most central of its copies.
     """
-    postings = _with_frequency(nodes.select("node", "least_common", F.explode("sketch").alias("value")))
+    postings = nodes.select("node", "least_common", F.explode("sketch").alias("value"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("frequency"), "value")
     whole_sketch = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = postings.select(
+    ranked = _with_frequency(postings).select(
         "node",
         "value",
         (F.row_number().over(commonest_first) >= F.col("least_common")).alias("is_rare"),
-        F.sum("frequency").over(whole_sketch).alias("centrality"),
+        F.sum(1 - 1 / F.col("frequency")).over(whole_sketch).alias("commonness"),
+    )
+    described = sketched.select(
+        "node", F.size("sketch").alias("n_values"), "n_shingles", "least_common", "parity"
     )
-    member = F.struct("centrality", "node", "n_shingles", "least_common", "parity")
-    return staged(ranked.where("is_rare").join(sketched, "node").select("value", member.alias("member")))
+    centrality = (F.col("commonness") / F.col("n_values")).alias("centrality")
+    member = F.struct(centrality, "node", "n_shingles", "least_common", "parity").alias("member")
+    return staged(ranked.where("is_rare").join(described, "node").select("value", member))
 
 
 def _with_frequency(postings: DataFrame) -> DataFrame:
@@ -110,9 +118,22 @@ class _LinkSearch:
     def links_within(self, lists: DataFrame) -> DataFrame:
         """Verified pairs of nodes, `one` and `other`."""
         hot = hot_keys(lists, ["value"])
-        anchors = lists.groupBy("value").agg(F.max("member").alias("anchor"), F.count("*").alias("n"))
-        anchored = staged(
-            sharded_join(lists, anchors.where("n > 1"), ["value"], "inner", hot)
+        anchored = self._with_anchors(lists, hot)
+        to_anchors = self._compared(anchored.where("may_link").select("one", "other", "centrality"))
+        # A node is the neighbour of the most central anchor that it was compared with.
+        closest = F.max(F.struct("centrality", "other", "is_link", "n_shingles", "difference"))
+        neighbours = to_anchors.groupBy("one").agg(closest.alias("closest"))
+        neighbours = staged(neighbours.select("one", "closest.*"))
+        remaining = self._among(neighbours).union(self._across(neighbours, anchored, hot))
+        compared = to_anchors.drop("centrality").unionByName(self._compared(remaining))
+        return compared.where("is_link").select("one", "other")
+
+    def _with_anchors(self, lists: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+        """Every list `member` but the anchor, with their nodes as `one` and `other`."""
+        anchor, size = F.max("member").alias("anchor"), F.count("*").alias("size")
+        anchors = lists.groupBy("value").agg(anchor, size).where("size > 1")
+        return staged(
+            sharded_join(lists, anchors, ["value"], "inner", hot)
             .where(F.col("member.node") != F.col("anchor.node"))
             .select(
                 "value",
@@ -123,20 +144,44 @@ class _LinkSearch:
                 self._may_link(F.col("member"), F.col("anchor")).alias("may_link"),
             )
         )
-        to_anchors = self._verified(anchored.where("may_link").select("one", "other", "centrality"))
 
-        members = _with_groups(anchored, to_anchors)
-        strays = members.where("is_stray").select(
-            "value", F.col("member").alias("stray"), F.col("group").alias("stray_group")
+    def _among(self, neighbours: DataFrame) -> DataFrame:
+        """Candidates with the same anchor, of which at least one is not linked to it."""
+        missed = neighbours.where("NOT is_link").select(
+            "other", F.struct("one", "n_shingles", "difference").alias("missed")
+        )
+        flips = F.zip_with("difference", "missed.difference", _differing_bits)
+        least_unshared = F.aggregate(flips, F.lit(0).cast("long"), lambda total, n: total + n)
+        sizes = F.col("n_shingles") + F.col("missed.n_shingles")
+        room = (1 - self.similarity.ratio) / (1 + self.similarity.ratio)
+        ends = F.col("one"), F.col("missed.one")
+        return (
+            lookup_join(neighbours, missed, ["other"], "inner")
+            .where(F.col("is_link") | (ends[0] < ends[1]))
+            .where(least_unshared * room.denominator <= sizes * room.numerator)
+            .select(*_in_order(*ends))
+        )
+
+    def _across(
+        self, neighbours: DataFrame, anchored: DataFrame, hot: Mapping[int, int]
+    ) -> DataFrame:
+        """Candidates of one list that are not neighbours of the same anchor."""
+        homes = neighbours.select("one", "other")
+        rows = join_narrow(anchored, homes.toDF("other", "anchor_home"), "other", "left")
+        home = F.coalesce("home", "one")
+        is_stray = home != F.coalesce("anchor_home", "other")
+        members = join_narrow(rows, homes.toDF("one", "home"), "one", "left").select(
+            "value", "member", home.alias("home"), is_stray.alias("is_stray")
         )
+        strays = members.where("is_stray").drop("is_stray").toDF("value", "stray", "stray_home")
         ends = F.col("member.node"), F.col("stray.node")
-        remaining = sharded_join(members, strays, ["value"], "inner", hot).where(
-            (F.col("group") != F.col("stray_group"))
-            & (~F.col("is_stray") | (ends[0] < ends[1]))
-            & self._may_link(F.col("member"), F.col("stray"))
+        return (
+            sharded_join(members, strays, ["value"], "inner", hot)
+            .where(F.col("home") != F.col("stray_home"))
+            .where(~F.col("is_stray") | (ends[0] < ends[1]))
+            .where(self._may_link(F.col("member"), F.col("stray")))
+            .select(*_in_order(*ends))
         )
-        pairs = remaining.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
-        return to_anchors.select("one", "other").unionByName(self._verified(pairs))
 
     def _may_link(self, one: Column, other: Column) -> Column:
         """Whether the sizes and parity bitmaps of two list members leave room for a link."""
@@ -145,17 +190,17 @@ class _LinkSearch:
         common = F.greatest(one["least_common"], other["least_common"])
         unshared = F.least(sizes[0], size) + F.least(sizes[1], size) - 2 * common
         flipped = sum(
-            F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word]))
+            _differing_bits(one["parity"][word], other["parity"][word])
             for word in range(self.similarity.parity_words)
         )
         sizes_fit = F.least(*sizes) * ratio.denominator >= F.greatest(*sizes) * ratio.numerator
         return sizes_fit & (flipped <= unshared)
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        """The distinct `candidates` that pass the sketch estimate and then the exact comparison."""
+    def _compared(self, candidates: DataFrame) -> DataFrame:
+        """The distinct `candidates` that pass the sketch estimate, with their exact comparison."""
         pairs = staged(candidates.distinct())
         if pairs.isEmpty():
-            return pairs
+            return pairs.select("*", F.inline(F.array().cast(f"array<{COMPARISON_TYPE}>")))
         ends = pairs.select(F.explode(F.array("one", "other")).alias("node"))
         details, hot = self._details(ends), hot_keys(ends, ["node"])
 
@@ -168,8 +213,8 @@ class _LinkSearch:
         sketches = with_detail(pairs, F.struct("sketch", "least_common"), "summary")
         likely = sketches.where(self._estimate_allows(F.col("one_summary"), F.col("other_summary")))
         texts = with_detail(likely.select(pairs.columns), F.col("text"), "text")
-        is_link = per_row(self.similarity.links, "boolean")("one_text", "other_text")
-        return staged(texts.where(is_link).select(pairs.columns))
+        outcome = per_row(self.similarity.compare, COMPARISON_TYPE)("one_text", "other_text")
+        return staged(texts.withColumn("outcome", outcome).select(*pairs.columns, "outcome.*"))
 
     def _details(self, nodes: DataFrame) -> DataFrame:
         """The sketch and the text of each distinct one of `nodes`."""
@@ -180,27 +225,19 @@ class _LinkSearch:
         return staged(wanted.drop("doc_key").join(once_each, "node"))
 
     def _estimate_allows(self, one: Column, other: Column) -> Column:
-        """Whether enough of the union's sketch lies in both sketches. That share estimates Jaccard."""
+        """Whether enough of the union's sketch is in both: that share estimates the similarity."""
         union = F.sort_array(F.array_union(one["sketch"], other["sketch"]))
         union_sketch = F.slice(union, 1, self.similarity.sketch_size)
         in_both = F.array_intersect(F.array_intersect(one["sketch"], other["sketch"]), union_sketch)
         return F.size(in_both) >= F.greatest(one["least_common"], other["least_common"])
 
 
-def _with_groups(anchored: DataFrame, to_anchors: DataFrame) -> DataFrame:
-    """Each list member's `group`, and `is_stray` if that is not its anchor's.
+def _differing_bits(one: Column, other: Column) -> Column:
+    return F.bit_count(one.bitwiseXOR(other))
 
-    A node's group is the most central anchor that it is linked to, or else the node itself. Nodes of
-    one group are connected already.
-    """
-    most_central = F.max(F.struct("centrality", "other"))["other"]
-    groups = staged(to_anchors.groupBy("one").agg(most_central.alias("group")))
-    rows = join_narrow(anchored, groups.toDF("other", "anchor_group"), "other", "left")
-    group = F.coalesce("group", "one")
-    is_stray = group != F.coalesce("anchor_group", "other")
-    return join_narrow(rows, groups, "one", "left").select(
-        "value", "member", group.alias("group"), is_stray.alias("is_stray")
-    )
+
+def _in_order(one: Column, other: Column) -> tuple[Column, Column]:
+    return F.least(one, other).alias("one"), F.greatest(one, other).alias("other")
 
 
 def _keepers(sets: DataFrame, roots: DataFrame) -> DataFrame:
