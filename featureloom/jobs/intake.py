@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from featureloom.jobs.store import FeatureStore, Report
 from featureloom.operators import export_objects, payloads
+from featureloom.operators.running import Sweep
+from featureloom.operators.skew import lookup_join
+from featureloom.sources import csv_exports
 from featureloom.sources.scratch import staged
 
 
@@ -22,6 +25,23 @@ def read_delivered_exports(
     return export_objects.only_records(lines), report
 
 
+def read_delivered_files(
+    store: FeatureStore, folder: str, now: datetime, view: str | None = None
+) -> tuple[DataFrame, Report]:
+    """Like `read_delivered_exports`, for the files below `folder`, which may be of any size."""
+    day, served, name = store.business_day(now), store.spec.view(view), ["object_name"]
+    unnumbered = staged(csv_exports.read_object_lines(store.spark, folder))
+    numbered = staged(Sweep(name, ["place"]).with_row_number(unnumbered, "line_no"))
+    headers = numbered.where("line_no = 1").selectExpr("object_name", "line AS content")
+    objects = csv_exports.list_objects(store.spark, folder).join(headers, name, "left")
+    described = staged(export_objects.describe_objects(served, objects.fillna({"content": ""})))
+    of_exports = lookup_join(numbered, export_objects.only_exports(described), name, "inner")
+    lines = staged(export_objects.check_numbered_lines(served, of_exports, finite=False))
+    rejected = export_objects.rejections(described, lines)
+    report = store.report(served.name, "quarantined_exports", day, rejected)
+    return export_objects.only_records(lines), report
+
+
 def read_replies(
     store: FeatureStore, responses: DataFrame, now: datetime, view: str | None = None
 ) -> tuple[DataFrame, Report]:

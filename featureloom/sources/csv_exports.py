@@ -8,15 +8,19 @@ import re
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError
 from featureloom.partitioning import sorted_evenly
-from featureloom.plans.schema import Table
+from featureloom.plans.schema import Field, Table
 from featureloom.sources import files
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Told of CRLF, Spark's reader would rewrite it inside a field too. So records end at the line feed,
+# the carriage return goes as trailing white space, and fields that end in any are quoted.
+_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreTrailingWhiteSpace": True}
+_LINE_END = "\r\n"
+_ROW_IDS_PER_PARTITION = 2**33
 
 
 def export_name(name: str, day: date) -> str:
@@ -25,15 +29,18 @@ def export_name(name: str, day: date) -> str:
 
 
 def write_export(rows: DataFrame, path: str, table: Table, order: Sequence[str]) -> None:
-    """Write the columns of `table` to `path`, sorted by `order`, in place of what was there."""
-    sorted_evenly(rows, order).select(*table.columns).write.csv(
-        path,
-        mode="overwrite",
-        lineSep="\r\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+    """Write the columns of `table` to `path`, sorted by `order`, in place of what was there.
+
+    The lines are put together here because Spark's CSV writer rewrites line ends inside a field.
+    """
+    spark, header = rows.sparkSession, ",".join(table.columns) + _LINE_END
+    line = F.concat_ws(",", *map(_csv_field, table.fields))
+    opens_part = F.monotonically_increasing_id() % _ROW_IDS_PER_PARTITION == 0
+    lines = sorted_evenly(rows, order).select(F.concat_ws("", F.when(opens_part, header), line))
+    with files.replacing(spark, path) as folder:
+        lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep=_LINE_END)
+        if not files.size_of(spark, folder):
+            files.write_text(spark, files.join_path(folder, "part-header.csv"), header)
 
 
 def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -65,15 +72,35 @@ def newest_export(spark: SparkSession, folder: str, name: str) -> str:
     raise MissingTableError(f"{folder} holds no export of {name}")
 
 
-def read_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below `folder` as a row of delivered objects: its name, time and whole text.
+def read_object_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every `line` of every file below `folder`, with its `object_name` and a `place` to sort by.
 
-    `export_name` is the same name, or for a part of an export that of its folder.
+    A large file is read by many tasks.
     """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        F.col("_metadata.file_path").alias("object_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
+    )
+
+
+def list_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below `folder`. `export_name` is its name, or for a part that of its folder."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    name = F.col("_metadata.file_path")
     return found.select(
-        F.col("path").alias("object_name"),
-        F.regexp_replace("path", r"/part-[^/]+\z", "").alias("export_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        name.alias("object_name"),
+        F.regexp_replace(name, r"/part-[^/]+\z", "").alias("export_name"),
     )
+
+
+def _csv_field(field: Field) -> Column:
+    if field.type != "string":
+        is_time = field.type == "timestamp"
+        text = F.to_csv(F.struct(field.name)) if is_time else F.col(field.name).cast("string")
+        return F.coalesce(text, F.lit(""))
+    text = F.col(field.name)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.rlike(r'[",\r\n]|(\A|[\x00-\x20])\z')
+    return F.when(needs_quotes, quoted).otherwise(F.coalesce(text, F.lit("")))

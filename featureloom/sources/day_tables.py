@@ -7,7 +7,7 @@ entities skips nearly everything. Each table expects one writer at a time.
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError, RejectedRowsError
@@ -18,7 +18,7 @@ from featureloom.plans.schema import Field, Table
 from featureloom.plans.spec import LOG_DATE, EventLog
 from featureloom.session import cached
 from featureloom.sources import files
-from featureloom.sources.parquet import check_required, time_span
+from featureloom.sources.parquet import checked_count, checked_sizes, time_span
 
 
 class DayTable:
@@ -58,11 +58,13 @@ class DayTable:
         return self.read(day, day)
 
     def reload(self, rows: DataFrame) -> int:
-        """Make `rows` the whole contents, leaving no earlier day, and return their number."""
-        rows = self._conform(rows)
-        check_required(rows, self.table)
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
-        return self.read().count()
+        """Make `rows` the whole contents, leaving no earlier day, and return their number.
+
+        The new copy is written beside the old one and checked as stored before it takes over.
+        """
+        with files.replacing(self.spark, self.path) as folder:
+            self._writer(self._conform(rows)).parquet(folder)
+            return checked_count(self.spark.read.schema(self.table.ddl).parquet(folder), self.table)
 
     def append_unseen(self, rows: DataFrame) -> int:
         """Add the landed rows whose `record_id` is not stored yet, and return their number.
@@ -70,12 +72,11 @@ class DayTable:
         This also completes a write that was cut off halfway through its commit.
         """
         rows = self._conform(rows)
-        check_required(rows, self.table)
         if self.days():
             rows = rows.join(self._possible_copies(rows), RECORD_ID.name, "left_anti")
         with cached(rows) as rows:
-            added = rows.count()
-            self._write(rows, "append")
+            added = checked_count(rows, self.table)
+            self._writer(rows).parquet(self.path, "append")
         return added
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> int:
@@ -85,9 +86,9 @@ class DayTable:
         stay until every task has written its new ones. Repeating the call leaves one copy.
         """
         with cached(self._conform(rows)) as rows:
-            check_required(rows, self.table)
             sizes = self._count_by_day(rows, days)
-            self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite")
         # A dynamic overwrite passes over the days for which it has no rows.
         for day in sorted(set(days) - set(sizes)):
             self.clear_day(day)
@@ -114,17 +115,17 @@ class DayTable:
 
     def _count_by_day(self, rows: DataFrame, days: Collection[date]) -> dict[date, int]:
         day = F.col(self.day_column)
-        sizes = dict(rows.groupBy(F.when(day.isin(list(days)), day)).count().collect())
+        sizes = checked_sizes(rows, self.table, F.when(day.isin(list(days)), day))
         if None in sizes:
             raise RejectedRowsError(
                 f"{sizes[None]} rows for {self.table.name} are dated outside the days to replace"
             )
         return sizes
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         order = [self.day_column, *self.cluster_by]
         clustered = sorted_evenly(rows.select(*self.table.columns), order)
-        clustered.write.options(**options).parquet(self.path, mode, self.day_column)
+        return clustered.write.partitionBy(self.day_column)
 
     def _folder(self, day: date | str) -> str:
         return files.join_path(self.path, f"{self.day_column}={day}")

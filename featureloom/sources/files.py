@@ -1,10 +1,14 @@
 """Folders on any file system that Spark can read. No row passes through here."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+# Readers pass over folders whose names begin with an underscore.
+_INCOMING, _SUPERSEDED = "_incoming", "_superseded"
 
 
 def join_path(root: str, *parts: str) -> str:
@@ -32,6 +36,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join_path(folder, _COMMIT_MARKER))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Make the folder `path` unless it exists, and return its full URI."""
     file_system, location = _locate(spark, path)
@@ -48,6 +58,67 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return folder
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small, new file. It appears whole or not at all."""
+    draft = _beside(path, f"_{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    _move(spark, draft, path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new place beside the folder `path`, which takes over from it if the block succeeds.
+
+    Until then readers get the old contents, and a failure changes nothing for them. The old folder
+    is kept in `_superseded`, so that a bad replacement can be undone.
+    """
+    finish_replacing(spark, path)
+    attempt = uuid.uuid4().hex
+    workspace = _beside(path, f"{_INCOMING}-{attempt}")
+    incoming, (file_system, location) = join_path(workspace, "new"), _locate(spark, workspace)
+    try:
+        yield incoming
+    except Exception:
+        file_system.delete(location, True)
+        raise
+    if exists(spark, path):
+        _move(spark, path, join_path(_old_copies(path), attempt))
+    _move(spark, incoming, path)
+    file_system.delete(location, False)
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Complete a `replacing` that was cut off between its two moves, if there was one."""
+    for attempt in [] if exists(spark, path) else list_names(spark, _old_copies(path)):
+        if exists(spark, incoming := _beside(path, f"{_INCOMING}-{attempt}/new")):
+            _move(spark, incoming, path)
+
+
+def _old_copies(path: str) -> str:
+    return _beside(path, join_path(_SUPERSEDED, path.rstrip("/").rpartition("/")[2]))
+
+
+def _beside(path: str, name: str) -> str:
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    return parent + slash + name
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,8 +1,8 @@
-"""Plain Parquet reads and writes, and the check that precedes every write to a table."""
+"""Plain Parquet reads and writes, and the check that goes with every write to a table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError, RejectedRowsError
@@ -55,15 +55,25 @@ def write_and_reopen(rows: DataFrame, path: str, mode: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def check_required(rows: DataFrame, table: Table) -> None:
-    """Raise if a required column holds a null. Parquet itself enforces no such rule.
+def checked_sizes(rows: DataFrame, table: Table, by: Column) -> dict:
+    """The number of rows for each of the few values of `by`, after `checked_count`'s check."""
+    groups = rows.groupBy(by).agg(F.count("*"), *_null_counts(table)).collect()
+    _refuse_nulls(groups, table)
+    return {group[0]: group[1] for group in groups}
 
-    The check is a filter, so over Parquet input it is mostly answered from file statistics.
-    """
-    if not table.required:
-        return
-    offending = rows.where(" OR ".join(f"`{name}` IS NULL" for name in table.required))
-    if not offending.isEmpty():
-        counts = [F.count_if(F.isnull(name)).alias(name) for name in table.required]
-        nulls = offending.agg(*counts).first().asDict()
+
+def checked_count(rows: DataFrame, table: Table) -> int:
+    """The number of rows. Raises if a required column holds a null, which Parquet would allow."""
+    (totals,) = rows.agg(F.count("*"), *_null_counts(table)).collect()
+    _refuse_nulls([totals], table)
+    return totals[0]
+
+
+def _null_counts(table: Table) -> list[Column]:
+    return [F.count_if(F.isnull(name)).alias(f"_{name}") for name in table.required]
+
+
+def _refuse_nulls(groups: Sequence[Row], table: Table) -> None:
+    nulls = {name: sum(group[f"_{name}"] for group in groups) for name in table.required}
+    if any(nulls.values()):
         raise RejectedRowsError(f"nulls in required columns of {table.name}: {nulls}")

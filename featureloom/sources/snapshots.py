@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.errors import MissingTableError
 from featureloom.partitioning import sorted_evenly
-from featureloom.plans.schema import Table
+from featureloom.plans.schema import Field, Table
 from featureloom.sources import files
-from featureloom.sources.parquet import check_required, read_paths, write_and_reopen
+from featureloom.sources.parquet import checked_count, read_paths
 
 _VERSION_FOLDER = re.compile(r"v(\d{10})")
 
@@ -28,19 +28,32 @@ class SnapshotTable:
         self.table = table
         self.keys = keys
 
+    def current_version(self) -> int | None:
+        """The number of the newest complete version, if there is one."""
+        versions = reversed(self._versions())
+        return next((n for n in versions if files.is_complete(self.spark, self._folder(n))), None)
+
+    def next_version(self) -> int:
+        """The number that the next write will have."""
+        return max(self._versions(), default=0) + 1
+
     def current_folder(self) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        folders = map(self._folder, reversed(self._versions()))
-        return next((one for one in folders if files.is_complete(self.spark, one)), None)
+        version = self.current_version()
+        return self._folder(version) if version else None
+
+    def extended(self, *fields: Field) -> "SnapshotTable":
+        """The same table with columns that only some writers keep; null in other versions."""
+        return SnapshotTable(self.spark, self.path, self.table.extended(*fields), self.keys)
 
     def superseded_folders(self) -> list[str]:
         """The folders before the current one. They may be expired once their readers are done."""
         current = self.current_folder()
         return [one for one in map(self._folder, self._versions()) if current and one < current]
 
-    def read(self) -> DataFrame:
-        """The newest complete version. The DataFrame keeps reading it after later writes."""
-        folder = self.current_folder()
+    def read(self, version: int | None = None) -> DataFrame:
+        """A version, by default the newest complete one. Later writes do not change the result."""
+        folder = self._folder(version) if version else self.current_folder()
         if folder is None:
             raise MissingTableError(f"{self.table.name} has not been published to {self.path}")
         return read_paths(self.spark, [folder], self.table)
@@ -48,9 +61,9 @@ class SnapshotTable:
     def publish(self, rows: DataFrame) -> int:
         """Make `rows` the table's contents and return their number."""
         rows = self.table.conform(rows)
-        check_required(rows, self.table)
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        return write_and_reopen(sorted_evenly(rows, self.keys), folder, "errorifexists").count()
+        size = checked_count(rows, self.table)
+        sorted_evenly(rows, self.keys).write.parquet(self._folder(self.next_version()))
+        return size
 
     def _versions(self) -> list[int]:
         matches = map(_VERSION_FOLDER.fullmatch, files.list_names(self.spark, self.path))

@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from featureloom.errors import EmptyExportError, MissingTableError, SettingsError
 from featureloom.jobs import flows
 from featureloom.jobs.export import ExportSettings, check_newest_export, export_replies, export_view
-from featureloom.jobs.intake import read_delivered_exports
+from featureloom.jobs.intake import read_delivered_exports, read_delivered_files
+from featureloom.jobs.store import Outcome
 from featureloom.operators import export_objects
 from featureloom.plans.deliveries import EXPORT_FILES
 from featureloom.plans.listings import (
@@ -26,7 +27,16 @@ from featureloom.plans.listings import (
 )
 from featureloom.sources.csv_exports import read_export, write_export
 from featureloom.sources.scratch import scratch_folder
-from tests.support import DAY, NO_COALESCING, NOW, assert_same_rows, frame, settings, tuples
+from tests.support import (
+    DAY,
+    NO_COALESCING,
+    NOW,
+    assert_same_rows,
+    failing,
+    frame,
+    settings,
+    tuples,
+)
 
 HEADER = ",".join(ONLINE_STORE.columns)
 
@@ -75,6 +85,44 @@ def test_every_key_and_number_survives_an_export(spark, values):
     write_export(frame(spark, ONLINE_STORE, rows), path, ONLINE_STORE, ["property_id"])
     found = tuples(read_export(spark, path, ONLINE_STORE))
     assert sorted(map(repr, found)) == sorted(map(repr, rows))
+    written = Outcome("export", {}, details={"path": path})
+    assert sorted(first_fields(written)) == sorted(key for key, *_ in values)
+
+
+def test_a_failed_export_keeps_the_old_one(spark, store):
+    export = ExportSettings(store.root)
+    old = export_view(store, export, NOW, history_of(spark, ["e\nf"]))
+    broken = failing(frame(spark, ONLINE_STORE, [("new", 1)]), "rent")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_export(broken, old.details["path"], ONLINE_STORE, ["property_id"])
+    assert first_fields(old) == ["e\nf"]
+
+
+def test_an_export_without_records_still_has_its_header(spark, tmp_path):
+    write_export(ONLINE_STORE.empty(spark), str(tmp_path / "x"), ONLINE_STORE, ["property_id"])
+    written = Outcome("export", {}, details={"path": tmp_path / "x"})
+    assert "".join(parts(written)) == HEADER + "\r\n"
+
+
+def test_delivered_files_are_checked_in_splits_and_may_hold_nan(spark, store, tmp_path):
+    rows = [(DAY, None, f"p{n:03}", 1, 1, 1, math.nan, -math.inf) for n in range(100)]
+    export = ExportSettings(str(tmp_path / "out"))
+    for _ in range(2):
+        export_view(store, export, NOW, frame(spark, HISTORY, rows))
+    by_hand = [HEADER, *["a,,,,,,,"] * 200, "cut off", "z,,,,,,,"]
+    Path(export.path(LISTING_VIEW.name, date(2024, 1, 1))).write_text("\n".join(by_hand))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        records, report = read_delivered_files(store, export.destination, NOW)
+    assert records.count() == 301
+    assert tuples(report.rows, "line_no", "line") == [(202, "cut off")]
+
+
+def test_the_newest_export_is_taken_with_all_its_parts(spark):
+    old, new = (f"a/property_features_2024010{day}.csv" for day in "12")
+    rows = [(f"{name}/part-{n}", name, HEADER) for name in (old, new) for n in range(3)]
+    objects = frame(spark, "object_name string, export_name string, content string", rows)
+    described = export_objects.describe_objects(LISTING_VIEW, objects)
+    assert tuples(export_objects.newest_per_prefix(described), "export_name") == [(new,)] * 3
 
 
 def test_a_file_with_another_header_is_not_read(spark, tmp_path):

@@ -106,6 +106,14 @@ def test_a_reload_with_a_missing_required_value_keeps_the_old_log(spark, store):
     assert tuples(log.read(), "property_id") == [("kept",)]
 
 
+def test_a_reload_whose_write_fails_keeps_the_old_log(spark, store):
+    log = store.log("pv_log")
+    log.reload(frame(spark, PV_LOG, [("kept", None, at("2024-01-29"))]))
+    with pytest.raises(Exception, match="made-up failure"):
+        log.reload(failing(frame(spark, PV_LOG, [("new", "u", at("2024-01-29"))]), "user_id"))
+    assert tuples(log.read(), "property_id") == [("kept",)]
+
+
 def test_readers_keep_their_snapshot_and_never_see_an_unfinished_one(spark, store):
     online = store.online()
     online.publish(frame(spark, ONLINE_STORE, [("first", 1)]))
@@ -143,10 +151,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_caching_leaves_no_trace_in_the_session(spark):
-    setting = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = spark.conf.getAll
     with cached(spark.range(1)) as rows:
         assert (rows.count(), rows.is_cached) == (1, True)
-        assert spark.conf.get(setting) == "false"
+        assert spark.conf.getAll == before
     assert not rows.is_cached
 
 
