@@ -54,16 +54,20 @@ def ingest_events(store: FeatureStore, landed: DataFrame) -> Outcome:
 def merge_master(store: FeatureStore, landed: DataFrame, now: datetime) -> Outcome:
     """Publish a master in which each entity's newest valid landed record replaces its rows.
 
-    The newest is the one received last, then the one with the greater `record_id`. The report
+    The newest is the one received last, then the one with the greater `record_id`. The master keeps
+    both with each row, so a record that is delivered again never undoes a newer one. The report
     `changes` lists the entities that were updated or inserted. None is ever removed.
     """
     day, table, keys = store.business_day(now), store.spec.master, store.spec.keys
-    master = store.master.read()
+    stamped = store.master.extended(RECEIVED_AT.optional, RECORD_ID.optional)
+    master, stamp = stamped.read(), [RECEIVED_AT.name, RECORD_ID.name]
     values = [name for name in table.columns if name not in keys]
+    merged = master.dropna(subset=stamp).select(*keys, F.struct(*stamp).alias("_held"))
     with cached(check_records(meant_for(landed, [table]), [table])) as checked:
         set_aside = store.set_aside(rejected_records(checked))
-        precedence = [RECEIVED_AT.name, RECORD_ID.name, *values]
-        updates = greatest_per_key(valid_rows(checked, table), keys, precedence)
+        newest = greatest_per_key(valid_rows(checked, table), keys, [*stamp, *values])
+        is_current = F.isnull("_held") | (F.struct(*stamp) >= F.col("_held"))
+        updates = newest.join(merged, list(keys), "left").where(is_current)
         changes = store.report(table.name, "changes", day, key_changes(master, updates, keys))
-        size = store.master.publish(replace_keys(master, updates, keys))
+        size = stamped.publish(replace_keys(master, updates, keys))
     return Outcome("merge-master", {table.name: size, "quarantine": set_aside}, (changes,))

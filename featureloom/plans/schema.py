@@ -44,6 +44,11 @@ class Field:
     def __post_init__(self) -> None:
         require_plain_name(self.name)
 
+    @property
+    def optional(self) -> "Field":
+        """The same column, allowed to be null."""
+        return replace(self, required=False)
+
 
 @dataclass(frozen=True)
 class Table:

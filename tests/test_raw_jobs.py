@@ -77,6 +77,10 @@ def test_the_newest_valid_record_replaces_all_master_rows_of_its_id(spark, store
     assert changes == [{"a": "updated", "A": "inserted"}, {"a": "updated", "A": "updated"}]
     assert tuples(store.quarantine.read(), "record_id") == [(3,)]
 
+    redelivered = merge_master(store, frame(spark, LANDED_RECORDS, records[:2]), NOW)
+    assert redelivered.report("changes").count == 0
+    assert tuples(store.master.read().where("property_id = 'a'"), "rent") == [(20,)]
+
 
 def test_required_columns_are_listed_even_without_records(spark):
     report = required_column_violations(LANDED_RECORDS.empty(spark), LISTINGS.raw_tables)
