@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from featureloom.days import day_range, midnight
 from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.operators.features import Logs, backfilled_features, daily_features
+from featureloom.operators.point_in_time import with_added_features
 from featureloom.plans.schema import require_known
 from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME
+from featureloom.sources.scratch import staged
 
 
 def build_day(store: FeatureStore, now: datetime, raw: Logs | None = None) -> Outcome:
@@ -19,15 +21,15 @@ def build_day(store: FeatureStore, now: datetime, raw: Logs | None = None) -> Ou
     """
     day = store.business_day(now)
     master, logs = raw_tables(store, raw, day)
-    return _replace(store, "build", daily_features(store.spec, master, logs, day), [day])
+    return _replace(store, "build", daily_features(store.spec, master, logs, day), [day], logs)
 
 
 def backfill(store: FeatureStore, first: date, last: date, raw: Logs | None = None) -> Outcome:
     """Rebuild the days `first` to `last`, each only from the events before it."""
     days = day_range(first, last)
     master, logs = raw_tables(store, raw, first)
-    rows = backfilled_features(store.spec, master, logs, first, last)
-    return _replace(store, "backfill", rows, days)
+    rows = backfilled_features(store.spec, master, logs, days)
+    return _replace(store, "backfill", rows, days, logs)
 
 
 def fill_gaps(store: FeatureStore, first: date, last: date, raw: Logs | None = None) -> Outcome:
@@ -38,8 +40,8 @@ def fill_gaps(store: FeatureStore, first: date, last: date, raw: Logs | None = N
     if not gaps:
         return Outcome("fill-gaps", {}, details={"days": gaps})
     master, logs = raw_tables(store, raw, gaps[0])
-    rows = backfilled_features(store.spec, master, logs, gaps[0], gaps[-1])
-    return _replace(store, "fill-gaps", rows.where(F.col(EVENT_DATE).isin(gaps)), gaps)
+    rows = backfilled_features(store.spec, master, logs, gaps)
+    return _replace(store, "fill-gaps", rows, gaps, logs)
 
 
 def load_delivery(store: FeatureStore, delivery: DataFrame, now: datetime) -> Outcome:
@@ -69,8 +71,21 @@ def raw_tables(store: FeatureStore, raw: Logs | None, day: date) -> tuple[DataFr
     return raw[spec.master.name], {log.name: raw[log.name] for log in spec.logs}
 
 
-def _replace(store: FeatureStore, job: str, rows: DataFrame, days: list[date]) -> Outcome:
-    written = {store.spec.history.name: store.history.replace_days(rows, days)}
+def write_days(
+    store: FeatureStore, rows: DataFrame, days: list[date], logs: Logs | None = None
+) -> int:
+    """Replace `days` of the history, with rolled-out features from `logs` or the store's own."""
+    added = store.spec.added
+    if added:
+        logs = logs or {feature.log: store.log(feature.log).read() for feature in added}
+        rows = with_added_features(store.spec, staged(rows), logs, added)
+    return store.history.replace_days(rows, days)
+
+
+def _replace(
+    store: FeatureStore, job: str, rows: DataFrame, days: list[date], logs: Logs | None = None
+) -> Outcome:
+    written = {store.spec.history.name: write_days(store, rows, days, logs)}
     return Outcome(job, written, details={"days": days})
 
 

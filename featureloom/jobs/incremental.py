@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import MissingTableError
-from featureloom.jobs.build import raw_tables
+from featureloom.jobs.build import raw_tables, write_days
 from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.operators.features import (
     Logs,
@@ -100,4 +100,4 @@ def _build(store: FeatureStore, master: DataFrame, day: date) -> int:
     spec = store.spec
     in_window = _state(store).read(last=day).where(F.col(LOG_DATE) >= spec.window_start(day))
     rows = features_from_counts(spec, master, sum_counts(spec, in_window), day)
-    return store.history.replace_days(rows, [day])
+    return write_days(store, rows, [day])

@@ -19,6 +19,7 @@ from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import LISTINGS
 from featureloom.plans.spec import EVENT_DATE, LOG_DATE
 from featureloom.sources.scratch import staged
+from featureloom.sources.scratch import staged
 
 WARD = ["city", "ward"]
 
@@ -90,9 +91,9 @@ def rent_within_ward(master: DataFrame) -> DataFrame:
     )
     peers = priced.dropna(subset=[*WARD, "rent_per_m2"])
     prices = peers.groupBy(*WARD, price).count()
-    counted = Sweep(WARD, [price], sized_by=peers).with_sums(prices, {"_up_to": "count"})
-    sizes = peers.groupBy(*WARD).agg(F.count("*").alias("_peers"))
-    ranked = lookup_join(counted, sizes, WARD, "inner", sized_by=peers)
+    counted = staged(Sweep(WARD, [price], sized_by=peers).with_sums(prices, {"_up_to": "count"}))
+    sizes = counted.groupBy(*WARD).agg(F.max("_up_to").alias("_peers"))
+    ranked = lookup_join(counted, sizes, WARD, "inner")
 
     cheaper, half = F.col("_up_to") - F.col("count"), F.col("_peers") / 2
     # One price spans the middle of a ward, or two meet exactly at it.
@@ -100,13 +101,9 @@ def rent_within_ward(master: DataFrame) -> DataFrame:
     wards = middle.groupBy(*WARD).agg(
         F.avg(price).alias("ward_median"), F.max("_peers").alias("_peers")
     )
-    rows = lookup_join(
-        priced, counted.select(*WARD, price, cheaper.alias("_cheaper")), [*WARD, "rent_per_m2"]
-    )
-    return lookup_join(rows, wards, WARD, sized_by=master).select(
-        *priced.columns,
-        F.when(price.isNotNull(), F.col("ward_median")).alias("ward_median"),
-        (F.col("_cheaper") / F.col("_peers")).alias("cheaper_share"),
+    by_price = lookup_join(counted, staged(wards), WARD, "inner")
+    return lookup_join(priced, by_price, [*WARD, "rent_per_m2"]).select(
+        *priced.columns, "ward_median", (cheaper / F.col("_peers")).alias("cheaper_share")
     )
 
 

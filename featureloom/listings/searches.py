@@ -6,26 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.functions.numbers import finite
+from featureloom.functions.records import evaluated_once
 from featureloom.functions.text import normalize_text
 from featureloom.operators.features import within
 from featureloom.operators.running import Sweep
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import LISTINGS
+from featureloom.sources.scratch import staged_if_large
 
 
 def phrase_demand(impressions: DataFrame, day: date) -> DataFrame:
-    """Impressions, searches, listings and mean rank per phrase, however it was typed."""
-    rank = F.col("rank")
+    """Impressions, searches, listings and mean rank per phrase, however it was typed.
+
+    Impressions are first reduced to each typed text's searches and listings, and the costly
+    normalisation runs once per distinct text.
+    """
+    shown = within(impressions, LISTINGS.window_start(day))
+    rank = F.when(F.col("rank") >= 0, F.col("rank"))
+    sets = [["query", "search_id"], ["query", "property_id"]]
+    typed = shown.groupingSets(sets, "query", "search_id", "property_id").agg(
+        F.grouping("search_id").alias("counts_once"),
+        F.count("*").alias("shown"),
+        F.count(rank).alias("ranked"),
+        F.sum(rank.cast("double")).alias("rank_sum"),
+    )
+    typed = staged_if_large(typed)
+    phrase = evaluated_once(normalize_text(F.col("query"))).alias("phrase")
+    phrases = typed.select("query").distinct().select("query", phrase).where("phrase <> ''")
     return (
-        within(impressions, LISTINGS.window_start(day))
-        .select(normalize_text(F.col("query")).alias("phrase"), "search_id", "property_id", rank)
-        .where("phrase <> ''")
+        lookup_join(typed, phrases, ["query"], "inner")
         .groupBy("phrase")
         .agg(
-            F.count("*").alias("impression_count"),
+            F.sum(F.col("shown") * F.col("counts_once")).alias("impression_count"),
             F.count_distinct("search_id").alias("searches"),
             F.count_distinct("property_id").alias("listings"),
-            F.avg(F.when(rank >= 0, rank)).alias("mean_rank"),
+            F.try_divide(F.sum("rank_sum"), F.sum("ranked")).alias("mean_rank"),
         )
     )
 

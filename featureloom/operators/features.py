@@ -139,23 +139,29 @@ def days_reached(spec: FeatureSpec, log_date: Column, first: Column | date, last
 
 
 def backfilled_features(
-    spec: FeatureSpec, master: DataFrame, logs: Logs, first: date, last: date
+    spec: FeatureSpec, master: DataFrame, logs: Logs, days: Sequence[date]
 ) -> DataFrame:
-    """History rows for the days `first` to `last`, each from the events before its 00:00 UTC.
+    """History rows for `days`, each from the events before its 00:00 UTC.
 
-    The logs are read once. Their daily counts are brought together by entity before they are copied
-    to the days that they reach, so the copies are summed without being shuffled. The master keeps
-    no history, so every day gets the current attributes.
+    The logs are read once, and only within those days' windows. An entity's daily counts join the
+    master as one list, and rows are multiplied by the days only after the last shuffle. The master
+    keeps no history, so every day gets the current attributes.
     """
-    daily = counts_by_log_date(spec, logs, spec.window_start(first), until=last)
-    reached = daily.repartition(*spec.keys).withColumn(
-        EVENT_DATE, days_reached(spec, F.col(LOG_DATE), first, last)
-    )
-    every_day = F.explode(dates_between(F.lit(first), F.lit(last))).alias(EVENT_DATE)
-    rows = lookup_join(
-        master.select(*spec.keys, *spec.attributes, every_day),
-        sum_counts(spec, reached, EVENT_DATE),
-        [EVENT_DATE, *spec.keys],
+    events = union_all([tallies(spec, logs, first, until) for first, until in _windows(spec, days)])
+    daily = sum_counts(spec, events, utc_date(EVENT_TIME).alias(LOG_DATE))
+    dated_counts = F.collect_list(F.struct(LOG_DATE, *spec.count_names)).alias("_daily")
+    lists = daily.groupBy(*spec.keys).agg(dated_counts)
+    first, last = F.date_sub(EVENT_DATE, spec.lookback_days), F.date_sub(EVENT_DATE, 1)
+
+    def total(name: str) -> Column:
+        nothing, counts = F.lit(None).cast("long"), F.col("_inside")[name]
+        return F.aggregate(counts, nothing, lambda so_far, n: F.coalesce(so_far + n, so_far, n))
+
+    rows = (
+        lookup_join(master.select(*spec.keys, *spec.attributes), lists, spec.keys)
+        .withColumn(EVENT_DATE, F.explode(F.lit(list(days))))
+        .withColumn("_inside", F.filter("_daily", lambda one: one[LOG_DATE].between(first, last)))
+        .withColumns({name: total(name) for name in spec.count_names})
     )
     return _as_history(spec, rows)
 
@@ -182,6 +188,17 @@ def features_by_lookback(
     return derive(spec, rows.select(*entities.columns, "lookback_days", "_counts.*"))
 
 
+def _windows(spec: FeatureSpec, days: Sequence[date]) -> list[list[date]]:
+    """The start and the end of the closed windows of `days`, merged where they touch."""
+    windows: list[list[date]] = []
+    for day in sorted(days):
+        if windows and spec.window_start(day) <= windows[-1][1]:
+            windows[-1][1] = day
+        else:
+            windows.append([spec.window_start(day), day])
+    return windows
+
+
 def _tally(count: Count) -> Column:
     matches = F.when(F.expr(count.where), 1).otherwise(0)
     return F.when(F.expr(count.among), matches).alias(count.name)
@@ -189,4 +206,4 @@ def _tally(count: Count) -> Column:
 
 def _as_history(spec: FeatureSpec, rows: DataFrame) -> DataFrame:
     stamped = derive(spec, rows).withColumn(FEATURE_TIME, utc_midnight(EVENT_DATE))
-    return spec.history.conform(stamped)
+    return spec.built.conform(stamped)

@@ -1,19 +1,26 @@
 """What was known about an entity at a given moment, for training without future leakage.
 
-Both operators merge the moments with the facts into one timeline per entity and sweep it once. The
+The operators merge the moments with the facts into one timeline per entity and sweep it once. The
 work grows with the sum of the two inputs, where a range join would grow with their product.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from featureloom.functions.dates import days_before
+from featureloom.functions.dates import DAY_SECONDS, days_before, time_slot, utc_date, utc_midnight
 from featureloom.functions.records import fields_of
+from featureloom.operators.features import Logs, union_all
+from featureloom.operators.membership import HashFilter
 from featureloom.operators.running import Sweep
 from featureloom.operators.skew import lookup_join
-from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME, FeatureView
+from featureloom.plans.spec import EVENT_DATE, FEATURE_TIME, DistinctCount, FeatureSpec, FeatureView
+from featureloom.sources.parquet import time_span
+from featureloom.sources.scratch import staged_if_large
+
+# The lengths in seconds, longest first, of the slots in which events may be counted together.
+_SLOTS = (7 * DAY_SECONDS, 600)
 
 
 def join_as_of(
@@ -49,27 +56,81 @@ def with_trailing_counts(
     """Add, for each `name: table` of `events`, the entity's number of rows before each moment.
 
     The window starts `days` times 24 hours before the moment and excludes the moment itself. Its
-    count is the running total at its end minus the running total at its start.
+    count is the running total at its end minus the running total at its start. Events are counted
+    per slot of time before the shuffle, and keep their own time only in slots that hold a bound.
     """
     time = F.col(time_column)
     start = F.struct(days_before(time, days).alias("_at"), F.lit(-1).alias("_sign"))
     end = F.struct(time.alias("_at"), F.lit(1).alias("_sign"))
-    timeline = (
-        moments.select(*keys, time)
-        .distinct()
-        .select("*", F.lit(False).alias("_is_event"), F.inline(F.array(start, end)))
-    )
-    for name, rows in events.items():
-        marks = rows.select(
-            *keys, time.alias("_at"), F.lit(True).alias("_is_event"), F.lit(1).alias(f"_{name}")
-        )
-        timeline = timeline.unionByName(marks, allowMissingColumns=True)
-
+    bounds = moments.select(*keys, time).distinct().select("*", F.inline(F.array(start, end)))
+    place = *keys, time.alias("_at")
+    marks = union_all([rows.select(*place, F.lit(1).alias(name)) for name, rows in events.items()])
+    tallied = _coarsened(marks, bounds, keys).groupBy(*keys, "_at")
+    changes = tallied.agg(*(F.sum(name).alias(f"_{name}") for name in events))
     counts = (
-        Sweep(keys, ["_at", "_is_event"])
-        .with_sums(timeline, {name: f"_{name}" for name in events})
-        .where("NOT _is_event")
+        _totals_before(bounds, changes, keys, list(events))
         .groupBy(*keys, time)
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in events))
     )
     return lookup_join(moments, counts, [*keys, time_column]).select(*moments.columns, *events)
+
+
+def with_added_features(
+    spec: FeatureSpec, rows: DataFrame, logs: Logs, features: Sequence[DistinctCount]
+) -> DataFrame:
+    """Set `features` on history rows, as of `feature_timestamp` or else the day's 00:00 UTC.
+
+    A value counts from just after an event that has it until the window has passed that event.
+    These stretches are merged per entity and value, so the count is the number that are open.
+    """
+    keys = spec.keys
+    timed = rows.withColumn("_at", F.coalesce(FEATURE_TIME, utc_midnight(EVENT_DATE)))
+    moments = timed.select(*keys, "_at").distinct()
+    earliest, latest = time_span(timed, "_at")
+    for feature in features:
+        log = spec.log(feature.log)
+        events = logs[log.name].select(*log.keys, feature.column, log.time_column)
+        events = events.toDF(*keys, "_value", "_at").where(F.col("_value").cast("string") != "")
+        in_reach = events.where(F.col("_at").between(days_before(earliest, feature.days), latest))
+        changes = _stretch_ends(in_reach, keys, feature.days).toDF(*keys, "_at", f"_{feature.name}")
+        counts = _totals_before(moments, changes, keys, [feature.name])
+        timed = lookup_join(timed.drop(feature.name), counts, [*keys, "_at"])
+    return timed.drop("_at")
+
+
+def _coarsened(marks: DataFrame, bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`marks` moved to the start of the longest slot in which their entity has no bound."""
+
+    def slot_hash(seconds: int) -> Column:
+        return F.xxhash64(*keys, F.lit(seconds), time_slot("_at", seconds))
+
+    with_bound = HashFilter(bounds.select(F.explode(F.array(*map(slot_hash, _SLOTS)))))
+    starts = []
+    for seconds in _SLOTS:
+        marks = with_bound.mark(marks, slot_hash(seconds), f"_split_{seconds}")
+        start = F.timestamp_seconds(time_slot("_at", seconds) * seconds)
+        starts.append(F.when(~F.col(f"_split_{seconds}"), start))
+    return marks.withColumn("_at", F.coalesce(*starts, "_at"))
+
+
+def _stretch_ends(events: DataFrame, keys: Sequence[str], days: int) -> DataFrame:
+    """The times after which a value begins (+1) and ceases (-1) to count for its entity.
+
+    A value's events are first reduced to one span per date, so the calendar bounds its window.
+    """
+    spans = events.groupBy(*keys, "_value", utc_date("_at")).agg(
+        F.min("_at").alias("_from"), days_before(F.max("_at"), -days).alias("_until")
+    )
+    covered_until = F.lag("_until").over(Window.partitionBy(*keys, "_value").orderBy("_from"))
+    disjoint = spans.withColumn("_from", F.greatest("_from", covered_until))
+    return disjoint.select(*keys, F.stack(F.lit(2), "_from", F.lit(1), "_until", F.lit(-1)))
+
+
+def _totals_before(
+    moments: DataFrame, changes: DataFrame, keys: Sequence[str], names: Sequence[str]
+) -> DataFrame:
+    """Add each of `names`: the sum of `_<name>` over the entity's `changes` before `_at`."""
+    timeline = union_all([moments, changes.withColumn("_is_change", F.lit(True))])
+    sums = {name: f"_{name}" for name in names}
+    swept = Sweep(keys, ["_at", "_is_change"]).with_sums(staged_if_large(timeline), sums)
+    return swept.where(F.isnull("_is_change")).select(*moments.columns, *names)

@@ -73,6 +73,21 @@ class Score:
     description: str = ""
 
 
+@dataclass(frozen=True)
+class DistinctCount:
+    """How many distinct, non-empty values a log's `column` has in `days` before a feature time."""
+
+    name: str
+    log: str
+    column: str
+    days: int
+    description: str = ""
+
+    @property
+    def field(self) -> Field:
+        return Field(self.name, "bigint", description=self.description)
+
+
 @dataclass(frozen=True)
 class FeatureView:
     """A registered, described group of features: what is served online and exported."""
@@ -110,7 +125,8 @@ class FeatureSpec:
     """Everything that defines the daily features of one kind of entity.
 
     `attributes` are master columns that are copied into the history as they are. `views` maps each
-    view's name to its features. `zone` decides which business day a run belongs to.
+    view's name to its features. `zone` decides which business day a run belongs to. `added` are the
+    features that were rolled out later; they are filled in whenever a day is written.
     """
 
     name: str
@@ -123,6 +139,7 @@ class FeatureSpec:
     scores: tuple[Score, ...] = ()
     views: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     zone: str = "UTC"
+    added: tuple[DistinctCount, ...] = ()
 
     def __post_init__(self) -> None:
         self._check_window()
@@ -157,6 +174,11 @@ class FeatureSpec:
     @property
     def history(self) -> Table:
         """The schema of the feature history, meant to hold one row per day and entity."""
+        return self.built.extended(*(feature.field for feature in self.added))
+
+    @property
+    def built(self) -> Table:
+        """The columns of the history that a build or a load provides."""
         return Table(
             f"{self.name}_daily",
             (
@@ -190,12 +212,19 @@ class FeatureSpec:
         fields = self.history.pick([*self.keys, *self.views[name]])
         return FeatureView(Table(name, fields), self.keys)
 
+    def with_feature(self, feature: DistinctCount) -> "FeatureSpec":
+        """This spec with `feature` in its history and all its views, unless it has it already."""
+        if feature in self.added:
+            return self
+        views = {name: (*features, feature.name) for name, features in self.views.items()}
+        return replace(self, added=(*self.added, feature), views=views)
+
     def window_start(self, day: date) -> date:
         """The first UTC date whose events count towards the features of `day`."""
         return day - timedelta(days=self.lookback_days)
 
     def _optional_keys(self) -> list[Field]:
-        return [replace(key, required=False) for key in self.key_fields]
+        return [key.optional for key in self.key_fields]
 
     def _feature_fields(self) -> list[Field]:
         stored = [count for count in self.counts if count.stored]
@@ -226,6 +255,7 @@ class FeatureSpec:
     def _check_features(self) -> None:
         inputs = [*self.attributes, *self.count_names]
         reserved = [EVENT_DATE, FEATURE_TIME, LOG_DATE, *self.keys]
+        reserved += [feature.name for feature in self.added]
         require_distinct([*reserved, *inputs, *self.derived_names], f"columns of {self.name}")
         for ratio in self.ratios:
             require_known([ratio.numerator, ratio.denominator], inputs, f"terms of {ratio.name}")
@@ -234,7 +264,11 @@ class FeatureSpec:
             if not score.weights:
                 raise SettingsError(f"the score {score.name} has no weights")
             require_known(score.weights, terms, f"terms of {score.name}")
-        stored = [feature.name for feature in self._feature_fields()]
+        for feature in self.added:
+            self.log(feature.log).table.pick([feature.column])
+            if feature.days < 1:
+                raise SettingsError(f"{feature.name} must look back at least one day")
+        stored = [feature.name for feature in (*self._feature_fields(), *self.added)]
         for name, features in self.views.items():
             require_known(features, stored, f"features of the view {name}")
             if not self.view(name).features:

@@ -101,12 +101,12 @@ def test_a_backfilled_day_equals_a_build_that_saw_only_its_past(spark):
         [("a", time) for time in times[:7]],
         [("a", time, "inquiry") for time in times[59:]],
     )
-    master, first = logs.pop(MASTER.name), DAY - timedelta(days=2)
-    expected = []
-    for day in day_range(first, DAY):
+    master, expected = logs.pop(MASTER.name), []
+    days = [*day_range(DAY - timedelta(days=2), DAY), DAY + timedelta(days=30)]
+    for day in days:
         past = {name: within(events, until=day) for name, events in logs.items()}
         expected += tuples(daily_features(LISTINGS, master, past, day))
-    assert_same_rows(backfilled_features(LISTINGS, master, logs, first, DAY), expected)
+    assert_same_rows(backfilled_features(LISTINGS, master, logs, days), expected)
 
 
 def test_a_backfill_replaces_exactly_its_days(spark, store):

@@ -1,10 +1,12 @@
 """The plans that matter at scale have the intended shape."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
-from featureloom.operators.features import daily_features
+from featureloom.operators import point_in_time
+from featureloom.operators.features import backfilled_features, daily_features
 from featureloom.plans.listings import LISTINGS, MASTER
 from featureloom.queries import audits, building, marketplace, serving, training
 from featureloom.queries.common import read_logs
@@ -49,3 +51,36 @@ def test_winners_are_chosen_without_a_window(spark, folder, query):
 def test_a_reply_is_parsed_once_and_never_shuffled(spark, folder):
     plan = physical_plan(serving.widen_features(spark, folder))
     assert (plan.count("from_json("), occurrences(plan, "Exchange")) == (1, 0)
+
+
+def test_a_backfill_multiplies_rows_by_days_only_after_its_last_shuffle(spark, folder):
+    master, days = read_table(spark, folder, MASTER), [DAY - timedelta(days=1), DAY]
+    plan = physical_plan(backfilled_features(LISTINGS, master, read_logs(spark, folder), days))
+    assert (occurrences(plan, "Scan"), occurrences(plan, "Exchange")) == (4, 3)
+    assert plan.rindex(") Exchange") < plan.index(") Generate")
+
+
+def test_trailing_counts_sweep_a_fraction_of_the_events(spark, folder, monkeypatch):
+    timelines = []
+
+    def note(rows):
+        timelines.append(rows)
+        return rows
+
+    monkeypatch.setattr(point_in_time, "staged_if_large", note)
+    training.rates_at_inquiry_time(spark, folder)
+    (timeline,) = timelines
+    assert "partial_sum" in physical_plan(timeline)
+    assert timeline.count() < 0.6 * sum(log.count() for log in read_logs(spark, folder).values())
+
+
+def test_a_search_phrase_is_normalised_once_and_after_aggregation(spark, folder):
+    plan = physical_plan(marketplace.search_query_features(spark, folder))
+    assert plan.count("toRootLowerCase") == 1
+    assert plan.index(") HashAggregate") < plan.index("toRootLowerCase")
+
+
+def test_rents_are_ranked_once(spark, folder):
+    plan = physical_plan(marketplace.ward_relative_rent(spark, folder))
+    assert (occurrences(plan, "Scan parquet"), occurrences(plan, "Window")) == (3, 0)
+    assert occurrences(plan, "Exchange") <= 4
