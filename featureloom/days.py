@@ -1,6 +1,8 @@
 """Calendar arithmetic for job settings. The column versions are in `functions.dates`."""
 
+from collections.abc import Iterator
 from datetime import UTC, date, datetime, time, timedelta
+from time import sleep
 from zoneinfo import ZoneInfo
 
 from featureloom.errors import SettingsError
@@ -26,3 +28,14 @@ def day_range(first: date, last: date) -> list[date]:
     if first is None or last is None or first > last:
         raise SettingsError(f"not a range of days: {first} to {last}")
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def ticks(every: timedelta = timedelta(hours=1)) -> Iterator[datetime]:
+    """The present instant: at once, and then whenever it reaches a whole multiple of `every`."""
+    if every <= timedelta(0):
+        raise SettingsError(f"the interval must be positive: {every}")
+    while True:
+        yield (now := datetime.now(UTC))
+        due = now + every - (now - datetime.fromtimestamp(0, UTC)) % every
+        while (wait := due - datetime.now(UTC)) > timedelta(0):
+            sleep(wait.total_seconds())

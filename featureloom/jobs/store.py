@@ -1,8 +1,10 @@
 """The layout of a feature store under one root folder, and what jobs tell about their runs."""
 
+import json
 import logging
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +14,12 @@ from featureloom.errors import SettingsError
 from featureloom.functions.dates import utc_date
 from featureloom.plans.deliveries import LANDED_RECORDS, RECEIVED_AT, RECORD_ID
 from featureloom.plans.schema import Field
-from featureloom.plans.spec import EVENT_DATE, FeatureSpec
+from featureloom.plans.spec import EVENT_DATE, DistinctCount, FeatureSpec
 from featureloom.sources.day_tables import DayTable, LogTable
-from featureloom.sources.files import join_path
+from featureloom.sources.files import join_path, list_names, read_text, write_text
 from featureloom.sources.parquet import write_and_reopen
 from featureloom.sources.snapshots import SnapshotTable
+from featureloom.sources.sync_log import SyncLog
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +63,7 @@ class FeatureStore:
     raw/          the master, the logs by day, and the quarantine
     offline/      the feature history by day
     online/       one keyed snapshot per view
+    registry/     the features that were rolled out after the spec was written
     state/        what incremental and streaming jobs keep between runs
     reports/      what each run skipped, rejected or changed
     """
@@ -125,15 +129,32 @@ class FeatureStore:
         path = self.path("online", chosen.name)
         return SnapshotTable(self.spark, path, chosen.table, chosen.keys)
 
+    def sync_log(self, view: str | None = None) -> SyncLog:
+        """The record of the runs that published a view's online store."""
+        return SyncLog(self.online(view), self.state_path("sync_runs", self.spec.view(view).name))
+
+    def register(self, feature: DistinctCount) -> None:
+        """Record a rolled-out feature, once, for `reopened` to find."""
+        known = self._registered()
+        if feature not in known:
+            path = self.path("registry", self.spec.name, f"{len(known):04d}.json")
+            write_text(self.spark, path, json.dumps(asdict(feature)))
+
+    def reopened(self) -> "FeatureStore":
+        """This store with all registered features in its spec."""
+        return replace(self, spec=reduce(FeatureSpec.with_feature, self._registered(), self.spec))
+
     def describe(self) -> dict[str, Any]:
-        """What is registered and what is stored, from folder listings alone."""
+        """What is registered and what is stored, without reading any table."""
 
         def versions(table: SnapshotTable) -> dict[str, Any]:
             return {"current": table.current_folder(), "superseded": table.superseded_folders()}
 
         def registered(view: str) -> dict[str, Any]:
             features = [asdict(feature) for feature in self.spec.view(view).feature_fields]
-            return {"keys": self.spec.keys, "features": features, **versions(self.online(view))}
+            serving = self.sync_log(view).serving()
+            served = {"day": serving and serving.event_date, **versions(self.online(view))}
+            return {"keys": self.spec.keys, "features": features, **served}
 
         by_day = [*(self.log(log.name) for log in self.spec.logs), self.history]
         return {
@@ -155,3 +176,9 @@ class FeatureStore:
         if report.count:
             logger.info("%s of %s: %d, listed in %s", name, subject, report.count, path)
         return report
+
+    def _registered(self) -> list[DistinctCount]:
+        folder = self.path("registry", self.spec.name)
+        names = [name for name in list_names(self.spark, folder) if name[0].isdigit()]
+        texts = (read_text(self.spark, join_path(folder, name)) for name in names)
+        return [DistinctCount(**json.loads(text)) for text in texts]

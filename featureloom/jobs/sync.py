@@ -1,9 +1,14 @@
 """Jobs that bring a view's online store up to date with the feature history, and check it."""
 
+import logging
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict
 from datetime import date, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
+from featureloom.days import ticks
 from featureloom.errors import SettingsError
 from featureloom.jobs.store import FeatureStore, Outcome
 from featureloom.operators.history import contested_records, on_day, serving_records
@@ -14,6 +19,8 @@ from featureloom.session import cached
 from featureloom.sources.files import join_path
 from featureloom.sources.parquet import write_and_reopen
 
+logger = logging.getLogger(__name__)
+
 
 def sync_view(
     store: FeatureStore, now: datetime, view: str | None = None, history: DataFrame | None = None
@@ -22,13 +29,41 @@ def sync_view(
 
     This is the job for an hourly schedule. A day without rows empties the store: serving nothing
     is safer than passing off old values as current. Entities whose rows disagree are listed in the
-    report `conflicting_keys`. `history` is the store's own by default.
+    report `conflicting_keys`. `history` is the store's own by default. The run is recorded in the
+    store's `sync_log`, also if it fails.
     """
     day, served = store.business_day(now), store.spec.view(view)
-    with cached(contested_records(served, day_rows(store, day, history), day)) as records:
+    with (
+        store.sync_log(view).recording("sync", now, day) as run,
+        cached(contested_records(served, day_rows(store, day, history), day)) as records,
+    ):
         report = store.report(served.name, "conflicting_keys", day, records.where("in_conflict"))
-        size = store.online(view).publish(records)
-    return Outcome("sync", {served.name: size}, (report,), {"day": day})
+        run.row_count = store.online(view).publish(records)
+    return Outcome("sync", {served.name: run.row_count}, (report,), {"day": day})
+
+
+def keep_in_sync(
+    store: FeatureStore, clock: Iterable[datetime] | None = None, view: str | None = None
+) -> Iterator[Outcome]:
+    """Sync at every tick of `clock`, hourly by default, and yield each run's outcome.
+
+    A tick reads the history and the registered features as they then stand, so rebuilt days and the
+    change of business day need no restart. After a failure the old store stays until the next tick.
+    """
+    for now in ticks() if clock is None else clock:
+        try:
+            outcome = sync_view(store.reopened(), now, view)
+        except Exception as error:
+            logger.exception("the sync of %s failed", now)
+            outcome = Outcome("sync", {}, details={"error": str(error)})
+        yield outcome
+
+
+def list_syncs(store: FeatureStore, view: str | None = None, count: int = 5) -> Outcome:
+    """The last `count` runs, newest first, and the day that is being served."""
+    log = store.sync_log(view)
+    serving, runs = log.serving(), [asdict(run) for run in islice(log.newest_first(), count)]
+    return Outcome("syncs", {}, details={"serving": serving and serving.event_date, "runs": runs})
 
 
 def upsert_view(
@@ -39,11 +74,14 @@ def upsert_view(
     The report `changes` says for each entity of the day what happened to its record.
     """
     day, served = store.business_day(now), store.spec.view(view)
-    old = store.online(view).read()
-    with cached(serving_records(served, day_rows(store, day, history), day)) as new:
+    with (
+        store.sync_log(view).recording("upsert", now, day) as run,
+        cached(serving_records(served, day_rows(store, day, history), day)) as new,
+    ):
+        old = store.online(view).read()
         report = store.report(served.name, "changes", day, record_changes(served, old, new))
-        size = store.online(view).publish(replace_keys(old, new, served.keys))
-    return Outcome("upsert", {served.name: size}, (report,), {"day": day})
+        run.row_count = store.online(view).publish(replace_keys(old, new, served.keys))
+    return Outcome("upsert", {served.name: run.row_count}, (report,), {"day": day})
 
 
 def verify_view(store: FeatureStore, now: datetime, view: str | None = None) -> Outcome:

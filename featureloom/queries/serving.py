@@ -1,12 +1,14 @@
 """Filling the online store and answering from it."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.errors import MissingTableError
 from featureloom.jobs.intake import read_replies
 from featureloom.jobs.sync import sync_view, upsert_view, write_bulk_load
 from featureloom.operators import lookups, payloads
@@ -29,6 +31,12 @@ ROLLOVER_RUNS = (
     datetime(2024, 1, 29, 15, tzinfo=UTC),
     datetime(2024, 1, 30, 15, tzinfo=UTC),
 )
+# A run on some day, three around a change of business day, and one on the day after.
+RECORDED_RUNS = (
+    datetime(2024, 1, 17, 3, tzinfo=UTC),
+    *(datetime(2024, 1, 28, hour, tzinfo=UTC) for hour in (14, 15, 16)),
+    datetime(2024, 1, 29, 15, tzinfo=UTC),
+)
 
 
 def sync_feature_view(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -64,6 +72,36 @@ FROM (VALUES
 """
 
 
+def sync_run_history(
+    spark: SparkSession, folder: str, runs: Sequence[datetime] = RECORDED_RUNS
+) -> DataFrame:
+    """Sync at each of `runs`, the last time with the history missing; return the record of runs."""
+    store, history = empty_store(spark), read_table(spark, folder, HISTORY)
+    for now in runs[:-1]:
+        sync_view(store, now, history=history)
+    with suppress(MissingTableError):
+        sync_view(store, runs[-1])
+    recorded = store.sync_log().read()
+    return recorded.select("run_no", "synced_at", "event_date", "status", "row_count", "serving")
+
+
+SYNC_RUN_HISTORY_SQL = f"""
+SELECT run_no::BIGINT AS run_no, synced_at, {sql.tokyo_date("synced_at")} AS event_date,
+    if(run_no < 5, 'succeeded', 'failed') AS status,
+    CASE WHEN run_no < 5 THEN (
+        SELECT count(DISTINCT property_id) FROM property_features_daily history
+        WHERE history.event_date = {sql.tokyo_date("synced_at")}) END AS row_count,
+    run_no = 4 AS serving
+FROM (VALUES
+    (1, TIMESTAMPTZ '2024-01-17 03:00:00+00'),
+    (2, TIMESTAMPTZ '2024-01-28 14:00:00+00'),
+    (3, TIMESTAMPTZ '2024-01-28 15:00:00+00'),
+    (4, TIMESTAMPTZ '2024-01-28 16:00:00+00'),
+    (5, TIMESTAMPTZ '2024-01-29 15:00:00+00')
+) runs(run_no, synced_at)
+"""
+
+
 def upsert_online_store(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Merge today's records into the online store; return it with what happened to each record."""
     store = store_with(spark, folder, ONLINE_STORE)
