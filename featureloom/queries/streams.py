@@ -23,21 +23,19 @@ from featureloom.plans.listings import (
 from featureloom.plans.schema import Table
 from featureloom.queries import sql_parts as sql
 from featureloom.queries.common import NOW, empty_store
-from featureloom.session import concurrently, is_small
+from featureloom.session import SHUFFLE_PARTITIONS, concurrently, session_with
 from featureloom.sources.landing import replay
 from featureloom.sources.parquet import read_table, table_path
 from featureloom.streaming import attribution, counts, serving, sessions
 from featureloom.streaming.ingest import start_ingest
-from featureloom.streaming.runner import StreamSettings
 
 BATCHES = 3
-_STATE_PARTITIONS_FOR_SMALL_TABLES = 4
 
 
 def sync_on_arrival(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Publish the online store whenever feature rows arrive; return the final store."""
-    store, (history,), once = _set_up(spark, folder, HISTORY)
-    serving.start_sync(store, history, now, settings=once).awaitTermination()
+    store, (history,) = _set_up(spark, folder, HISTORY)
+    serving.start_sync(store, history, now).awaitTermination()
     return store.online().read()
 
 
@@ -46,8 +44,8 @@ SYNC_ON_ARRIVAL_SQL = f"SELECT * FROM {sql.SERVED_TODAY}"
 
 def stream_ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed events as they arrive; return where each record ended up."""
-    store, (landed,), once = _set_up(spark, folder, LANDED_RECORDS)
-    start_ingest(store, meant_for(landed, LISTINGS.log_tables), once).awaitTermination()
+    store, (landed,) = _set_up(spark, folder, LANDED_RECORDS)
+    start_ingest(store, meant_for(landed, LISTINGS.log_tables)).awaitTermination()
     loaded = stack_logs(store.read_landed_logs()).select(
         "record_id", "log_name", F.lit("loaded").alias("outcome"), "property_id", "log_date"
     )
@@ -66,10 +64,12 @@ FROM {sql.LANDED} WHERE target_table IN {sql.LOG_NAMES}
 """
 
 
-def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_counts(
+    spark: SparkSession, folder: str, state_partitions: int | None = None
+) -> DataFrame:
     """Maintain each listing's counts per business day; return the final table."""
-    store, logs, once = _set_up(spark, folder, *LISTINGS.log_tables)
-    counts.start_daily_counts(store, _by_log_name(logs), once).awaitTermination()
+    store, logs = _set_up(_stateful(spark, state_partitions), folder, *LISTINGS.log_tables)
+    counts.start_daily_counts(store, _by_log_name(logs)).awaitTermination()
     return counts.daily_counts_table(store).read()
 
 
@@ -83,11 +83,13 @@ FROM {sql.EVENTS} GROUP BY business_date, property_id
 """
 
 
-def stream_live_features(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def stream_live_features(
+    spark: SparkSession, folder: str, now: datetime = NOW, state_partitions: int | None = None
+) -> DataFrame:
     """Keep today's rates and score up to date as events arrive; return the final table."""
-    store, logs, once = _set_up(spark, folder, *LISTINGS.log_tables)
+    store, logs = _set_up(_stateful(spark, state_partitions), folder, *LISTINGS.log_tables)
     master = read_table(spark, folder, MASTER)
-    counts.start_live_features(store, master, _by_log_name(logs), now, once).awaitTermination()
+    counts.start_live_features(store, master, _by_log_name(logs), now).awaitTermination()
     return counts.live_features_table(store, store.business_day(now)).read()
 
 
@@ -99,9 +101,9 @@ FROM {sql.MASTER_IDS} LEFT JOIN {sql.ACTIVITY} USING (property_id)
 
 def stream_enrich_impressions(spark: SparkSession, folder: str) -> DataFrame:
     """Log the served features with every impression; return the stored rows."""
-    store, (impressions,), once = _set_up(spark, folder, SEARCH_LOG)
+    store, (impressions,) = _set_up(spark, folder, SEARCH_LOG)
     online = read_table(spark, folder, ONLINE_STORE)
-    serving.start_impression_logging(store, impressions, online, once).awaitTermination()
+    serving.start_impression_logging(store, impressions, online).awaitTermination()
     return serving.served_impressions_table(store).read()
 
 
@@ -114,8 +116,8 @@ FROM search_log LEFT JOIN online_store USING (property_id)
 
 def stream_view_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Match favorites and inquiries with the views before them; return the stored pairs."""
-    store, (actions, views), once = _set_up(spark, folder, FAVORITE_LOG, PV_LOG)
-    attribution.start_attribution(store, actions, views, once).awaitTermination()
+    store, (actions, views) = _set_up(spark, folder, FAVORITE_LOG, PV_LOG)
+    attribution.start_attribution(store, actions, views).awaitTermination()
     return attribution.attributions_table(store).read()
 
 
@@ -130,8 +132,8 @@ WHERE user_id <> '' AND action IN ('favorite', 'inquiry')
 
 def stream_view_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group page views into browsing sessions as they arrive; return the final sessions."""
-    store, (views,), once = _set_up(spark, folder, PV_LOG)
-    sessions.start_sessions(store, views, once).awaitTermination()
+    store, (views,) = _set_up(spark, folder, PV_LOG)
+    sessions.start_sessions(store, views).awaitTermination()
     return sessions.sessions_table(store).read()
 
 
@@ -150,10 +152,12 @@ FROM numbered GROUP BY user_id, session_no
 """
 
 
-def stream_lookup_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lookup_health(
+    spark: SparkSession, folder: str, state_partitions: int | None = None
+) -> DataFrame:
     """Count the store's misses and failures over a sliding hour; return the final windows."""
-    store, (responses,), once = _set_up(spark, folder, LOOKUP_RESPONSES)
-    serving.start_lookup_health(store, responses, once).awaitTermination()
+    store, (responses,) = _set_up(_stateful(spark, state_partitions), folder, LOOKUP_RESPONSES)
+    serving.start_lookup_health(store, responses).awaitTermination()
     return serving.lookup_health_table(store).read()
 
 
@@ -170,13 +174,16 @@ GROUP BY window_start
 
 def _set_up(
     spark: SparkSession, folder: str, *tables: Table
-) -> tuple[FeatureStore, list[DataFrame], StreamSettings]:
-    """An empty store, `tables` as streams, and the settings to work through them once."""
+) -> tuple[FeatureStore, list[DataFrame]]:
+    """An empty store, and `tables` as streams."""
     replays = [partial(replay, spark, table_path(folder, one), one, BATCHES) for one in tables]
-    are_small = all(is_small(read_table(spark, folder, table)) for table in tables)
-    partitions = _STATE_PARTITIONS_FOR_SMALL_TABLES if are_small else None
-    once = StreamSettings(state_partitions=partitions)
-    return empty_store(spark), concurrently(spark, *replays), once
+    return empty_store(spark), concurrently(spark, *replays)
+
+
+def _stateful(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """A session whose streams have that many state partitions; by default one per core."""
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    return session_with(spark, {SHUFFLE_PARTITIONS: str(partitions)})
 
 
 def _by_log_name(logs: list[DataFrame]) -> dict[str, DataFrame]:

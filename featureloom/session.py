@@ -4,7 +4,6 @@ Results never depend on these settings, nor on the session time zone, so the lib
 in a session that somebody else made.
 """
 
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,13 +13,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-_CHANGING_A_SETTING = threading.Lock()
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a cached result would have every shuffle partition, however tiny.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default encoding, INT96, has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has a row per entity and may outgrow the heap.
@@ -44,6 +43,18 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session on the same cluster that differs from `spark` only in `settings`.
+
+    This is how a stream gets fewer state partitions without disturbing jobs in other threads.
+    """
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -70,24 +81,10 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes <= broadcast_threshold(rows.sparkSession) or is_broadcast_sized(rows)
 
 
-@contextmanager
-def briefly_set(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting around a quick call that copies the settings, and then restore it."""
-    with _CHANGING_A_SETTING:
-        usual = spark.conf.get(name)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(name, usual)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """`rows`, kept for several actions. The lineage stays, so a lost executor costs only time."""
-    # Without this, the cache would have every shuffle partition, however tiny.
-    with briefly_set(rows.sparkSession, _MERGE_CACHED_PARTITIONS, "true"):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:

@@ -1,20 +1,29 @@
-"""Matching favorites and inquiries with the page views that led to them."""
+"""Matching favorites and inquiries with the page views that led to them.
+
+No event may be lost for being late, so a join of the two streams would keep every view as state for
+ever. The distinct events are kept in a table by day instead, and a batch is matched only with the
+days and the visitors that it touches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.functions.dates import time_slot
+from featureloom.functions.dates import seconds_after, time_slot
 from featureloom.functions.text import is_filled
 from featureloom.jobs.store import FeatureStore
-from featureloom.partitioning import thin_out_copies
+from featureloom.operators.membership import possibly_matching
+from featureloom.operators.skew import lookup_join
 from featureloom.plans.listings import ACTIONS, FAVORITE_LOG
 from featureloom.plans.schema import Field, Table
+from featureloom.sources.scratch import staged
 from featureloom.streaming.runner import ONCE, StreamSettings
-from featureloom.streaming.sinks import AppendTable
+from featureloom.streaming.sinks import AppendTable, DayArchive, days_spanned
 
 REACH_SECONDS = 60 * 60
 
+# What stands in the place of the action for a page view.
+_VIEW = "view"
 _PAIR = ["user_id", "property_id"]
 _ATTRIBUTIONS = Table(
     "view_attributions",
@@ -31,37 +40,52 @@ def attributions_table(store: FeatureStore) -> AppendTable:
     return AppendTable(store.spark, store.state_path(_ATTRIBUTIONS.name), _ATTRIBUTIONS)
 
 
-def attribute_actions(
-    actions: DataFrame, views: DataFrame, settings: StreamSettings = ONCE
-) -> DataFrame:
-    """The rows of `attributions_table`, for streams or tables. Identical rows count once.
+def start_attribution(
+    store: FeatureStore, actions: DataFrame, views: DataFrame, settings: StreamSettings = ONCE
+) -> StreamingQuery:
+    """Fill `attributions_table`. Either side may arrive first, and identical rows count once."""
+    table, columns = attributions_table(store), FAVORITE_LOG.columns
+    path = store.state_path(_ATTRIBUTIONS.name, "events")
+    archive = DayArchive(store.spark, path, FAVORITE_LOG, "timestamp")
 
-    The hour is part of the join key, and an action looks into its own hour and the one before. A
-    crawler's views are thus spread over many tasks, and an action meets only those close in time.
-    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
+        arrived = staged(batch.select(*columns))
+        reach = (seconds_after("timestamp", sign * REACH_SECONDS) for sign in (-1, 1))
+        earlier = archive.read(days_spanned(arrived, *reach), before=batch_id)
+        both = arrived.withColumn("is_new", F.lit(True)).union(
+            possibly_matching(earlier, arrived, _PAIR).select(*columns, F.lit(False))
+        )
+        events = staged(both.groupBy(*columns).agg(F.bool_and("is_new").alias("is_new")))
+        archive.add(events.where("is_new"), batch_id)
+        table.append(_new_pairs(events), batch_id)
 
-    def once_each(events: DataFrame, time_name: str, *others: str) -> DataFrame:
-        time = F.col("timestamp").alias(time_name)
-        known = events.where(is_filled("user_id")).select(*_PAIR, *others, time)
-        return settings.with_watermark(thin_out_copies(known), time_name).dropDuplicates()
+    counted = actions.where(F.col("action").isin(*ACTIONS))
+    stream = counted.unionByName(views.withColumn("action", F.lit(_VIEW)))
+    return settings.start(stream.where(is_filled("user_id")), write_batch, table.checkpoint)
 
-    viewed = once_each(views, "viewed_at")
-    viewed = viewed.withColumn("_slot", time_slot("viewed_at", REACH_SECONDS))
-    acted = once_each(actions.where(F.col("action").isin(*ACTIONS)), "acted_at", "action")
-    slot = time_slot("acted_at", REACH_SECONDS)
-    acted = acted.withColumn("_slot", F.explode(F.array(slot - 1, slot)))
-    same = [acted[name] == viewed[name] for name in (*_PAIR, "_slot")]
-    in_reach = [
-        F.expr(f"viewed_at >= acted_at - INTERVAL {REACH_SECONDS} SECONDS"),
-        F.expr("viewed_at <= acted_at"),
-    ]
-    pairs = acted.join(viewed, same + in_reach)
-    return pairs.select(*(acted[name] for name in _PAIR), "action", "acted_at", "viewed_at")
 
+def _new_pairs(events: DataFrame) -> DataFrame:
+    """The actions and views within reach of each other, of which at least one `is_new`.
 
-def start_attribution(
-    store: FeatureStore, actions: DataFrame, views: DataFrame, settings: StreamSettings = ONCE
-) -> StreamingQuery:
-    """Fill `attributions_table`. Both sides are kept as state, so either may arrive first."""
-    table, pairs = attributions_table(store), attribute_actions(actions, views, settings)
-    return settings.start(pairs, table.append, table.checkpoint)
+    The hour is part of the join key, and an action looks into its own hour and the one before, so
+    it meets only views close in time. A crawler's burst within one hour is dealt over shards.
+    """
+    slot, is_view = time_slot("timestamp", REACH_SECONDS), F.col("action") == _VIEW
+    viewed = events.where(is_view).select(
+        *_PAIR, slot.alias("slot"), F.col("timestamp").alias("viewed_at"), "is_new"
+    )
+    acted = events.where(~is_view).select(
+        *_PAIR,
+        F.explode(F.array(slot - 1, slot)).alias("slot"),
+        "action",
+        F.col("timestamp").alias("acted_at"),
+        F.col("is_new").alias("is_new_action"),
+    )
+    earliest = seconds_after("acted_at", -REACH_SECONDS)
+    return (
+        lookup_join(viewed, acted, [*_PAIR, "slot"], "inner")
+        .where("is_new OR is_new_action")
+        .where(F.col("viewed_at").between(earliest, F.col("acted_at")))
+    )

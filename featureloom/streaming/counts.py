@@ -48,7 +48,8 @@ def live_features_table(store: FeatureStore, day: date) -> UpsertTable:
     spec = store.spec
     fields = (*spec.history.pick([*spec.keys, *spec.derived_names]), _LAST_EVENT)
     path = store.state_path("live_features", day.isoformat())
-    return UpsertTable(store.spark, path, Table("live_features", fields), spec.keys)
+    table = Table("live_features", fields)
+    return UpsertTable(store.spark, path, table, spec.keys, fixed_keys=True)
 
 
 def start_live_features(
@@ -72,8 +73,7 @@ def start_live_features(
         return by_entity.agg(*sums, F.max(EVENT_TIME).alias(_LAST_EVENT.name))
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        known = changed.join(entity_keys(spec, master), list(spec.keys), "left_semi")
-        table.upsert(derive(spec, known), batch_id)
+        table.upsert(derive(spec, changed), batch_id)
 
     if not table.has(BEFORE_FIRST_BATCH):
         nothing = count({log.name: log.table.empty(store.spark) for log in spec.logs})

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.session import SHUFFLE_PARTITIONS, briefly_set, shuffle_partitions
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -19,12 +17,11 @@ class StreamSettings:
     all others look late.
 
     Every state partition is committed in every batch, however empty, so a stream wants fewer than
-    the session's shuffles have. `state_partitions` sets their number at the first start.
+    a batch job's shuffles have. Read it in a `session_with` fewer; the first start fixes them.
     """
 
     every: str | None = None
     max_lateness: str | None = None
-    state_partitions: int | None = None
 
     def with_watermark(self, stream: DataFrame, time_column: str) -> DataFrame:
         """`stream` with the watermark that `max_lateness` asks for, if any."""
@@ -40,9 +37,7 @@ class StreamSettings:
         """Run `write_batch` on every batch. After a restart it may get its last batch again."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-        partitions = self.state_partitions or shuffle_partitions(stream.sparkSession)
-        with briefly_set(stream.sparkSession, SHUFFLE_PARTITIONS, partitions):
-            return writer.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 ONCE = StreamSettings()

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featureloom.jobs.store import FeatureStore
-from featureloom.operators.history import serving_records
+from featureloom.operators.history import greatest_per_key, on_day
 from featureloom.operators.lookups import look_up_all
+from featureloom.operators.membership import possibly_matching
 from featureloom.operators.payloads import UNKNOWN_KEY, is_failure
 from featureloom.plans.listings import LISTING_VIEW, SEARCH_LOG
 from featureloom.plans.schema import Field, Table
-from featureloom.sources.scratch import checkpointed
+from featureloom.plans.spec import FEATURE_TIME
+from featureloom.session import cached
 from featureloom.streaming.runner import ONCE, StreamSettings
 from featureloom.streaming.sinks import AppendTable, UpsertTable
 
+_SYNC_JOB = "stream-sync"
 _SERVED_IMPRESSIONS = Table(
     "served_impressions",
     (
@@ -47,16 +50,22 @@ def start_sync(
     """Publish the online store after every batch of the stream of `history` rows.
 
     The store holds each entity's winning row among those of the day of `now` that have arrived.
-    Rows of other days never enter it. Each day has its own stream.
+    Rows of other days never enter it, and each day has its own stream. A batch is merged with the
+    version that the stream published last, so there is no other state. This suits files that are
+    only ever added; `keep_in_sync` follows a history whose days are rebuilt.
     """
-    day, served = store.business_day(now), store.spec.view(view)
+    day, served, log = store.business_day(now), store.spec.view(view), store.sync_log(view)
+    online = store.online(view).extended(*store.spec.history.pick([FEATURE_TIME]))
 
-    def publish(records: DataFrame, _: int) -> None:
-        # Publishing takes several passes, and each would otherwise update the state again.
-        store.online(view).publish(checkpointed(records))
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        previous = log.last_version(_SYNC_JOB, day) if batch_id else None
+        rows = rows.unionByName(online.read(previous)) if previous else rows
+        winners = greatest_per_key(rows, served.keys, [FEATURE_TIME, *served.features])
+        with log.recording(_SYNC_JOB, now, day) as run, cached(winners) as winners:
+            run.row_count = online.publish(winners)
 
     checkpoint = store.state_path("sync", served.name, day.isoformat(), "_checkpoint")
-    return settings.start(serving_records(served, history, day), publish, checkpoint, "complete")
+    return settings.start(on_day(history, day).select(*online.table.columns), publish, checkpoint)
 
 
 def served_impressions_table(store: FeatureStore) -> AppendTable:
@@ -78,7 +87,8 @@ def start_impression_logging(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         records = store.online(LISTING_VIEW.name).read() if online is None else online
-        table.append(look_up_all(LISTING_VIEW, batch, records), batch_id)
+        wanted = possibly_matching(records, batch, LISTING_VIEW.keys)
+        table.append(look_up_all(LISTING_VIEW, batch, wanted), batch_id)
 
     shown = impressions.selectExpr("search_id", "property_id", "rank", "timestamp AS shown_at")
     return settings.start(shown, write_batch, table.checkpoint)

@@ -2,22 +2,26 @@
 
 Spark's `session_window` is not used. It can only emit sessions that a watermark has closed, or else
 all sessions on every batch, and it would hold a session's distinct listings in one state row, which
-has no bound for a crawler. Here views are kept as visits in a table, and each batch recomputes only
-the sessions that it touches.
+has no bound for a crawler. Here views are kept as visits by day, and each batch recomputes only the
+sessions that it touches.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureloom.functions.dates import DAY_SECONDS, seconds_after, time_slot
+from featureloom.days import midnight
+from featureloom.functions.dates import seconds_after, time_slot
 from featureloom.functions.text import is_filled
 from featureloom.jobs.store import FeatureStore
 from featureloom.operators.skew import lookup_join
 from featureloom.plans.schema import Field, Table
 from featureloom.session import cached
+from featureloom.sources.scratch import staged
 from featureloom.streaming.runner import ONCE, StreamSettings
-from featureloom.streaming.sinks import AppendTable, UpsertTable
+from featureloom.streaming.sinks import DayArchive, UpsertTable, days_spanned
 
 PAUSE_SECONDS = 30 * 60
 
@@ -65,26 +69,30 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep `sessions_table` up to date. Sessions that a late view joins become one row."""
     sessions = sessions_table(store)
-    visits = AppendTable(store.spark, store.state_path(_SESSIONS.name, _VISITS.name), _VISITS)
+    path = store.state_path(_SESSIONS.name, _VISITS.name)
+    archive = DayArchive(store.spark, path, _VISITS, "started_at")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if not sessions.has(batch_id):
-            visits.append(visits_of(batch).sortWithinPartitions("slot"), batch_id)
-            _revise_sessions(sessions, visits, batch_id)
+            _revise_sessions(sessions, archive, staged(visits_of(batch)), batch_id)
 
     return settings.start(views, write_batch, sessions.checkpoint)
 
 
-def _revise_sessions(sessions: UpsertTable, visits: AppendTable, batch_id: int) -> None:
-    """Merge a batch's visits with the stored sessions, and replace those that change."""
-    new = visits.read_batch(batch_id)
-    stored = sessions.read(_on_days_of(new, margin=PAUSE_SECONDS))
+def _revise_sessions(
+    sessions: UpsertTable, archive: DayArchive, new: DataFrame, batch_id: int
+) -> None:
+    """Merge a batch's `new` visits with the stored sessions, and replace those that change."""
+    reach = seconds_after("started_at", -PAUSE_SECONDS), seconds_after("ended_at", PAUSE_SECONDS)
+    stored = sessions.read(_touches(days_spanned(new, *reach)))
     nearby = stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
     pieces = _with_session(_slots(new).unionByName(nearby, allowMissingColumns=True))
     is_new = F.isnotnull("slot")
     has_changed = F.bool_or(is_new).over(Window.partitionBy("user_id", "_session"))
     with cached(pieces.withColumn("_has_changed", has_changed).where("_has_changed")) as changed:
-        revised = _summarize(changed, visits.read().where(_on_days_of(changed, margin=0)))
+        days = days_spanned(changed, F.col("started_at"), F.col("ended_at"))
+        revised = _summarize(changed, archive.read(days, before=batch_id).unionByName(new))
+        archive.add(new, batch_id)
         sessions.upsert(revised, batch_id, removed=changed.where(~is_new))
 
 
@@ -125,20 +133,17 @@ def _summarize(pieces: DataFrame, visits: DataFrame) -> DataFrame:
     )
 
 
-def _on_days_of(spans: DataFrame, margin: int) -> Column:
-    """A filter for what touches a UTC date on which `spans`, widened by `margin` seconds, lie.
+def _touches(days: set[date]) -> Column:
+    """A filter for the sessions that touch one of the UTC dates `days`.
 
-    Its bounds are constants, so scans skip other days' files by their statistics, and one late view
-    costs the reading of its own day only. Very scattered days are covered by a single range.
+    Its bounds are constants, so scans skip other days' files by their statistics. Very scattered
+    days are covered by a single range.
     """
-    first = time_slot(seconds_after("started_at", -margin), DAY_SECONDS)
-    last = time_slot(seconds_after("ended_at", margin), DAY_SECONDS)
-    days = {day for (day,) in spans.select(F.explode(F.sequence(first, last))).distinct().collect()}
-    starts = sorted(day * DAY_SECONDS for day in days if day - 1 not in days)
-    ends = sorted((day + 1) * DAY_SECONDS for day in days if day + 1 not in days)
+    one_day = timedelta(days=1)
+    starts = sorted(day for day in days if day - one_day not in days)
+    ends = sorted(day + one_day for day in days if day + one_day not in days)
     ranges = zip(starts, ends) if len(starts) <= _MOST_RANGES else [(starts[0], ends[-1])]
     touches = F.lit(False)
-    for bounds in ranges:
-        start, end = (F.timestamp_seconds(F.lit(bound)) for bound in bounds)
-        touches |= (F.col("ended_at") >= start) & (F.col("started_at") < end)
+    for start, end in ranges:
+        touches |= (F.col("ended_at") >= midnight(start)) & (F.col("started_at") < midnight(end))
     return touches

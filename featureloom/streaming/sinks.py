@@ -6,11 +6,13 @@ lives inside the table, so that the two cannot be separated and the numbers cann
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.functions.dates import utc_date
 from featureloom.operators.history import greatest_per_key
 from featureloom.plans.schema import Table
 from featureloom.sources import files
@@ -74,13 +76,24 @@ class UpsertTable(_BatchFolders):
 
     Reading keeps each key's newest row. So that this never spans many folders, every
     `FULL_COPY_EVERY`-th batch writes the whole table; earlier folders are then no longer read.
+
+    With `fixed_keys`, the table has only the keys written as `BEFORE_FIRST_BATCH`. Others are
+    dropped on merging, so a batch need not look them up.
     """
 
     FULL_COPY_EVERY = 24
 
-    def __init__(self, spark: SparkSession, path: str, table: Table, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table,
+        keys: Sequence[str],
+        fixed_keys: bool = False,
+    ) -> None:
         super().__init__(spark, path, table)
         self.keys = keys
+        self.fixed_keys = fixed_keys
 
     def upsert(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Take away the rows `removed`, then insert `rows` or replace those with their keys."""
@@ -89,7 +102,7 @@ class UpsertTable(_BatchFolders):
             changes = changes.union(self._versions_of(removed, batch_id, is_live=False))
         earlier = [one for one in self._batch_ids() if one < batch_id]
         if earlier and self._is_full_copy(batch_id):
-            merged = self._merge(changes.union(self._read_versions(earlier)))
+            merged = self._merge(changes.union(self._read_versions(earlier)), earlier)
             changes = self._versions_of(merged, batch_id, is_live=True)
         self._write(changes, batch_id)
 
@@ -103,7 +116,7 @@ class UpsertTable(_BatchFolders):
         if not batch_ids:
             return self.table.empty(self.spark)
         versions = self._read_versions(batch_ids)
-        return self._merge(versions if recent is None else versions.where(recent))
+        return self._merge(versions if recent is None else versions.where(recent), batch_ids)
 
     def _is_full_copy(self, batch_id: int) -> bool:
         return (batch_id + 1) % self.FULL_COPY_EVERY == 0
@@ -112,13 +125,55 @@ class UpsertTable(_BatchFolders):
         marks = {"_batch": F.lit(batch_id).cast("long"), "_is_live": F.lit(is_live)}
         return self.table.conform(rows).withColumns(marks)
 
+    def _base(self, batch_ids: Sequence[int]) -> int:
+        return max(filter(self._is_full_copy, batch_ids), default=batch_ids[0])
+
     def _read_versions(self, batch_ids: Sequence[int]) -> DataFrame:
-        base = max(filter(self._is_full_copy, batch_ids), default=batch_ids[0])
+        base = self._base(batch_ids)
         folders = [self._folder(one) for one in batch_ids if one >= base]
         schema = f"{self.table.ddl}, _batch bigint, _is_live boolean"
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
+    def _merge(self, versions: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
         values = [name for name in self.table.columns if name not in self.keys]
-        newest = greatest_per_key(versions, self.keys, ["_batch", "_is_live", *values])
+        order = ["_batch", "_is_live", *values]
+        newest = greatest_per_key(versions, self.keys, order, _since=F.min("_batch"))
+        if self.fixed_keys:
+            newest = newest.where(F.col("_since") == self._base(batch_ids))
         return newest.where("_is_live").select(*self.table.columns)
+
+
+class DayArchive:
+    """What a stream remembers of its past, in a folder per UTC date and batch.
+
+    A batch opens only the days that it asks for, however old the stream is, and a batch that comes
+    again replaces its own folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, table: Table, time_column: str) -> None:
+        self.spark = spark
+        self.path = path
+        self.table = table
+        self.time_column = time_column
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of a batch."""
+        place = {"day": utc_date(self.time_column), "batch": F.lit(batch_id)}
+        writer = self.table.conform(rows).withColumns(place).hint("rebalance", "day").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", [*place])
+
+    def read(self, days: Collection[date], before: int) -> DataFrame:
+        """The rows of `days` from the batches before the one numbered `before`."""
+        stored = {f"day={day}" for day in days} & set(files.list_names(self.spark, self.path))
+        if not stored:
+            return self.table.empty(self.spark)
+        reader = self.spark.read.schema(f"{self.table.ddl}, day string, batch bigint")
+        folders = (files.join_path(self.path, name) for name in stored)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch") < before).select(*self.table.columns)
+
+
+def days_spanned(rows: DataFrame, start: Column, end: Column) -> set[date]:
+    """The UTC dates that some row touches between its instants `start` and `end`."""
+    days = rows.select(F.explode(F.sequence(utc_date(start), utc_date(end)))).distinct()
+    return {day for (day,) in days.collect()}

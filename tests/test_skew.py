@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from featureloom.errors import SettingsError
 from featureloom.operators import expansion
 from featureloom.operators.components import component_roots
+from featureloom.operators.membership import possibly_matching
 from featureloom.operators.running import Sweep
 from featureloom.operators.skew import hot_keys, lookup_join
-from featureloom.partitioning import sorted_evenly, thin_out_copies
+from featureloom.partitioning import sorted_evenly
 from tests.support import (
     NO_COALESCING,
     assert_same_rows,
@@ -85,9 +86,10 @@ def test_an_even_sort_splits_ties_and_stays_sorted(many_tasks, half_copies):
     assert largest_partition_share(ordered) < 0.15
 
 
-def test_copies_are_thinned_to_one_per_partition_and_no_other_row_is_lost(half_copies):
-    expected = [(0,)] * 32 + [(key,) for key in range(1, 20_000, 2)]
-    assert_same_rows(thin_out_copies(half_copies), expected)
+def test_a_hash_filter_keeps_every_match_and_hardly_anything_else(spark, large_tables):
+    kept = possibly_matching(spark.range(-50_000, 50_000), spark.range(-900, 900, 3), ["id"])
+    found = {key for (key,) in tuples(kept)}
+    assert found >= set(range(-900, 900, 3)) and len(found) < 610
 
 
 def test_running_aggregates_equal_window_functions(spark, many_tasks):

@@ -19,13 +19,13 @@ from featureloom.plans.listings import (
     SEARCH_LOG,
 )
 from featureloom.plans.schema import Field, Table
-from featureloom.session import shuffle_partitions
+from featureloom.session import SHUFFLE_PARTITIONS, session_with, shuffle_partitions
 from featureloom.sources.landing import replay, watch_folder
 from featureloom.sources.parquet import read_tables, table_path
 from featureloom.streaming import attribution, counts, serving, sessions
 from featureloom.streaming.ingest import start_ingest
 from featureloom.streaming.runner import ONCE, StreamSettings
-from featureloom.streaming.sinks import UpsertTable
+from featureloom.streaming.sinks import BEFORE_FIRST_BATCH, DayArchive, UpsertTable
 from tests.support import DAY, NOW, assert_same_rows, at, frame, land, landed, tuples
 
 NOON = at("2024-01-20 12:00")
@@ -64,21 +64,53 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files,
     assert (len(sizes), sum(sizes)) == (batches, 9 * files)
 
 
-def test_a_scheduled_stream_keeps_running_with_its_own_partitions(spark, store, tmp_path, watch):
-    trigger = StreamSettings(every="100 milliseconds", state_partitions=1)
-    stream = serving.start_sync(store, watch(HISTORY), NOW, settings=trigger)
+def test_a_scheduled_stream_keeps_running_with_its_own_partitions(spark, store, tmp_path):
+    path = land(tmp_path, LOOKUP_RESPONSES, [])
+    responses = watch_folder(session_with(spark, {SHUFFLE_PARTITIONS: "1"}), path, LOOKUP_RESPONSES)
+    stream = serving.start_lookup_health(store, responses, StreamSettings(every="100 milliseconds"))
     try:
         assert shuffle_partitions(spark) > 1
         for key in "ab":
-            land(tmp_path, HISTORY, [(DAY, None, key)])
+            land(tmp_path, LOOKUP_RESPONSES, [(0, 0, key, NOON, 404)])
             stream.processAllAvailable()
         assert stream.isActive
     finally:
         stream.stop()
-    assert sorted(tuples(store.online().read(), "property_id")) == [("a",), ("b",)]
+    assert tuples(serving.lookup_health_table(store).read(), "responses") == [(2,)] * 4
     assert len(list(Path(store.root).rglob("_checkpoint/state/0/[0-9]*"))) == 1
 
 
+def test_a_table_with_fixed_keys_never_gains_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 2)
+    schema = Table("pairs", (Field("key", "string"), Field("value", "int")))
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], fixed_keys=True)
+    table.upsert(frame(spark, schema, [("a", None), ("idle", None)]), BEFORE_FIRST_BATCH)
+    for batch_id in range(3):
+        table.upsert(frame(spark, schema, [("a", batch_id), ("orphan", 1)]), batch_id)
+        assert_same_rows(table.read(), [("a", batch_id), ("idle", None)])
+
+
+@pytest.mark.parametrize("job", ["attribution", "sessions"])
+def test_a_batch_opens_only_the_days_that_it_touches(store, tmp_path, watch, monkeypatch, job):
+    opened, read = set(), DayArchive.read
+
+    def watched_read(archive, days, before):
+        rows = read(archive, days, before)
+        opened.update(Path(file).parents[1].name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DayArchive, "read", watched_read)
+    for days in (range(-3, 4), [0]):
+        land(tmp_path, PV_LOG, [("a", "u", NOON + timedelta(days=n)) for n in days])
+        if job == "sessions":
+            stream = sessions.start_sessions(store, watch(PV_LOG))
+        else:
+            stream = attribution.start_attribution(store, watch(FAVORITE_LOG), watch(PV_LOG))
+        stream.awaitTermination()
+    assert opened == {"day=2024-01-20"}
+    assert not list(Path(store.root).rglob("_checkpoint/state"))
+
+
 def test_an_upsert_table_reads_only_from_its_last_full_copy_on(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(UpsertTable, "FULL_COPY_EVERY", 3)
     schema = Table("pairs", (Field("key", "string"), Field("value", "int")))
@@ -155,6 +187,8 @@ def test_arriving_rows_reach_the_store_only_if_they_win_on_its_day(store, tmp_pa
     crash_before_last_commit(store)
     older, other_day = (DAY, NOON, "a", 9), (date(2024, 1, 31), NOW, "c", 3)
     assert deliver(older, (DAY, None, "b", 2), other_day) == [("a", 1), ("b", 2)]
+    assert store.sync_log().serving().event_date == str(DAY)
+    assert not list(Path(store.root).rglob("_checkpoint/state"))
 
 
 def test_each_impression_is_logged_once_with_the_store_of_its_time(spark, store, tmp_path, watch):
@@ -169,11 +203,9 @@ def test_each_impression_is_logged_once_with_the_store_of_its_time(spark, store,
     )
 
 
-@pytest.mark.parametrize("trigger", [ONCE, StreamSettings(max_lateness="1 day")])
-def test_an_action_is_matched_with_views_that_arrive_after_it(store, tmp_path, watch, trigger):
+def test_an_action_is_matched_with_views_that_arrive_after_it(store, tmp_path, watch):
     def run():
-        stream = attribution.start_attribution(store, watch(FAVORITE_LOG), watch(PV_LOG), trigger)
-        stream.awaitTermination()
+        attribution.start_attribution(store, watch(FAVORITE_LOG), watch(PV_LOG)).awaitTermination()
 
     action = ("a", "u", "inquiry", minutes(10))
     land(tmp_path, FAVORITE_LOG, [action, ("a", "u", "share", NOON), ("a", "", "inquiry", NOON)])
