@@ -36,6 +36,14 @@ _OPTIONS = {
     "max-lateness": {"help": "ignore events later than this interval (default: ignore none)"},
     "name": {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
+    "minutes": {"type": float, "help": "minutes between syncs (default: 60)"},
+    "count": {"type": int, "help": "how many runs to list (default: 5)"},
+    "feature": {"help": "name of the new feature"},
+    "description": {"help": "what the new feature means"},
+    "distinct": {"metavar": "LOG.COLUMN", "help": "the column whose distinct values are counted"},
+    "days": {"type": int, "help": "how far the new feature looks back (default: as the spec does)"},
+    "views": {"type": int, "help": "distinct views that make a crawler's burst (default: 15)"},
+    "seconds": {"type": int, "help": "span within which they lie (default: 60)"},
 }
 
 
@@ -51,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"featureloom: {error}", file=sys.stderr)
         return 1
     for outcome in [outcomes] if isinstance(outcomes, Outcome) else outcomes:
-        print(json.dumps(outcome.summary(), default=str, ensure_ascii=False))
+        print(json.dumps(outcome.summary(), default=str, ensure_ascii=False), flush=True)
     return 0
 
 

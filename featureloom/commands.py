@@ -1,24 +1,28 @@
 """What each command of the command line needs, and which job it runs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from featureloom.days import ticks
 from featureloom.jobs import build, export, flows, generate, incremental, intake, raw, reach, sync
+from featureloom.jobs.cleaning import set_crawlers_aside
 from featureloom.jobs.export import ExportSettings
+from featureloom.jobs.rollout import roll_out_feature
 from featureloom.jobs.store import FeatureStore, Outcome
+from featureloom.listings.crawlers import CrawlerRule
 from featureloom.operators.lookups import REQUEST_POS, look_up_listed
 from featureloom.plans import listings
 from featureloom.plans.declaration import load_spec
 from featureloom.plans.deliveries import LANDED_RECORDS
 from featureloom.plans.schema import Table, require_known
+from featureloom.plans.spec import DistinctCount
 from featureloom.queries.catalog import all_queries
 from featureloom.session import build_session
-from featureloom.sources.csv_exports import read_objects
 from featureloom.sources.landing import watch_folder
 from featureloom.sources.parquet import check_source, read_table, table_path, write_and_reopen
 from featureloom.streaming import attribution, counts, ingest, serving, sessions
@@ -47,6 +51,14 @@ class Invocation:
     max_lateness: str | None = None
     name: str | None = None
     output: str | None = None
+    minutes: float = 60
+    count: int = 5
+    feature: str = ""
+    description: str = ""
+    distinct: str = ""
+    days: int | None = None
+    views: int = CrawlerRule.views
+    seconds: int = CrawlerRule.seconds
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -55,7 +67,7 @@ class Invocation:
     @cached_property
     def store(self) -> FeatureStore:
         spec = load_spec(self.spec) if self.spec else listings.LISTINGS
-        return FeatureStore(self.spark, self.root, spec)
+        return FeatureStore(self.spark, self.root, spec).reopened()
 
     @property
     def export(self) -> ExportSettings:
@@ -87,7 +99,7 @@ class Invocation:
 class Command:
     """A job with the names of its options."""
 
-    run: Callable[[Invocation], Outcome | list[Outcome]]
+    run: Callable[[Invocation], Outcome | Iterable[Outcome]]
     required: Sequence[str]
     optional: Sequence[str]
 
@@ -138,6 +150,13 @@ def _merge_master(run: Invocation) -> Outcome:
     return raw.merge_master(run.store, run.read(LANDED_RECORDS), run.now)
 
 
+@_command("set-crawlers-aside", "input destination", "views seconds")
+def _set_crawlers_aside(run: Invocation) -> Outcome:
+    """Split the page views into a cleaned source table and those of crawlers."""
+    rule = CrawlerRule(run.views, run.seconds)
+    return set_crawlers_aside(run.read(listings.PV_LOG), run.destination, rule)
+
+
 @_command("build", "root", "spec now input")
 def _build(run: Invocation) -> Outcome:
     """Build today's features from the stored raw tables, or from those of --input."""
@@ -186,12 +205,33 @@ def _withdraw(run: Invocation) -> Outcome:
     return build.withdraw_day(run.store, run.day)
 
 
+@_command("roll-out", "root feature distinct", "spec now days description")
+def _roll_out(run: Invocation) -> list[Outcome]:
+    """Add a count of distinct values to the whole history, register it and serve it."""
+    log, _, column = run.distinct.partition(".")
+    days = run.store.spec.lookback_days if run.days is None else run.days
+    feature = DistinctCount(run.feature, log, column, days, run.description)
+    return roll_out_feature(run.store, feature, run.now)
+
+
 @_command("sync", "root", "spec now view")
 def _sync(run: Invocation) -> Outcome:
     """Replace the online store with today's records."""
     return sync.sync_view(run.store, run.now, run.view)
 
 
+@_command("keep-in-sync", "root", "spec view minutes")
+def _keep_in_sync(run: Invocation) -> Iterable[Outcome]:
+    """Sync now and then every hour, following rebuilt days and the change of business day."""
+    return sync.keep_in_sync(run.store, ticks(timedelta(minutes=run.minutes)), run.view)
+
+
+@_command("syncs", "root", "spec view count")
+def _syncs(run: Invocation) -> Outcome:
+    """List the last syncs, newest first, and name the day that is being served."""
+    return sync.list_syncs(run.store, run.view, run.count)
+
+
 @_command("upsert", "root", "spec now view")
 def _upsert(run: Invocation) -> Outcome:
     """Merge today's records into the online store and keep all others."""
@@ -240,8 +280,7 @@ def _export_replies(run: Invocation) -> Outcome:
 @_command("check-deliveries", "root destination", "spec now view")
 def _check_deliveries(run: Invocation) -> Outcome:
     """Read every export below the destination and report what is unreadable."""
-    objects = read_objects(run.spark, run.destination)
-    records, report = intake.read_delivered_exports(run.store, objects, run.now, run.view)
+    records, report = intake.read_delivered_files(run.store, run.destination, run.now, run.view)
     return Outcome("check-deliveries", {}, (report,), {"records": records.count()})
 
 
@@ -304,7 +343,7 @@ def _stream_impressions(run: Invocation) -> Outcome:
     return _until_stopped(serving.start_impression_logging(run.store, shown, settings=run.trigger))
 
 
-@_command("stream-attribution", "root input", "every batch-files max-lateness")
+@_command("stream-attribution", "root input", "every batch-files")
 def _stream_attribution(run: Invocation) -> Outcome:
     """Match favorites and inquiries with the page views that led to them."""
     actions, views = run.watch(listings.FAVORITE_LOG), run.watch(listings.PV_LOG)

@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.jobs import build
 from featureloom.jobs.incremental import advance_counts, start_counts
+from featureloom.jobs.rollout import roll_out_feature
 from featureloom.operators.features import daily_features, entity_keys, features_by_lookback
 from featureloom.plans.customers import CUSTOMER, CUSTOMERS
 from featureloom.plans.deliveries import LANDED_RECORDS
 from featureloom.plans.listings import HISTORY, LISTINGS, MASTER, PRECOMPUTED
+from featureloom.plans.spec import DistinctCount
 from featureloom.queries import sql_parts as sql
 from featureloom.queries.common import NOW, TODAY, empty_store, read_logs, read_raw, store_with
 from featureloom.sources.parquet import read_table, read_tables
 
+VIEWER_COUNT = DistinctCount("viewer_count", "pv_log", "user_id", 28, "Known viewers in 28 days")
+
 
 def build_daily_features(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """Build today's features from the master and the logs; return the day as the history has it."""
@@ -150,3 +154,22 @@ WITH counts AS (
 SELECT c_custkey, {sql.RATES}, {sql.SCORE} AS popularity_score
 FROM customer LEFT JOIN counts USING (c_custkey)
 """
+
+
+def roll_out_new_feature(
+    spark: SparkSession, folder: str, feature: DistinctCount = VIEWER_COUNT, now: datetime = NOW
+) -> DataFrame:
+    """Add a feature to a stored history and serve it; return the whole history as then stored."""
+    store = store_with(spark, folder, HISTORY)
+    roll_out_feature(store, feature, now, read_logs(spark, folder))
+    return store.reopened().history.read()
+
+
+ROLL_OUT_NEW_FEATURE_SQL = f"""
+SELECT *, (
+    SELECT count(DISTINCT user_id) FROM pv_log
+    WHERE property_id = history.property_id AND user_id <> ''
+        AND epoch_us(coalesce(feature_timestamp, {sql.midnight("event_date")}))
+            - epoch_us(timestamp) BETWEEN 1 AND 28 * 86400000000) AS viewer_count
+FROM property_features_daily history
+"""

@@ -3,18 +3,22 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from featureloom.jobs.cleaning import CRAWLER_VIEWS, set_crawlers_aside
 from featureloom.jobs.generate import generate_logs
 from featureloom.jobs.raw import ingest_events, merge_master
-from featureloom.operators.features import stack_logs
+from featureloom.listings.crawlers import CrawlerRule
+from featureloom.operators.features import entity_keys, stack_logs, within
 from featureloom.operators.landed import missed_by_builds, required_column_violations
 from featureloom.operators.merges import with_change_type
 from featureloom.operators.quality import log_day_summary
 from featureloom.plans.deliveries import LANDED_RECORDS
-from featureloom.plans.listings import EVENT_PLANS, LISTINGS, MASTER
+from featureloom.plans.listings import EVENT_PLANS, LISTINGS, MASTER, PV_LOG, SEARCH_LOG
 from featureloom.queries import sql_parts as sql
 from featureloom.queries.common import NOW, TODAY, empty_store, store_with
 from featureloom.sources.parquet import read_table
+from featureloom.sources.scratch import scratch_folder
 
 _EVENT_COLUMNS = [
     "log_name",
@@ -46,7 +50,7 @@ SELECT
     CASE WHEN kind = 'impression' THEN n % 10 END AS rank,
     CASE WHEN kind <> 'impression' THEN 'u' || n % 50 END AS user_id,
     CASE WHEN kind IN ('favorite', 'inquiry') THEN kind END AS action
-FROM {sql.PLANNED_EVENTS} WHERE kind IN ('impression', 'view', 'favorite', 'inquiry')
+FROM {sql.GENERATED_EVENTS}
 """
 
 
@@ -141,3 +145,41 @@ FROM {sql.LANDED_EVENTS} JOIN {sql.calendar("2024-01-17", "2024-01-30")}
     AND received_at >= {sql.midnight("event_date")}
 GROUP BY event_date, property_id
 """
+
+
+def quarantine_crawlers(
+    spark: SparkSession, folder: str, rule: CrawlerRule = CrawlerRule(), day: date = TODAY
+) -> DataFrame:
+    """Set crawlers' views aside; return each listing's click-through rate with and without them."""
+    cleaned = scratch_folder(spark, "cleaned")
+    set_crawlers_aside(read_table(spark, folder, PV_LOG), cleaned, rule)
+    logs = {
+        "impression_count": read_table(spark, folder, SEARCH_LOG),
+        "kept_views": read_table(spark, cleaned, PV_LOG),
+        "crawler_views": read_table(spark, cleaned, CRAWLER_VIEWS),
+    }
+    events = within(stack_logs(logs), LISTINGS.window_start(day)).groupBy("property_id")
+    counts = events.agg(*(F.count_if(F.col("log_name") == name).alias(name) for name in logs))
+    listings = entity_keys(LISTINGS, read_table(spark, folder, MASTER))
+    views = {"raw_ctr": F.col("kept_views") + F.col("crawler_views"), "clean_ctr": "kept_views"}
+    rates = {name: F.try_divide(F.nullifzero(n), "impression_count") for name, n in views.items()}
+    return listings.join(counts, "property_id", "left").fillna(0).withColumns(rates)
+
+
+QUARANTINE_CRAWLERS_SQL = f"""
+WITH crawlers AS (
+    SELECT DISTINCT user_id, true AS by_crawler
+    FROM (SELECT DISTINCT * FROM pv_log WHERE user_id <> '')
+    QUALIFY count(*) OVER (PARTITION BY user_id ORDER BY epoch_us(timestamp)
+        RANGE 59999999 PRECEDING) >= 15),
+counts AS (
+    SELECT property_id, count(*) FILTER (log_name = 'search_log') AS impression_count,
+        count(*) FILTER (log_name = 'pv_log' AND by_crawler IS NULL) AS kept_views,
+        count(*) FILTER (log_name = 'pv_log' AND by_crawler) AS crawler_views
+    FROM {sql.MASTER_IDS}
+    LEFT JOIN (SELECT * FROM {sql.EVENTS} WHERE timestamp >= {sql.WINDOW_START}) USING (property_id)
+    LEFT JOIN crawlers USING (user_id) GROUP BY property_id)
+SELECT *, nullif(kept_views + crawler_views, 0) / nullif(impression_count, 0) AS raw_ctr,
+    nullif(kept_views, 0) / nullif(impression_count, 0) AS clean_ctr
+FROM counts
+"""

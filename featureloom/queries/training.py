@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featureloom.functions.dates import utc_date
 from featureloom.operators import history
+from featureloom.operators.backtest import daily_auc
 from featureloom.operators.point_in_time import join_as_of, with_trailing_counts
 from featureloom.plans.listings import (
     FAVORITE_LOG,
@@ -168,3 +170,41 @@ SELECT property_id, version_no, min(event_date) AS valid_from,
     {sql.ATTRIBUTES}, count(*) AS days_seen
 FROM numbered GROUP BY property_id, version_no, {sql.ATTRIBUTES}
 """
+
+
+def backtest_feature_ranking(
+    spark: SparkSession, folder: str, last: date = date(2024, 1, 28)
+) -> DataFrame:
+    """Per day, how well each feature and the score rank listings with an inquiry the next day."""
+    names, key = [*LISTING_VIEW.features, "popularity_score"], ["event_date", "property_id"]
+    stored = read_table(spark, folder, HISTORY).where(F.col("event_date") <= last)
+    winners = history.greatest_per_key(stored, key, ["feature_timestamp", *names])
+    inquiries = read_table(spark, folder, FAVORITE_LOG).where(F.col("action") == INQUIRY)
+    eves = inquiries.select(F.date_sub(utc_date("timestamp"), 1), "property_id", F.lit(True))
+    labelled = winners.join(eves.toDF(*key, "inquired").distinct(), key, "left")
+    return daily_auc(labelled.fillna({"inquired": False}), names, "inquired")
+
+
+BACKTEST_FEATURE_RANKING_SQL = f"""
+WITH winners AS (
+    SELECT *, EXISTS (
+        FROM favorite_log WHERE action = 'inquiry' AND property_id = history.property_id
+            AND {sql.utc_date("timestamp")} = event_date + 1) AS inquired
+    FROM property_features_daily history WHERE event_date <= DATE '2024-01-28'
+    QUALIFY row_number() OVER (PARTITION BY event_date, property_id ORDER BY
+        feature_timestamp DESC NULLS LAST, {sql.GREATEST_FIRST},
+        popularity_score DESC NULLS LAST) = 1),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY event_date, feature_name, isfinite(value) ORDER BY value)
+        + (count(*) OVER (PARTITION BY event_date, feature_name, value) - 1) / 2 AS mid_rank
+    FROM (
+        SELECT event_date, inquired,
+            unnest([{sql.each_feature("'{0}'")}, 'popularity_score']) AS feature_name,
+            unnest([{sql.FEATURES}, popularity_score]::DOUBLE[]) AS value
+        FROM winners))
+SELECT event_date, feature_name, count(*) FILTER (isfinite(value) AND inquired) AS positives,
+    count(*) FILTER (isfinite(value) AND NOT inquired) AS negatives,
+    (sum(mid_rank) FILTER (isfinite(value) AND inquired) - positives * (positives + 1) / 2)
+        / nullif(positives * negatives, 0) AS auc
+FROM ranked GROUP BY event_date, feature_name
+"""

@@ -44,7 +44,6 @@ def test_a_missing_or_unknown_command_or_option_exits_with_2(arguments):
 
 
 def test_a_refused_job_exits_with_1_and_writes_nothing(run, tmp_path):
-    run("sync", status=1)
     run("load-features", status=1, now="2024-01-30T06:00")
     run("load-and-serve", status=1, view="bogus")
     run("rehearse", status=1, destination="")
@@ -52,6 +51,13 @@ def test_a_refused_job_exits_with_1_and_writes_nothing(run, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_refused_sync_leaves_only_its_record(run, tmp_path):
+    run("sync", status=1)
+    (line,) = run("syncs")
+    assert (line["serving"], [one["status"] for one in line["runs"]]) == (None, ["failed"])
+    assert [path.name for path in (tmp_path / "store").iterdir()] == ["state"]
+
+
 def test_the_stages_one_by_one_give_what_the_whole_flow_gives(run):
     stages = ["generate-logs", "build", "sync", "export", "verify-export"]
     one_by_one = [line for stage in stages for line in run(stage)]
