@@ -25,9 +25,12 @@ _VERDICT = "struct<score: double, sentences: array<struct<start: int, end: int,
 
 # The log-odds of a sentence before its terms are weighed.
 _BIAS = -10.0
-# A term is tried if it is this much likelier in toxic documents, at the 1% level of a G-test.
-_MIN_LIFT, _MIN_EVIDENCE = 3.0, 6.63
-_SPARSITY, _STEPS, _STEP_SIZE = 0.2, 400, 0.3
+# A term is tried if it is this much likelier in toxic documents, and so clearly that no more than
+# about this many of all terms would do as well by luck.
+_MIN_LIFT, _LUCKY_TERMS = 2.0, 3
+# How far a weight may stray from its first guess.
+_PRIOR_VARIANCE = 4.0
+_STEPS, _STEP_SIZE = 300, 0.3
 
 
 @dataclass(frozen=True)
@@ -63,9 +66,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id. Spark picks the
-    `max_terms` terms most tied to the label and reduces each document to the sentences that have
-    any; only these lists of term numbers are collected for the fit.
+    At most `max_examples` labelled documents are used, chosen by a hash of their id. Spark picks
+    the `max_terms` terms most tied to the label and reduces each document to the sentences that
+    have any; only these lists of term numbers are collected for the fit.
 
     Null ids and labels teach nothing. Of an id's labels the greatest counts, and of its texts the
     greatest. Without examples of both kinds the model finds nothing toxic.
@@ -77,18 +80,19 @@ def fit_toxicity(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(sample, "doc_id")
     examples = staged(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    lifts = _telling_terms(examples, max_terms)
-    if not lifts:
+    guesses = _telling_terms(examples, max_terms)
+    if not guesses:
         return ToxicityModel({}, 0.0)
-    numbers = {term: number for number, term in enumerate(lifts)}
+    numbers = {term: number for number, term in enumerate(guesses)}
 
     def to_bag(text: str) -> list[list[int]]:
         return [[numbers[term] for term in terms] for _, terms in _sentences_with(text, numbers)]
 
     bag = per_row(to_bag, "array<array<int>>")("text")
     bags = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
-    weights, leak = _fit_noisy_or(bags, np.log(list(lifts.values())))
-    return ToxicityModel({term: w for term, w in zip(lifts, weights.tolist()) if w > 0}, leak)
+    weights, leak = _fit_noisy_or(bags, np.array(list(guesses.values())))
+    kept = {term: weight for term, weight in zip(guesses, weights.tolist()) if weight > 0}
+    return ToxicityModel(kept, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,7 +117,11 @@ def _verdict(model: ToxicityModel) -> Column:
 
 def _terms(text: str) -> set[str]:
     words = set(split_words(text))
-    return words.union([word[:_STEM_LETTERS] + "-" for word in words if len(word) >= _STEM_LETTERS])
+    return words.union([_stem(word) for word in words if len(word) >= _STEM_LETTERS])
+
+
+def _stem(word: str) -> str:
+    return word[:_STEM_LETTERS] + "-"
 
 
 def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.Match, list[str]]]:
@@ -126,7 +134,7 @@ def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that toxic documents have clearly more often, with how many times more often."""
+    """The terms that toxic documents have clearly more often, each with a first guess at its weight."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
         return {}
@@ -139,18 +147,29 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
-    rated = counts.where(hits > 1).select(
+    rated = counts.where(n > 1).select(
         "term",
         (hits / (n - hits + 0.5) * (1 - share) / share).alias("lift"),
         (surprise(hits, n * share) + surprise(n - hits, n * (1 - share))).alias("evidence"),
     )
-    telling = rated.where((F.col("lift") >= _MIN_LIFT) & (F.col("evidence") >= _MIN_EVIDENCE))
+    enough = 2 * F.log1p(rated.agg(F.count("lift")).scalar() / _LUCKY_TERMS)
+    telling = rated.where((F.col("lift") >= _MIN_LIFT) & (F.col("evidence") >= enough))
     best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return dict(best.select("term", "lift").collect())
+    return _first_guesses(dict(best.select("term", "lift").collect()), share)
+
+
+def _first_guesses(lifts: Mapping[str, float], share: float) -> dict[str, float]:
+    """The weight that each term deserves on its own; for a word, beyond that of its stem.
+
+    The fit is drawn towards it. Otherwise an insult that always comes with others would get none.
+    """
+    alone = {term: math.log((lift - 1) * share) - _BIAS for term, lift in lifts.items()}
+    of_stem = {term: 0 if term.endswith("-") else alone.get(_stem(term), 0) for term in alone}
+    return {term: max(alone[term] - of_stem[term], 0) for term in alone}
 
 
 def _fit_noisy_or(bags: pa.Table, start: np.ndarray) -> tuple[np.ndarray, float]:
-    """Sparse, non-negative term weights and the leak that make the labels most likely.
+    """The non-negative term weights near `start`, and the leak, that make the labels likeliest.
 
     With the hazard H = -log P(clean), which adds up over sentences, a clean document costs H and a
     toxic one -log(1 - exp(-H)). The last parameter is the leak's log-odds. The steps are Adam's.
@@ -158,7 +177,8 @@ def _fit_noisy_or(bags: pa.Table, start: np.ndarray) -> tuple[np.ndarray, float]
     toxic, nested = bags["toxic"].to_numpy(), bags["bag"].combine_chunks()
     sentences = nested.flatten()
     doc_of = nested.value_parent_indices().to_numpy()
-    sentence_of, term_of = sentences.value_parent_indices().to_numpy(), sentences.flatten().to_numpy()
+    sentence_of = sentences.value_parent_indices().to_numpy()
+    term_of = sentences.flatten().to_numpy()
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         logits = _BIAS + np.bincount(sentence_of, parameters[term_of], len(sentences))
@@ -166,7 +186,8 @@ def _fit_noisy_or(bags: pa.Table, start: np.ndarray) -> tuple[np.ndarray, float]
         hazards += np.logaddexp(0, parameters[-1])
         by_doc = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_doc[doc_of] * _sigmoid(logits)
-        by_term = np.bincount(term_of, by_sentence[sentence_of], len(start)) + _SPARSITY
+        by_term = np.bincount(term_of, by_sentence[sentence_of], len(start))
+        by_term += (parameters[:-1] - start) / _PRIOR_VARIANCE
         return np.append(by_term, by_doc.sum() * _sigmoid(parameters[-1]))
 
     parameters = np.append(start, -4.0)
