@@ -73,7 +73,7 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, taken: list[Span]) -> Iterator[tuple[Span, Traits]]:
-    """The proposed spans that overlap none of those `taken`, by kind and start, with their votes."""
+    """The proposed spans that overlap none of those `taken`, by kind, with their votes."""
     taken = sorted(taken, key=lambda span: span.start)
     starts = [span.start for span in taken]
     reach = list(accumulate((span.end for span in taken), max, initial=0))
@@ -173,7 +173,8 @@ VOTED_KINDS = {
     ),
     "secret": _Kind(
         re.compile(r"(?<![\w+-])(?=[A-Za-z_+-]*+[0-9])(?=[0-9_+-]*+[A-Za-z])[A-Za-z0-9_+-]{20,}+"),
-        _matches(r"[0-9a-f]{32,}|(?=.*[A-Z])(?=.*[a-z])\w{32,}", r"(?:[^_-]++[_-]){3}.*"),
+        # A hexadecimal string gets no vote, as it may just as well be a digest.
+        _matches(r"(?=.*[A-Z])(?=.*[a-z])\w{32,}", r"(?:[^_-]++[_-]){3}.*"),
         lambda found: _vote(found.startswith(lists.KEY_PREFIXES)),
     ),
     "ssn": _Kind(
