@@ -1,10 +1,10 @@
 """Licence scans by a positional index of rare words, in built-in Spark functions only.
 
 One pass counts in how many documents each licence word occurs. The index then maps every template's
-rarest words to their offsets in it. A second pass looks up the indexed words of each document; a hit
-proposes a start for a template, the template's other postings must line up with that start, and its
-key phrases must stand there. The index is a constant of the plan, as small as the templates, so the
-scan shuffles nothing but word counts and no document or licence can be hot.
+rarest words to their offsets in it. A second pass looks up the indexed words of each document; a
+hit proposes a start for a template, the template's other postings must line up with that start, and
+its key phrases must stand there. The index is a constant of the plan, as small as the templates, so
+the scan shuffles nothing but word counts and no document or licence can be hot.
 """
 
 import math
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import SettingsError
-from featureloom.functions.records import json_literal
+from featureloom.functions.records import bind, json_literal
 from featureloom.llm.documents import text_or_empty
 from featureloom.llm.license_templates import NAMES, NOTICES, Template
 
@@ -24,11 +24,13 @@ from featureloom.llm.license_templates import NAMES, NOTICES, Template
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
-_INDEX_TYPE = "map<string, array<struct<template: int, offset: int>>>"
-_TEMPLATES_TYPE = """array<struct<
-    label: string, is_name: boolean, length: int, slack: int, phrases: array<string>,
-    postings: array<struct<word: string, offset: int, weight: double>>
->>"""
+_INDEX_TYPE = """struct<
+    postings: map<string, array<struct<template: int, offset: int>>>,
+    templates: array<struct<
+        label: string, is_name: boolean, length: int, slack: int, phrases: array<string>,
+        postings: array<struct<word: string, offset: int, weight: double>>
+    >>
+>"""
 
 
 def scan_licenses(
@@ -42,8 +44,8 @@ def scan_licenses(
 
     A match has the `start` (in words, from 0), the `label`, `is_name` and a `score`: the share, by
     IDF, of the template's `rare_words` rarest words that stand within `max_shift` words of their
-    place. A name is matched at every place where it stands and scores 1. A notice needs `min_score`,
-    and a reworded one may be reported at several starts close together.
+    place. A name is matched at every place where it stands and scores 1. A notice needs
+    `min_score`, and a reworded one may be reported at several starts close together.
 
     Null and empty texts have no words and no matches; long ones are scanned whole. Rows are judged
     one by one, so null ids and repeated rows pass through. Words of equal rarity rank by position.
@@ -55,12 +57,16 @@ def scan_licenses(
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     idf = _inverse_frequencies(split, {word for one in templates for word in _split(one.text)})
     compiled = [_compile(template, idf, rare_words, max_shift) for template in templates]
+    words, postings = F.col("words"), _postings(compiled)
 
-    words, known = F.col("words"), json_literal(compiled, _TEMPLATES_TYPE)
-    judged = F.transform(
-        _proposals(words, _index(compiled)),
-        lambda one: _match(words, known[one["template"]], one["start"], min_score),
-    )
+    def judge(index: Column) -> Column:
+        proposals = _proposals(words, index["postings"], sorted(postings))
+        known = index["templates"]
+        return F.transform(
+            proposals, lambda one: _match(words, known[one["template"]], one["start"], min_score)
+        )
+
+    judged = bind(json_literal({"postings": postings, "templates": compiled}, _INDEX_TYPE), judge)
     return split.select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
@@ -100,7 +106,7 @@ def _compile(template: Template, idf: Mapping[str, float], rare_words: int, max_
     }
 
 
-def _index(compiled: Sequence[dict]) -> dict[str, list[dict]]:
+def _postings(compiled: Sequence[dict]) -> dict[str, list[dict]]:
     """The postings by word. A name lacks none of its words, so its rarest is enough to find it."""
     index: dict[str, list[dict]] = {}
     for number, template in enumerate(compiled):
@@ -110,9 +116,8 @@ def _index(compiled: Sequence[dict]) -> dict[str, list[dict]]:
     return index
 
 
-def _proposals(words: Column, index: Mapping[str, list[dict]]) -> Column:
+def _proposals(words: Column, postings: Column, indexed: list[str]) -> Column:
     """Each distinct `template` and `start` that an indexed word of the document points to."""
-    postings = json_literal(index, _INDEX_TYPE)
 
     def proposed_by(word: Column, position: Column) -> Column:
         starts = F.transform(
@@ -121,7 +126,7 @@ def _proposals(words: Column, index: Mapping[str, list[dict]]) -> Column:
                 one["template"].alias("template"), (position - one["offset"]).alias("start")
             ),
         )
-        return F.when(word.isin(sorted(index)), starts)
+        return F.when(word.isin(indexed), starts)
 
     return F.array_distinct(F.flatten(F.array_compact(F.transform(words, proposed_by))))
 
