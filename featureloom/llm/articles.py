@@ -9,7 +9,7 @@ from featureloom.llm.wrappers import Term, Wrapper
 
 _TAG = re.compile(r"[^.>]*")
 _ARTICLE_PARTS = PROSE_TAGS | {TEXT, "section", "table", "td", "th", "tr"}
-_LIST_TAGS = {"li", "ol", "ul"}
+_PARAGRAPHS = PROSE_TAGS - {"li", "ol", "ul"}
 # The share of the prose that makes a container the article's: with the title in it, without, and
 # without the title among containers that look like it.
 _SHARE_WITH_TITLE, _SHARE, _SHARE_AMONG_LIKE = 0.25, 0.5, 0.75
@@ -33,7 +33,7 @@ def _article(term: Term, block: Block) -> tuple[Term, Block]:
     has_like = sum(one.label == child.label for one in block.children) > 1
     needed = _SHARE_WITH_TITLE if len(titled) == 1 else _SHARE_AMONG_LIKE if has_like else _SHARE
     has_own_prose = block.tag != "body" and any(
-        weight and one.tag in PROSE_TAGS - _LIST_TAGS for weight, one in zip(weights, block.children)
+        weight and one.tag in _PARAGRAPHS for weight, one in zip(weights, block.children)
     )
     holds_article = weights[best] > needed * sum(weights) and (titled or not has_own_prose)
     return _article(inner, child) if child.is_container and holds_article else (term, block)
@@ -47,7 +47,7 @@ def _slot_texts(term: Term, block: Block, in_prose: bool) -> Iterator[str]:
             if not (inner.is_template_text or is_menu):
                 yield child.text
         elif not _is_appended_list(inner, term):
-            yield from _slot_texts(inner, child, in_prose or child.tag in PROSE_TAGS - _LIST_TAGS)
+            yield from _slot_texts(inner, child, in_prose or child.tag in _PARAGRAPHS)
 
 
 def _paired(term: Term, block: Block) -> list[tuple[Term, Block]]:

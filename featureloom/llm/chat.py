@@ -2,7 +2,8 @@
 
 A turn is written as `<|im_start|>role\\ntext<|im_end|>\\n`. An example is the transcript up to and
 including one assistant turn, and only that reply lies under its loss mask. Turns are shuffled once,
-to form the transcript; the examples are cut from it afterwards, so their quadratic bulk never moves.
+to form the transcript; the examples are cut from it afterwards, so their quadratic bulk never
+moves.
 """
 
 from pyspark.sql import Column, DataFrame, Window

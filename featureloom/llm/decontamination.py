@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also where a few of their words were changed.
 
 An item that may differ by k word edits is cut into k + 1 pieces. An edit spoils at most one piece,
-so every such copy holds some piece unchanged. One automaton finds all pieces in a single pass over a
-document, and only the words around a hit are verified, with the bit-parallel edit distance of Myers
-(1999). No match within the budget is missed, and no document is shuffled.
+so every such copy holds some piece unchanged. One automaton finds all pieces in a single pass over
+a document, and only the words around a hit are verified, with the bit-parallel edit distance of
+Myers (1999). No match within the budget is missed, and no document is shuffled.
 """
 
 import math
@@ -48,11 +48,11 @@ def find_contamination(
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise SettingsError("error_rate must lie in [0, 1) and min_words be positive")
+    keyed = docs.select("doc_id", document_key().alias("doc_key"), text_or_empty().alias("text"))
     found = []
     for items in _blocks(benchmark, block_chars):
         shared = docs.sparkSession.sparkContext.broadcast(ItemMatcher(items, error_rate, min_words))
         search = per_row(lambda text, shared=shared: shared.value.search(text), _MATCHES)
-        keyed = docs.select("doc_id", document_key().alias("doc_key"), text_or_empty().alias("text"))
         found.append(staged(keyed.select("doc_id", F.inline(search("text")), "doc_key")))
         shared.destroy()
     return reduce(DataFrame.union, found)
@@ -115,7 +115,7 @@ class ItemMatcher:
         return starts
 
 
-def best_passage(item: Sequence[str], words: Sequence[str], first: int, stop: int) -> tuple[int, int]:
+def best_passage(item: list[str], words: list[str], first: int, stop: int) -> tuple[int, int]:
     """The least edit distance from `item` to a passage of `words[first:stop]`, and its first end.
 
     A column of the distance table is kept as two bit vectors: the rows at which it rises and those

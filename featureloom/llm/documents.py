@@ -68,8 +68,8 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text, one stays. All columns are passed on as they are.
     """
-    by_key = verdicts.groupBy("doc_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    affected = staged(by_key.where("NOT kept OR n > 1"))
+    kept, rows = F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    affected = staged(verdicts.groupBy("doc_key").agg(kept, rows).where("NOT kept OR n > 1"))
     untouched = join_by_key(docs, affected.select("doc_key"), "left_anti")
     repeated = affected.where("kept").select("doc_key")
     if repeated.isEmpty():

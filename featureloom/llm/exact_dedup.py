@@ -74,7 +74,7 @@ class DigestIndex:
         to every other. Repeated rows count in `group_size` and get the same verdict; `survivors`
         keeps one of them. An empty batch gives no rows. Other columns are ignored.
         """
-        digests = staged(docs.select(document_key().alias("doc_key"), text_digest().alias("digest")))
+        digests = staged(docs.select(document_key(), text_digest()).toDF("doc_key", "digest"))
         groups = staged(
             digests.groupBy("digest").agg(
                 F.min("doc_key").alias("keeper"), F.count("*").alias("group_size")

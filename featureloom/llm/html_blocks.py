@@ -51,8 +51,8 @@ _FURNITURE_NAMES = _words(
     """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog disclaimer discussion foot footer gdpr
     masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget"""
+    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget"""
 )
 
 
@@ -116,7 +116,7 @@ class _TreeBuilder:
         self._in_link = False
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
+        self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)))
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 
@@ -172,8 +172,8 @@ def _read_tag(source: str) -> _Tag:
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     # The id of a heading or paragraph is an anchor made from its words, not the name of a part.
     names = classes + role + ([] if name in PROSE_TAGS else identity)
-    is_declared = name in _FURNITURE_TAGS or name == "form" or not _FURNITURE_NAMES.isdisjoint(names)
-    is_furniture = is_declared or bool(is_hidden)
+    is_declared = name in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
+    is_furniture = is_declared or name == "form" or bool(is_hidden)
     label = ".".join([name, *(classes or identity)])[:_LONGEST_LABEL]
     opens_block = (is_block or is_furniture) and not (name == "svg" and source.endswith("/"))
     is_header = name == "header" or names in (["header"], ["site", "header"])
@@ -199,6 +199,6 @@ def _settle(block: Block) -> set[str]:
         first = block.children[0]
         block.label += ">a" if 2 * first.link_chars > len(first.text) else f">{first.tag}"
     holds_article = "main" in inside or block.tag == "main" or {"h1", "p"} <= inside
-    if holds_article and block.tag in _LAYOUT_TAGS and not block.label.endswith("header"):
+    if holds_article and block.is_container and "header" not in block.label.split("."):
         block.is_furniture = False
     return inside

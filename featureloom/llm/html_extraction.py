@@ -70,10 +70,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     sidebars, notices, adverts, forms, scripts or comments. Character references are decoded, white
     space becomes one space, and blocks are joined by one space.
 
-    Null and empty pages give an empty text; long and ill-formed ones are read whole. Pages without a
-    URL count as one host, and a host without a wrapper is judged page by page. Of two equally likely
-    parts neither is dropped. Null ids and repeated rows pass through, and copies of a page do not
-    turn its article into template. An empty table gives no rows. Other columns are ignored.
+    Null and empty pages give an empty text; long and ill-formed ones are read whole. Pages without
+    a URL count as one host, and a host without a wrapper is judged page by page. Of two equally
+    likely parts neither is dropped. Null ids and repeated rows pass through, and copies of a page
+    do not turn its article into template. An empty table gives no rows. Other columns are ignored.
     """
     hosted = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), text_or_empty("html").alias("html")

@@ -1,9 +1,10 @@
 """Personal data found by strict rules and by a classifier that needs no labelled examples.
 
 Pattern, gazetteer and context labelers vote on every candidate span of the corpus. Spark counts the
-patterns of votes, expectation-maximisation estimates each labeler's reliability from how they agree,
-and its posteriors train a logistic classifier that also sees a span's length and the word before it.
-The possible patterns are few, so all documents count, yet what is collected has a fixed bound.
+patterns of votes, expectation-maximisation estimates each labeler's reliability from how they
+agree, and its posteriors train a logistic classifier that also sees a span's length and the word
+before it. The possible patterns are few, so all documents count, yet what is collected has a fixed
+bound.
 """
 
 import math
@@ -68,7 +69,7 @@ class SpanModel:
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
-    """Learn from the votes on all candidates in `docs`. A kind without any keeps a majority vote."""
+    """Learn from the votes on all candidates in `docs`. A kind with none keeps a majority vote."""
 
     def voted(text: str) -> list[Traits]:
         return [traits for _, traits in candidates(text, strict_spans(text))]

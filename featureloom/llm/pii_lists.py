@@ -13,9 +13,9 @@ GIVEN_NAMES = _words(
     sophie stefan susan thomas ursula william"""
 )
 SURNAMES = _words(
-    """anderson becker bernard brown davis doe dubois durand fernández fischer garcia garcía gonzález
-    johnson jones lópez martin martínez meyer miller moore moreau müller petit rodríguez sánchez
-    schmidt schneider smith taylor wagner weber williams wilson"""
+    """anderson becker bernard brown davis doe dubois durand fernández fischer garcia garcía
+    gonzález johnson jones lópez martin martínez meyer miller moore moreau müller petit rodríguez
+    sánchez schmidt schneider smith taylor wagner weber williams wilson"""
 )
 # Capitalised words that begin or end the names of places and organisations.
 NOT_PERSONS = _words(
@@ -23,7 +23,9 @@ NOT_PERSONS = _words(
     group inc institute kingdom licence license ltd new north public republic river road saint san
     school software south states street the union united university version"""
 )
-STREET_TYPES = _words("ave avenue blvd boulevard court drive lane place rd road square st street way")
+STREET_TYPES = _words(
+    "ave avenue blvd boulevard court drive lane place rd road square st street way"
+)
 # The countries of most international bank account numbers.
 IBAN_COUNTRIES = _words("at be ch cz de dk es fi fr gb gr hu ie it lu nl no pl pt ro se")
 # How the access keys of widely used public services begin.

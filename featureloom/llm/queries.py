@@ -1,4 +1,4 @@
-"""The operators as reports over a folder of corpus tables, with DuckDB SQL where it can state them."""
+"""The operators as reports over a folder of corpus tables, some with DuckDB SQL to check them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,11 +153,13 @@ WITH split AS (
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
 ), places AS (
     SELECT doc_id, place, label
-    FROM passages JOIN (VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'),
+    FROM passages
+    JOIN (VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'),
         ('cc by ', 'cc-by'), ('mit license ', 'mit')) AS phrases(phrase, label)
     ON starts_with(passage, phrase)
 )
 SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM split LEFT JOIN places USING (doc_id) GROUP BY doc_id
 """

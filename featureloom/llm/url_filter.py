@@ -21,10 +21,10 @@ ACTIONS = ("remove", "allow", "block")
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn entries of `pattern`, `action`, `category` and `listed_at` into intervals.
 
-    A pattern is a domain, which covers its subdomains, with an optional path, which covers what lies
-    below it. An entry holds from `listed_at` until its `rule`'s next entry; `remove` only ends the
-    one before. The result has `rule`, `action`, `category`, `valid_from` (inclusive, null for an
-    undated entry: since ever) and `valid_to` (exclusive, null while open).
+    A pattern is a domain, which covers its subdomains, with an optional path, which covers what
+    lies below it. An entry holds from `listed_at` until its `rule`'s next entry; `remove` only ends
+    the one before. The result has `rule`, `action`, `category`, `valid_from` (inclusive, null for
+    an undated entry: since ever) and `valid_to` (exclusive, null while open).
 
     At one instant `block` beats `allow` beats `remove`, then the greater category wins. Repeated
     entries count once. Entries without a host or a known action are ignored.
@@ -89,7 +89,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _listed_parts(intervals: DataFrame) -> tuple[Column, Column]:
-    """The host labels and path segments of `url`, as far as the deepest rule can tell them apart."""
+    """The host labels and path segments of `url`, as far as the deepest rule goes."""
     rule = F.col("rule")
     depths = F.size(F.split(url_host(rule), r"\.")), F.size(url_segments(rule))
     most_labels, most_segments = intervals.agg(*map(F.max, depths)).first()
@@ -98,7 +98,7 @@ def _listed_parts(intervals: DataFrame) -> tuple[Column, Column]:
 
 
 def _covering_rules(place: Column) -> Column:
-    """Every rule that would cover `place`: each parent domain with each leading part of the path."""
+    """Every rule that would cover `place`: each parent domain with each parent path."""
     host, segments = F.substring_index(place, "/", 1), url_segments(place)
 
     def under(labels: Column) -> Column:
@@ -110,7 +110,7 @@ def _covering_rules(place: Column) -> Column:
 
 
 def _active_intervals(probes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: the probes whose rule has an interval at their instant, that being `active`."""
+    """The as-of join: the probes whose rule has an interval at their instant, as `active`."""
     openings = intervals.select(
         "rule",
         F.unix_micros("valid_from").alias("instant"),

@@ -25,7 +25,7 @@ class Reliabilities:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> Reliabilities:
-    """Expectation-maximisation after Dawid and Skene (1979), for labelers that err independently."""
+    """Expectation-maximisation after Dawid and Skene (1979), for independent labelers."""
     cast = np.eye(3)[votes + 1]
 
     def maximise(by_class: np.ndarray) -> Reliabilities:
@@ -45,11 +45,12 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> Reliabiliti
 def fit_soft_logistic(
     features: np.ndarray, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
-    """Logistic weights for probabilistic `targets`, drawn towards `prior`, by damped Newton steps."""
+    """Logistic weights for probabilistic `targets`, drawn towards `prior`, by Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return counts @ (np.logaddexp(0, logits) - targets * logits) + np.sum((weights - prior) ** 2) / 2
+        misfit = counts @ (np.logaddexp(0, logits) - targets * logits)
+        return misfit + np.sum((weights - prior) ** 2) / 2
 
     weights = prior.astype(float)
     for _ in range(_MAX_STEPS):
