@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Pseudo-counts of the votes no, none and yes on a false and on a true candidate. They say that a
-# labeler is mostly right, which tells the two classes apart and decides where data are scarce.
-_PRIOR_VOTES = np.array([[3.0, 6.5, 0.5], [0.3, 3.7, 6.0]])
+# A labeler that votes is taken to be mostly right: as if seen on so many votes, and never less
+# than this often. That tells the two classes apart, and decides where the votes cannot.
+_PRIOR_ACCURACY, _PRIOR_VOTES, _MIN_ACCURACY = 0.9, 5, 0.55
 _MAX_STEPS, _TOLERANCE = 500, 1e-7
 
 
@@ -29,9 +29,13 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> Reliabiliti
     cast = np.eye(3)[votes + 1]
 
     def maximise(by_class: np.ndarray) -> Reliabilities:
-        tallies = _PRIOR_VOTES + np.einsum("nc,nlv->lcv", by_class, cast)
+        no, silent, yes = np.einsum("nc,nlv->vlc", by_class, cast)
+        coverage = (no + yes + 1) / (no + silent + yes + 2)
+        right = np.where([False, True], yes, no) + _PRIOR_ACCURACY * _PRIOR_VOTES
+        accuracy = np.maximum(right / (no + yes + _PRIOR_VOTES), _MIN_ACCURACY)
+        says_yes = coverage * np.where([False, True], accuracy, 1 - accuracy)
         share = (by_class[:, 1].sum() + 1) / (by_class.sum() + 2)
-        return Reliabilities(share, tallies / tallies.sum(axis=2, keepdims=True))
+        return Reliabilities(share, np.dstack([coverage - says_yes, 1 - coverage, says_yes]))
 
     estimate = maximise(np.zeros((len(votes), 2)))
     for _ in range(_MAX_STEPS):

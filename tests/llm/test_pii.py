@@ -62,6 +62,22 @@ def test_reliabilities_are_recovered_without_labels_and_beat_a_majority_vote():
     assert np.mean((votes.sum(axis=1) > 0) == truth) < 0.92
 
 
+@pytest.mark.parametrize("size", [1, 1000, 10**7])
+@pytest.mark.parametrize(
+    "shares",
+    [
+        {(0, 1, 0): 11, (0, 0, 1): 9},
+        {(0, 0, 1): 5, (0, 0, -1): 5},
+        {(0, 1, 1): 2, (-1, 0, 0): 5000, (0, 0, 0): 300, (-1, -1, 0): 300, (0, -1, 0): 200},
+    ],
+    ids=["labelers that never meet", "a lone labeler", "a rare truth"],
+)
+def test_votes_that_nobody_contradicts_stand_at_every_size(shares, size):
+    votes, counts = np.array(list(shares)), size * np.array(list(shares.values()))
+    posterior = estimate_reliabilities(votes, counts).posterior(votes)
+    assert ((posterior > 0.5) == (votes.sum(axis=1) > 0)).all()
+
+
 def test_a_model_fitted_without_labels_is_right_on_other_documents(spark):
     chance = random.Random(0)
 
