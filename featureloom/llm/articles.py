@@ -46,6 +46,9 @@ def _slot_texts(term: Term, block: Block, in_prose: bool) -> Iterator[str]:
             is_menu = not in_prose and 2 * inner.link_chars > inner.chars
             if not (inner.is_template_text or is_menu):
                 yield child.text
+        elif child.tag == "h1" and block.tag != "body":
+            # Unlike a site's name, an article's title stays even if other articles share it.
+            yield from child.texts()
         elif not _is_appended_list(inner, term):
             yield from _slot_texts(inner, child, in_prose or child.tag in _PARAGRAPHS)
 

@@ -119,6 +119,11 @@ def test_copies_of_a_page_do_not_turn_its_article_into_template():
     assert main_text(wrapper_of(*[markup] * 10), parse_blocks(markup)) == text
 
 
+def test_articles_keep_a_title_that_they_share():
+    markups = [f"<h1>Site</h1><article><h1>News</h1><p>story {n}</article>" for n in range(9)]
+    assert main_text(wrapper_of(*markups), parse_blocks(markups[0])) == "News story 0"
+
+
 def test_hosts_are_learnt_in_parts_and_a_hot_one_may_have_two_layouts(spark, large_tables):
     sites = [("hot", "cryptic")] * 5 + [("hot", "semantic"), ("b", "bare"), ("c", "table")]
     made = [(key, host, *page(layout, key)) for key, (host, layout) in enumerate(sites * 30)]
