@@ -58,9 +58,9 @@ def join_narrow(rows: DataFrame, records: DataFrame, key: str, how: str) -> Data
 
 def join_by_key(docs: DataFrame, records: DataFrame, how: str) -> DataFrame:
     """`join_narrow` of documents, whatever their columns, to `records` with a `doc_key`."""
-    key = "_" * max(map(len, docs.columns)) + "key"
-    keyed = docs.withColumn(key, document_key())
-    return join_narrow(keyed, records.withColumnRenamed("doc_key", key), key, how).drop(key)
+    packed = docs.select(document_key().alias("doc_key"), F.struct("*").alias("row"))
+    joined = join_narrow(packed, records, "doc_key", how)
+    return joined.select("row.*", *joined.columns[2:])
 
 
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ class DigestIndex:
             args={"folder": folder},
         )
 
+    def close(self) -> None:
+        """Take the index out of the session's catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def read(self) -> DataFrame:
         """The index as it stands: one `digest` and `keeper` per distinct text."""
         self.spark.catalog.refreshTable(self.table)

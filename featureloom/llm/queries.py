@@ -1,5 +1,7 @@
 """The operators as reports over a folder of corpus tables, some with DuckDB SQL to check them."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ from featureloom.sources.scratch import scratch_folder
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text, by way of a new digest index."""
-    index = DigestIndex(spark, scratch_folder(spark, "digests"))
-    return index.deduplicate(read_corpus_table(spark, folder, "documents")).drop("doc_key")
+    with closing(DigestIndex(spark, scratch_folder(spark, "digests"))) as index:
+        return index.deduplicate(read_corpus_table(spark, folder, "documents")).drop("doc_key")
 
 
 EXACT_COPIES_SQL = r"""

@@ -29,7 +29,7 @@ def test_texts_are_equal_up_to_runs_of_ascii_white_space(spark, index):
 
 def test_a_reopened_index_knows_earlier_batches_and_adds_none_twice(spark, index, tmp_path):
     index.deduplicate(documents(spark, [(5, "old"), (6, "other")]))
-    spark.sql(f"DROP TABLE {index.table}")
+    index.close()
     reopened = DigestIndex(spark, str(tmp_path / "it's an index"), buckets=8)
     batch = documents(spark, [(1, "old"), (2, "new"), (3, "new")])
     for _ in range(2):
