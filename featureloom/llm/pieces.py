@@ -1,25 +1,14 @@
 """SentencePiece encoding and decoding of text columns, without a shuffle.
 
-An Aho-Corasick automaton over the vocabulary reads a text once. At each position its output links
-give every piece that ends there, and each relaxes the best score of that position: a Viterbi pass.
-
-In a unigram model a step scores the piece's log probability. The scores of a BPE model are merge
-priorities, and adding them up would give ids that no network trained with it has seen. But a row of
-pieces is the BPE encoding exactly if every two neighbours, merged on their own, come out as those
-two pieces. So there a step scores 0 after a piece that it may follow and minus infinity after any
-other, and the one surviving path is what SentencePiece itself returns.
+Each task cuts a few megabytes of text into words and segments every distinct word once, with the
+`Lattice`. The ids are those that SentencePiece itself gives.
 """
 
-import math
 import os
-import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property, lru_cache
-from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,16 +18,13 @@ from sentencepiece import SentencePieceProcessor
 
 from featureloom.errors import SettingsError
 from featureloom.llm.documents import text_or_empty
+from featureloom.llm.lattice import Lattice
 from featureloom.llm.workers import per_slice
 
 SPACE = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_CACHED_WORDS = 1 << 18
-_LONGEST_CACHED_WORD = 40
-_CACHED_STEPS = 1 << 18
-# What SentencePiece charges for a character without a piece, below its least likely piece.
-_UNKNOWN_PENALTY = 10.0
+_LOCKSTEP_CHARS = 24
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -50,13 +36,15 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     spellings in a text are ordinary text.
 
     Null and empty texts have no ids; long ones are encoded whole. Rows are encoded one by one, so
-    null ids and repeated rows pass through. An empty table gives no rows. Other columns are ignored.
+    null ids and repeated rows pass through. An empty table gives no rows. Other columns are
+    ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
+    shared = docs.sparkSession.sparkContext.broadcast(read_model_file(model_path))
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = shared.value.encode(texts.to_pylist())
-        round_trips = pc.equal(shared.value.decode(ids), texts)
+        model = _model_of(shared.value)
+        ids = model.encode(texts.to_pylist())
+        round_trips = pc.equal(model.decode(ids), texts)
         return pa.StructArray.from_arrays([ids, round_trips], ["ids", "round_trips"])
 
     encoded = per_slice(encode, "struct<ids: array<int>, round_trips: boolean>")(text_or_empty())
@@ -71,85 +59,41 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each row's `doc_id` and the `text` that its `ids` spell.
 
-    Null and empty lists give an empty text. Control ids spell nothing, null ids and those beyond the
-    vocabulary spell the unknown piece, and bytes that are not UTF-8 become U+FFFD.
+    Null and empty lists give an empty text. Control ids spell nothing, null ids and those beyond
+    the vocabulary spell the unknown piece, and bytes that are not UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(PieceModel.load(model_path))
-    decode = per_slice(lambda ids: shared.value.decode(ids), "string")
+    shared = encoded.sparkSession.sparkContext.broadcast(read_model_file(model_path))
+    decode = per_slice(lambda ids: _model_of(shared.value).decode(ids), "string")
     return encoded.select("doc_id", decode("ids").alias("text"))
 
 
-class Lattice:
-    """Finds the best row of pieces for a text, given each piece's score."""
-
-    def __init__(self, scores: dict[str, float], by_merges: bool) -> None:
-        self._scores = scores
-        self._unknown_score = 0.0 if by_merges else min(scores.values()) - _UNKNOWN_PENALTY
-        self._step = lru_cache(_CACHED_STEPS)(self._merge_step) if by_merges else self._unigram_step
-        self._automaton = ahocorasick.Automaton()
-        for piece in scores:
-            self._automaton.add_word(piece, (len(piece), piece))
-        self._automaton.make_automaton()
-        self._letters = frozenset(piece for piece in scores if len(piece) == 1)
-
-    def segment(self, text: str) -> list[str]:
-        """The best pieces; a character without one stands alone. Ties go to the longer last piece."""
-        best = [0.0] + [-math.inf] * len(text)
-        last = [""] * len(best)
-        arcs, step = self._automaton.iter(text), self._step
-        if not self._letters.issuperset(text):
-            gaps = [(at, (1, char)) for at, char in enumerate(text) if char not in self._letters]
-            arcs = sorted([*arcs, *gaps], key=lambda arc: arc[0])
-        for final, (length, piece) in arcs:
-            end = final + 1
-            start = end - length
-            # No step gains anything, so a start that is no better than the end cannot improve it.
-            if best[start] > best[end]:
-                score = best[start] + step(last[start], piece)
-                if score > best[end]:
-                    best[end], last[end] = score, piece
-        pieces, end = [], len(text)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
-        return pieces[::-1]
-
-    def _unigram_step(self, previous: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _merge_step(self, previous: str, piece: str) -> float:
-        """0 if merging the characters of both pieces, best and leftmost first, gives them back."""
-        parts = list(previous + piece)
-        while len(parts) > 1:
-            priorities = [self._scores.get(one + two, -math.inf) for one, two in pairwise(parts)]
-            if (highest := max(priorities)) == -math.inf:
-                break
-            at = priorities.index(highest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([previous, piece] if previous else [piece]) else -math.inf
+def read_model_file(path: str | None = None) -> bytes:
+    """The model file at `path`, by default `DEFAULT_MODEL` in `$TOKENIZER_DIR`."""
+    if path is None and "TOKENIZER_DIR" not in os.environ:
+        raise SettingsError("name a SentencePiece model file, or set TOKENIZER_DIR")
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
 
 class PieceModel:
-    """A SentencePiece model. Its library only reads the file and normalises texts.
-
-    Only the file's bytes travel to the executors; each worker builds its tables once.
-    """
+    """A SentencePiece model. Its library only reads the file and normalises texts."""
 
     def __init__(self, serialized: bytes) -> None:
-        self._serialized = serialized
-
-    @classmethod
-    def load(cls, path: str | None = None) -> "PieceModel":
-        if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise SettingsError("name a SentencePiece model file, or set TOKENIZER_DIR")
-        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
+        self._file = file = SentencePieceProcessor(model_proto=serialized)
+        special = (file.is_control, file.is_unknown, file.is_byte, file.is_unused)
+        numbers = (n for n in range(file.vocab_size()) if not any(test(n) for test in special))
+        self._ids = {file.id_to_piece(number): number for number in numbers}
+        self._id_array = np.array(list(self._ids.values()), np.int32)
+        self._spans_lines = any("\n" in piece for piece in self._ids)
+        self._spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text."""
-        split, word_ids = self._independent_parts.findall, self._cached_word_ids
-        packed = [b"".join(map(word_ids, split(self._file.normalize(text)))) for text in texts]
-        offsets = np.cumsum([0, *map(len, packed)]) // np.int32().nbytes
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        split = pc.split_pattern(pa.array(map(self._with_cuts, texts), pa.string()), " ")
+        words = split.flatten().dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        by_rank = self._word_ids(words.dictionary.take(order))
+        by_word = by_rank.take(np.argsort(order)[words.indices.to_numpy()])
+        return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -157,40 +101,40 @@ class PieceModel:
         flat = ids.flatten().fill_null(unknown).to_numpy()
         known = np.where((flat >= 0) & (flat < len(self._spellings)), flat, unknown)
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
-        spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._spellings.take(known)), b"")
+        spellings = pa.ListArray.from_arrays(offsets, self._spellings.take(known))
+        spelled = pc.binary_join(spellings, b"")
         added = b" " if self._file.normalize("a").startswith(SPACE) else b""
         texts = [raw.removeprefix(added).decode(errors="replace") for raw in spelled.to_pylist()]
         return pa.array(texts, pa.string())
 
-    @cached_property
-    def _file(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._serialized)
-
-    @cached_property
-    def _ids(self) -> dict[str, int]:
-        """The ids of the pieces that a text can be cut into."""
-        file = self._file
-        special = (file.is_control, file.is_unknown, file.is_byte, file.is_unused)
-        numbers = (n for n in range(file.vocab_size()) if not any(test(n) for test in special))
-        return {file.id_to_piece(number): number for number in numbers}
-
     @cached_property
     def _lattice(self) -> Lattice:
         scores = {piece: self._file.get_score(number) for piece, number in self._ids.items()}
         # Merge priorities are negated ranks; log probabilities are never all whole numbers.
         return Lattice(scores, by_merges=all(score.is_integer() for score in scores.values()))
 
-    @cached_property
-    def _independent_parts(self) -> re.Pattern:
-        """Cuts a normalised text where no piece can span: before words, if the model allows it."""
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        return re.compile("(?s).+" if spans_words else f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-
-    @cached_property
-    def _cached_word_ids(self) -> Callable[[str], bytes]:
-        return _WordCache(self._word_ids).__getitem__
-
-    def _word_ids(self, word: str) -> bytes:
+    def _with_cuts(self, text: str) -> str:
+        """`text` normalised, which leaves no space in it, with a space where no piece can span."""
+        normalized = self._file.normalize(text)
+        if self._spans_words:
+            return normalized
+        if not self._spans_lines:
+            normalized = normalized.replace("\n", " \n ")
+        cut, inside_run = normalized.replace(SPACE, " " + SPACE), f"{SPACE} {SPACE}"
+        # One round of replacing mends every second cut in a run of spaces.
+        return cut.replace(inside_run, 2 * SPACE).replace(inside_run, 2 * SPACE)
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Short words go in lockstep; long ones and those with unknown characters one by one."""
+        short = pc.if_else(pc.greater(pc.utf8_length(words), _LOCKSTEP_CHARS), "", words)
+        found = self._lattice.segment_words(short.to_numpy(zero_copy_only=False))
+        is_left = (found.value_lengths().to_numpy() == 0) & (pc.binary_length(words).to_numpy() > 0)
+        ids = pa.ListArray.from_arrays(found.offsets, self._id_array[found.values.to_numpy()])
+        rest = pa.array(map(self._ids_of, words.filter(is_left).to_pylist()), ids.type)
+        places = np.where(is_left, len(ids) + np.cumsum(is_left) - 1, np.arange(len(ids)))
+        return pa.concat_arrays([ids, rest]).take(places)
+
+    def _ids_of(self, word: str) -> list[int]:
         ids: list[int] = []
         for piece in self._lattice.segment(word):
             if piece in self._ids:
@@ -199,7 +143,7 @@ class PieceModel:
                 ids += [self._file.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
             elif ids[-1:] != [self._file.unk_id()]:
                 ids.append(self._file.unk_id())
-        return array("i", ids).tobytes()
+        return ids
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -214,16 +158,7 @@ class PieceModel:
         return pa.array(map(spell, range(self._file.vocab_size())), pa.binary())
 
 
-class _WordCache(dict):
-    """Remembers the packed ids of short words, and starts afresh when it is full."""
-
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
-        self._encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+@lru_cache(maxsize=1)
+def _model_of(serialized: bytes) -> PieceModel:
+    """Only the file travels to the executors, and each worker builds its tables once."""
+    return PieceModel(serialized)
