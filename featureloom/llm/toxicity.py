@@ -134,7 +134,7 @@ def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that toxic documents have clearly more often, each with a first guess at its weight."""
+    """The terms that toxic documents have clearly more often, with first guesses at their weights."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
         return {}
