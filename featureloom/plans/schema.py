@@ -93,4 +93,4 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         """A DataFrame with these columns that the optimizer knows to have no rows."""
         nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.fields)
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.range(0).selectExpr(*nulls).where("false")

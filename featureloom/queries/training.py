@@ -195,12 +195,14 @@ WITH winners AS (
         feature_timestamp DESC NULLS LAST, {sql.GREATEST_FIRST},
         popularity_score DESC NULLS LAST) = 1),
 ranked AS (
-    SELECT *, rank() OVER (PARTITION BY event_date, feature_name, isfinite(value) ORDER BY value)
-        + (count(*) OVER (PARTITION BY event_date, feature_name, value) - 1) / 2 AS mid_rank
+    SELECT *,
+        rank() OVER (PARTITION BY event_date, feature_name, isfinite(value) ORDER BY value, whole)
+        + (count(*) OVER (PARTITION BY event_date, feature_name, value, whole) - 1) / 2 AS mid_rank
     FROM (
         SELECT event_date, inquired,
             unnest([{sql.each_feature("'{0}'")}, 'popularity_score']) AS feature_name,
-            unnest([{sql.FEATURES}, popularity_score]::DOUBLE[]) AS value
+            unnest([{sql.FEATURES}, popularity_score]::DOUBLE[]) AS value,
+            unnest([rent, walk_min, age_years]) AS whole
         FROM winners))
 SELECT event_date, feature_name, count(*) FILTER (isfinite(value) AND inquired) AS positives,
     count(*) FILTER (isfinite(value) AND NOT inquired) AS negatives,

@@ -1,12 +1,14 @@
 """Every query that has SQL gives what DuckDB computes from that SQL.
 
 They run twice: on the sample tables as they are, and on a hostile copy in a session that cannot
-broadcast and has an unusual time zone.
+broadcast and has an unusual time zone. The plans of all that they write are checked too.
 """
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from featureloom.queries.catalog import all_queries, sql_of
 from tests.support import NO_BROADCASTS, assert_same_rows, physical_plan, settings, sql_tables
@@ -23,12 +25,22 @@ def runs(request, spark, data_dir, hostile_dir):
     if request.param == "hostile":
         folder, session = hostile_dir, HOSTILE_SESSION
 
-    def run(query):
-        result = query(spark, str(folder))
-        return result.toArrow(), physical_plan(result)
+    plans, new_writer = defaultdict(list), DataFrameWriter.__init__
 
-    with settings(spark, session), ThreadPoolExecutor(max_workers=4) as pool:
-        started = {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    def noting_the_plan(writer, rows):
+        # The threads that a job or stream starts inherit the local property.
+        plans[spark.sparkContext.getLocalProperty("query")].append(physical_plan(rows))
+        new_writer(writer, rows)
+
+    def run(name):
+        spark.sparkContext.setLocalProperty("query", name)
+        result = QUERIES[name](spark, str(folder))
+        return result.toArrow(), "".join([*plans[name], physical_plan(result)])
+
+    with pytest.MonkeyPatch.context() as patched, settings(spark, session):
+        patched.setattr(DataFrameWriter, "__init__", noting_the_plan)
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            started = {name: pool.submit(run, name) for name in QUERIES}
     return folder, started
 
 
