@@ -28,8 +28,10 @@ _BIAS = -10.0
 # A term is tried if it is this much likelier in toxic documents, and so clearly that no more than
 # about this many of all terms would do as well by luck.
 _MIN_LIFT, _LUCKY_TERMS = 2.0, 3
-# How far a weight may stray from its first guess.
-_PRIOR_VARIANCE = 4.0
+# A first guess stands if the term is owed this share of a toxic document after so many passes.
+_MIN_CREDIT, _CREDIT_PASSES = 0.1, 3
+# How far a weight may stray from its first guess, and below which it is not worth keeping.
+_PRIOR_VARIANCE, _MIN_WEIGHT = 4.0, 0.5
 _STEPS, _STEP_SIZE = 300, 0.3
 
 
@@ -90,8 +92,8 @@ def fit_toxicity(
 
     bag = per_row(to_bag, "array<array<int>>")("text")
     bags = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
-    weights, leak = _fit_noisy_or(bags, np.array(list(guesses.values())))
-    kept = {term: weight for term, weight in zip(guesses, weights.tolist()) if weight > 0}
+    weights, leak = _fit_noisy_or(bags, _credited(bags, list(guesses.values())))
+    kept = {term: weight for term, weight in zip(guesses, weights.tolist()) if weight > _MIN_WEIGHT}
     return ToxicityModel(kept, leak)
 
 
@@ -134,7 +136,7 @@ def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that toxic documents have clearly more often, with first guesses at their weights."""
+    """The terms that toxic documents have clearly more often, with their guessed weights."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
         return {}
@@ -168,6 +170,23 @@ def _first_guesses(lifts: Mapping[str, float], share: float) -> dict[str, float]
     return {term: max(alone[term] - of_stem[term], 0) for term in alone}
 
 
+def _credited(bags: pa.Table, guesses: list[float]) -> np.ndarray:
+    """`guesses`, but 0 for terms that only ride along with others.
+
+    Every rare word of a toxic text that was copied often looks telling. So each toxic document
+    shares one unit of credit among its terms, in proportion to the credit that they had before.
+    """
+    sentences = bags.filter(bags["toxic"])["bag"].combine_chunks()
+    terms = sentences.flatten()
+    docs = sentences.value_parent_indices().take(terms.value_parent_indices()).to_numpy()
+    doc_of, term_of = divmod(np.unique(docs * len(guesses) + terms.flatten()), len(guesses))
+    credit = np.ones(len(guesses))
+    for _ in range(_CREDIT_PASSES):
+        claims = credit[term_of]
+        credit = np.bincount(term_of, claims / np.bincount(doc_of, claims)[doc_of], len(guesses))
+    return np.where(credit >= _MIN_CREDIT, guesses, 0.0)
+
+
 def _fit_noisy_or(bags: pa.Table, start: np.ndarray) -> tuple[np.ndarray, float]:
     """The non-negative term weights near `start`, and the leak, that make the labels likeliest.
 

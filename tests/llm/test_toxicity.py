@@ -45,6 +45,15 @@ def test_held_out_documents_are_judged_and_their_offending_sentence_found(spark,
         assert located == ([offending] if offending else [])
 
 
+def test_the_other_words_of_a_much_copied_toxic_text_stay_innocent(spark):
+    innocent = " ".join(f"rare{n}." for n in range(60))
+    copies = [(key, f"{innocent} Blarg!") for key in range(1000, 1050, 5)]
+    rows = [(key, sample(key)[0]) for key in range(400)] + copies
+    marks = [(key, int(key % 5 == 0)) for key, _ in rows]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    assert fitted.judge(innocent)[0] < 0.5 < fitted.judge("blarg")[0]
+
+
 def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
     assert model.judge("You grobnikette!")[0] > 5 * model.judge("You w1!")[0]
 
