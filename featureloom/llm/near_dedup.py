@@ -28,6 +28,9 @@ from featureloom.sources.scratch import staged
 
 # A value is frequent if it has more than one in this many postings, so no more than this can be.
 _MAX_FREQUENT_VALUES = 100_000
+# The share of a link's sketch overlap that is enough to become an anchor's neighbour. A near miss
+# that was turned away would remain a candidate for every member of the anchor's group.
+_NEIGHBOUR_OVERLAP = 0.75
 
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -119,7 +122,8 @@ class _LinkSearch:
         """Verified pairs of nodes, `one` and `other`."""
         hot = hot_keys(lists, ["value"])
         anchored = self._with_anchors(lists, hot)
-        to_anchors = self._compared(anchored.where("may_link").select("one", "other", "centrality"))
+        close = anchored.where("may_link").select("one", "other", "centrality")
+        to_anchors = self._compared(close, _NEIGHBOUR_OVERLAP)
         # A node is the neighbour of the most central anchor that it was compared with.
         closest = F.max(F.struct("centrality", "other", "is_link", "n_shingles", "difference"))
         neighbours = to_anchors.groupBy("one").agg(closest.alias("closest"))
@@ -196,7 +200,7 @@ class _LinkSearch:
         sizes_fit = F.least(*sizes) * ratio.denominator >= F.greatest(*sizes) * ratio.numerator
         return sizes_fit & (flipped <= unshared)
 
-    def _compared(self, candidates: DataFrame) -> DataFrame:
+    def _compared(self, candidates: DataFrame, overlap: float = 1) -> DataFrame:
         """The distinct `candidates` that pass the sketch estimate, with their exact comparison."""
         pairs = staged(candidates.distinct())
         if pairs.isEmpty():
@@ -211,7 +215,9 @@ class _LinkSearch:
             return rows
 
         sketches = with_detail(pairs, F.struct("sketch", "least_common"), "summary")
-        likely = sketches.where(self._estimate_allows(F.col("one_summary"), F.col("other_summary")))
+        one, other = F.col("one_summary"), F.col("other_summary")
+        needed = overlap * F.greatest(one["least_common"], other["least_common"])
+        likely = sketches.where(self._common_in_union(one["sketch"], other["sketch"]) >= needed)
         texts = with_detail(likely.select(pairs.columns), F.col("text"), "text")
         outcome = per_row(self.similarity.compare, COMPARISON_TYPE)("one_text", "other_text")
         return staged(texts.withColumn("outcome", outcome).select(*pairs.columns, "outcome.*"))
@@ -224,12 +230,10 @@ class _LinkSearch:
         once_each = texts.groupBy("node").agg(F.first("text").alias("text"))
         return staged(wanted.drop("doc_key").join(once_each, "node"))
 
-    def _estimate_allows(self, one: Column, other: Column) -> Column:
-        """Whether enough of the union's sketch is in both: that share estimates the similarity."""
-        union = F.sort_array(F.array_union(one["sketch"], other["sketch"]))
-        union_sketch = F.slice(union, 1, self.similarity.sketch_size)
-        in_both = F.array_intersect(F.array_intersect(one["sketch"], other["sketch"]), union_sketch)
-        return F.size(in_both) >= F.greatest(one["least_common"], other["least_common"])
+    def _common_in_union(self, one: Column, other: Column) -> Column:
+        """How many values of the union's sketch both have. Their share estimates the similarity."""
+        union = F.slice(F.sort_array(F.array_union(one, other)), 1, self.similarity.sketch_size)
+        return F.size(F.array_intersect(F.array_intersect(one, other), union))
 
 
 def _differing_bits(one: Column, other: Column) -> Column:

@@ -15,19 +15,23 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_OUTPUT_BATCH = 256
 
 
 def per_slice(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that calls `function` on Arrow slices of its arguments.
 
-    Spark's batches hold thousands of texts of any length. A slice holds about two megabytes of
+    Spark's batches may hold thousands of texts of any length. A slice holds about two megabytes of
     them, or one longer text, which bounds whatever `function` builds from it.
     """
-    _expose_package()
+    _prepare_workers()
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(*part) for part in _slices(columns)])
+        result = pa.concat_arrays([function(*part) for part in _slices(columns)])
+        # Workers outlive their stage, and Arrow would keep all that it has ever needed.
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(apply, returns)
 
@@ -47,7 +51,7 @@ def per_partition(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterator[tuple]], returns: str
 ) -> DataFrame:
     """The tuples that `function` yields as each partition's rows stream through it."""
-    _expose_package()
+    _prepare_workers()
     row_type = to_arrow_type(DataType.fromDDL(returns))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -65,7 +69,9 @@ def per_partition(
 
 def _slices(columns: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     ends = np.cumsum(sum(map(_row_bytes, columns)))
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    total = ends.max(initial=0)
+    parts = max(round(total / _SLICE_BYTES), 1)
+    cuts = np.flatnonzero(np.diff(ends * parts // (total + 1))) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(ends)]):
         yield [column[start:stop] for column in columns]
 
@@ -78,10 +84,15 @@ def _row_bytes(column: pa.Array) -> np.ndarray:
     return np.full(len(column), 8)
 
 
-def _expose_package() -> None:
-    """Let Python workers import this package from a checkout that was never installed."""
-    root = str(Path(__file__).resolve().parents[2])
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_workers() -> None:
+    """Send workers small batches, unless the session says otherwise, and let them import this code.
+
+    Spark's own limit is 64 MB a batch, of which the executor and its worker each hold copies.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
     known = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([*known, root])
