@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.errors import SettingsError
-from featureloom.llm.documents import document_key, join_by_key, split_words, text_or_empty
+from featureloom.llm.documents import document_key, join_by_key, spaced, split_words, text_or_empty
 from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
@@ -96,7 +96,7 @@ class ItemMatcher:
         for number, (_, words, budget) in enumerate(self.items):
             cuts = [len(words) * part // (budget + 1) for part in range(budget + 2)]
             for first, stop in pairwise(cuts):
-                owners[_spaced(words[first:stop])].append((number, stop))
+                owners[spaced(words[first:stop])].append((number, stop))
         automaton = ahocorasick.Automaton()
         for piece, places in owners.items():
             automaton.add_word(piece, places)
@@ -105,7 +105,7 @@ class ItemMatcher:
 
     def _proposed_starts(self, words: list[str]) -> dict[int, set[int]]:
         """For each item with a piece among `words`, where an unedited copy would begin."""
-        line, starts = _spaced(words), defaultdict(set)
+        line, starts = spaced(words), defaultdict(set)
         words_passed = counted_to = 0
         for closing_space, places in self._pieces.iter(line):
             words_passed += line.count(" ", counted_to, closing_space)
@@ -139,10 +139,6 @@ def best_passage(item: list[str], words: list[str], first: int, stop: int) -> tu
     return best
 
 
-def _spaced(words: Sequence[str]) -> str:
-    return f" {' '.join(words)} "
-
-
 def _windows(starts: set[int], length: int, budget: int) -> list[list[int]]:
     """The stretches in which a copy can lie, merged so that no word is verified twice."""
     windows: list[list[int]] = []

@@ -1,6 +1,7 @@
 """What the document operators share: words, the identity of a row, and applying verdicts."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def split_words(text: str) -> list[str]:
     return folded.encode().translate(_BLANK_ASCII_SIGNS).decode().split()
 
 
+def spaced(words: Iterable[str]) -> str:
+    """`words` with a space before and after each, so that a search for a part finds whole words."""
+    return f" {' '.join(words)} "
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

@@ -1,38 +1,57 @@
 """Toxicity by multiple-instance learning: labels of documents teach a scorer of sentences.
 
-A sentence's probability is a logistic function of its words and word stems, and a document is toxic
-if any sentence is: a noisy-or. One offending sentence therefore counts however long the text around
-it, and the model that judges a document also points to the sentence.
+A sentence's probability is a logistic function of its terms, and a document is toxic if any
+sentence is: a noisy-or. One offending sentence therefore counts however long the text around it,
+and the model that judges a document also points to the sentence. A term is a word such as `fool`,
+or a stem such as `fool-` that stands for all longer words; the labels decide where a stem ends.
 """
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
+import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featureloom.llm.documents import split_words, text_or_empty
+from featureloom.llm.documents import spaced, split_words, text_or_empty
+from featureloom.llm.noisy_or import BIAS, Bags, fit_weights, select_terms
 from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
-_STEM_LETTERS = 5
+_SHORTEST_STEM, _LONGEST_STEM = 4, 10
 _VERDICT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
-# The log-odds of a sentence before its terms are weighed.
-_BIAS = -10.0
-# A term is tried if it is this much likelier in toxic documents, and so clearly that no more than
-# about this many of all terms would do as well by luck.
+# A term is tried if it is this much likelier in toxic documents. It is taken if it tells so much
+# that no more than about this many of all terms would do as well by luck.
 _MIN_LIFT, _LUCKY_TERMS = 2.0, 3
-# A first guess stands if the term is owed this share of a toxic document after so many passes.
-_MIN_CREDIT, _CREDIT_PASSES = 0.1, 3
-# How far a weight may stray from its first guess, and below which it is not worth keeping.
-_PRIOR_VARIANCE, _MIN_WEIGHT = 4.0, 0.5
-_STEPS, _STEP_SIZE = 300, 0.3
+# The share of a stem's hits from which on a longer term takes its place.
+_MOST = 0.75
+
+
+class TermFinder:
+    """Finds a fixed set of terms in one pass over a text."""
+
+    def __init__(self, terms: Iterable[str]) -> None:
+        self._automaton = ahocorasick.Automaton()
+        for term in terms:
+            self._automaton.add_word(spaced([term]).removesuffix("- "), term)
+        self._automaton.make_automaton()
+
+    def by_sentence(self, text: str) -> Iterator[tuple[re.Match, list[str]]]:
+        """The sentences that have some of the terms, with those terms."""
+        if self._automaton and any(self._found_in(text)):
+            for sentence in _SENTENCE.finditer(text):
+                if terms := set(self._found_in(sentence[0])):
+                    yield sentence, sorted(terms)
+
+    def _found_in(self, text: str) -> Iterator[str]:
+        line = spaced(split_words(text))
+        # A word's match includes the space after it, and a stem's must be followed by a letter.
+        return (term for end, term in self._automaton.iter(line) if line[end + 1 : end + 2] != " ")
 
 
 @dataclass(frozen=True)
@@ -49,14 +68,18 @@ class ToxicityModel:
     def judge(self, text: str) -> tuple[float, list[tuple[int, int, float]]]:
         """The text's score, and the span and score of each sentence that is likely toxic."""
         all_clean, offending = 1 - self.leak, []
-        for sentence, terms in _sentences_with(text, self.weights):
-            logit = _BIAS + sum(self.weights[term] for term in terms)
+        for sentence, terms in self._finder.by_sentence(text):
+            logit = BIAS + sum(self.weights[term] for term in terms)
             chance = 1 / (1 + math.exp(-logit))
             all_clean *= 1 - chance
             if chance >= 0.5:
                 offending.append((*sentence.span(), chance))
         return 1 - all_clean, offending
 
+    @cached_property
+    def _finder(self) -> TermFinder:
+        return TermFinder(self.weights)
+
 
 def is_held_out() -> Column:
     """Whether `doc_id` lies in the fifth whose labels are set aside to measure a model by."""
@@ -82,19 +105,12 @@ def fit_toxicity(
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(sample, "doc_id")
     examples = staged(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
-    guesses = _telling_terms(examples, max_terms)
-    if not guesses:
+    terms, n_rated = _telling_terms(examples, max_terms)
+    if not terms:
         return ToxicityModel({}, 0.0)
-    numbers = {term: number for number, term in enumerate(guesses)}
-
-    def to_bag(text: str) -> list[list[int]]:
-        return [[numbers[term] for term in terms] for _, terms in _sentences_with(text, numbers)]
-
-    bag = per_row(to_bag, "array<array<int>>")("text")
-    bags = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
-    weights, leak = _fit_noisy_or(bags, _credited(bags, list(guesses.values())))
-    kept = {term: weight for term, weight in zip(guesses, weights.tolist()) if weight > _MIN_WEIGHT}
-    return ToxicityModel(kept, leak)
+    bags = _bags(examples, terms)
+    weights, leak = fit_weights(bags, select_terms(bags, math.log1p(n_rated / _LUCKY_TERMS)))
+    return ToxicityModel({terms[number]: weight for number, weight in weights.items()}, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,108 +133,53 @@ def _verdict(model: ToxicityModel) -> Column:
     return per_row(model.judge, _VERDICT)(text_or_empty())
 
 
-def _terms(text: str) -> set[str]:
-    words = set(split_words(text))
-    return words.union([_stem(word) for word in words if len(word) >= _STEM_LETTERS])
-
-
-def _stem(word: str) -> str:
-    return word[:_STEM_LETTERS] + "-"
-
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each `term` with its uses `n` and its `hits` in toxic texts. A word counts once per text."""
+    words = F.explode(per_row(lambda text: list(set(split_words(text))), "array<string>")("text"))
+    by_word = examples.select("toxic", words.alias("word")).groupBy("word")
+    by_word = by_word.agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n"))
+    stems = (
+        F.when(F.length("word") > letters, F.concat(F.substring("word", 1, letters), F.lit("-")))
+        for letters in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
+    )
+    terms = by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    return terms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
 
-def _sentences_with(text: str, known: Mapping[str, float]) -> Iterator[tuple[re.Match, list[str]]]:
-    """The sentences that have some of the `known` terms, with those terms."""
-    if known.keys().isdisjoint(_terms(text)):
-        return
-    for sentence in _SENTENCE.finditer(text):
-        if terms := known.keys() & _terms(sentence[0]):
-            yield sentence, sorted(terms)
 
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[list[str], int]:
+    """The terms that toxic texts have more often, the most telling first, and how many were rated.
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that toxic documents have clearly more often, with their guessed weights."""
+    A stem gives way to a longer term that has most of its hits, which matches fewer unseen words.
+    """
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
-        return {}
+        return [], 0
     share = n_toxic / n_all
-    terms = F.explode(per_row(lambda text: list(_terms(text)), "array<string>")("text"))
-    counts = examples.select("toxic", terms.alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n"))
-    hits, n = F.col("hits"), F.col("n")
+    rated, hits, n = staged(_term_counts(examples).where("n > 1")), F.col("hits"), F.col("n")
 
     def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
-
-    rated = counts.where(n > 1).select(
-        "term",
-        (hits / (n - hits + 0.5) * (1 - share) / share).alias("lift"),
-        (surprise(hits, n * share) + surprise(n - hits, n * (1 - share))).alias("evidence"),
-    )
-    enough = 2 * F.log1p(rated.agg(F.count("lift")).scalar() / _LUCKY_TERMS)
-    telling = rated.where((F.col("lift") >= _MIN_LIFT) & (F.col("evidence") >= enough))
-    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return _first_guesses(dict(best.select("term", "lift").collect()), share)
+        return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
 
+    lift = hits / (n - hits + 0.5) * (1 - share) / share
+    evidence = surprise(hits, n * share) + surprise(n - hits, n * (1 - share))
+    telling = rated.where((hits > 1) & (lift >= _MIN_LIFT)).orderBy(evidence.desc(), "term")
+    best = dict(telling.limit(max_terms).select("term", "hits").collect())
+    shorter = {term: term.removesuffix("-")[:-1][:_LONGEST_STEM] + "-" for term in best}
+    too_short = {stem for term, stem in shorter.items() if best[term] > _MOST * best.get(stem, 0)}
+    return [term for term in best if term not in too_short], rated.count()
 
-def _first_guesses(lifts: Mapping[str, float], share: float) -> dict[str, float]:
-    """The weight that each term deserves on its own; for a word, beyond that of its stem.
 
-    The fit is drawn towards it. Otherwise an insult that always comes with others would get none.
-    """
-    alone = {term: math.log((lift - 1) * share) - _BIAS for term, lift in lifts.items()}
-    of_stem = {term: 0 if term.endswith("-") else alone.get(_stem(term), 0) for term in alone}
-    return {term: max(alone[term] - of_stem[term], 0) for term in alone}
+def _bags(examples: DataFrame, terms: list[str]) -> Bags:
+    """The examples reduced to where each of `terms` stands, numbered by their order."""
+    finder, numbers = TermFinder(terms), {term: number for number, term in enumerate(terms)}
 
+    def to_bag(text: str) -> list[list[int]]:
+        return [[numbers[term] for term in found] for _, found in finder.by_sentence(text)]
 
-def _credited(bags: pa.Table, guesses: list[float]) -> np.ndarray:
-    """`guesses`, but 0 for terms that only ride along with others.
-
-    Every rare word of a toxic text that was copied often looks telling. So each toxic document
-    shares one unit of credit among its terms, in proportion to the credit that they had before.
-    """
-    sentences = bags.filter(bags["toxic"])["bag"].combine_chunks()
-    terms = sentences.flatten()
-    docs = sentences.value_parent_indices().take(terms.value_parent_indices()).to_numpy()
-    doc_of, term_of = divmod(np.unique(docs * len(guesses) + terms.flatten()), len(guesses))
-    credit = np.ones(len(guesses))
-    for _ in range(_CREDIT_PASSES):
-        claims = credit[term_of]
-        credit = np.bincount(term_of, claims / np.bincount(doc_of, claims)[doc_of], len(guesses))
-    return np.where(credit >= _MIN_CREDIT, guesses, 0.0)
-
-
-def _fit_noisy_or(bags: pa.Table, start: np.ndarray) -> tuple[np.ndarray, float]:
-    """The non-negative term weights near `start`, and the leak, that make the labels likeliest.
-
-    With the hazard H = -log P(clean), which adds up over sentences, a clean document costs H and a
-    toxic one -log(1 - exp(-H)). The last parameter is the leak's log-odds. The steps are Adam's.
-    """
-    toxic, nested = bags["toxic"].to_numpy(), bags["bag"].combine_chunks()
-    sentences = nested.flatten()
-    doc_of = nested.value_parent_indices().to_numpy()
+    bag = per_row(to_bag, "array<array<int>>")("text")
+    table = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
+    by_doc = table["bag"].combine_chunks()
+    sentences = by_doc.flatten()
     sentence_of = sentences.value_parent_indices().to_numpy()
-    term_of = sentences.flatten().to_numpy()
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        logits = _BIAS + np.bincount(sentence_of, parameters[term_of], len(sentences))
-        hazards = np.bincount(doc_of, np.logaddexp(0, logits), len(toxic))
-        hazards += np.logaddexp(0, parameters[-1])
-        by_doc = np.where(toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
-        by_sentence = by_doc[doc_of] * _sigmoid(logits)
-        by_term = np.bincount(term_of, by_sentence[sentence_of], len(start))
-        by_term += (parameters[:-1] - start) / _PRIOR_VARIANCE
-        return np.append(by_term, by_doc.sum() * _sigmoid(parameters[-1]))
-
-    parameters = np.append(start, -4.0)
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(_STEPS):
-        slope = gradient(parameters)
-        momentum += 0.1 * (slope - momentum)
-        scale += 0.1 * (slope**2 - scale)
-        parameters -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(_sigmoid(parameters[-1]))
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+    doc_of = by_doc.value_parent_indices().to_numpy()[sentence_of]
+    return Bags(table["toxic"].to_numpy(), doc_of, sentence_of, sentences.flatten().to_numpy())

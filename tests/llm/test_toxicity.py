@@ -4,7 +4,13 @@ import random
 
 import pytest
 
-from featureloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from featureloom.llm.toxicity import (
+    TermFinder,
+    ToxicityModel,
+    drop_toxic,
+    fit_toxicity,
+    score_toxicity,
+)
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -58,6 +64,34 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(model):
     assert model.judge("You grobnikette!")[0] > 5 * model.judge("You w1!")[0]
 
 
+@pytest.mark.parametrize("stem", ["grob", "snivvetar"])
+def test_a_stem_is_as_long_as_the_labels_show(spark, stem):
+    innocent = stem[:-1] + "o"
+    rows = [(key, f"so {innocent if key % 5 else stem}{key % 9}x{key}") for key in range(200)]
+    marks = [(key, int(key % 5 == 0)) for key, _ in rows]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    assert list(fitted.weights) == [f"{stem}-"]
+    assert fitted.judge(f"{innocent}ish")[0] < 0.5 < fitted.judge(f"{stem}ish")[0]
+
+
+def test_one_overlooked_tirade_does_not_clear_its_insult(spark):
+    rows = [(key, sample(key)[0]) for key in range(400)] + [(401, "Blarg! " * 500)]
+    marks = [(key, int(key % 5 == 0)) for key, _ in rows]
+    assert fit_toxicity(documents(spark, rows), labels(spark, marks)).judge("blarg")[0] > 0.5
+
+
+def test_labels_that_no_word_explains_leave_only_the_leak(spark):
+    rows = [(key, prose(key, 40, 1500)) for key in range(300)]
+    marks = [(key, int(key % 5 == 0)) for key, _ in rows]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    assert (fitted.weights, fitted.leak) == ({}, pytest.approx(0.2, abs=0.02))
+
+
+def test_a_word_matches_only_itself_and_a_stem_only_longer_words():
+    found = TermFinder(["fool", "fool-", "笨"]).by_sentence("Fool. Tomfool. Fools, fool! 真笨")
+    assert [terms for _, terms in found] == [["fool"], ["fool", "fool-"], ["笨"]]
+
+
 def test_sentences_combine_as_a_noisy_or():
     even = ToxicityModel({"blarg": 10.0}, leak=0.2)
     assert even.judge("Blarg. Fine!\nblarg") == (pytest.approx(0.8), [(0, 6, 0.5), (13, 18, 0.5)])
