@@ -49,13 +49,19 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a folder with a new, random name in `parent`. It goes when the application ends."""
-    folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A folder made under a new, random name in `parent`. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = join_path(parent, f"{label}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Free its space now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

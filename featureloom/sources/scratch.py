@@ -1,16 +1,21 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from featureloom.errors import SettingsError
 from featureloom.session import is_small
-from featureloom.sources.files import make_temporary_folder
+from featureloom.sources.files import TemporaryFolder
 from featureloom.sources.parquet import write_and_reopen
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders of the innermost `staged_alone` that is running in this thread.
+_intermediates: ContextVar[list[TemporaryFolder]] = ContextVar("intermediates")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -29,8 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one, kept until the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), f"featureloom-{label}")
+    """A new, empty folder in the shared one, kept until the application or `staged_alone` ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"featureloom-{label}")
+    _intermediates.get([]).append(folder)
+    return folder.path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -47,6 +54,23 @@ def staged(rows: DataFrame) -> DataFrame:
     return write_and_reopen(rows, scratch_folder(rows.sparkSession, "staged"), "append")
 
 
+def staged_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, then free the scratch folders that it made on the way.
+
+    A long chain of steps thus needs the space of its largest step, not that of all together.
+    """
+    made: list[TemporaryFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        rows = compute()
+    finally:
+        _intermediates.reset(outer)
+    result = staged(rows)
+    for folder in made:
+        folder.remove()
+    return result
+
+
 def staged_if_large(rows: DataFrame) -> DataFrame:
     """`rows` for several uses: staged, unless computing them again is cheaper than a write."""
     return rows if is_small(rows) else staged(rows)

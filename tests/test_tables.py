@@ -12,7 +12,7 @@ from featureloom.jobs.store import FeatureStore
 from featureloom.operators.features import within
 from featureloom.plans.listings import HISTORY, LISTINGS, ONLINE_STORE, PV_LOG
 from featureloom.session import cached, concurrently
-from featureloom.sources.scratch import scratch_folder, shared_folder
+from featureloom.sources.scratch import scratch_folder, shared_folder, staged, staged_alone
 from tests.support import (
     DAY,
     assert_same_rows,
@@ -144,6 +144,19 @@ def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_step_frees_the_tables_that_it_staged_and_no_others(spark):
+    source, shared = staged(spark.range(5)), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+
+    def doubled():
+        return staged(source.selectExpr("2 * id AS id"))
+
+    result = staged_alone(lambda: staged_alone(doubled).where("id > 4"))
+    after = set(shared.iterdir())
+    assert before < after and len(after - before) == 1
+    assert (sorted(tuples(result)), source.count()) == ([(6,), (8,)], 5)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
