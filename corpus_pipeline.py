@@ -17,7 +17,7 @@ from featureloom.llm.near_dedup import find_near_copies
 from featureloom.llm.pieces import encode_documents
 from featureloom.llm.tables import read_corpus_table
 from featureloom.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
-from featureloom.sources.scratch import scratch_folder, staged
+from featureloom.sources.scratch import scratch_folder, staged_alone
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to the shared folder and reread. Once it is there, the stage's
+    input and working tables are freed, so there are never more than two copies of the corpus.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return staged_alone(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))

@@ -1,10 +1,12 @@
 """The corpus here, with its nonsense insult, is made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from featureloom.sources.scratch import staged
+from featureloom.sources.scratch import shared_folder, staged
 from tests.llm.corpus import documents, edited, prose
 from tests.support import arrow_table, assert_same_rows
 
@@ -45,5 +47,13 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus):
     assert docs.where("round_trips").count() == len(CLEAN)
 
 
+def test_a_run_keeps_the_clean_documents_and_leaves_only_its_result(spark, corpus):
+    folder, shared = corpus(CLEAN + sum(FLAWED.values(), [])), Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    result = corpus_pipeline.run(spark, folder)
+    assert len(set(shared.iterdir()) - before) == 1
+    assert_same_rows(result.select("doc_id"), [(key,) for key, _ in CLEAN])
+
+
 def test_an_empty_corpus_gives_no_rows(spark, corpus):
     assert corpus_pipeline.run(spark, corpus([])).isEmpty()
