@@ -22,6 +22,9 @@ from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
 _MATCHES = "array<struct<item_id: bigint, edits: int, item_words: int, end_word: int>>"
+# A longer piece is looked up by its end. That finds every hit of the whole piece, and keeps the
+# automaton shallow: its library overflows the stack on a very deep one.
+_KEY_CHARS = 100
 
 
 def find_contamination(
@@ -96,7 +99,7 @@ class ItemMatcher:
         for number, (_, words, budget) in enumerate(self.items):
             cuts = [len(words) * part // (budget + 1) for part in range(budget + 2)]
             for first, stop in pairwise(cuts):
-                owners[spaced(words[first:stop])].append((number, stop))
+                owners[spaced(words[first:stop])[-_KEY_CHARS:]].append((number, stop))
         automaton = ahocorasick.Automaton()
         for piece, places in owners.items():
             automaton.add_word(piece, places)

@@ -35,8 +35,8 @@ def spaced(words: Iterable[str]) -> str:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def document_key() -> Column:

@@ -22,7 +22,8 @@ from featureloom.llm.workers import per_row
 from featureloom.sources.scratch import staged
 
 _SENTENCE = re.compile(r"[^\s.!?。！？][^\n.!?。！？]*[.!?。！？]*")
-_SHORTEST_STEM, _LONGEST_STEM = 4, 10
+# A run of letters that is too long for a word is known by its stems alone.
+_SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 10, 100
 _VERDICT = "struct<score: double, sentences: array<struct<start: int, end: int, score: double>>>"
 
 # A term is tried if it is this much likelier in toxic documents. It is taken if it tells so much
@@ -138,11 +139,12 @@ def _term_counts(examples: DataFrame) -> DataFrame:
     words = F.explode(per_row(lambda text: list(set(split_words(text))), "array<string>")("text"))
     by_word = examples.select("toxic", words.alias("word")).groupBy("word")
     by_word = by_word.agg(F.count_if("toxic").alias("hits"), F.count("*").alias("n"))
+    whole = F.when(F.length("word") <= _LONGEST_WORD, F.col("word"))
     stems = (
         F.when(F.length("word") > letters, F.concat(F.substring("word", 1, letters), F.lit("-")))
         for letters in range(_SHORTEST_STEM, _LONGEST_STEM + 1)
     )
-    terms = by_word.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    terms = by_word.withColumn("term", F.explode(F.array_compact(F.array(whole, *stems))))
     return terms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
 
 

@@ -69,6 +69,13 @@ def test_text_without_spaces_is_compared_by_characters():
     assert matcher.search("問題：日本で一番低い山は何ですか。") == [(0, 1, 13, 15)]
 
 
+def test_an_item_may_hold_an_endless_word():
+    endless = "x" * 2_000_000
+    matcher = ItemMatcher([(0, f"a b c d y{endless}")], 0.2, 5)
+    assert matcher.search(f"a z c d y{endless}") == [(0, 1, 5, 5)]
+    assert matcher.search(f"a z c d z{endless}") == []
+
+
 def test_an_empty_table_on_either_side_gives_no_matches(spark):
     assert find_contamination(documents(spark, [(1, ITEM)]), benchmark(spark, [])).isEmpty()
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).isEmpty()

@@ -3,10 +3,19 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from featureloom.llm.documents import split_words
+from featureloom.llm.documents import split_words, text_or_empty
+from featureloom.llm.workers import per_row
+from tests.support import frame, tuples
 
 
 @settings(max_examples=1000)
 @given(st.text(st.characters(max_codepoint=0x24F)) | st.text(st.characters(max_codepoint=0x2FFF)))
 def test_words_are_runs_of_letters_and_digits_in_any_spaced_script(text):
     assert split_words(text) == re.findall(r"[^\W_]+", text.casefold())
+
+
+def test_bytes_that_are_not_utf8_reach_python_as_replacement_characters(spark):
+    # The corrupted text is made up for the test.
+    docs = frame(spark, "text binary", [(b"caf\xe9 au lait",), (None,)])
+    shouted = docs.select(per_row(str.upper, "string")(text_or_empty()))
+    assert tuples(shouted) == [("CAF\ufffd AU LAIT",), ("",)]

@@ -80,6 +80,13 @@ def test_one_overlooked_tirade_does_not_clear_its_insult(spark):
     assert fit_toxicity(documents(spark, rows), labels(spark, marks)).judge("blarg")[0] > 0.5
 
 
+def test_an_endless_word_is_known_by_its_stem(spark):
+    rows = [(key, "fine" if key % 20 else "grr" * 500_000) for key in range(100)]
+    marks = [(key, int(key % 20 == 0)) for key, _ in rows]
+    fitted = fit_toxicity(documents(spark, rows), labels(spark, marks))
+    assert list(fitted.weights) == ["grrgrrgrrg-"]
+
+
 def test_labels_that_no_word_explains_leave_only_the_leak(spark):
     rows = [(key, prose(key, 40, 1500)) for key in range(300)]
     marks = [(key, int(key % 5 == 0)) for key, _ in rows]
