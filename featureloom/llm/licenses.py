@@ -9,7 +9,6 @@ the scan shuffles nothing but word counts and no document or licence can be hot.
 
 import math
 import re
-import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +19,10 @@ from featureloom.functions.records import bind, json_literal
 from featureloom.llm.documents import text_or_empty
 from featureloom.llm.license_templates import NAMES, NOTICES, Template
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one
+# by one, since Java looks those up in a table but tests ranges one after another.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 _INDEX_TYPE = """struct<
     postings: map<string, array<struct<template: int, offset: int>>>,
@@ -53,11 +53,12 @@ def scan_licenses(
     """
     if not templates or not all(_split(template.text) for template in templates):
         raise SettingsError("a scan needs templates, and each template needs words")
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
+    # Lowering letters beyond ASCII too moves no word boundary, and is far cheaper than `translate`.
+    lowered = F.lower(text_or_empty())
     split = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
     idf = _inverse_frequencies(split, {word for one in templates for word in _split(one.text)})
     compiled = [_compile(template, idf, rare_words, max_shift) for template in templates]
-    words, postings = F.col("words"), _postings(compiled)
+    words, postings = F.col("words"), _postings(compiled, min_score)
 
     def judge(index: Column) -> Column:
         proposals = _proposals(words, index["postings"], sorted(postings))
@@ -75,12 +76,12 @@ def scan_licenses(
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(_WORD, text.translate(_ASCII_LOWER))
+    return re.findall(_WORD, text.lower())
 
 
 def _inverse_frequencies(split: DataFrame, vocabulary: set[str]) -> dict[str, float]:
     """The smoothed IDF of each licence word over all documents. One row per word is collected."""
-    present = F.array_distinct(F.filter("words", lambda word: word.isin(sorted(vocabulary))))
+    present = F.array_intersect("words", F.lit(sorted(vocabulary)))
     # The empty string is no word, so it can stand for "any document".
     counted = split.select(F.explode(F.array_append(present, "")).alias("word"))
     counts = dict(counted.groupBy("word").count().collect())
@@ -106,13 +107,20 @@ def _compile(template: Template, idf: Mapping[str, float], rare_words: int, max_
     }
 
 
-def _postings(compiled: Sequence[dict]) -> dict[str, list[dict]]:
-    """The postings by word. A name lacks none of its words, so its rarest is enough to find it."""
+def _postings(compiled: Sequence[dict], min_score: float) -> dict[str, list[dict]]:
+    """The postings by word: a template's rarest, until its others could not match without them.
+
+    So words such as "the" propose no start, although they count in a score.
+    """
     index: dict[str, list[dict]] = {}
     for number, template in enumerate(compiled):
-        for posting in template["postings"][: 1 if template["is_name"] else None]:
+        unindexed = 1.0
+        for posting in template["postings"]:
             entry = {"template": number, "offset": posting["offset"]}
             index.setdefault(posting["word"], []).append(entry)
+            unindexed -= posting["weight"]
+            if template["is_name"] or round(unindexed, 9) < min_score:
+                break
     return index
 
 
@@ -128,7 +136,9 @@ def _proposals(words: Column, postings: Column, indexed: list[str]) -> Column:
         )
         return F.when(word.isin(indexed), starts)
 
-    return F.array_distinct(F.flatten(F.array_compact(F.transform(words, proposed_by))))
+    # A lambda is interpreted word by word, so compiled code first passes over texts without a hit.
+    searched = F.when(F.arrays_overlap(words, F.lit(indexed)), words).otherwise(F.array())
+    return F.array_distinct(F.flatten(F.array_compact(F.transform(searched, proposed_by))))
 
 
 def _match(words: Column, template: Column, start: Column, min_score: float) -> Column:

@@ -31,6 +31,11 @@ def test_names_are_found_at_every_place_where_their_words_stand(spark):
         ]
 
 
+def test_letters_beyond_ascii_spell_no_name(spark):
+    texts = ["MİT LICENSE", "mıt license", "MIT LICENſE", "ÉMIT LICENSE", "É MIT LICENSE"]
+    assert labels_of(spark, texts) == [set()] * 4 + [{"mit"}]
+
+
 def test_every_notice_finds_its_own_wording(spark):
     found = labels_of(spark, [f"# Copyright 2024. {notice.text}." for notice in NOTICES])
     assert all(notice.label in labels for notice, labels in zip(NOTICES, found))
