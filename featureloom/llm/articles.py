@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from featureloom.llm.html_blocks import PROSE_TAGS, TEXT, Block
-from featureloom.llm.wrappers import Term, Wrapper
+from featureloom.llm.wrappers import Term, Wrapper, once_per_term
 
 _TAG = re.compile(r"[^.>]*")
 _ARTICLE_PARTS = PROSE_TAGS | {TEXT, "section", "table", "td", "th", "tr"}
@@ -70,6 +70,7 @@ def _weights(parent: Term, pairs: list[tuple[Term, Block]]) -> list[float]:
     return [usual[id(term)] * n / totals[id(term)] for (term, _), n in zip(pairs, lengths)]
 
 
+@once_per_term
 def _prose(term: Term) -> float:
     """The varying, unlinked characters in all matches of `term`."""
     if term.label == TEXT:
@@ -92,9 +93,16 @@ def _is_appended_list(term: Term, parent: Term) -> bool:
     """Whether records follow the paragraphs on every page, and are not the article's sections."""
     if not _is_record(term) or term.continues or _tag(term.terms[0]) in ("h2", "h3"):
         return False
+    return (term.label, term.number) in _after_body(parent)
+
+
+@once_per_term
+def _after_body(parent: Term) -> set[tuple[str, int]]:
+    """The label and number of the terms from the last paragraph on, if paragraphs repeat."""
     paragraphs = [place for place, one in enumerate(parent.terms) if _tag(one) == "p"]
-    is_body = any(parent.terms[place].repeated for place in paragraphs)
-    return is_body and any(one is term for one in parent.terms[paragraphs[-1] :])
+    if not any(parent.terms[place].repeated for place in paragraphs):
+        return set()
+    return {(one.label, one.number) for one in parent.terms[paragraphs[-1] :]}
 
 
 def _has_title(term: Term, block: Block) -> bool:

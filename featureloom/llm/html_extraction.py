@@ -6,11 +6,11 @@ matches every page with its host's wrapper.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureloom.llm.articles import main_text
@@ -19,10 +19,11 @@ from featureloom.llm.html_blocks import parse_blocks
 from featureloom.llm.urls import url_host
 from featureloom.llm.workers import per_partition, per_row
 from featureloom.llm.wrappers import Wrapper
-from featureloom.operators.skew import lookup_join
+from featureloom.operators.skew import hot_keys, lookup_join, shard_table
 from featureloom.sources.scratch import staged
 
-_WRAPPERS = "host string, wrapper string"
+_PARTS = "host string, wrapper string"
+_WRAPPERS = "host string, wrapper string, is_large boolean"
 _TERMS_IN_MEMORY = 100_000
 _TASKS_PER_MERGE = 512
 
@@ -30,34 +31,35 @@ _TASKS_PER_MERGE = 512
 def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
     """One stored `wrapper` per `host` of `pages` (`url`, `html`), inferred from all its pages.
 
-    `max_terms` bounds a wrapper's size on sites whose markup never repeats. No text is lost by it:
-    what a wrapper lacks is added for the page that needs it.
+    No term is left out. `max_terms` only says when a wrapper `is_large`: a task then hands its part
+    on and begins another, and the finished wrapper is sent once per task instead of once per page.
     """
 
-    def learn(rows: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str]]:
-        wrappers, terms = defaultdict(lambda: Wrapper(max_terms)), 0
+    def learn(rows: Iterator[tuple[str, str]]) -> Iterator[tuple]:
+        wrappers, held = defaultdict(Wrapper), 0
         for host, markup in rows:
-            terms -= wrappers[host].size if host in wrappers else 0
+            held -= wrappers[host].size if host in wrappers else 0
             wrappers[host].add_page(parse_blocks(markup))
-            terms += wrappers[host].size
-            if terms > _TERMS_IN_MEMORY:
+            if wrappers[host].size > max_terms:
+                yield host, wrappers.pop(host).to_json()
+            else:
+                held += wrappers[host].size
+            if held > _TERMS_IN_MEMORY:
                 yield from ((host, wrappers.pop(host).to_json()) for host in list(wrappers))
-                terms = 0
+                held = 0
         yield from ((host, wrapper.to_json()) for host, wrapper in wrappers.items())
 
-    def merge(rows: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str]]:
+    def merge(rows: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, bool]]:
         for host, parts in groupby(rows, lambda row: row[0]):
-            merged = Wrapper(max_terms)
-            for _, part in parts:
-                merged.add_wrapper(Wrapper.from_json(part))
-            yield host, merged.to_json()
+            merged = Wrapper.from_parts(Wrapper.from_json(part) for _, part in parts)
+            yield host, merged.to_json(), merged.size > max_terms
 
     def merged_by(parts: DataFrame, *keys: str) -> DataFrame:
         ordered = parts.repartition(*keys).sortWithinPartitions("host", "wrapper")
         return per_partition(ordered.select("host", "wrapper"), merge, _WRAPPERS)
 
     hosted = pages.select(url_host(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
-    partial = per_partition(hosted, learn, _WRAPPERS)
+    partial = per_partition(hosted, learn, _PARTS)
     batched = partial.withColumn("batch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
     return staged(merged_by(merged_by(batched, "host", "batch"), "host"))
 
@@ -78,13 +80,57 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     hosted = pages.select(
         "page_id", "url", url_host(F.col("url")).alias("host"), text_or_empty("html").alias("html")
     )
-    text = per_row(_main_text, "string")("html", "wrapper")
-    extracted = lookup_join(hosted, wrappers, ["host"]).select("page_id", "url", text.alias("text"))
-    return extracted.withColumn("n_chars", F.length("text").cast("long"))
-
-
-def _main_text(markup: str, stored: str | None) -> str:
-    return main_text(_parsed(stored), parse_blocks(markup))
+    extracted = _with_wrappers(hosted, wrappers, "html", _main_text, "string")
+    texts = extracted.select("page_id", "url", F.col("result").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _main_text(wrapper: Wrapper, markup: str) -> str:
+    return main_text(wrapper, parse_blocks(markup))
+
+
+def _with_wrappers(
+    rows: DataFrame, wrappers: DataFrame, column: str, function: Callable, returns: str
+) -> DataFrame:
+    """`rows`, with `column` replaced by the `result` of `function` on its host's wrapper and it."""
+    kept = [name for name in rows.columns if name != column]
+    result = per_row(lambda stored, value: function(_parsed(stored), value), returns)
+
+    def joined(some: DataFrame) -> DataFrame:
+        paired = lookup_join(some, wrappers.where("NOT is_large"), ["host"])
+        return paired.select(*kept, result("wrapper", column).alias("result"))
+
+    def follow(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        wrapper = None
+        for stored, value, *others in ordered:
+            if stored:
+                wrapper = Wrapper.from_json(stored)
+            else:
+                yield *others, function(wrapper, value)
+
+    large = wrappers.where("is_large").select("host", "wrapper")
+    if large.isEmpty():
+        return joined(rows)
+    of_small = joined(lookup_join(rows, large.select("host"), ["host"], "left_anti"))
+    led = _led_by(large, lookup_join(rows, large.select("host"), ["host"], "left_semi"))
+    schema = of_small.schema.simpleString()
+    return of_small.union(per_partition(led.select("wrapper", column, *kept), follow, schema))
+
+
+def _led_by(wrappers: DataFrame, rows: DataFrame) -> DataFrame:
+    """`rows` in shards, several for a hot host, each behind one row with its host's `wrapper`."""
+    shard_counts = shard_table(rows.sparkSession, hot_keys(rows, ["host"]))
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        marked = side.join(shard_counts, F.xxhash64("host") == F.col("_key_hash"), "left")
+        return marked.select(*side.columns, shard.alias("shard"))
+
+    shards = F.coalesce("_shards", F.lit(1))
+    salt = F.hash(*rows.columns).cast("long") + F.spark_partition_id()
+    copied = sharded(wrappers, F.explode(F.sequence(F.lit(0), shards - 1)))
+    both = sharded(rows, F.pmod(salt, shards)).unionByName(copied, allowMissingColumns=True)
+    keys = "host", "shard"
+    return both.repartition(*keys).sortWithinPartitions(*keys, F.isnull("wrapper"))
 
 
 @lru_cache(maxsize=128)

@@ -11,10 +11,12 @@ position. They are folded into one repeated term only when two pages disagree on
 """
 
 import json
-import math
 import zlib
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field, fields, replace
+from functools import wraps
 from itertools import zip_longest
 
 from featureloom.llm.html_blocks import TEXT, Block
@@ -27,6 +29,23 @@ _ARTICLES_PER_TEMPLATE_TEXT = 3
 _MOST_NUMBERED = 8
 
 
+def once_per_term(function: Callable) -> Callable:
+    """Keep what `function` finds in a term until that term is aligned again.
+
+    Reading a page thus costs in proportion to the page, however large its wrapper is.
+    """
+
+    @wraps(function)
+    def recall(term: "Term"):
+        if term.derived is None:
+            term.derived = {}
+        if function not in term.derived:
+            term.derived[function] = function(term)
+        return term.derived[function]
+
+    return recall
+
+
 @dataclass(slots=True)
 class Term:
     """An element or a text of a wrapper, with counts over all that it has matched.
@@ -48,6 +67,7 @@ class Term:
     texts: list[int] = field(default_factory=list)
     articles: list[int] = field(default_factory=list)
     terms: list["Term"] = field(default_factory=list)
+    derived: dict | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def is_template_text(self) -> bool:
@@ -71,31 +91,39 @@ class Term:
 
     def places(self, block: Block) -> list[int | None]:
         """For each child of `block`, the index of its term among `terms`, if there is one."""
-        known = {(term.label, term.number): place for place, term in enumerate(self.terms)}
+        known = _places_by_key(self)
         return [
             known.get((child.label, number), known.get((child.label, 0)))
             for child, number in zip(block.children, _numbers(block))
         ]
 
     def matches(self, block: Block) -> bool:
+        required, group_bounds = _landmarks(self)
+
+        def can_skip(first: int, stop: int) -> bool:
+            return bisect_left(required, first) == bisect_left(required, stop)
+
         position = -1
         for child, found in zip(block.children, self.places(block)):
             if found is None or not (child.text or self.terms[found].matches(child)):
                 return False
-            back = self.terms[found : position + 1]
-            if back and not (back[0].repeated and all(term.continues for term in back[1:])):
-                return False
-            if not all(term.optional for term in _between(self.terms, position, found)):
+            if found <= position:
+                group = bisect_left(group_bounds, found + 1)
+                first, stop = group_bounds[group - 1 : group + 1]
+                is_in_group = self.terms[found].repeated and position < stop
+                if not (is_in_group and can_skip(position + 1, stop)):
+                    return False
+                position = first - 1
+            if not can_skip(position + 1, found):
                 return False
             position = found
-        return all(term.optional for term in self.terms[position + 1 :])
+        return can_skip(position + 1, len(self.terms))
 
 
 class Wrapper:
-    """The expression of one site. It takes on no new terms once it has `max_terms`."""
+    """The expression of one site, with a term for everything that its pages hold."""
 
-    def __init__(self, max_terms: float = math.inf, root: Term | None = None) -> None:
-        self.max_terms = max_terms
+    def __init__(self, root: Term | None = None) -> None:
         self.root = root or Term("body")
         self.size = self.root.size()
 
@@ -106,9 +134,27 @@ class Wrapper:
 
         return cls(root=unpack(json.loads(stored)))
 
+    @classmethod
+    def from_parts(cls, parts: Iterable["Wrapper"]) -> "Wrapper":
+        """One wrapper for the pages of all `parts`, which are used up.
+
+        Parts of like size are aligned first, so a large wrapper is not walked for each small one.
+        """
+        pending = [cls()]
+        for part in parts:
+            pending.append(part)
+            while len(pending) > 1 and pending[-2].size <= 2 * pending[-1].size:
+                last = pending.pop()
+                pending[-1].add_wrapper(last)
+        for part in pending[1:]:
+            pending[0].add_wrapper(part)
+        return pending[0]
+
     def to_json(self) -> str:
+        names = [one.name for one in fields(Term) if one.init]
+
         def pack(term: Term) -> list:
-            return [getattr(term, one.name) for one in fields(Term)]
+            return [getattr(term, name) for name in names]
 
         return json.dumps(self.root, default=pack, separators=(",", ":"))
 
@@ -135,6 +181,7 @@ class Wrapper:
         return copy
 
     def _align(self, term: Term, sample: Term) -> None:
+        term.derived = None
         if term.label == TEXT:
             term.chars += sample.chars
             term.link_chars += sample.link_chars
@@ -152,18 +199,19 @@ class Wrapper:
     def _align_terms(self, term: Term, sample: Term) -> None:
         terms, position, group_start = term.terms, -1, None
         keys = [(one.label, one.number) for one in terms]
+        known = set(keys)
         for incoming, following in zip_longest(sample.terms, sample.terms[1:]):
             key = incoming.label, incoming.number
             group_start = group_start if incoming.continues else None
-            if key not in keys:
-                if self.size >= self.max_terms:
-                    continue
+            if key not in known:
                 in_group = position + 1 < len(terms) and terms[position + 1].continues
                 is_optional = term.seen > 0 or position + 1 < len(terms)
                 terms.insert(position + 1, Term(*key, is_optional, in_group, in_group))
                 keys.insert(position + 1, key)
+                known.add(key)
                 self.size += 1
-            found, group_start = keys.index(key), group_start or key
+            is_next = keys[position + 1 : position + 2] == [key]
+            found, group_start = position + 1 if is_next else keys.index(key), group_start or key
             _allow_step(terms, position, found)
             position = found
             terms[found].optional |= incoming.optional
@@ -174,6 +222,19 @@ class Wrapper:
             skipped.optional = True
 
 
+@once_per_term
+def _places_by_key(term: Term) -> dict[tuple[str, int], int]:
+    return {(one.label, one.number): place for place, one in enumerate(term.terms)}
+
+
+@once_per_term
+def _landmarks(term: Term) -> tuple[list[int], list[int]]:
+    """The places of the inner terms that are not optional, and the bounds of their groups."""
+    required = [place for place, one in enumerate(term.terms) if not one.optional]
+    starts = [place for place, one in enumerate(term.terms) if not one.continues]
+    return required, [*starts, len(term.terms)]
+
+
 def _numbers(block: Block) -> list[int]:
     """The `Term.number` of each child."""
     labels = [child.label for child in block.children if child.is_container]

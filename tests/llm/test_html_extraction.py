@@ -134,6 +134,33 @@ def test_hosts_are_learnt_in_parts_and_a_hot_one_may_have_two_layouts(spark, lar
     assert_same_rows(extracted, [(key, text, len(text)) for key, _, _, text in made])
 
 
+def post(number):
+    """A page whose article has an id of its own, beside an unmarked teaser, and its main text."""
+    slug = "".join(chr(ord("k") + int(digit)) for digit in f"{number:06}")
+    text, teaser = " ".join(prose(number, 60)), " ".join(prose(number + 10**6, 30))
+    return f"<div class=qc><div id={slug}><p>{text}</div></div><div class=qh>{teaser}</div>", text
+
+
+def test_a_host_with_thousands_of_terms_is_learnt_whole(spark, large_tables):
+    made = [("big", *post(n)) for n in range(1500)] + [("b", *page("bare", n)) for n in range(30)]
+    rows = [(key, f"http://{host}.test/", html) for key, (host, html, _) in enumerate(made)]
+    crawl = pages(spark, rows).repartition(3)
+    wrappers = infer_wrappers(crawl)
+    extracted = extract_main_text(crawl, wrappers).select("page_id", "text")
+    assert_same_rows(extracted, [(key, text) for key, (_, _, text) in enumerate(made)])
+    whole = wrapper_of(*(html for host, html, _ in made if host == "big"))
+    assert max(Wrapper.from_json(row.wrapper).size for row in wrappers.collect()) == whole.size
+
+
+def test_a_wrapper_that_was_used_goes_on_learning():
+    wrapper = Wrapper()
+    for number in range(30):
+        markup, text = page("cryptic", number)
+        wrapper.add_page(parse_blocks(markup))
+        found = main_text(wrapper, parse_blocks(markup))
+    assert found == text
+
+
 def test_odd_rows_and_a_full_wrapper_lose_no_text(spark):
     long = ["🙂"] * 50_000
     varied = "".join(f"<p class={a}{b}>{a}{b}" for a in "klmn" for b in "wxyz")
