@@ -1,7 +1,8 @@
 """The main text of web pages, by a wrapper that is inferred from all pages of their host.
 
-Each task aligns the pages that it reads into one wrapper per host. Only these partial wrappers are
-shuffled, and they are merged in two steps, so no host's pages ever meet in one task. A second pass
+Each task aligns the pages that it reads into one wrapper per host. These partial wrappers are
+merged in two steps, so no host's pages have to meet in one task. The checksums of their texts stay
+outside them, and Spark counts the distinct ones for each slot of the merged wrapper. A second pass
 matches every page with its host's wrapper.
 """
 
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,10 @@ from featureloom.llm.wrappers import Wrapper
 from featureloom.operators.skew import hot_keys, lookup_join, shard_table
 from featureloom.sources.scratch import staged
 
-_PARTS = "host string, wrapper string"
+_PARTS = """host string, wrapper string,
+    checksums array<struct<texts: array<bigint>, articles: array<bigint>>>"""
 _WRAPPERS = "host string, wrapper string, is_large boolean"
-_TERMS_IN_MEMORY = 100_000
+_TERMS_AND_TEXTS_IN_MEMORY = 100_000
 _TASKS_PER_MERGE = 512
 
 
@@ -32,22 +35,24 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
     """One stored `wrapper` per `host` of `pages` (`url`, `html`), inferred from all its pages.
 
     No term is left out. `max_terms` only says when a wrapper `is_large`: a task then hands its part
-    on and begins another, and the finished wrapper is sent once per task instead of once per page.
+    on and begins another, and the finished wrapper is sent once per shard instead of once per page.
     """
 
     def learn(rows: Iterator[tuple[str, str]]) -> Iterator[tuple]:
         wrappers, held = defaultdict(Wrapper), 0
         for host, markup in rows:
             held -= wrappers[host].size if host in wrappers else 0
-            wrappers[host].add_page(parse_blocks(markup))
+            page = parse_blocks(markup)
+            wrappers[host].add_page(page)
+            held += sum(1 for _ in page.texts())
             if wrappers[host].size > max_terms:
-                yield host, wrappers.pop(host).to_json()
+                yield _part(host, wrappers.pop(host))
             else:
                 held += wrappers[host].size
-            if held > _TERMS_IN_MEMORY:
-                yield from ((host, wrappers.pop(host).to_json()) for host in list(wrappers))
+            if held > _TERMS_AND_TEXTS_IN_MEMORY:
+                yield from (_part(host, wrappers.pop(host)) for host in list(wrappers))
                 held = 0
-        yield from ((host, wrapper.to_json()) for host, wrapper in wrappers.items())
+        yield from (_part(host, wrapper) for host, wrapper in wrappers.items())
 
     def merge(rows: Iterator[tuple[str, str]]) -> Iterator[tuple[str, str, bool]]:
         for host, parts in groupby(rows, lambda row: row[0]):
@@ -60,8 +65,12 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 1000) -> DataFrame:
 
     hosted = pages.select(url_host(F.col("url")).alias("host"), text_or_empty("html").alias("html"))
     partial = per_partition(hosted, learn, _PARTS)
-    batched = partial.withColumn("batch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    return staged(merged_by(merged_by(batched, "host", "batch"), "host"))
+    parts = staged(partial.withColumn("batch", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)))
+    batches = merged_by(parts.drop("checksums"), "host", "batch")
+    merged = staged(merged_by(batches, "host"))
+    counted = per_row(_with_counts, "string")("wrapper", "counts")
+    paired = merged.join(_slot_counts(parts, merged), "host", "left")
+    return staged(paired.select("host", counted.alias("wrapper"), "is_large"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -85,6 +94,37 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _part(host: str, wrapper: Wrapper) -> tuple:
+    taken = wrapper.take_checksums()
+    checksums = [tuple(np.fromiter(some, np.int64) for some in slot) for slot in taken]
+    return host, wrapper.to_json(), checksums
+
+
+def _slot_counts(parts: DataFrame, merged: DataFrame) -> DataFrame:
+    """Per `host`, the `counts` of all slots: their index, distinct texts and distinct articles."""
+
+    def slot_numbers(wrapper: Wrapper, part: str) -> list[int]:
+        return wrapper.slot_numbers(Wrapper.from_json(part))
+
+    named = parts.select("host", "checksums", F.col("wrapper").alias("part"))
+    located = _with_wrappers(named, merged, "part", slot_numbers, "array<bigint>")
+    slots = located.select("host", F.inline(F.arrays_zip("result", "checksums")))
+    by_kind = F.create_map(F.lit(True), "checksums.texts", F.lit(False), "checksums.articles")
+    kinds = slots.select("host", "result", F.explode(by_kind).alias("is_text", "some"))
+    distinct = kinds.select("host", "result", "is_text", F.explode("some")).distinct()
+    count = F.array("result", F.count_if("is_text"), F.count_if(~F.col("is_text")))
+    counts = distinct.groupBy("host", "result").agg(count.alias("count"))
+    return counts.groupBy("host").agg(F.collect_list("count").alias("counts"))
+
+
+def _with_counts(stored: str, counts: list[list[int]] | None) -> str:
+    wrapper = Wrapper.from_json(stored)
+    slots = list(wrapper.root.slots())
+    for number, n_texts, n_articles in counts or ():
+        slots[number].n_texts, slots[number].n_articles = n_texts, n_articles
+    return wrapper.to_json()
+
+
 def _main_text(wrapper: Wrapper, markup: str) -> str:
     return main_text(wrapper, parse_blocks(markup))
 

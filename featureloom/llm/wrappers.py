@@ -11,22 +11,23 @@ position. They are folded into one repeated term only when two pages disagree on
 """
 
 import json
-import zlib
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Set
 from dataclasses import dataclass, field, fields, replace
 from functools import wraps
 from itertools import zip_longest
 
+import xxhash
+
 from featureloom.llm.html_blocks import TEXT, Block
 
-# How many distinct texts and articles a slot remembers, to tell template from content.
-_REMEMBERED = 24
-# A text belongs to the template if it accompanies this many different articles.
+# A slot belongs to the template if it has this many different articles for each of its texts.
 _ARTICLES_PER_TEMPLATE_TEXT = 3
 # More like containers than this in one element are a list, not a layout.
 _MOST_NUMBERED = 8
+# Shared by all terms without checksums, as an empty set is larger than a term.
+_NONE: Set[int] = frozenset()
 
 
 def once_per_term(function: Callable) -> Callable:
@@ -52,8 +53,9 @@ class Term:
 
     `number` is its place among siblings of the same label, or 0 if it stands for them all. A term
     is `repeated` if it lies in a repeated group, and `continues` if the term before it lies in the
-    same one. `texts` and `articles` hold the least checksums of a slot's texts and of the articles
-    that they stood with.
+    same one. `texts` and `articles` hold the checksums of all texts of a slot and of the articles
+    that they stood with. Where those were counted outside the wrapper, `n_texts` and `n_articles`
+    stand in for them.
     """
 
     label: str
@@ -64,14 +66,24 @@ class Term:
     seen: int = 0
     chars: int = 0
     link_chars: int = 0
-    texts: list[int] = field(default_factory=list)
-    articles: list[int] = field(default_factory=list)
+    texts: Set[int] = _NONE
+    articles: Set[int] = _NONE
+    n_texts: int = 0
+    n_articles: int = 0
     terms: list["Term"] = field(default_factory=list)
     derived: dict | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def is_template_text(self) -> bool:
-        return 0 < len(self.texts) * _ARTICLES_PER_TEMPLATE_TEXT <= len(self.articles)
+        texts, articles = self.n_texts or len(self.texts), self.n_articles or len(self.articles)
+        return 0 < texts * _ARTICLES_PER_TEMPLATE_TEXT <= articles
+
+    def slots(self) -> Iterator["Term"]:
+        """The text terms in and below this one, in order."""
+        if self.label == TEXT:
+            yield self
+        for term in self.terms:
+            yield from term.slots()
 
     def size(self) -> int:
         return 1 + sum(term.size() for term in self.terms)
@@ -79,7 +91,7 @@ class Term:
     def expression(self) -> str:
         """The term in the usual notation, with `#slot` for texts that vary, else `#fixed`."""
         if self.label == TEXT:
-            return "#slot" if len(self.texts) > 1 else "#fixed"
+            return "#slot" if (self.n_texts or len(self.texts)) > 1 else "#fixed"
         groups: list[list[Term]] = []
         for term in self.terms:
             groups.append([*groups.pop(), term] if term.continues else [term])
@@ -89,13 +101,13 @@ class Term:
             spelled.append(f"({row})+" if group[0].repeated else row)
         return f"{self.label}[{' '.join(spelled)}]"
 
+    def place(self, label: str, number: int) -> int | None:
+        known = _places_by_key(self)
+        return known.get((label, number), known.get((label, 0)))
+
     def places(self, block: Block) -> list[int | None]:
         """For each child of `block`, the index of its term among `terms`, if there is one."""
-        known = _places_by_key(self)
-        return [
-            known.get((child.label, number), known.get((child.label, 0)))
-            for child, number in zip(block.children, _numbers(block))
-        ]
+        return [self.place(child.label, n) for child, n in zip(block.children, _numbers(block))]
 
     def matches(self, block: Block) -> bool:
         required, group_bounds = _landmarks(self)
@@ -130,7 +142,9 @@ class Wrapper:
     @classmethod
     def from_json(cls, stored: str) -> "Wrapper":
         def unpack(values: list) -> Term:
-            return Term(*values[:-1], [unpack(inner) for inner in values[-1]])
+            term = Term(*values[:-1], [unpack(inner) for inner in values[-1]])
+            term.texts, term.articles = _united(_NONE, term.texts), _united(_NONE, term.articles)
+            return term
 
         return cls(root=unpack(json.loads(stored)))
 
@@ -153,21 +167,41 @@ class Wrapper:
     def to_json(self) -> str:
         names = [one.name for one in fields(Term) if one.init]
 
-        def pack(term: Term) -> list:
-            return [getattr(term, name) for name in names]
+        def pack(one: Term | Set[int]) -> list:
+            return [getattr(one, name) for name in names] if isinstance(one, Term) else sorted(one)
 
         return json.dumps(self.root, default=pack, separators=(",", ":"))
 
     def add_page(self, page: Block) -> None:
         """Generalise the wrapper so that it matches `page` too."""
         # Copies of an article are known by its longest text, so they never make it look fixed.
-        article = zlib.crc32(max(page.texts(), key=len, default="").encode())
+        article = _checksum(max(page.texts(), key=len, default=""))
         self._align(self.root, _literal(page, 0, article))
 
     def add_wrapper(self, other: "Wrapper") -> None:
         """Generalise the wrapper so that it matches all pages of `other` too."""
         self._align(self.root, other.root)
 
+    def take_checksums(self) -> list[tuple[Set[int], Set[int]]]:
+        """Remove and return each slot's `texts` and `articles`, to count them elsewhere."""
+        taken = []
+        for slot in self.root.slots():
+            taken.append((slot.texts, slot.articles))
+            slot.texts = slot.articles = _NONE
+        return taken
+
+    def slot_numbers(self, part: "Wrapper") -> list[int]:
+        """For each slot of a `part` that was added, the index of the slot that it went into."""
+        numbers = _slot_numbers(self.root)
+
+        def follow(term: Term, sample: Term) -> Iterator[int]:
+            if term.label == TEXT:
+                yield numbers[id(term)]
+            for inner in sample.terms:
+                yield from follow(term.terms[term.place(inner.label, inner.number)], inner)
+
+        return list(follow(self.root, part.root))
+
     def matches(self, page: Block) -> bool:
         return self.root.matches(page)
 
@@ -185,8 +219,11 @@ class Wrapper:
         if term.label == TEXT:
             term.chars += sample.chars
             term.link_chars += sample.link_chars
-            term.texts = _least(term.texts, sample.texts)
-            term.articles = _least(term.articles, sample.articles)
+            term.texts = _united(term.texts, sample.texts)
+            term.articles = _united(term.articles, sample.articles)
+            # A new page may fold counted slots, whose overlap is unknown. Doubt keeps their text.
+            term.n_texts += sample.n_texts
+            term.n_articles = max(term.n_articles, sample.n_articles)
         elif lists := _differently_numbered(term, sample):
             self.size -= term.size() - 1
             earlier, term.terms, term.seen = _unnumbered(term, lists), [], 0
@@ -227,6 +264,11 @@ def _places_by_key(term: Term) -> dict[tuple[str, int], int]:
     return {(one.label, one.number): place for place, one in enumerate(term.terms)}
 
 
+@once_per_term
+def _slot_numbers(root: Term) -> dict[int, int]:
+    return {id(slot): number for number, slot in enumerate(root.slots())}
+
+
 @once_per_term
 def _landmarks(term: Term) -> tuple[list[int], list[int]]:
     """The places of the inner terms that are not optional, and the bounds of their groups."""
@@ -257,8 +299,8 @@ def _literal(block: Block, number: int, article: int) -> Term:
         seen=1,
         chars=len(block.text),
         link_chars=block.link_chars,
-        texts=[zlib.crc32(block.text.encode())],
-        articles=[article],
+        texts={_checksum(block.text)},
+        articles={article},
     )
 
 
@@ -275,10 +317,17 @@ def _unnumbered(term: Term, labels: set[str]) -> Term:
     return replace(term, terms=terms)
 
 
-def _least(known: list[int], more: list[int]) -> list[int]:
-    if len(known) == _REMEMBERED and more[0] >= known[-1]:
-        return known
-    return sorted({*known, *more})[:_REMEMBERED]
+def _checksum(text: str) -> int:
+    """63 bits, so that it fits a signed long."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _united(known: Set[int], more: Collection[int]) -> Set[int]:
+    """`known` with `more`, changed in place unless it is empty."""
+    if not known:
+        return set(more) if more else _NONE
+    known.update(more)
+    return known
 
 
 def _group(terms: list[Term], first: int, last: int) -> tuple[int, int]:

@@ -161,6 +161,43 @@ def test_a_wrapper_that_was_used_goes_on_learning():
     assert found == text
 
 
+def with_closing_line(number, line):
+    markup, text = page("cryptic", number)
+    return markup.replace("Thanks for reading.", line), text
+
+
+@pytest.mark.parametrize(("n_pages", "is_template"), [(89, False), (90, True)])
+def test_template_text_is_decided_by_whole_counts(n_pages, is_template):
+    made = [with_closing_line(number, f"Offer {number % 30}") for number in range(n_pages)]
+    found = main_text(wrapper_of(*(markup for markup, _ in made)), parse_blocks(made[0][0]))
+    assert found == made[0][1] + ("" if is_template else " Offer 0")
+
+
+@pytest.mark.parametrize("max_terms", [1000, 5])
+def test_rotating_and_mostly_fixed_lines_are_template(spark, large_tables, max_terms):
+    made = [("a", *with_closing_line(n, f"Offer {n % 30}")) for n in [*range(90)] * 2]
+    made += [("b", *with_closing_line(n, f"Offer {n}" if n < 8 else "Bye")) for n in range(90)]
+    rows = [(key, f"http://{host}.test/", html) for key, (host, html, _) in enumerate(made)]
+    crawl = pages(spark, rows).repartition(5)
+    wrappers = infer_wrappers(crawl, max_terms)
+    extracted = extract_main_text(crawl, wrappers).select("page_id", "text")
+    assert_same_rows(extracted, [(key, text) for key, (_, _, text) in enumerate(made)])
+    for row, n_lines in zip(sorted(wrappers.collect()), [30, 9]):
+        slots = Wrapper.from_json(row.wrapper).root.slots()
+        assert (n_lines, 90) in {(slot.n_texts, slot.n_articles) for slot in slots}
+
+
+@settings(max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=30).map("".join), max_size=6))
+def test_the_texts_of_parts_are_traced_to_their_merged_slots(markups):
+    merged = Wrapper.from_parts(wrapper_of(*markups[first::3]) for first in range(3))
+    traced = [set() for _ in merged.root.slots()]
+    for part in (wrapper_of(*markups[first::3]) for first in range(3)):
+        for number, (texts, _) in zip(merged.slot_numbers(part), part.take_checksums()):
+            traced[number] |= texts
+    assert traced == [slot.texts for slot in merged.root.slots()]
+
+
 def test_odd_rows_and_a_full_wrapper_lose_no_text(spark):
     long = ["🙂"] * 50_000
     varied = "".join(f"<p class={a}{b}>{a}{b}" for a in "klmn" for b in "wxyz")
