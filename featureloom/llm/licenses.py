@@ -2,9 +2,10 @@
 
 One pass counts in how many documents each licence word occurs. The index then maps every template's
 rarest words to their offsets in it. A second pass looks up the indexed words of each document; a
-hit proposes a start for a template, the template's other postings must line up with that start, and
-its key phrases must stand there. The index is a constant of the plan, as small as the templates, so
-the scan shuffles nothing but word counts and no document or licence can be hot.
+hit proposes a start for a template, the template's other postings must line up with that start or,
+for a notice, one close by, and its key phrases must stand there. The index is a constant of the
+plan, as small as the templates, so the scan shuffles nothing but word counts and no document or
+licence can be hot.
 """
 
 import math
@@ -28,7 +29,7 @@ _INDEX_TYPE = """struct<
     postings: map<string, array<struct<template: int, offset: int>>>,
     templates: array<struct<
         label: string, is_name: boolean, length: int, slack: int, phrases: array<string>,
-        postings: array<struct<word: string, offset: int, weight: double>>
+        shifts: array<int>, postings: array<struct<word: string, offset: int, weight: double>>
     >>
 >"""
 
@@ -45,7 +46,8 @@ def scan_licenses(
     A match has the `start` (in words, from 0), the `label`, `is_name` and a `score`: the share, by
     IDF, of the template's `rare_words` rarest words that stand within `max_shift` words of their
     place. A name is matched at every place where it stands and scores 1. A notice needs
-    `min_score`, and a reworded one may be reported at several starts close together.
+    `min_score`. It is reported where it scores best within `max_shift` words of a start that one of
+    its rare words points to, so a reworded one may be reported at several starts close together.
 
     Null and empty texts have no words and no matches; long ones are scanned whole. Rows are judged
     one by one, so null ids and repeated rows pass through. Words of equal rarity rank by position.
@@ -64,14 +66,15 @@ def scan_licenses(
         proposals = _proposals(words, index["postings"], sorted(postings))
         known = index["templates"]
         return F.transform(
-            proposals, lambda one: _match(words, known[one["template"]], one["start"], min_score)
+            proposals,
+            lambda one: _best_match(words, known[one["template"]], one["start"], min_score),
         )
 
     judged = bind(json_literal({"postings": postings, "templates": compiled}, _INDEX_TYPE), judge)
     return split.select(
         "doc_id",
         F.size(words).cast("long").alias("n_words"),
-        F.sort_array(F.array_compact(judged)).alias("matches"),
+        F.sort_array(F.array_distinct(F.array_compact(judged))).alias("matches"),
     )
 
 
@@ -94,11 +97,13 @@ def _compile(template: Template, idf: Mapping[str, float], rare_words: int, max_
     rarest = sorted(range(len(words)), key=lambda offset: -idf[words[offset]])[:rare_words]
     total = sum(idf[words[offset]] for offset in rarest)
     phrases = template.key_phrases or [template.text]
+    slack = max_shift if template.key_phrases else 0
     return {
         "label": template.label,
         "is_name": not template.key_phrases,
         "length": len(words),
-        "slack": max_shift if template.key_phrases else 0,
+        "slack": slack,
+        "shifts": sorted(range(-slack, slack + 1), key=abs),
         "phrases": [f" {' '.join(_split(phrase))} " for phrase in phrases],
         "postings": [
             {"word": words[offset], "offset": offset, "weight": idf[words[offset]] / total}
@@ -110,7 +115,8 @@ def _compile(template: Template, idf: Mapping[str, float], rare_words: int, max_
 def _postings(compiled: Sequence[dict], min_score: float) -> dict[str, list[dict]]:
     """The postings by word: a template's rarest, until its others could not match without them.
 
-    So words such as "the" propose no start, although they count in a score.
+    So words such as "the" propose no start, although they count in a score. Every match has an
+    indexed word in place, and thus lies within the template's slack of a proposed start.
     """
     index: dict[str, list[dict]] = {}
     for number, template in enumerate(compiled):
@@ -141,6 +147,18 @@ def _proposals(words: Column, postings: Column, indexed: list[str]) -> Column:
     return F.array_distinct(F.flatten(F.array_compact(F.transform(searched, proposed_by))))
 
 
+def _best_match(words: Column, template: Column, start: Column, min_score: float) -> Column:
+    """The best match of `template` within its slack of `start`, the nearest of equals, or null."""
+
+    def best(found: Column) -> Column:
+        return F.get(F.filter(found, lambda one: one["score"] == F.array_max(found["score"])), 0)
+
+    def shifted(shift: Column) -> Column:
+        return _match(words, template, start + shift, min_score)
+
+    return bind(F.transform(template["shifts"], shifted), best)
+
+
 def _match(words: Column, template: Column, start: Column, min_score: float) -> Column:
     """The match of `template` at `start`, or null if its postings or key phrases are missing."""
 

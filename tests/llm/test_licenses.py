@@ -52,6 +52,21 @@ def test_a_notice_may_be_reworded_but_needs_its_key_phrases_in_place(spark):
     assert labels_of(spark, texts) == [{"mit"}, set(), set(), {"gpl", "gpl-3.0"}]
 
 
+def test_a_notice_is_found_when_its_tail_drifts_away_from_its_rarest_words(spark):
+    # The rewordings are made up for the test.
+    head = "GNU General Public License as published by the Free Software Foundation"
+    texts = [f"{head}, Inc., Boston; either (at your option) version 2"]
+    texts += [f"{head} {'x ' * drift} either version 2" for drift in range(8)]
+    common = ["GNU General Public License as by the free software"] * 40 + ["either version 2"] * 5
+    found = labels_of(spark, texts + common)[: len(texts)]
+    assert ["gpl-2.0" in labels for labels in found] == [True] * 8 + [False]
+
+
+def test_a_verbatim_notice_is_reported_once_at_its_start(spark):
+    ((_, _, matches),) = tuples(scan_licenses(documents(spark, [(1, "x y All rights reserved z")])))
+    assert [(match["start"], match["score"]) for match in matches] == [(2, 1.0)]
+
+
 def test_the_corpus_decides_which_words_are_rare(spark):
     options = {"templates": [Template("own", "alpha beta terms", ("terms",))], "rare_words": 1}
     probes = ["alpha x terms", "x beta terms"]
