@@ -6,6 +6,7 @@ would close them, so pages of one template give streams that can be aligned.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -103,7 +104,7 @@ def parse_blocks(markup: str) -> Block:
             tree.add_tag((_read_tag if len(source) > _LONGEST_CACHED_TAG else _cached_tag)(source))
     tree.add_text(markup[done:])
     tree.end_text()
-    _settle(tree.root)
+    _settle_all(tree.root)
     return tree.root
 
 
@@ -111,6 +112,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.root = Block("body", "body")
         self._open = [self.root]
+        self._n_open: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -141,20 +143,22 @@ class _TreeBuilder:
         self.end_text()
         if tag.name in PROSE_TAGS or tag.name in _LAYOUT_TAGS:
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSED_BY.get(tag.name, ()):
-                self._open.pop()
-        # Beyond this depth a tag still ends a text, but its content joins the enclosing element.
-        if len(self._open) < _MAX_DEPTH:
-            heads_page = tag.is_header and all(one.tag != "article" for one in self._open)
-            block = Block(tag.name, tag.label, tag.is_furniture or heads_page)
-            self._open[-1].children.append(block)
-            self._open.append(block)
+                self._pop()
+        heads_page = tag.is_header and not self._n_open["article"]
+        block = Block(tag.name, tag.label, tag.is_furniture or heads_page)
+        self._open[-1].children.append(block)
+        self._open.append(block)
+        self._n_open[tag.name] += 1
 
     def _close(self, name: str) -> None:
         self.end_text()
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag == name:
-                del self._open[depth:]
-                return
+        if self._n_open[name]:
+            while self._open[-1].tag != name:
+                self._pop()
+            self._pop()
+
+    def _pop(self) -> None:
+        self._n_open[self._open.pop().tag] -= 1
 
 
 def _read_tag(source: str) -> _Tag:
@@ -183,7 +187,33 @@ def _read_tag(source: str) -> _Tag:
 _cached_tag = lru_cache(maxsize=1 << 14)(_read_tag)
 
 
-def _settle(block: Block) -> set[str]:
+def _settle_all(root: Block) -> None:
+    """Settle every element after those inside it, without recursion, as nesting has no bound.
+
+    Alignment does recurse, so the texts that are left below `_MAX_DEPTH` join the element there.
+    """
+    elements = [(root, 1)]
+    for block, depth in elements:
+        for child in block.children:
+            if child.children and child.tag not in _FURNITURE_TAGS:
+                elements.append((child, depth + 1))
+    tags_inside: dict[int, set[str]] = {}
+    for block, depth in reversed(elements):
+        tags_inside[id(block)] = _settle(block, tags_inside)
+        if depth == _MAX_DEPTH:
+            block.children = list(_text_blocks(block))
+
+
+def _text_blocks(block: Block) -> Iterator[Block]:
+    pending = [block]
+    while pending:
+        one = pending.pop()
+        if one.text:
+            yield one
+        pending.extend(reversed(one.children))
+
+
+def _settle(block: Block, tags_inside: dict[int, set[str]]) -> set[str]:
     """Drop an element's furniture, finish its label, and return the tags that are left inside it.
 
     Anonymous containers are told apart by what they begin with. A container of the whole article is
@@ -191,7 +221,7 @@ def _settle(block: Block) -> set[str]:
     """
     inside: set[str] = set()
     for child in block.children:
-        below = _settle(child) if child.children and child.tag not in _FURNITURE_TAGS else ()
+        below = tags_inside.pop(id(child), ())
         if not child.is_furniture:
             inside.update(below, [child.tag])
     block.children = [child for child in block.children if not child.is_furniture]

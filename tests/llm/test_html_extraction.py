@@ -114,6 +114,14 @@ def test_a_page_on_its_own(markup, text):
     assert main_text(Wrapper(), parse_blocks(markup)) == text
 
 
+@pytest.mark.parametrize("depth", [1, 62, 63, 64, 5000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    markup = """<header>site</header><nav><div>menu</div>more</nav><div class=with-sidebar>
+        <h1>title</h1><p>first<span hidden>x</span><div class=ad><div>buy</div>now</div>
+        <p>second</div><aside><p>aside</aside><div id=comments>reply</div><footer>end"""
+    assert main_text(Wrapper(), parse_blocks("<div>" * depth + markup)) == "title first second"
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_template():
     markup, text = page("semantic", 0)
     assert main_text(wrapper_of(*[markup] * 10), parse_blocks(markup)) == text
